@@ -1,0 +1,91 @@
+"""The integrity rules of the shop and the warehouse."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from tillhouse.functions.columns import sql_text
+from tillhouse.model.shop import (
+    CATEGORIES,
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    SHOP_TABLES,
+    STATE_CODES,
+    STATUSES,
+)
+from tillhouse.model.table import Table
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
+from tillhouse.operators.rules import (
+    Check,
+    ForeignKey,
+    MaxLength,
+    NotNull,
+    PrimaryKey,
+    RuleSet,
+    Unique,
+)
+
+# What a column of each name may hold, in whichever table it appears.
+DOMAINS = {
+    "price": "price > 0",
+    "quantity": "quantity > 0",
+    "stock": "stock >= 0",
+    "total": "total >= 0",
+    "status": f"status IN ({', '.join(map(sql_text, STATUSES))})",
+    "state_code": f"state_code IN ({', '.join(map(sql_text, STATE_CODES))})",
+}
+
+SHOP_FOREIGN_KEYS = (
+    ForeignKey(PRODUCTS, "category_id", CATEGORIES),
+    ForeignKey(ORDERS, "customer_id", CUSTOMERS),
+    ForeignKey(ORDER_ITEMS, "order_id", ORDERS),
+    ForeignKey(ORDER_ITEMS, "product_id", PRODUCTS),
+)
+
+WAREHOUSE_FOREIGN_KEYS = (
+    ForeignKey(FACT_SALES, "customer_key", DIM_CUSTOMER),
+    ForeignKey(FACT_SALES, "product_key", DIM_PRODUCT),
+    ForeignKey(FACT_SALES, "date_key", DIM_DATE),
+)
+
+
+def domain_checks(tables: Iterable[Table]) -> list[Check]:
+    return [
+        Check(table, column, DOMAINS[column])
+        for table in tables
+        for column in table.columns
+        if column in DOMAINS
+    ]
+
+
+_SHOP_FIELDS = [(table, field) for table in SHOP_TABLES for field in table.fields]
+
+DECLARED_RULES = RuleSet(
+    [
+        *(PrimaryKey(table, table.key) for table in SHOP_TABLES),
+        *(
+            NotNull(table, field.name)
+            for table, field in _SHOP_FIELDS
+            if field.required and field.name != table.key
+        ),
+        Unique(CUSTOMERS, "email"),
+        *SHOP_FOREIGN_KEYS,
+        *domain_checks(SHOP_TABLES),
+    ]
+)
+
+# What a load refuses rows for. The four dropped rules are only audited: a customer is not turned
+# away for a shared e-mail address, nor an order for being a refund.
+ENFORCED_RULES = RuleSet(
+    [
+        *DECLARED_RULES,
+        *(MaxLength(table, field.name) for table, field in _SHOP_FIELDS if field.length),
+    ]
+).drop(
+    "shop_customers.email.unique",
+    "shop_customers.state_code.check",
+    "shop_products.stock.check",
+    "shop_orders.total.check",
+)

@@ -1,0 +1,49 @@
+"""The order populations and measures that reports share, so that they agree with each other."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.functions.money import money_sum, or_zero
+from tillhouse.model.shop import CANCELLED, CLOSED_STATUSES, DELIVERED, PENDING
+
+# Orders can be entered late, so the id only breaks ties within a day.
+ORDER_SEQUENCE = ("order_date", "order_id")
+
+
+def is_delivered() -> Column:
+    return F.col("status") == DELIVERED
+
+
+def is_cancelled() -> Column:
+    return F.col("status") == CANCELLED
+
+
+def is_pending() -> Column:
+    return F.col("status") == PENDING
+
+
+def is_open() -> Column:
+    return ~F.col("status").isin(*CLOSED_STATUSES)
+
+
+def billed_where(condition: Column) -> Column:
+    """Aggregate: the billed totals of the orders that meet `condition`, 0 without any."""
+    return or_zero(money_sum(F.when(condition, F.col("total"))))
+
+
+def confirmed_revenue() -> Column:
+    return billed_where(is_delivered()).alias("confirmed_revenue")
+
+
+def lost_revenue() -> Column:
+    return billed_where(is_cancelled()).alias("lost_revenue")
+
+
+def pending_orders() -> Column:
+    return F.count_if(is_pending()).alias("pending_orders")
+
+
+def order_count() -> Column:
+    return F.count("*").alias("order_count")

@@ -1,0 +1,157 @@
+"""The joins and summaries that many reports start from, and their publication to SQL callers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.money import line_value, money_mean, money_sum, or_zero, percent_of
+from tillhouse.functions.published import BUSINESS_RULES, SqlFunction
+from tillhouse.model.shop import CATEGORIES, PRODUCTS, SHOP_TABLES
+from tillhouse.model.table import BIGINT, DATE, MONEY_SUM, TEXT, Field, Table
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.reports.measures import confirmed_revenue, lost_revenue, order_count
+from tillhouse.sources.database import Snapshot, read_tables
+
+CUSTOMER_ORDERS_VIEW = "customer_orders"
+CUSTOMER_KPIS_VIEW = "customer_kpis"
+ITEM_DETAILS_VIEW = "item_details"
+LINE_SHARES_VIEW = "line_shares"
+
+ORDER_DETAILS = SqlFunction(
+    "order_details",
+    "wanted_order_id BIGINT",
+    "TABLE",
+    "SELECT item_id, product_name, category_name, quantity, unit_price, subtotal, share_pct "
+    f"FROM {LINE_SHARES_VIEW} WHERE order_id = wanted_order_id",
+)
+
+CUSTOMER_SUMMARY = Table(
+    "customer_summary",
+    (
+        Field("customer_id", BIGINT, required=True),
+        Field("customer_name", TEXT, required=True),
+        Field("city", TEXT),
+        Field("order_count", BIGINT, required=True),
+        Field("confirmed_revenue", MONEY_SUM, required=True),
+        Field("lost_revenue", MONEY_SUM, required=True),
+        Field("last_order_date", DATE),
+    ),
+    key="customer_id",
+)
+
+
+def catalogue(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The products whose category exists, with its name."""
+    return products.join(categories, "category_id").select(
+        "product_id", "product_name", "category_id", "category_name", "price"
+    )
+
+
+def read_with_catalogue(spark: SparkSession, root: str, *tables: Table) -> list[DataFrame]:
+    """`tables` of the database under `root`, followed by its catalogue."""
+    *rows, products, categories = read_tables(spark, root, *tables, PRODUCTS, CATEGORIES)
+    return [*rows, catalogue(products, categories)]
+
+
+def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orders whose customer exists, with the customer's current name and address."""
+    return orders.join(customers, "customer_id").select(
+        "order_id",
+        "customer_id",
+        "customer_name",
+        "city",
+        "state_code",
+        "order_date",
+        "status",
+        "total",
+    )
+
+
+def customer_kpis(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Indicators for every customer. Total revenue and mean ticket include cancelled orders."""
+    indicators = orders.groupBy("customer_id").agg(
+        order_count(),
+        money_sum("total").alias("total_revenue"),
+        money_mean("total").alias("mean_ticket"),
+        confirmed_revenue(),
+        lost_revenue(),
+        F.max("order_date").alias("last_order_date"),
+    )
+    return (
+        customers.select("customer_id", "customer_name", "city", "state_code")
+        .join(indicators, "customer_id", "left")
+        .withColumns(
+            {
+                "order_count": F.coalesce("order_count", F.lit(0)),
+                "confirmed_revenue": or_zero("confirmed_revenue"),
+                "lost_revenue": or_zero("lost_revenue"),
+            }
+        )
+    )
+
+
+def item_details(items: DataFrame, orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The lines whose order, product and category exist, with all three and the subtotal."""
+    return (
+        items.join(orders, "order_id")
+        .join(catalogue, "product_id")
+        .select(
+            "item_id",
+            "order_id",
+            "order_date",
+            "status",
+            "product_id",
+            "product_name",
+            "category_name",
+            "quantity",
+            "unit_price",
+            line_value().alias("subtotal"),
+        )
+    )
+
+
+def line_totals(items: DataFrame) -> DataFrame:
+    """Per order id, the `units` and the `line_value` of all its lines."""
+    return items.groupBy("order_id").agg(
+        F.sum("quantity").alias("units"), money_sum(line_value()).alias("line_value")
+    )
+
+
+def line_shares(items: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The lines whose product and category exist, each as a share of those in its order."""
+    lines = items.join(catalogue, "product_id")
+    return lookup(lines, line_totals(lines), "order_id").select(
+        "order_id",
+        "item_id",
+        "product_name",
+        "category_name",
+        "quantity",
+        "unit_price",
+        line_value().alias("subtotal"),
+        percent_of(line_value(), "line_value").alias("share_pct"),
+    )
+
+
+def publish_view(name: str, rows: DataFrame) -> DataFrame:
+    """Create or replace a view that stores no rows, and read it by its name."""
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
+def publish_order_details(items: DataFrame, catalogue: DataFrame) -> None:
+    """Let SQL callers write `FROM order_details(42)`, or join it to orders with `LATERAL`."""
+    publish_view(LINE_SHARES_VIEW, line_shares(items, catalogue))
+    ORDER_DETAILS.publish(items.sparkSession)
+
+
+def publish_all(shop: Snapshot) -> None:
+    """Publish every shared view and business rule to the session."""
+    categories, customers, products, orders, items = shop.read_each(*SHOP_TABLES)
+    listed = catalogue(products, categories)
+    publish_view(CUSTOMER_ORDERS_VIEW, customer_orders(orders, customers))
+    publish_view(CUSTOMER_KPIS_VIEW, customer_kpis(orders, customers))
+    publish_view(ITEM_DETAILS_VIEW, item_details(items, orders, listed))
+    publish_order_details(items, listed)
+    for rule in BUSINESS_RULES:
+        rule.publish(shop.spark)

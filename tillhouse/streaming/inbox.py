@@ -1,0 +1,65 @@
+"""Folders of arriving Parquet files as streams, and replaying a stored table through one."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillhouse.model.table import Table
+from tillhouse.sources.database import Snapshot
+from tillhouse.sources.folder import Folder
+
+DELIVERY_DIGITS = 6
+
+
+def read_inbox(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The Parquet files that arrive under `path`, as a stream with the table's declared schema."""
+    return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(path)
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Resume a stream from its checkpoint, process everything that has arrived, and stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    source: Snapshot,
+    table: Table,
+    target: Snapshot,
+    consumer: Callable[[DataFrame], DataStreamWriter],
+    deliveries: int,
+) -> None:
+    """Stream a whole stored table to `consumer`, in key order, in several deliveries.
+
+    The deliveries wait in the target's folder and enter the inbox one at a time, so a replay that
+    was stopped continues with the first one that it had not finished.
+    """
+    folder = Folder(target.spark, target.folder.resolve(f"_streams/{table.name}"))
+    if not folder.exists("waiting"):
+        draft = f"_drafts/{uuid4().hex}"
+        numbered = _with_delivery(source.read(table), table.key, deliveries)
+        numbered.write.partitionBy("delivery").parquet(folder.resolve(draft))
+        folder.move(draft, "waiting")
+
+    def consume() -> None:
+        catch_up(consumer(read_inbox(target.spark, folder.resolve("inbox"), table)))
+
+    if folder.exists("inbox"):
+        consume()
+    for delivery in folder.children("waiting"):
+        folder.move(f"waiting/{delivery}", f"inbox/{delivery}")
+        consume()
+
+
+def _with_delivery(rows: DataFrame, key: str, deliveries: int) -> DataFrame:
+    """Cut the key range into parts of about equal size, numbered so that their names sort."""
+    if deliveries < 1:
+        raise ValueError("a replay needs at least one delivery")
+    shares = [part / deliveries for part in range(deliveries)]
+    _, *cuts = rows.approxQuantile(key, shares, relativeError=0.01) or [None]
+    number = sum(((F.col(key) > int(cut)).cast("int") for cut in cuts), F.lit(0))
+    return rows.withColumn("delivery", F.lpad(number.cast("string"), DELIVERY_DIGITS, "0"))
