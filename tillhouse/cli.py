@@ -12,9 +12,11 @@ from typing import get_args, get_origin
 
 from tillhouse.functions.dates import Period
 from tillhouse.functions.labels import Bands
+from tillhouse.plans.adhoc import run_sql
 from tillhouse.registry import JOBS
 from tillhouse.session import session_builder
 
+COMMANDS = {**JOBS, "sql": run_sql}
 # Parameter types whose constructor does not read text.
 TEXT_READERS = {date: date.fromisoformat, Period: Period.parse, Bands: Bands.parse}
 
@@ -25,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
-    result = JOBS[name](session_builder(f"tillhouse {name}").getOrCreate(), **options)
+    result = COMMANDS[name](session_builder(f"tillhouse {name}").getOrCreate(), **options)
     if output:
         result.write.parquet(output)
     else:
@@ -35,13 +37,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a shop or warehouse job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("source", help="folder of the database to read")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
-        for parameter in inspect.signature(job, eval_str=True).parameters.values():
-            if parameter.default is not parameter.empty:
+        _spark, _source, *parameters = inspect.signature(job, eval_str=True).parameters.values()
+        for parameter in parameters:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name)
+            else:
                 _add_option(command, parameter)
     return parser
 

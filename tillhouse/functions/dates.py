@@ -53,17 +53,21 @@ class Period:
     def days(self) -> int:
         return (self.end - self.start).days + 1
 
+    @property
+    def ends(self) -> tuple[Column, Column]:
+        return day_literal(self.start), day_literal(self.end)
+
+    @property
+    def end_keys(self) -> tuple[Column, Column]:
+        """The calendar keys of the first and the last day."""
+        return date_key(day_literal(self.start)), date_key(day_literal(self.end))
+
     def whole_years(self) -> Period:
         """This period widened to the calendar years that it touches."""
         return Period(date(self.start.year, 1, 1), date(self.end.year, 12, 31))
 
     def contains(self, day: ColumnOrName) -> Column:
-        return as_column(day).between(day_literal(self.start), day_literal(self.end))
-
-    def contains_key(self, key: ColumnOrName) -> Column:
-        """Like `contains`, for a column of calendar keys."""
-        first, last = date_key(day_literal(self.start)), date_key(day_literal(self.end))
-        return as_column(key).between(first, last)
+        return as_column(day).between(*self.ends)
 
 
 def day_literal(day: date) -> Column:

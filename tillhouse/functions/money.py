@@ -20,6 +20,10 @@ def line_value(quantity: ColumnOrName = "quantity", price: ColumnOrName = "unit_
     return (as_column(quantity) * as_column(price)).cast(LINE_VALUE)
 
 
+def cents(amount: ColumnOrName) -> Column:
+    return (as_column(amount) * 100).cast("long")
+
+
 def as_money(amount: ColumnOrName) -> Column:
     """`amount` in the stored money type, or null if it does not fit."""
     return as_column(amount).try_cast(MONEY)
@@ -46,16 +50,20 @@ def money_mean(amount: ColumnOrName) -> Column:
 def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """A quotient of decimals, rounded once, half away from zero. Null if `divisor` is zero.
 
-    Rounding a plain division would round twice, which moves quotients just short of a half onto
-    it. Here the division comes out even and the remainder decides.
+    Rounding a decimal division would round twice, which moves quotients just short of a half onto
+    it. Floating point settles the clear cases quickly, and the exact remainder settles the others.
     """
-    divisor = F.nullif(divisor, F.lit(0))
+    divisor = F.when(divisor != 0, divisor)
+    estimate = dividend.cast("double") * 10**places / divisor.cast("double")
+    is_clear = (F.abs(estimate) < 1e9) & (F.abs(estimate - F.rint(estimate)) < 0.4999)
+
     scaled = dividend * 10**places
     remainder = scaled % divisor
-    whole = ((scaled - remainder) / divisor).cast(DecimalType(32, 0))
-    away = F.when((scaled < 0) == (divisor < 0), 1).otherwise(-1)
-    step = F.when(F.abs(remainder) * 2 >= F.abs(divisor), away).otherwise(0)
-    return (whole + step) * F.lit(Decimal(1).scaleb(-places))
+    away = F.when(F.abs(remainder) * 2 >= F.abs(divisor), F.signum(estimate)).otherwise(0)
+    exact = ((scaled - remainder) / divisor).cast(DecimalType(32, 0)) + away.cast("int")
+
+    units = F.when(is_clear, F.rint(estimate).cast("long")).otherwise(exact)
+    return units * F.lit(Decimal(1).scaleb(-places))
 
 
 def percent_of(part: ColumnOrName, whole: ColumnOrName) -> Column:

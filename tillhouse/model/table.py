@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +39,32 @@ class Field:
     default: str | int | bool | None = None
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Folders named by a value that `derive` computes from `column`. Readers do not see it."""
+
+    name: str
+    data_type: T.DataType
+    column: str
+    derive: Callable[[Column], Column]
+
+    @property
+    def value(self) -> Column:
+        return self.derive(F.col(self.column))
+
+
 @dataclass(frozen=True)
 class Table:
-    """A named list of columns. `key` names the column that identifies a row, if one does."""
+    """A named list of columns, and how its rows are arranged in folders and within files.
+
+    `key` names the column that identifies a row, if one does.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: str | None = None
-    partition_by: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -79,3 +98,9 @@ class Table:
         return rows.select(
             *(value_of(field).cast(field.data_type).alias(field.name) for field in self.fields)
         )
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` so that they are written as even files whose ranges do not overlap."""
+        folder = [self.partitioning.value] if self.partitioning else []
+        order = [*folder, *self.sort_by]
+        return rows.repartitionByRange(*order) if order else rows.hint("rebalance")

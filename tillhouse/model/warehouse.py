@@ -14,6 +14,7 @@ from tillhouse.model.table import (
     TEXT,
     TIMESTAMP,
     Field,
+    Partitioning,
     Table,
 )
 
@@ -113,8 +114,13 @@ FACT_SALES = Table(
         Field("amount", MONEY),
     ),
     key="sale_key",
+    partitioning=Partitioning("month_key", INT, "date_key", lambda key: (key / 100).cast(INT)),
+    sort_by=("date_key", "sale_key"),
 )
 
+# The same table with the source line of each streamed fact; it is null for facts of batch loads.
+TRACED_FACTS = FACT_SALES.extended(Field("item_id", BIGINT))
+
 # The tables that carry the warehouse's history; staging and the calendar can be rebuilt.
 STANDING_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES)
 

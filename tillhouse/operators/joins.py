@@ -26,15 +26,22 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Keys, how: str = "inner", nulls_match: bool = True
+) -> DataFrame:
     """Join `rows` to a frame with at most one row per key, such that a hot key can be split.
 
-    Keys are compared null-safely, so null is a key like any other. Spark hashes null-safe keys
-    differently from grouping keys, which gives the join the shuffles of its own that it needs.
-    Two lookups in a row on the same keys would share one; join their right sides first.
+    Keys are compared null-safely. Spark hashes such keys differently from grouping keys, which
+    gives the join the shuffles of its own that it needs. Two lookups in a row on the same keys
+    would share one; join their right sides first.
+
+    Turning `nulls_match` off adds plain equality, across which Catalyst carries a filter on the
+    key to both sides. Views want that.
     """
     aliases = {key: f"_lookup_{key}" for key in key_list(keys)}
     equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if not nulls_match:
+        equal += [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     return rows.join(per_key.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 

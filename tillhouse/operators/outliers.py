@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.columns import is_true
+from tillhouse.functions.money import cents
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import pin
 
@@ -25,7 +26,7 @@ def flag_outliers(rows: DataFrame, key: str, amount: str, deviations: int = 2) -
     The mean and the sample deviation skip null amounts and are rounded to cents. The test uses
     their exact values, and an amount right on the limit is not an outlier.
     """
-    spread = _spread(rows, key, _cents(amount), F.count("*").alias("group_rows"))
+    spread = _spread(rows, key, cents(amount), F.count("*").alias("group_rows"))
     rest = F.col("_rest")
     rounding = F.when(F.abs(rest) * 2 >= F.col("_count"), F.signum(rest)).otherwise(0)
     described = spread.withColumns(
@@ -39,7 +40,7 @@ def flag_outliers(rows: DataFrame, key: str, amount: str, deviations: int = 2) -
         "group_rows",
         "group_mean",
         "group_stddev",
-        _is_outlier(_cents(amount), deviations).alias("is_outlier"),
+        _is_outlier(cents(amount), deviations).alias("is_outlier"),
     )
 
 
@@ -59,12 +60,12 @@ def peel_outliers(
 
     for pass_no in range(1, max_passes + 1):
         changed = F.max("_out") if pass_no > 1 else F.lit(True)
-        remaining = F.when(~F.col("_out"), _cents(amount))
+        remaining = F.when(~F.col("_out"), cents(amount))
         spread = _spread(judged, key, remaining, changed.alias("_changed"))
         open_groups = spread.where(F.col("_changed") & large_enough)
         judged = pin(
             lookup(judged.where(~F.col("_out")), open_groups, key).select(
-                *rows.columns, _is_outlier(_cents(amount), deviations).alias("_out")
+                *rows.columns, _is_outlier(cents(amount), deviations).alias("_out")
             )
         )
         found = judged.where("_out").select(*rows.columns, F.lit(pass_no).alias("pass_no"))
@@ -74,24 +75,20 @@ def peel_outliers(
     return removed
 
 
-def _cents(amount: str) -> Column:
-    return (F.col(amount) * 100).cast("long")
+def _money(value: Column) -> Column:
+    return (value.cast(DecimalType(18, 0)) * F.expr("0.01")).cast(DecimalType(18, 2))
 
 
-def _money(cents: Column) -> Column:
-    return (cents.cast(DecimalType(18, 0)) * F.expr("0.01")).cast(DecimalType(18, 2))
-
-
-def _spread(rows: DataFrame, key: str, cents: Column, *extras: Column) -> DataFrame:
+def _spread(rows: DataFrame, key: str, value: Column, *extras: Column) -> DataFrame:
     """Per key, the mean as `_centre + _rest / _count` and the `_squares` around that centre.
 
     Centring on whole cents before going to floating point keeps the deviation accurate when the
     amounts are large and close together.
     """
     sums = rows.groupBy(key).agg(
-        F.count(cents).alias("_count"),
-        F.sum(cents.cast(WHOLE)).alias("_sum"),
-        F.sum(cents.cast(WHOLE) * cents).alias("_raw_squares"),
+        F.count(value).alias("_count"),
+        F.sum(value.cast(WHOLE)).alias("_sum"),
+        F.sum(value.cast(WHOLE) * value).alias("_raw_squares"),
         *extras,
     )
     count, total, centre, rest = F.col("_count"), F.col("_sum"), F.col("_centre"), F.col("_rest")
@@ -105,9 +102,9 @@ def _spread(rows: DataFrame, key: str, cents: Column, *extras: Column) -> DataFr
     )
 
 
-def _is_outlier(cents: Column, deviations: int) -> Column:
+def _is_outlier(value: Column, deviations: int) -> Column:
     count, rest = F.col("_count"), F.col("_rest")
-    offset = cents - F.col("_centre")
+    offset = value - F.col("_centre")
     limit = F.col("_stddev") * deviations
     excess = F.abs(offset - F.try_divide(rest, count)) - limit
 

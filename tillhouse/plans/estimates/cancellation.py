@@ -19,7 +19,7 @@ from tillhouse.functions.dates import day_literal
 from tillhouse.model.table import BIGINT, DOUBLE, TEXT, Field, Table
 from tillhouse.plans.reports.measures import is_cancelled, is_open
 from tillhouse.sources.database import Database, Snapshot
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.scratch import pin, temporary_pins
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,7 @@ def subset(test_from: date) -> Column:
     )
 
 
+@temporary_pins()
 def train(database: Database, featured: DataFrame, test_from: date) -> None:
     """Fit the model on the early closed orders, and store it with its quality on both subsets."""
     closed = pin(

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import Period
 from tillhouse.functions.money import line_value, money_sum
 from tillhouse.plans.reports.measures import is_delivered
+from tillhouse.plans.reports.views import Catalogue
 
 MONTHS = 12
 
 
 def category_trends(
-    items: DataFrame, orders: DataFrame, catalogue: DataFrame, year: int
+    items: DataFrame, orders: DataFrame, catalogue: Catalogue, year: int
 ) -> DataFrame:
     """Per category, the least-squares line through a year's monthly revenue, and its next value.
 
@@ -21,9 +22,9 @@ def category_trends(
     times month. A month without sales adds nothing to either, which counts it as zero.
     """
     delivered = orders.where(is_delivered() & Period.year(year).contains("order_date"))
+    lines = items.join(delivered.withColumn("month", F.month("order_date")), "order_id")
     monthly = (
-        items.join(delivered.withColumn("month", F.month("order_date")), "order_id")
-        .join(catalogue, "product_id")
+        catalogue.describe(lines)
         .groupBy("category_id", "month")
         .agg(money_sum(line_value()).alias("revenue"))
     )

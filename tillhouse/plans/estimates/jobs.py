@@ -10,13 +10,14 @@ from tillhouse.defaults import REPORTING_YEAR
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.operators.joins import stack
 from tillhouse.plans.estimates import cancellation, forecast, sketches
-from tillhouse.plans.reports.views import read_with_catalogue
+from tillhouse.plans.reports.views import Catalogue
 from tillhouse.sources.database import Database
 
 
 def approx_category_reach(spark: SparkSession, source: str) -> DataFrame:
     """About how many orders and buyers each category reaches per month, for frequent refreshes."""
-    return sketches.category_reach(*read_with_catalogue(spark, source, ORDER_ITEMS, ORDERS))
+    shop = Database(spark, source)
+    return sketches.category_reach(*shop.read_each(ORDER_ITEMS, ORDERS), Catalogue.read(shop))
 
 
 def approx_column_cardinality(spark: SparkSession, source: str) -> DataFrame:
@@ -35,7 +36,9 @@ def category_revenue_forecast(
     spark: SparkSession, source: str, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Each category's revenue trend over a year, carried on to the following January."""
-    return forecast.category_trends(*read_with_catalogue(spark, source, ORDER_ITEMS, ORDERS), year)
+    shop = Database(spark, source)
+    items, orders = shop.read_each(ORDER_ITEMS, ORDERS)
+    return forecast.category_trends(items, orders, Catalogue.read(shop), year)
 
 
 def cancellation_risk(

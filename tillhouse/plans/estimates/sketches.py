@@ -9,6 +9,7 @@ from tillhouse.functions.dates import month_label
 from tillhouse.model.table import Field, Table
 from tillhouse.plans.quality.profiles import fill_counts, per_column
 from tillhouse.plans.reports.measures import is_cancelled, is_delivered, order_count
+from tillhouse.plans.reports.views import Catalogue
 
 # 2 ** 15 registers give a standard error near 0.6 percent, and exact counts for small sets.
 REGISTER_BITS = 15
@@ -23,12 +24,11 @@ def approx_distinct(column: str) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, REGISTER_BITS))
 
 
-def category_reach(items: DataFrame, orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+def category_reach(items: DataFrame, orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Per category and month, the non-cancelled lines and about how many orders and buyers."""
     placed = orders.where(~is_cancelled()).withColumn("activity_month", _month())
     return (
-        items.join(catalogue, "product_id")
-        .join(placed, "order_id")
+        catalogue.describe(items.join(placed, "order_id"))
         .groupBy("category_id", "activity_month")
         .agg(
             F.count("*").alias("line_count"),

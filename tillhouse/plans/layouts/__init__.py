@@ -1 +1 @@
-"""Copies of the orders arranged so that common lookups read little: indexes, the Parquet way."""
+"""Tables arranged so that common lookups read little: indexes, the Parquet way."""

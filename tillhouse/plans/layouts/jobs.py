@@ -1,4 +1,4 @@
-"""Entry points that store the orders of `source` in one arrangement and then query the copy.
+"""Entry points that store a table of `source` in one arrangement and then query the copy.
 
 The copy goes to the database under `target`, or to new scratch space without one.
 """
@@ -8,17 +8,21 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import CALENDAR, FIRST_QUARTER
 from tillhouse.functions.dates import Period
+from tillhouse.functions.money import money_sum
 from tillhouse.model.shop import DELIVERED, ORDERS
+from tillhouse.model.table import Table
+from tillhouse.model.warehouse import FACT_SALES, TRACED_FACTS
 from tillhouse.plans.layouts import orders
 from tillhouse.sources.database import Database
 
 
 def layout_clustered(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the orders in id order, so that finding one order reads one row group."""
-    return _stored(spark, source, target, orders.BY_ID).read(orders.BY_ID.table)
+    return _stored(spark, source, target, orders.BY_ID).read(orders.BY_ID)
 
 
 def layout_by_date(
@@ -47,16 +51,26 @@ def layout_covering_customer(
     """Store the orders by customer, and read those of one; by default, of the busiest."""
     copy = _stored(spark, source, target, orders.BY_CUSTOMER)
     if customer_id is None:
-        customer_id = orders.busiest_customer(copy.read(orders.BY_CUSTOMER.table))
+        customer_id = orders.busiest_customer(copy.read(orders.BY_CUSTOMER))
     return orders.find_of_customer(copy, customer_id).select(
         "order_id", "customer_id", "order_date", "total", "status"
     )
 
 
-def _stored(
-    spark: SparkSession, source: str, target: str | None, layout: orders.Layout
-) -> Database:
+def layout_fact_by_month(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rewrite a fact that many loads have appended to into even monthly files, and size them up."""
+    warehouse = Database(spark, source).copy_to(target, [FACT_SALES])
+    warehouse.compact(TRACED_FACTS)
+    months = FACT_SALES.partitioning
+    return (
+        warehouse.read(FACT_SALES)
+        .groupBy(months.value.alias(months.name))
+        .agg(F.count("*").alias("facts"), money_sum("amount").alias("amount"))
+    )
+
+
+def _stored(spark: SparkSession, source: str, target: str | None, layout: Table) -> Database:
     shop = Database(spark, source)
     copy = shop.copy_to(target)
-    layout.store(copy, shop.read(ORDERS))
+    copy.replace(layout, layout.clustered(shop.read(ORDERS)))
     return copy

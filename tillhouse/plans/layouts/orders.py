@@ -1,13 +1,13 @@
 """Four arrangements of the orders, each with the lookup that it serves.
 
-Lookups skip whole folders through partition columns, and row groups through the minimum and maximum
-that Parquet keeps for sorted columns.
+Lookups skip whole folders through partitioning, and row groups through the minimum and maximum that
+Parquet keeps for sorted columns. Every sort ends in the unique order id, which spreads a hot day,
+status or customer over many tasks and files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,54 +15,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period, day_literal
 from tillhouse.model.shop import ORDERS, STATUSES
-from tillhouse.model.table import BIGINT, DATE, INT, TEXT, Field, Table
-from tillhouse.sources.database import Database, Snapshot
+from tillhouse.model.table import BIGINT, DATE, INT, TEXT, Partitioning
+from tillhouse.sources.database import Snapshot
 
 CUSTOMER_BUCKETS = 16
 
 
-@dataclass(frozen=True)
-class Folders:
-    """A partition column with few values, derived from one column of the orders."""
-
-    field: Field
-    source: str
-    derive: Callable[[Column], Column]
-
-    def holding(self, first: Column, last: Column | None = None) -> Column:
-        """Selects the folders for one value of the source column, or for a range of them."""
-        folder = F.col(self.field.name)
-        if last is None:
-            return folder == self.derive(first)
-        return folder.between(self.derive(first), self.derive(last))
-
-
-@dataclass(frozen=True)
-class Layout:
-    name: str
-    sort_by: tuple[str, ...]
-    folders: Folders | None = None
-
-    @property
-    def table(self) -> Table:
-        added = (self.folders.field,) if self.folders else ()
-        partition_by = tuple(field.name for field in added)
-        return ORDERS.extended(*added, name=self.name, partition_by=partition_by)
-
-    def store(self, database: Database, orders: DataFrame) -> DataFrame:
-        """Replace this copy of the orders.
-
-        Ranges that end in the unique order id spread a hot day, status or customer over many
-        tasks and files, while each task still writes to few folders.
-        """
-        if self.folders:
-            folder = self.folders.derive(F.col(self.folders.source))
-            orders = orders.withColumn(self.folders.field.name, folder)
-        order = (*self.table.partition_by, *self.sort_by, "order_id")
-        arranged = orders.repartitionByRange(*order).sortWithinPartitions(*order)
-        return database.replace(self.table, arranged)
-
-
 def _month(day: Column) -> Column:
     return F.trunc(day, "month")
 
@@ -76,41 +34,45 @@ def _bucket(customer_id: Column) -> Column:
     return F.pmod(F.xxhash64(customer_id.cast(BIGINT)), F.lit(CUSTOMER_BUCKETS)).cast(INT)
 
 
-MONTH_FOLDERS = Folders(Field("order_month", DATE), "order_date", _month)
-STATUS_FOLDERS = Folders(Field("status_group", TEXT), "status", _known_status)
-BUCKET_FOLDERS = Folders(Field("bucket", INT), "customer_id", _bucket)
-
-BY_ID = Layout("orders_by_id", ())
-BY_DATE = Layout("orders_by_date", ("order_date",), MONTH_FOLDERS)
-BY_STATUS = Layout("orders_by_status", ("order_date",), STATUS_FOLDERS)
-BY_CUSTOMER = Layout("orders_by_customer", ("customer_id",), BUCKET_FOLDERS)
+BY_ID = replace(ORDERS, name="orders_by_id", sort_by=("order_id",))
+BY_DATE = replace(
+    ORDERS,
+    name="orders_by_date",
+    partitioning=Partitioning("order_month", DATE, "order_date", _month),
+    sort_by=("order_date", "order_id"),
+)
+BY_STATUS = replace(
+    ORDERS,
+    name="orders_by_status",
+    partitioning=Partitioning("status_group", TEXT, "status", _known_status),
+    sort_by=("order_date", "order_id"),
+)
+BY_CUSTOMER = replace(
+    ORDERS,
+    name="orders_by_customer",
+    partitioning=Partitioning("bucket", INT, "customer_id", _bucket),
+    sort_by=("customer_id", "order_id"),
+)
 
 
 def find_order(database: Snapshot, order_id: int) -> DataFrame:
-    return database.read(BY_ID.table).where(F.col("order_id") == order_id)
+    return database.read(BY_ID).where(F.col("order_id") == order_id)
 
 
 def find_in_period(database: Snapshot, period: Period) -> DataFrame:
-    folders = BY_DATE.folders.holding(day_literal(period.start), day_literal(period.end))
-    return _find(database, BY_DATE, folders & period.contains("order_date"))
+    return database.read_between(BY_DATE, *period.ends)
 
 
 def find_with_status(database: Snapshot, status: str, since: date) -> DataFrame:
-    wanted = (F.col("status") == status) & (F.col("order_date") >= day_literal(since))
-    return _find(database, BY_STATUS, BY_STATUS.folders.holding(F.lit(status)) & wanted)
+    with_status = database.read_between(BY_STATUS, F.lit(status), F.lit(status))
+    return with_status.where(F.col("order_date") >= day_literal(since))
 
 
 def find_of_customer(database: Snapshot, customer_id: int | None) -> DataFrame:
-    customer = F.lit(customer_id).cast(BIGINT)
-    wanted = F.col("customer_id") == customer
-    return _find(database, BY_CUSTOMER, BY_CUSTOMER.folders.holding(customer) & wanted)
+    return database.read_between(BY_CUSTOMER, F.lit(customer_id), F.lit(customer_id))
 
 
 def busiest_customer(orders: DataFrame) -> int | None:
     """The id with the most orders, the lowest if several tie; None without orders."""
     top = orders.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").first()
     return top.customer_id if top else None
-
-
-def _find(database: Snapshot, layout: Layout, condition: Column) -> DataFrame:
-    return database.read(layout.table).where(condition).select(*ORDERS.columns)

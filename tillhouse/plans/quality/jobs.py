@@ -11,6 +11,7 @@ from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES
 from tillhouse.model.table import Table
 from tillhouse.model.warehouse import DIM_DATE, DIMENSIONS
 from tillhouse.operators.joins import stack
+from tillhouse.operators.rules import RuleSet
 from tillhouse.plans.quality import checks, profiles
 from tillhouse.plans.quality.shop_rules import (
     DECLARED_RULES,
@@ -22,9 +23,13 @@ from tillhouse.plans.warehouse.calendar import calendar_days
 from tillhouse.sources.database import Database, read_tables
 
 
-def audit_constraints(spark: SparkSession, source: str, skip: tuple[str, ...] = ()) -> DataFrame:
-    """Every declared rule of the shop with its violations, to see which could be enforced."""
-    return DECLARED_RULES.drop(*skip).audit(Database(spark, source).read).drop("rule_name")
+def audit_constraints(
+    spark: SparkSession, source: str, skip: tuple[str, ...] = (), enforce: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every rule of the shop with its violations. Fails if rows break a rule named in `enforce`."""
+    shop = Database(spark, source)
+    RuleSet(DECLARED_RULES[name] for name in enforce).require(shop.read)
+    return DECLARED_RULES.drop(*skip).audit(shop.read).drop("rule_name")
 
 
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:

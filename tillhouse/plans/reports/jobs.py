@@ -12,7 +12,8 @@ from tillhouse.defaults import CALENDAR, FIRST_QUARTER, REPORTING_YEAR, RUN_DATE
 from tillhouse.functions.dates import Period
 from tillhouse.functions.labels import PRICE_BANDS, STOCK_LEVELS, Bands
 from tillhouse.model.shop import APPROVED, CUSTOMERS, ORDER_ITEMS, ORDERS, PENDING, PRODUCTS
-from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
+from tillhouse.model.table import Table
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.plans.reports import customers, orders, products, sales, star, trends, views
 from tillhouse.plans.reports.measures import is_cancelled, is_delivered
 from tillhouse.plans.warehouse.calendar import calendar_days
@@ -45,7 +46,7 @@ def view_state_revenue(spark: SparkSession, source: str) -> DataFrame:
 
 def view_item_details(spark: SparkSession, source: str) -> DataFrame:
     """Publish the view `item_details`: lines with their order, product, category and subtotal."""
-    rows = views.item_details(*views.read_with_catalogue(spark, source, ORDER_ITEMS, ORDERS))
+    rows = views.item_details(*_with_catalogue(spark, source, ORDER_ITEMS, ORDERS))
     return views.publish_view(views.ITEM_DETAILS_VIEW, rows)
 
 
@@ -178,7 +179,7 @@ def products_never_sold(spark: SparkSession, source: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, source: str, period: Period = JANUARY) -> DataFrame:
     """A period's delivered revenue per category, from the shop tables."""
-    tables = views.read_with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
+    tables = _with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
     return sales.category_revenue(*tables, period)
 
 
@@ -186,43 +187,43 @@ def categories_above_revenue(
     spark: SparkSession, source: str, above: Decimal = Decimal(500)
 ) -> DataFrame:
     """Categories whose delivered revenue over all time exceeds an amount."""
-    tables = views.read_with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
+    tables = _with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
     return sales.category_revenue(*tables).where(F.col("revenue") > F.lit(above))
 
 
 def category_sales_summary(spark: SparkSession, source: str) -> DataFrame:
     """Delivered sales per category: orders, units, revenue and the mean price sold at."""
-    items, placed, catalogue = views.read_with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
+    items, placed, catalogue = _with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
     return sales.category_summary(items, placed.where(is_delivered()), catalogue)
 
 
 def category_demand_summary(spark: SparkSession, source: str) -> DataFrame:
     """Demand per category: like the sales summary, but counting orders still under way too."""
-    items, placed, catalogue = views.read_with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
+    items, placed, catalogue = _with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
     return sales.category_summary(items, placed.where(~is_cancelled()), catalogue)
 
 
 def top_products_by_units(spark: SparkSession, source: str, places: int = 3) -> DataFrame:
     """The best-sellers by units ordered."""
-    return sales.top_by_units(*views.read_with_catalogue(spark, source, ORDER_ITEMS), places)
+    return sales.top_by_units(*_with_catalogue(spark, source, ORDER_ITEMS), places)
 
 
 def top_product_in_month(
     spark: SparkSession, source: str, year: int = REPORTING_YEAR, month: int = 3
 ) -> DataFrame:
     """The product that brought in the most in a month, cancelled orders aside."""
-    tables = views.read_with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
+    tables = _with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
     return sales.top_by_revenue(*tables, Period.month(year, month))
 
 
 def product_rank_in_category(spark: SparkSession, source: str) -> DataFrame:
     """Every sold product's rank by revenue within its category."""
-    return sales.rank_in_category(*views.read_with_catalogue(spark, source, ORDER_ITEMS))
+    return sales.rank_in_category(*_with_catalogue(spark, source, ORDER_ITEMS))
 
 
 def best_worst_products(spark: SparkSession, source: str) -> DataFrame:
     """The strongest and the weakest sold products of each category."""
-    return sales.best_and_worst(*views.read_with_catalogue(spark, source, ORDER_ITEMS))
+    return sales.best_and_worst(*_with_catalogue(spark, source, ORDER_ITEMS))
 
 
 # Orders and their lines
@@ -294,13 +295,24 @@ def order_and_customer_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def order_line_shares(spark: SparkSession, source: str, keep_empty: bool = True) -> DataFrame:
     """Orders line by line, with each line's share. Publishes the SQL function `order_details`."""
-    items, placed, buyers, catalogue = views.read_with_catalogue(
+    items, placed, buyers, catalogue = _with_catalogue(
         spark, source, ORDER_ITEMS, ORDERS, CUSTOMERS
     )
     views.publish_order_details(items, catalogue)
     return orders.expanded(items, placed, buyers, catalogue, keep_empty)
 
 
+def order_line_details(spark: SparkSession, source: str) -> DataFrame:
+    """The orders that have lines, expanded the way SQL callers do it: with a lateral function."""
+    view_customer_orders(spark, source)
+    views.publish_order_details(*_with_catalogue(spark, source, ORDER_ITEMS))
+    return spark.sql(
+        "SELECT o.order_id, o.customer_name, o.order_date, line.* "
+        f"FROM {views.CUSTOMER_ORDERS_VIEW} AS o "
+        f"JOIN LATERAL {views.ORDER_DETAILS.name}(o.order_id) AS line"
+    ).drop("share_pct")
+
+
 def order_product_names(spark: SparkSession, source: str) -> DataFrame:
     """Each order's products as one text, as on a packing slip."""
     return orders.product_names(*read_tables(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS))
@@ -355,8 +367,9 @@ def star_category_revenue(
     spark: SparkSession, source: str, year: int = REPORTING_YEAR, month: int = 1
 ) -> DataFrame:
     """A month's revenue, units and sold lines per category, from the warehouse."""
-    tables = read_tables(spark, source, FACT_SALES, DIM_PRODUCT)
-    return star.category_revenue(*tables, Period.month(year, month))
+    warehouse = Database(spark, source)
+    facts = star.facts_in(warehouse, Period.month(year, month))
+    return star.category_revenue(facts, warehouse.read(DIM_PRODUCT))
 
 
 def reconcile_warehouse(
@@ -375,13 +388,14 @@ def reconcile_warehouse(
 
 def sales_history(spark: SparkSession, source: str, period: Period = CALENDAR) -> DataFrame:
     """Every warehouse sale with its customer's name and city as they were when it was loaded."""
-    tables = read_tables(spark, source, FACT_SALES, DIM_CUSTOMER)
-    return star.sales_history(*tables, calendar_days(spark, period))
+    warehouse = Database(spark, source)
+    facts = star.facts_in(warehouse, period)
+    return star.sales_history(facts, warehouse.read(DIM_CUSTOMER), calendar_days(spark, period))
 
 
 def weekday_revenue(spark: SparkSession, source: str, period: Period = CALENDAR) -> DataFrame:
     """Warehouse revenue per quarter and day of the week, to show the weekly rhythm."""
-    facts = Database(spark, source).read(FACT_SALES)
+    facts = star.facts_in(Database(spark, source), period)
     return star.weekday_revenue(facts, calendar_days(spark, period))
 
 
@@ -389,8 +403,9 @@ def top_category_by_state(
     spark: SparkSession, source: str, period: Period = APRIL_TO_SEPTEMBER
 ) -> DataFrame:
     """The category that each state spent the most on in a period, from the warehouse."""
-    tables = read_tables(spark, source, FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT)
-    return star.top_category_by_state(*tables, period)
+    warehouse = Database(spark, source)
+    facts = star.facts_in(warehouse, period)
+    return star.top_category_by_state(facts, *warehouse.read_each(DIM_CUSTOMER, DIM_PRODUCT))
 
 
 def customer_city_at_purchase(
@@ -399,3 +414,9 @@ def customer_city_at_purchase(
     """Delivered orders with the place where their customer lived on the day of the order."""
     versions = Database(spark, warehouse or source).read(DIM_CUSTOMER)
     return star.city_at_purchase(Database(spark, source).read(ORDERS), versions)
+
+
+def _with_catalogue(spark: SparkSession, source: str, *tables: Table) -> tuple:
+    """The rows of `tables`, followed by the catalogue."""
+    shop = Database(spark, source)
+    return *shop.read_each(*tables), views.Catalogue.read(shop)

@@ -15,12 +15,12 @@ from tillhouse.functions.labels import logistics_priority, revenue_class, value_
 from tillhouse.functions.money import line_value, money_sum
 from tillhouse.functions.published import DISCOUNTED, TICKET_BAND
 from tillhouse.model.table import MONEY
-from tillhouse.operators.joins import childless, expand, lookup
+from tillhouse.operators.joins import expand, lookup, stack
 from tillhouse.operators.ordering import tile, with_group_position, with_position
 from tillhouse.operators.outliers import flag_outliers, peel_outliers
 from tillhouse.operators.picking import join_texts
 from tillhouse.plans.reports.measures import ORDER_SEQUENCE, is_cancelled, is_delivered, is_open
-from tillhouse.plans.reports.views import customer_orders, line_shares, line_totals
+from tillhouse.plans.reports.views import Catalogue, customer_orders, line_shares, line_totals
 
 
 def in_period(orders: DataFrame, customers: DataFrame, period: Period) -> DataFrame:
@@ -139,16 +139,16 @@ def expanded(
     items: DataFrame,
     orders: DataFrame,
     customers: DataFrame,
-    catalogue: DataFrame,
+    catalogue: Catalogue,
     keep_empty: bool,
 ) -> DataFrame:
     """Orders expanded into their lines. With `keep_empty`, one without lines gives one row."""
+    lines = catalogue.describe(items)
     headers = customer_orders(orders, customers).select("order_id", "customer_name", "order_date")
-    detailed = headers.join(line_shares(items, catalogue), "order_id")
-    if not keep_empty:
-        return detailed
-    empty = childless(headers, items.join(catalogue, "product_id"), "order_id")
-    return detailed.unionByName(empty, allowMissingColumns=True)
+    per_order = headers.join(line_totals(lines), "order_id", "left")
+    detailed = line_shares(lines, per_order)
+    empty = per_order.where(F.col("line_value").isNull()).select(*headers.columns)
+    return stack([detailed, empty]) if keep_empty else detailed
 
 
 def product_names(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tillhouse.functions.money import line_value, money_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_ranks
 from tillhouse.plans.reports.measures import is_cancelled, is_delivered
+from tillhouse.plans.reports.views import Catalogue
 from tillhouse.sources.scratch import pin
 
 PRODUCT_IN_CATEGORY = ("product_id", "product_name", "category_id", "category_name", "revenue")
@@ -24,16 +25,16 @@ def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(orders.select("order_id"), "order_id")
 
 
-def product_sales(items: DataFrame, catalogue: DataFrame) -> DataFrame:
+def product_sales(items: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The catalogue's products that occur in `items`, with their `units` and `revenue`."""
     sold = items.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), money_sum(line_value()).alias("revenue")
     )
-    return catalogue.join(sold, "product_id")
+    return catalogue.describe(sold)
 
 
 def category_revenue(
-    items: DataFrame, orders: DataFrame, catalogue: DataFrame, period: Period | None = None
+    items: DataFrame, orders: DataFrame, catalogue: Catalogue, period: Period | None = None
 ) -> DataFrame:
     """Delivered revenue per category at the prices sold at, in `period` or over all time."""
     delivered = orders.where(is_delivered())
@@ -46,12 +47,11 @@ def category_revenue(
     )
 
 
-def category_summary(items: DataFrame, orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+def category_summary(items: DataFrame, orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Per category, over the lines of `orders`: distinct orders, units, revenue and mean price."""
     category = ("category_id", "category_name")
     per_order = (
-        lines_of(items, orders)
-        .join(catalogue, "product_id")
+        catalogue.describe(lines_of(items, orders))
         .groupBy(*category, "order_id")
         .agg(
             F.count("*").alias("lines"),
@@ -68,7 +68,7 @@ def category_summary(items: DataFrame, orders: DataFrame, catalogue: DataFrame)
     )
 
 
-def top_by_units(items: DataFrame, catalogue: DataFrame, places: int) -> DataFrame:
+def top_by_units(items: DataFrame, catalogue: Catalogue, places: int) -> DataFrame:
     """The products with the most units, in `place` order. Ties go to the lower id."""
     shown = ("product_id", "product_name", "category_name", "units")
     top = product_sales(items, catalogue).orderBy(F.desc("units"), "product_id").limit(places)
@@ -79,7 +79,7 @@ def top_by_units(items: DataFrame, catalogue: DataFrame, places: int) -> DataFra
 
 
 def top_by_revenue(
-    items: DataFrame, orders: DataFrame, catalogue: DataFrame, period: Period, places: int = 1
+    items: DataFrame, orders: DataFrame, catalogue: Catalogue, period: Period, places: int = 1
 ) -> DataFrame:
     """The products with the most non-cancelled revenue in `period`. Ties go to the lower id."""
     placed = orders.where(~is_cancelled() & period.contains("order_date"))
@@ -91,14 +91,14 @@ def top_by_revenue(
     )
 
 
-def rank_in_category(items: DataFrame, catalogue: DataFrame) -> DataFrame:
+def rank_in_category(items: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Sold products ranked by revenue within their category. Ties share a rank."""
     sold = pin(product_sales(items, catalogue).select(*PRODUCT_IN_CATEGORY))
     ranked = with_ranks(sold, "revenue", within=["category_id"])
     return ranked.select(*PRODUCT_IN_CATEGORY, F.col("rank").alias("revenue_rank"))
 
 
-def best_and_worst(items: DataFrame, catalogue: DataFrame) -> DataFrame:
+def best_and_worst(items: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The sold products with their category's highest or lowest revenue, ties included."""
     sold = product_sales(items, catalogue)
     extremes = sold.groupBy("category_id").agg(

@@ -11,21 +11,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period
 from tillhouse.functions.money import money_sum, or_zero
-from tillhouse.model.warehouse import CUSTOMER_DIMENSION
+from tillhouse.model.warehouse import CUSTOMER_DIMENSION, FACT_SALES
 from tillhouse.operators.history import with_version_on
 from tillhouse.plans.reports.measures import is_delivered
+from tillhouse.sources.database import Snapshot
 
 
-def category_revenue(facts: DataFrame, products: DataFrame, period: Period) -> DataFrame:
-    """A period's revenue, units and sold lines per category name."""
-    per_version = (
-        facts.where(period.contains_key("date_key"))
-        .groupBy("product_key")
-        .agg(
-            money_sum("amount").alias("revenue"),
-            F.sum("quantity").alias("units"),
-            F.count("*").alias("line_count"),
-        )
+def facts_in(warehouse: Snapshot, period: Period) -> DataFrame:
+    """The facts of a period, read without opening the folders of other months."""
+    return warehouse.read_between(FACT_SALES, *period.end_keys)
+
+
+def category_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, units and sold lines per category name."""
+    per_version = facts.groupBy("product_key").agg(
+        money_sum("amount").alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.count("*").alias("line_count"),
     )
     totals = (F.sum(name).alias(name) for name in ("revenue", "units", "line_count"))
     return per_version.join(products, "product_key").groupBy("category_name").agg(*totals)
@@ -79,12 +81,10 @@ def weekday_revenue(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def top_category_by_state(
-    facts: DataFrame, customers: DataFrame, products: DataFrame, period: Period
-) -> DataFrame:
-    """Each state's category with the highest revenue in `period`; all of them if several tie."""
+def top_category_by_state(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each state's category with the highest revenue; all of them if several tie."""
     revenue = (
-        facts.where(period.contains_key("date_key") & F.col("amount").isNotNull())
+        facts.where(F.col("amount").isNotNull())
         .join(customers.select("customer_key", "state_code"), "customer_key")
         .join(products.select("product_key", "category_name"), "product_key")
         .groupBy("state_code", "category_name")

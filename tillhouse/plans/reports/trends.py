@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.dates import Period
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import cents, money_sum
 from tillhouse.model.table import MONEY_SUM
 from tillhouse.operators.ordering import with_running_values
 from tillhouse.plans.reports.measures import (
@@ -50,8 +50,8 @@ def running_revenue(orders: DataFrame, span: int) -> DataFrame:
 
     def moving_mean(sequence: WindowSpec) -> dict[str, Column]:
         recent = sequence.rowsBetween(1 - span, Window.currentRow)
-        billed, count = money_sum("total").over(recent), F.count("total").over(recent)
-        return {"moving_mean": F.try_divide(billed.cast("double"), count)}
+        billed, count = F.sum(cents("total")).over(recent), F.count("total").over(recent)
+        return {"moving_mean": F.try_divide(billed / 100, count)}
 
     return with_running_values(
         _delivered_totals(orders),

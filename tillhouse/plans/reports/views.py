@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_value, money_mean, money_sum, or_zero, percent_of
 from tillhouse.functions.published import BUSINESS_RULES, SqlFunction
-from tillhouse.model.shop import CATEGORIES, PRODUCTS, SHOP_TABLES
+from tillhouse.model.shop import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.model.table import BIGINT, DATE, MONEY_SUM, TEXT, Field, Table
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.reports.measures import confirmed_revenue, lost_revenue, order_count
-from tillhouse.sources.database import Snapshot, read_tables
+from tillhouse.sources.database import Snapshot
 
 CUSTOMER_ORDERS_VIEW = "customer_orders"
 CUSTOMER_KPIS_VIEW = "customer_kpis"
@@ -41,17 +43,23 @@ CUSTOMER_SUMMARY = Table(
 )
 
 
-def catalogue(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The products whose category exists, with its name."""
-    return products.join(categories, "category_id").select(
-        "product_id", "product_name", "category_id", "category_name", "price"
-    )
+@dataclass(frozen=True)
+class Catalogue:
+    """The products with their categories."""
+
+    products: DataFrame
+    categories: DataFrame
+
+    @classmethod
+    def read(cls, shop: Snapshot) -> Catalogue:
+        return cls(shop.read(PRODUCTS), shop.read_for_lookup(CATEGORIES))
 
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `product_id` and its category exist, with the columns of both.
 
-def read_with_catalogue(spark: SparkSession, root: str, *tables: Table) -> list[DataFrame]:
-    """`tables` of the database under `root`, followed by its catalogue."""
-    *rows, products, categories = read_tables(spark, root, *tables, PRODUCTS, CATEGORIES)
-    return [*rows, catalogue(products, categories)]
+        The tables are joined in turn because Spark knows the size of each, but not of their join.
+        """
+        return lookup(rows.join(self.products, "product_id"), self.categories, "category_id")
 
 
 def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -91,23 +99,19 @@ def customer_kpis(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def item_details(items: DataFrame, orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+def item_details(items: DataFrame, orders: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The lines whose order, product and category exist, with all three and the subtotal."""
-    return (
-        items.join(orders, "order_id")
-        .join(catalogue, "product_id")
-        .select(
-            "item_id",
-            "order_id",
-            "order_date",
-            "status",
-            "product_id",
-            "product_name",
-            "category_name",
-            "quantity",
-            "unit_price",
-            line_value().alias("subtotal"),
-        )
+    return catalogue.describe(items.join(orders, "order_id")).select(
+        "item_id",
+        "order_id",
+        "order_date",
+        "status",
+        "product_id",
+        "product_name",
+        "category_name",
+        "quantity",
+        "unit_price",
+        line_value().alias("subtotal"),
     )
 
 
@@ -118,11 +122,10 @@ def line_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def line_shares(items: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The lines whose product and category exist, each as a share of those in its order."""
-    lines = items.join(catalogue, "product_id")
-    return lookup(lines, line_totals(lines), "order_id").select(
-        "order_id",
+def line_shares(lines: DataFrame, per_order: DataFrame) -> DataFrame:
+    """Described lines after the columns of their order, each as a share of its `line_value`."""
+    return lookup(lines, per_order, "order_id", nulls_match=False).select(
+        *per_order.drop("units", "line_value").columns,
         "item_id",
         "product_name",
         "category_name",
@@ -139,19 +142,20 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def publish_order_details(items: DataFrame, catalogue: DataFrame) -> None:
+def publish_order_details(items: DataFrame, catalogue: Catalogue) -> None:
     """Let SQL callers write `FROM order_details(42)`, or join it to orders with `LATERAL`."""
-    publish_view(LINE_SHARES_VIEW, line_shares(items, catalogue))
+    lines = catalogue.describe(items)
+    publish_view(LINE_SHARES_VIEW, line_shares(lines, line_totals(lines)))
     ORDER_DETAILS.publish(items.sparkSession)
 
 
 def publish_all(shop: Snapshot) -> None:
     """Publish every shared view and business rule to the session."""
-    categories, customers, products, orders, items = shop.read_each(*SHOP_TABLES)
-    listed = catalogue(products, categories)
+    items, orders, customers = shop.read_each(ORDER_ITEMS, ORDERS, CUSTOMERS)
+    catalogue = Catalogue.read(shop)
     publish_view(CUSTOMER_ORDERS_VIEW, customer_orders(orders, customers))
     publish_view(CUSTOMER_KPIS_VIEW, customer_kpis(orders, customers))
-    publish_view(ITEM_DETAILS_VIEW, item_details(items, orders, listed))
-    publish_order_details(items, listed)
+    publish_view(ITEM_DETAILS_VIEW, item_details(items, orders, catalogue))
+    publish_order_details(items, catalogue)
     for rule in BUSINESS_RULES:
         rule.publish(shop.spark)

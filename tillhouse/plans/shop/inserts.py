@@ -14,14 +14,15 @@ from tillhouse.operators.joins import flag_matches, lookup
 from tillhouse.operators.rules import RuleSet
 from tillhouse.plans.shop.requests import (
     OUTCOME,
+    REJECTED_REQUESTS,
+    as_received,
     first_wins,
     not_yet_judged,
-    quarantine,
     typed_requests,
     with_faults,
 )
 from tillhouse.sources.database import Database, Snapshot
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.scratch import pin, temporary_pins
 
 INSERTED = "inserted"
 
@@ -89,6 +90,7 @@ def judge_products(typed: DataFrame, shop: Snapshot) -> DataFrame:
     return first_wins(pin(checked), "product_id", "duplicate_id")
 
 
+@temporary_pins()
 def _insert(
     shop: Database,
     table: Table,
@@ -101,6 +103,6 @@ def _insert(
         outcome = F.coalesce("fault", F.lit(INSERTED))
         judged = change.append(journal, judge(new, change).withColumn("outcome", outcome))
         inserted = F.col("outcome") == INSERTED
-        change.append(table, judged.where(inserted))
-        quarantine(change, requests, judged.where(~inserted), "request_id")
+        refused = as_received(judged.where(~inserted), requests, "request_id")
+        change.append_each({table: judged.where(inserted), REJECTED_REQUESTS: refused})
     return shop.read(journal)

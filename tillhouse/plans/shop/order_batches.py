@@ -13,14 +13,15 @@ from tillhouse.operators.joins import flag_matches, stack
 from tillhouse.plans.reports.views import line_totals
 from tillhouse.plans.shop.requests import (
     OUTCOME,
+    REJECTED_REQUESTS,
+    as_received,
     not_yet_judged,
-    quarantine,
     targets,
     typed_requests,
     with_faults,
 )
 from tillhouse.sources.database import Database, Snapshot
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.scratch import pin, temporary_pins
 
 COMMITTED = "committed"
 
@@ -37,6 +38,7 @@ BATCH_JOURNAL = Table(
 )
 
 
+@temporary_pins()
 def commit_batches(shop: Database, requests: DataFrame) -> DataFrame:
     """Store the sound batches, with computed totals, and quarantine the rest. Returns the journal.
 
@@ -49,10 +51,15 @@ def commit_batches(shop: Database, requests: DataFrame) -> DataFrame:
 
         committed = F.col("outcome") == COMMITTED
         accepted = rows.join(judged.where(committed), "batch_id", "left_semi")
-        lines = change.append(ORDER_ITEMS, accepted.where(~F.col("is_order")))
+        lines = accepted.where(~F.col("is_order"))
         orders = accepted.where("is_order").join(line_totals(lines), "order_id", "left")
-        change.append(ORDERS, orders.withColumnRenamed("line_value", "total"))
-        quarantine(change, new, judged.where(~committed), "batch_id")
+        change.append_each(
+            {
+                ORDERS: orders.withColumnRenamed("line_value", "total"),
+                ORDER_ITEMS: lines,
+                REJECTED_REQUESTS: as_received(judged.where(~committed), new, "batch_id"),
+            }
+        )
     return shop.read(BATCH_JOURNAL)
 
 

@@ -87,6 +87,6 @@ def not_yet_judged(change: Transaction, requests: DataFrame, journal: Table) ->
     return requests.join(change.read(journal), journal.key, "left_anti")
 
 
-def quarantine(change: Transaction, requests: DataFrame, refused: DataFrame, key: str) -> None:
-    """Set aside the requests whose `key` occurs in `refused`, with the outcome given there."""
-    change.append(REJECTED_REQUESTS, requests.join(refused.select(key, "outcome"), key))
+def as_received(refused: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """The rows to quarantine: the requests whose `key` is in `refused`, with the outcome there."""
+    return requests.join(refused.select(key, "outcome"), key)

@@ -15,7 +15,7 @@ from tillhouse.model.shop import APPROVED, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODU
 from tillhouse.operators.joins import flag_matches
 from tillhouse.plans.shop.requests import OUTCOME, first_wins, not_yet_judged, with_faults
 from tillhouse.sources.database import Snapshot, Transaction
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.scratch import pin, temporary_pins
 
 REGISTERED = "registered"
 # The only line of a sale gets the order's id times this.
@@ -29,6 +29,7 @@ SALE_JOURNAL = SALE_REQUESTS.extended(*DERIVED, OUTCOME, name="sale_journal")
 REJECTED_SALES = SALE_REQUESTS.extended(OUTCOME, name="rejected_sale_requests")
 
 
+@temporary_pins()
 def register_sales(change: Transaction, requests: DataFrame, run_date: date) -> None:
     """Add an order and its line for each acceptable request, and set the other requests aside.
 
@@ -37,9 +38,13 @@ def register_sales(change: Transaction, requests: DataFrame, run_date: date) ->
     new = not_yet_judged(change, requests.dropDuplicates(["request_id"]), SALE_JOURNAL)
     judged = change.append(SALE_JOURNAL, judge_sales(new, change, run_date))
     registered = F.col("outcome") == REGISTERED
-    change.append(ORDERS, judged.where(registered))
-    change.append(ORDER_ITEMS, judged.where(registered).withColumnRenamed("price", "unit_price"))
-    change.append(REJECTED_SALES, judged.where(~registered))
+    change.append_each(
+        {
+            ORDERS: judged.where(registered),
+            ORDER_ITEMS: judged.where(registered).withColumnRenamed("price", "unit_price"),
+            REJECTED_SALES: judged.where(~registered),
+        }
+    )
 
 
 def judge_sales(requests: DataFrame, shop: Snapshot, run_date: date) -> DataFrame:

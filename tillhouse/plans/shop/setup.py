@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.shop import SHOP_TABLES
+from tillhouse.model.shop import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
 from tillhouse.model.table import TEXT_LIST, Field, Table
 from tillhouse.operators.joins import stack, unmatched
 from tillhouse.operators.rules import RuleSet
-from tillhouse.sources.database import Database, Snapshot
+from tillhouse.sources.database import Database, Snapshot, Transaction
+from tillhouse.sources.threads import concurrently
+
+# The tables of one generation refer only to those of earlier ones.
+GENERATIONS = ((CATEGORIES, CUSTOMERS), (PRODUCTS, ORDERS), (ORDER_ITEMS,))
 
 
 def quarantine_of(table: Table) -> Table:
@@ -23,26 +29,30 @@ def load_shop(source: Snapshot, shop: Database, rules: RuleSet) -> None:
     Parents are written first and references are checked against what was written, so the children
     of a refused row are refused too.
     """
-    inputs = {table: source.read_verified(table) for table in SHOP_TABLES}
+
+    def load(table: Table, change: Transaction) -> None:
+        rows = source.read_verified(table)
+        offending = rules.flag(table, rows, change.read).where(F.size("broken_rules") > 0)
+        refused = change.replace(quarantine_of(table), offending)
+        change.replace(table, unmatched(rows, refused, table.columns))
+
     with shop.begin() as change:
-        for table, rows in inputs.items():
-            offending = rules.flag(table, rows, change.read).where(F.size("broken_rules") > 0)
-            refused = change.replace(quarantine_of(table), offending)
-            change.replace(table, unmatched(rows, refused, table.columns))
+        for generation in GENERATIONS:
+            concurrently(shop.spark, *(partial(load, table, change) for table in generation))
 
 
 def load_counts(source: Snapshot, shop: Snapshot) -> DataFrame:
     """Per table, the rows that were offered, that are stored and that are in quarantine."""
-    tagged = [
-        rows.select(F.lit(table.name).alias("table_name"), F.lit(part).alias("part"))
+
+    def count(rows: DataFrame) -> Column:
+        return rows.agg(F.count("*")).scalar()
+
+    return stack(
+        source.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("input_rows"),
+            count(shop.read(table)).alias("loaded_rows"),
+            count(shop.read(quarantine_of(table))).alias("rejected_rows"),
+        )
         for table in SHOP_TABLES
-        for part, rows in {
-            "input_rows": source.read(table),
-            "loaded_rows": shop.read(table),
-            "rejected_rows": shop.read(quarantine_of(table)),
-            "even_if_empty": shop.spark.range(1, numPartitions=1),
-        }.items()
-    ]
-    parts = ("input_rows", "loaded_rows", "rejected_rows")
-    counts = (F.count_if(F.col("part") == part).alias(part) for part in parts)
-    return stack(tagged).groupBy("table_name").agg(*counts)
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from tillhouse.operators.history import replay_history
 from tillhouse.operators.ordering import with_position
 from tillhouse.operators.picking import latest_per_key
 from tillhouse.operators.versions import MergePolicy, merge_versions, missing_versions
-from tillhouse.sources.database import Database, Snapshot
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.database import Database, Snapshot, Transaction
+from tillhouse.sources.scratch import pin, temporary_pins
+from tillhouse.sources.threads import concurrently
 
 ADDRESS = ("city", "state_code")
 NAME = ("customer_name",)
@@ -36,19 +38,23 @@ def latest_changes(feed: DataFrame, member_id: str) -> DataFrame:
     return latest_per_key(feed.where(F.col(member_id).isNotNull()), member_id, CHANGE_ORDER)
 
 
+@temporary_pins()
 def add_staged_members(warehouse: Database, run_date: date) -> dict[Dimension, DataFrame]:
     """Give staged customers and products without an active version one. Returns those added."""
     staged = warehouse.read(STG_SALES).withColumnRenamed("list_price", "price")
-    added = {}
+
+    def add_to(dimension: Dimension, change: Transaction) -> DataFrame:
+        members = staged.select(dimension.member_id, *dimension.attributes).distinct()
+        versions = change.read(dimension.table)
+        missing = missing_versions(versions, members, dimension, run_date, _facts(change))
+        return change.append(dimension.table, missing)
+
     with warehouse.begin() as change:
-        for dimension in DIMENSIONS:
-            members = staged.select(dimension.member_id, *dimension.attributes).distinct()
-            versions = change.read(dimension.table)
-            missing = missing_versions(versions, members, dimension, run_date, _facts(change))
-            added[dimension] = change.append(dimension.table, missing)
-    return added
+        steps = (partial(add_to, dimension, change) for dimension in DIMENSIONS)
+        return dict(zip(DIMENSIONS, concurrently(warehouse.spark, *steps), strict=True))
 
 
+@temporary_pins()
 def merge_batch(
     warehouse: Database, dimension: Dimension, batch: DataFrame, policy: MergePolicy, run_date: date
 ) -> DataFrame:
@@ -61,6 +67,7 @@ def merge_batch(
     return warehouse.replace(dimension.table.extended(Field("action", TEXT)), merged)
 
 
+@temporary_pins()
 def merge_feed(
     warehouse: Database, dimension: Dimension, feed: DataFrame, policy: MergePolicy, run_date: date
 ) -> DataFrame:
@@ -95,6 +102,7 @@ def delete_vanished(warehouse: Database, dimension: Dimension, members: DataFram
     return judged
 
 
+@temporary_pins()
 def rebuild_from_feed(
     warehouse: Database, dimension: Dimension, feed: DataFrame, track: Sequence[str]
 ) -> DataFrame:

@@ -6,7 +6,10 @@ and `amount`. It is bound to the versions that are active when it is loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_label
@@ -14,11 +17,11 @@ from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import overflows_money
 from tillhouse.model.table import BIGINT, INT, LINE_VALUE, TEXT, Field, Table
 from tillhouse.model.warehouse import DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_SALES
-from tillhouse.operators.joins import flag_matches, lookup
+from tillhouse.operators.joins import flag_matches, lookup, stack
 from tillhouse.operators.ordering import with_surrogate_keys
 from tillhouse.operators.versions import active_keys
 from tillhouse.sources.database import Snapshot, Transaction
-from tillhouse.sources.scratch import pin
+from tillhouse.sources.threads import concurrently
 
 LOADED = "loaded"
 ALREADY_LOADED = "already_loaded"
@@ -40,6 +43,12 @@ UNLOADED_LINES = Table(
 )
 
 
+@dataclass(frozen=True)
+class FactLoad:
+    outcomes: DataFrame
+    new_facts: DataFrame
+
+
 def flag_loaded(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
     """Add `is_loaded`: whether `facts` hold the line's order under any version of its product.
 
@@ -71,37 +80,44 @@ def judge_lines(flagged: DataFrame, warehouse: Snapshot) -> DataFrame:
     return dated.withColumn("outcome", outcome).select(*UNLOADED_LINES.columns)
 
 
-def new_facts(judged: DataFrame, facts: DataFrame) -> DataFrame:
-    """The loadable lines under fresh sale keys.
+def with_sale_keys(judged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Pin judged lines, giving the loadable ones the next sale keys in date order.
 
-    Keys are issued in date order, which leaves the files clustered by date for period reports.
+    That order also leaves each task with few months to write, and the files clustered by date.
     """
-    loadable = judged.where(F.col("outcome") == LOADED).drop("outcome")
-    return with_surrogate_keys(loadable, ["date_key", "item_id"], FACT_SALES.key, facts)
+    keyed = with_surrogate_keys(judged, [~_is_loadable(), "date_key", "item_id"], "sale_key", facts)
+    return keyed.withColumn("sale_key", F.when(_is_loadable(), F.col("sale_key")))
+
+
+def loadable(judged: DataFrame) -> DataFrame:
+    return judged.where(_is_loadable())
 
 
 def unloadable(judged: DataFrame) -> DataFrame:
     return judged.where(~F.col("outcome").isin(LOADED, ALREADY_LOADED))
 
 
-def store_judged(change: Transaction, judged: DataFrame) -> DataFrame:
-    """Append the loadable lines to the fact and set the others aside. Returns the new facts."""
-    change.create(UNLOADED_LINES)
-    retried = judged.where(F.col("outcome") != ALREADY_LOADED)
-    still_aside = change.read(UNLOADED_LINES).join(retried, "item_id", "left_anti")
-    change.replace(UNLOADED_LINES, still_aside.unionByName(unloadable(judged)))
-    return change.append(FACT_SALES, new_facts(judged, change.read(FACT_SALES)))
+def load_lines(change: Transaction, lines: DataFrame, report_loaded: bool = False) -> FactLoad:
+    """Append those of `lines` that the fact lacks, and set aside the ones that cannot be loaded.
 
+    Lines that it already holds skip the dimension lookups, unless `report_loaded` asks for them.
+    """
+    change.create(UNLOADED_LINES)
+    facts, products, set_aside = change.read_each(FACT_SALES, DIM_PRODUCT, UNLOADED_LINES)
+    flagged = flag_loaded(lines, facts, products)
+    if not report_loaded:
+        flagged = flagged.where(~F.col("is_loaded"))
+    judged = with_sale_keys(judge_lines(flagged, change), facts)
 
-def load_new_lines(change: Transaction, lines: DataFrame) -> DataFrame:
-    """Load those of `lines` that the fact lacks. Only they go through the dimension lookups."""
-    flagged = flag_loaded(lines, *change.read_each(FACT_SALES, DIM_PRODUCT))
-    return store_judged(change, pin(judge_lines(flagged.where(~F.col("is_loaded")), change)))
+    retried = judged.where(F.col("outcome") != ALREADY_LOADED)
+    set_aside = stack([set_aside.join(retried, "item_id", "left_anti"), unloadable(judged)])
+    new_facts, _ = concurrently(
+        change.spark,
+        partial(change.append, FACT_SALES, loadable(judged)),
+        partial(change.replace, UNLOADED_LINES, set_aside),
+    )
+    return FactLoad(judged.drop("sale_key"), new_facts)
 
 
-def account_for_lines(change: Transaction, lines: DataFrame) -> DataFrame:
-    """Load those of `lines` that the fact lacks, and return the keys and outcome of every line."""
-    flagged = flag_loaded(lines, *change.read_each(FACT_SALES, DIM_PRODUCT))
-    judged = pin(judge_lines(flagged, change))
-    store_judged(change, judged)
-    return judged
+def _is_loadable() -> Column:
+    return F.col("outcome") == LOADED

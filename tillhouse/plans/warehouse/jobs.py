@@ -113,7 +113,7 @@ def warehouse_load_restart(
     staged = staging.stage_sales(shop, stopped)
     dimensions.add_staged_members(stopped, run_date)
     never_committed = stopped.begin()
-    facts.load_new_lines(never_committed, staged)
+    facts.load_lines(never_committed, staged)
 
     restarted = Database(spark, stopped.folder.uri)
     load.load_staged(restarted, run_date)
@@ -182,7 +182,7 @@ def load_fact(
     warehouse = shop.copy_to(target, STANDING_TABLES)
     load.prepare_warehouse(warehouse, calendar)
     with warehouse.begin() as change:
-        return facts.account_for_lines(change, staging.delivered_lines(shop))
+        return facts.load_lines(change, staging.delivered_lines(shop), report_loaded=True).outcomes
 
 
 def assign_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -228,8 +228,7 @@ def backfill_order_staging(
     """Run the given daily loads, then stage whatever else a period lacks; by default, all time."""
     shop = Database(spark, source)
     warehouse = shop.copy_to(target)
-    with warehouse.begin() as change:
-        change.create(STG_ORDERS)
+    warehouse.create(STG_ORDERS)
     for day in daily_loads:
         staging.stage_orders(shop, warehouse, Period.day(day))
     if period := period or order_span(shop.read(ORDERS)):

@@ -16,9 +16,10 @@ from tillhouse.functions.dates import Period
 from tillhouse.model.warehouse import DIM_DATE, STANDING_TABLES, STG_SALES
 from tillhouse.plans.warehouse.calendar import extend_calendar
 from tillhouse.plans.warehouse.dimensions import add_staged_members
-from tillhouse.plans.warehouse.facts import UNLOADED_LINES, load_new_lines
+from tillhouse.plans.warehouse.facts import UNLOADED_LINES, load_lines
 from tillhouse.plans.warehouse.staging import stage_sales
 from tillhouse.sources.database import Database, Snapshot
+from tillhouse.sources.scratch import temporary_pins
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +48,12 @@ def prepare_warehouse(warehouse: Database, calendar: Period) -> None:
         extend_calendar(change, calendar)
 
 
+@temporary_pins()
 def load_staged(warehouse: Database, run_date: date) -> LoadResult:
     """Load the dimensions and the fact from stored tables alone; the shop is not read."""
     add_staged_members(warehouse, run_date)
     with warehouse.begin() as change:
-        new_facts = load_new_lines(change, change.read(STG_SALES))
+        new_facts = load_lines(change, change.read(STG_SALES)).new_facts
     row_counts = warehouse.row_counts(*LOADED_TABLES)
     log.info("warehouse rows after the load: %s", row_counts)
     return LoadResult(new_facts, row_counts)

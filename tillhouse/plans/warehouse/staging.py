@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period, time_stamp
 from tillhouse.functions.money import line_value
-from tillhouse.model.shop import CUSTOMERS, ORDERS, SHOP_TABLES
+from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.model.warehouse import STG_ORDERS, STG_SALES
 from tillhouse.plans.reports.measures import is_delivered
-from tillhouse.plans.reports.views import catalogue, customer_orders
+from tillhouse.plans.reports.views import Catalogue, customer_orders
 from tillhouse.sources.database import Database, Snapshot
 
 log = logging.getLogger(__name__)
@@ -23,9 +23,10 @@ def delivered_lines(shop: Snapshot) -> DataFrame:
 
     `list_price` is today's price of the product, while `amount` uses the price it was sold at.
     """
-    categories, customers, products, orders, items = shop.read_each(*SHOP_TABLES)
+    items, orders, customers = shop.read_each(ORDER_ITEMS, ORDERS, CUSTOMERS)
     return (
-        items.join(catalogue(products, categories), "product_id")
+        Catalogue.read(shop)
+        .describe(items)
         .join(customer_orders(orders.where(is_delivered()), customers), "order_id")
         .withColumnRenamed("price", "list_price")
         .withColumn("amount", line_value())

@@ -9,8 +9,10 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which hides a hot key from
     # adaptive execution unless skewed blocks are reported exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python line behind every column doubles the time it takes to build a plan.
+    # Recording the Python line behind every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load or micro-batch generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -5,7 +5,7 @@ write goes to a new folder, and a commit then publishes one small file that list
 each table:
 
     ROOT/NAME.parquet          a table that no job has changed yet
-    ROOT/NAME/<write id>/      the rows of one write
+    ROOT/NAME/write=<id>/      the rows of one write
     ROOT/_commits/<n>.json     the tables after commit n
 
 Readers follow the latest commit, so they never see an unfinished write, and several tables can
@@ -15,20 +15,25 @@ change together. Nothing is ever deleted. A database takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from copy import deepcopy
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.model.table import SchemaMismatch, Table
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.threads import concurrently
 
 COMMITS = "_commits"
+# Naming a write like a partition lets one scan cover the partitions of many writes.
+WRITE = "/write="
+BROADCAST_BYTES = 4 << 20
 
 
 class MissingTable(LookupError):
@@ -52,14 +57,22 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table, under its declared schema."""
-        paths = self.locations(table)
-        if not paths:
-            return no_rows(self.spark, table)
-        reader = self.spark.read.schema(table.schema)
-        if table.partition_by:
-            # Spark discovers partition folders under one root at a time.
-            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
-        return reader.parquet(*paths)
+        return self._scan(table, self.locations(table))
+
+    def read_between(self, table: Table, first: Column, last: Column) -> DataFrame:
+        """The rows whose partitioning column lies in a range. Other folders are not opened.
+
+        Unless the partitioning keeps the order of values, `first` and `last` must be equal.
+        """
+        folders = table.partitioning
+        wanted = F.col(folders.name).between(folders.derive(first), folders.derive(last))
+        rows = self._scan(table, self.locations(table), wanted)
+        return rows.where(F.col(folders.column).between(first, last))
+
+    def read_for_lookup(self, table: Table) -> DataFrame:
+        """Like `read`, but marked for broadcast if the table's files are small enough."""
+        size = sum(map(self.folder.size, self.locations(table)))
+        return F.broadcast(self.read(table)) if size <= BROADCAST_BYTES else self.read(table)
 
     def read_each(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
@@ -73,10 +86,9 @@ class Snapshot:
         return self.read(table)
 
     def row_counts(self, *tables: Table) -> dict[str, int]:
-        """The size of each table, from one job that reads only Parquet footers."""
-        names = (self.read(table).select(F.lit(table.name).alias("name")) for table in tables)
-        counts = dict(reduce(DataFrame.union, names).groupBy("name").count().collect())
-        return {table.name: counts.get(table.name, 0) for table in tables}
+        """The size of each table, from one action that reads only Parquet footers."""
+        counts = (self.read(table).agg(F.lit(table.name), F.count("*")) for table in tables)
+        return dict(reduce(DataFrame.union, counts).collect())
 
     def locations(self, table: Table) -> list[str]:
         """The files or folders that hold the table's rows."""
@@ -86,6 +98,24 @@ class Snapshot:
         """How many micro-batches of a stream have been committed here."""
         return self._state["batches"].get(stream, 0)
 
+    def _scan(self, table: Table, paths: list[str], wanted: Column | None = None) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, table)
+        paths_by_base = defaultdict(list)
+        for path in paths:
+            # A table that no job has written is not partitioned, whatever it declares.
+            paths_by_base[path.rpartition(WRITE)[0] if table.partitioning else ""].append(path)
+
+        def scan(base: str) -> DataFrame:
+            if not base:
+                return self.spark.read.schema(table.schema).parquet(*paths_by_base[base])
+            schema = table.schema.add(table.partitioning.name, table.partitioning.data_type)
+            reader = self.spark.read.schema(schema).option("basePath", base)
+            rows = reader.parquet(*paths_by_base[base])
+            return (rows if wanted is None else rows.where(wanted)).select(*table.columns)
+
+        return reduce(DataFrame.union, map(scan, paths_by_base))
+
     def _entry(self, table: Table) -> dict:
         declared = _types(table.schema)
         entry = self._state["tables"].get(table.name)
@@ -102,11 +132,14 @@ class Database(Snapshot):
     """The database under `root`, as of its latest commit and those made through this object."""
 
     def __init__(self, spark: SparkSession, root: str):
-        folder = Folder(spark, root)
-        state = {"version": 0, "tables": {}, "batches": {}}
-        if commits := folder.children(COMMITS):
-            state = json.loads(folder.read_text(f"{COMMITS}/{commits[-1]}"))
-        super().__init__(spark, folder, state)
+        super().__init__(spark, Folder(spark, root), {"version": 0, "tables": {}, "batches": {}})
+        if commits := self.folder.children(COMMITS):
+            self._state = json.loads(self.folder.read_text(f"{COMMITS}/{commits[-1]}"))
+
+    def refresh(self) -> None:
+        """Move on to what other writers have committed since this object was made."""
+        while self.folder.exists(name := _commit_name(self._state["version"] + 1)):
+            self._state = json.loads(self.folder.read_text(name))
 
     def begin(self) -> Transaction:
         """Start a change. As a context manager it commits unless the block raises."""
@@ -124,6 +157,22 @@ class Database(Snapshot):
         with self.begin() as change:
             return change.append(table, rows)
 
+    def compact(self, *tables: Table) -> None:
+        """Rewrite tables in their declared arrangement, each into one folder of this database."""
+        with self.begin() as change:
+            for table in tables:
+                change.replace(table, table.clustered(change.read(table)))
+
+    def unused_folders(self) -> list[str]:
+        """The writes that were superseded or never committed, for a retention job to remove."""
+        used = {name for entry in self._state["tables"].values() for name in entry["folders"]}
+        written = (
+            f"{table}/{write}"
+            for table in self._state["tables"]
+            for write in self.folder.children(table)
+        )
+        return [self.folder.resolve(name) for name in written if name not in used]
+
     def copy_to(self, root: str | None, tables: Iterable[Table] = ()) -> Database:
         """Open the database under `root`, first giving it those of `tables` that it lacks.
 
@@ -142,7 +191,7 @@ class Database(Snapshot):
             return
         state = {**deepcopy(state), "version": state["version"] + 1}
         try:
-            self.folder.publish_text(f"{COMMITS}/{state['version']:012d}.json", json.dumps(state))
+            self.folder.publish_text(_commit_name(state["version"]), json.dumps(state))
         except FileExistsError as error:
             raise WriteConflict(f"{self.folder.uri} changed while this job ran") from error
         self._state = state
@@ -180,6 +229,10 @@ class Transaction(Snapshot):
         self.create(table)
         return self._write(table, rows, kept=self._entry(table)["folders"])
 
+    def append_each(self, additions: Mapping[Table, DataFrame]) -> None:
+        """Append to several tables, with the writes running side by side."""
+        concurrently(self.spark, *(partial(self.append, *each) for each in additions.items()))
+
     def link(self, table: Table, folders: list[str]) -> None:
         """Make existing Parquet files or folders the rows of a table."""
         self._state["tables"][table.name] = {"types": _types(table.schema), "folders": folders}
@@ -191,11 +244,17 @@ class Transaction(Snapshot):
         self._database._publish(self._state)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        name = f"{table.name}/{uuid4().hex}"
+        name = f"{table.name}{WRITE}{uuid4().hex}"
         path = self.folder.resolve(name)
-        table.conform(rows).write.parquet(path, partitionBy=list(table.partition_by) or None)
+        rows, folders = table.conform(rows), []
+        if table.partitioning:
+            rows = rows.withColumn(table.partitioning.name, table.partitioning.value)
+            folders = [table.partitioning.name]
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *table.sort_by)
+        rows.write.parquet(path, partitionBy=folders or None)
         self.link(table, [*kept, name])
-        return self.spark.read.schema(table.schema).parquet(path)
+        return self._scan(table, [path])
 
 
 def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFrame]:
@@ -208,6 +267,10 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def _commit_name(version: int) -> str:
+    return f"{COMMITS}/{version:012d}.json"
+
+
 def _plain_name(table: Table) -> str:
     return f"{table.name}.parquet"
 

@@ -24,6 +24,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder, on whichever file system it is."""
+        path = self._path(name)
+        return path.getFileSystem(self._files.getConf()).getContentSummary(path).getLength()
+
     def children(self, name: str) -> list[str]:
         """The sorted names in a subfolder, without the hidden ones that Spark skips too."""
         if not self.exists(name):

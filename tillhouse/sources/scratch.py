@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from tempfile import TemporaryDirectory
@@ -9,9 +12,24 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class _Pin(Folder):
+    """A folder under a new random name. It is the only kind of folder that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_path(spark, "pinned"))
+
+    def release(self) -> None:
+        self._files.delete(self._path_class(self.uri), True)
+
+
+_temporary_pins: ContextVar[list[_Pin]] = ContextVar("temporary_pins")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet and that every executor can reach."""
     application = spark.sparkContext.applicationId
@@ -24,9 +42,23 @@ def pin(rows: DataFrame) -> DataFrame:
     The result has no lineage, outlives any executor and has a measured size, which Spark checks
     before it broadcasts.
     """
-    path = scratch_path(rows.sparkSession, "pinned")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _Pin(rows.sparkSession)
+    rows.write.parquet(folder.uri)
+    _temporary_pins.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def temporary_pins() -> Iterator[None]:
+    """Remove what a block or function pins once it ends. For work that returns only stored rows."""
+    made: list[_Pin] = []
+    token = _temporary_pins.set(made)
+    try:
+        yield
+    finally:
+        _temporary_pins.reset(token)
+        for folder in made:
+            folder.release()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,7 +68,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return Path(_single_machine_folder().name).as_uri()
+    return f"file:{Path(_single_machine_folder().name).as_posix()}"
 
 
 @cache

@@ -8,23 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import line_value
 from tillhouse.model.shop import ORDERS
-from tillhouse.model.table import BIGINT, Field
-from tillhouse.model.warehouse import DIM_PRODUCT, FACT_SALES
+from tillhouse.model.warehouse import DIM_PRODUCT, FACT_SALES, TRACED_FACTS
 from tillhouse.plans.reports.measures import is_delivered
 from tillhouse.plans.warehouse import facts
 from tillhouse.sources.database import Database, Transaction
-from tillhouse.sources.scratch import pin
 from tillhouse.streaming.sink import exactly_once
 
-# Streamed facts also record their source line. Only facts without one block a line, so a product
-# that an order repeats is loaded in full even when its lines arrive in different batches.
-TRACED_FACTS = FACT_SALES.extended(Field("item_id", BIGINT))
-
 
 def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataStreamWriter:
     """Load the delivered lines of every micro-batch, and set aside those that cannot be loaded.
 
-    A line whose order is not delivered when it arrives is left to the batch load.
+    Only facts from batch loads block a line, so a product that an order repeats is loaded in full
+    even when its lines arrive apart. A line whose order is not delivered when it arrives is left to
+    the batch load.
     """
 
     def load(change: Transaction, batch: DataFrame) -> None:
@@ -36,8 +32,10 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
 
         lines = orders.join(batch, "order_id").withColumn("amount", line_value())
         flagged = facts.flag_loaded(lines, held, change.read(DIM_PRODUCT))
-        judged = pin(facts.judge_lines(flagged.where(~F.col("is_loaded")), change))
-        change.append(TRACED_FACTS, facts.new_facts(judged, change.read(FACT_SALES)))
-        change.append(facts.UNLOADED_LINES, facts.unloadable(judged))
+        judged = facts.judge_lines(flagged.where(~F.col("is_loaded")), change)
+        keyed = facts.with_sale_keys(judged, change.read(FACT_SALES))
+        change.append_each(
+            {TRACED_FACTS: facts.loadable(keyed), facts.UNLOADED_LINES: facts.unloadable(keyed)}
+        )
 
     return exactly_once(items, warehouse, "fact_load", load)

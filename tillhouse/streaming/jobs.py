@@ -17,7 +17,7 @@ from tillhouse.defaults import CALENDAR, RUN_DATE
 from tillhouse.functions.dates import Period
 from tillhouse.model.feeds import CUSTOMER_CHANGES, SALE_REQUESTS
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.model.warehouse import STANDING_TABLES
+from tillhouse.model.warehouse import STANDING_TABLES, TRACED_FACTS
 from tillhouse.plans.shop.sales import REGISTERED, SALE_JOURNAL
 from tillhouse.plans.warehouse.load import prepare_warehouse
 from tillhouse.sources.database import Database
@@ -80,7 +80,7 @@ def stream_fact_load(
     prepare_warehouse(warehouse, calendar)
     writer = partial(facts.fact_writer, shop_root=source, warehouse=warehouse)
     replay(shop, ORDER_ITEMS, warehouse, writer, deliveries)
-    streamed = warehouse.read(facts.TRACED_FACTS).where(F.col("item_id").isNotNull())
+    streamed = warehouse.read(TRACED_FACTS).where(F.col("item_id").isNotNull())
     return streamed.select(
         "item_id", "order_id", "customer_key", "product_key", "date_key", "quantity", "amount"
     )
@@ -90,8 +90,8 @@ def stream_daily_revenue(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep a dashboard's daily revenue current from streamed orders, late ones included."""
-    shop = Database(spark, source)
+    shop = Database(revenue.small_state_session(spark), source)
     database = shop.copy_to(target)
     database.create(revenue.DAILY_REVENUE)
     replay(shop, ORDERS, database, partial(revenue.revenue_writer, database=database), deliveries)
-    return database.read(revenue.DAILY_REVENUE)
+    return Database(spark, database.folder.uri).read(revenue.DAILY_REVENUE)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.model.table import BIGINT, DATE, MONEY_SUM, Field, Table
@@ -15,6 +15,8 @@ from tillhouse.plans.reports.measures import (
 from tillhouse.sources.database import Database, Transaction
 from tillhouse.streaming.sink import exactly_once
 
+STATE_PARTITIONS = 4
+
 DAILY_REVENUE = Table(
     "daily_revenue",
     (
@@ -28,6 +30,17 @@ DAILY_REVENUE = Table(
 )
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session to read the order stream in.
+
+    Spark opens one state store per shuffle partition. A cluster is set to thousands of those, which
+    for one row per day would be nearly all empty.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
+    return session
+
+
 def revenue_writer(orders: DataFrame, database: Database) -> DataStreamWriter:
     """Store the figures of all days after every micro-batch.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources.database import Database, Transaction
+from tillhouse.sources.scratch import temporary_pins
 
 
 def exactly_once(
@@ -24,7 +25,8 @@ def exactly_once(
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        with database.begin() as change:
+        database.refresh()
+        with temporary_pins(), database.begin() as change:
             if batch_id >= change.batches_done(name):
                 apply_batch(change, batch)
                 change.record_batch(name, batch_id)
