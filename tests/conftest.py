@@ -1,4 +1,6 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -6,6 +8,7 @@ import pytest
 from tests.support.awkward import AwkwardShop
 from tests.support.tables import write_tables
 from tillhouse.session import session_builder
+from tillhouse.sources.database import Transaction
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.maxMetadataStringLength", "2000")
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .getOrCreate()
@@ -43,6 +47,27 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def crash(monkeypatch):
+    """A block in which the job dies right after its nth write to a table, before any commit."""
+
+    @contextmanager
+    def after_writing(table, nth=1):
+        write, writes = Transaction._write, count(1)
+
+        def write_then_die(change, written, *args, **kwargs):
+            rows = write(change, written, *args, **kwargs)
+            if written.name == table.name and next(writes) == nth:
+                raise OSError("simulated crash")
+            return rows
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(Transaction, "_write", write_then_die)
+            yield
+
+    return after_writing
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The smallest of the generated data sets."""

@@ -17,6 +17,7 @@ from tillhouse.model.feeds import FEEDS
 from tillhouse.model.shop import SHOP_TABLES
 from tillhouse.model.table import Table
 from tillhouse.model.warehouse import STANDING_TABLES
+from tillhouse.sources.database import Database
 
 GIVEN_TABLES = (*SHOP_TABLES, *STANDING_TABLES, *FEEDS)
 
@@ -65,6 +66,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(zip(*chosen))
 
 
+def stored(spark: SparkSession, root: str, table: Table, *columns: str) -> list[tuple]:
+    """A table's rows as a new reader of the database sees them."""
+    return rows_of(Database(spark, root).read(table), *columns)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any row order. Doubles may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
