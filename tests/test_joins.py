@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support.plans import plan_of
 from tests.support.tables import frame, rows_of
-from tillhouse.operators.joins import expand, flag_matches, lookup, unmatched
+from tillhouse.operators.joins import expand, flag_matches, lookup, repeat_rows, unmatched
 from tillhouse.operators.ordering import with_group_position, with_ranks
 from tillhouse.operators.outliers import flag_outliers
 from tillhouse.operators.picking import CHUNK_BITS, first_per_key, join_texts, latest_per_key
@@ -36,10 +36,11 @@ def hot_rows(spark, configure):
         lambda rows: lookup(rows, rows.groupBy("key").count(), "key", nulls_match=False),
         lambda rows: expand(rows.sparkSession.range(1_200).toDF("key"), rows, "key"),
         lambda rows: flag_outliers(rows, "key", "amount"),
-        lambda rows: with_group_position(rows, ["key"], ["id"], "place", "size"),
+        lambda rows: with_group_position(rows, ["key"], ["id"]),
         lambda rows: with_ranks(rows, "key"),
+        lambda rows: repeat_rows(rows.groupBy("key").count(), "key", "count", chunk=999),
     ],
-    ids=["lookup", "strict lookup", "expand", "outliers", "group position", "ranks"],
+    ids=["lookup", "strict lookup", "expand", "outliers", "group position", "ranks", "repeat"],
 )
 def test_no_task_gets_the_whole_hot_key(hot_rows, operator):
     tasks = operator(hot_rows).withColumn("task", F.spark_partition_id()).toArrow()["task"]
@@ -70,6 +71,12 @@ def test_expanding_equals_a_left_join(spark):
     assert rows_of(expand(parents, children, "key")) == expected
 
 
+def test_rows_are_repeated_exactly_across_chunks(spark):
+    rows = frame(spark, "key int, times long", [(times, times) for times in range(8)])
+    repeated = repeat_rows(rows, "key", "times", chunk=3)
+    assert rows_of(repeated) == [(times, times) for times in range(8) for _ in range(times)]
+
+
 def test_a_picked_row_keeps_its_own_nulls(spark):
     values = [(1, 1, 9, None), (1, 2, 3, "middle"), (1, 2, 4, None), (1, 2, 4, None)]
     rows = frame(spark, "key int, day int, id int, note string", values)

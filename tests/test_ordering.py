@@ -56,8 +56,8 @@ def test_position_and_tiles_within_groups(rows):
         F.count("*").over(team),
         *(F.ntile(tiles).over(team.orderBy("id")) for tiles in (1, 3, 4, 20)),
     )
-    actual = with_group_position(rows, ["team"], ["id"], "place", "size").select(
-        "*", *(tile(F.col("place"), F.col("size"), tiles) for tiles in (1, 3, 4, 20))
+    actual = with_group_position(rows, ["team"], ["id"]).select(
+        "*", *(tile(F.col("position"), F.col("group_rows"), tiles) for tiles in (1, 3, 4, 20))
     )
     assert rows_of(actual) == rows_of(expected)
 

@@ -56,6 +56,15 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     return lookup(rows, others.select(*key_list(keys)).distinct(), keys, "left_anti")
 
 
+def referenced_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large `table` that `rows` refer to.
+
+    A left join from a small batch to a large table shuffles the table. Narrowing the table like
+    this first only scans it, provided that Spark can tell from the batch's files that it is small.
+    """
+    return lookup(table, rows.select(key).distinct(), key, "left_semi", nulls_match=False)
+
+
 def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """The parents, unique on `key`, that no child refers to."""
     referred = children.select(key).distinct()
@@ -68,3 +77,16 @@ def expand(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     This is a left join. Written as one, it would send all children of a parent to a single task.
     """
     return stack([parents.join(children, key), childless(parents, children, key)])
+
+
+def repeat_rows(rows: DataFrame, key: str, times: str, chunk: int = 10_000) -> DataFrame:
+    """Each row as often as its column `times` says. A large count is shared out in chunks."""
+    count, start = F.col(times), F.col("_start")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.where(count > 0)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), count, F.lit(chunk))))
+        .repartition(partitions, key, "_start")
+        .withColumn("_copy", F.explode(F.sequence(start, F.least(count, start + chunk - 1))))
+        .drop("_start", "_copy")
+    )

@@ -33,11 +33,21 @@ def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str)
 
 
 def with_group_position(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], name: str, size: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Number the rows of each key from 1, and add the key's row count as `size`."""
-    numbered = with_position(rows, [*keys, *order_by], name)
-    return _restarted(numbered, keys, [name], F.count("*").alias(size))
+    """Add each row's `position` among those with its keys, from 1, and their number `group_rows`.
+
+    `groups`, with one row per key, limits the result to its keys and adds its columns without
+    another shuffle of the rows.
+    """
+    numbered = with_position(rows, [*keys, *order_by], "position")
+    starts = _group_starts(numbered, keys, ["position"], F.count("*").alias("group_rows"))
+    if groups is not None:
+        starts = starts.join(groups, list(keys))
+    return _restarted(numbered, starts, keys, ["position"])
 
 
 def with_running_values(
@@ -88,7 +98,8 @@ def with_ranks(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataF
     )
     ranked = counted.withColumn("rank", F.col("rank") - F.col("_ties") + 1).drop("_ties")
     if within:
-        ranked = _restarted(ranked, within, ["rank", "dense_rank"])
+        counters = ["rank", "dense_rank"]
+        ranked = _restarted(ranked, _group_starts(ranked, within, counters), within, counters)
     return lookup(rows, ranked, [*within, value])
 
 
@@ -157,13 +168,17 @@ def _sums_before(values: Sequence[int | Decimal | None]) -> Iterator[int | Decim
                 total = value + (total or 0)
 
 
-def _restarted(
+def _group_starts(
     rows: DataFrame, keys: Sequence[str], counters: Sequence[str], *extras: Column
+) -> DataFrame:
+    firsts = (F.min(name).alias(f"_first_{name}") for name in counters)
+    return rows.groupBy(*keys).agg(*firsts, *extras)
+
+
+def _restarted(
+    rows: DataFrame, starts: DataFrame, keys: Sequence[str], counters: Sequence[str]
 ) -> DataFrame:
     """Turn counters that run on through consecutive groups into ones that restart at 1."""
-    starts = rows.groupBy(*keys).agg(
-        *(F.min(name).alias(f"_first_{name}") for name in counters), *extras
-    )
     return (
         lookup(rows, starts, keys)
         .withColumns({name: F.col(name) - F.col(f"_first_{name}") + 1 for name in counters})

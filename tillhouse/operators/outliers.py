@@ -16,15 +16,19 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import pin
 
 WHOLE = DecimalType(38, 0)
+SPREAD = ("_count", "_centre", "_rest", "_squares", "_stddev")
 # Floating point decides unless an amount is this close, relatively, to the limit.
 TOO_CLOSE_TO_CALL = 1e-9
 
 
-def flag_outliers(rows: DataFrame, key: str, amount: str, deviations: int = 2) -> DataFrame:
+def flag_outliers(
+    rows: DataFrame, key: str, amount: str, deviations: int = 2, groups: DataFrame | None = None
+) -> DataFrame:
     """Add `group_rows`, `group_mean`, `group_stddev` and `is_outlier` to every row.
 
     The mean and the sample deviation skip null amounts and are rounded to cents. The test uses
-    their exact values, and an amount right on the limit is not an outlier.
+    their exact values, and an amount right on the limit is not an outlier. `groups`, with one row
+    per key, limits the result to its keys and adds its columns without another shuffle of the rows.
     """
     spread = _spread(rows, key, cents(amount), F.count("*").alias("group_rows"))
     rest = F.col("_rest")
@@ -35,13 +39,10 @@ def flag_outliers(rows: DataFrame, key: str, amount: str, deviations: int = 2) -
             "group_stddev": _money(F.floor(F.col("_stddev") + 0.5)),
         }
     )
-    return lookup(rows, described, key).select(
-        *rows.columns,
-        "group_rows",
-        "group_mean",
-        "group_stddev",
-        _is_outlier(cents(amount), deviations).alias("is_outlier"),
-    )
+    if groups is not None:
+        described = described.join(groups, key)
+    flagged = lookup(rows, described, key)
+    return flagged.withColumn("is_outlier", _is_outlier(cents(amount), deviations)).drop(*SPREAD)
 
 
 def peel_outliers(

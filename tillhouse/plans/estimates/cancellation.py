@@ -1,6 +1,8 @@
 """A logistic model of how likely an order is to be cancelled.
 
-The fitted weights are stored as a one-row table, and scoring is a plain column expression.
+The features take few distinct values, so orders are counted per combination and the model is fitted
+on those counts: one pass over the orders, however many iterations the fit needs. The fitted weights
+are stored as a one-row table, and scoring is a plain column expression.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ FEATURES = (
     "log_account_days",
     *(f"account_within_{days}_days" for days in NEW_ACCOUNT_DAYS),
 )
+# Logarithms are rounded to this step, which merges values within about a tenth of each other.
+LOG_STEP = 0.1
 # Just enough to keep the weights finite when a feature separates the outcomes perfectly.
 REGULARISATION = 1e-4
 # Quality is measured on risks rounded to this many places, which bounds the ROC curve's points.
@@ -62,14 +66,14 @@ def with_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with the model's inputs, none of which is null or depends on the status."""
     total = F.col("total").cast("double")
     account_days = F.datediff("order_date", "signup_date")
-    log_total = F.log1p(F.greatest(total, F.lit(0.0)))
+    log_total = _coarse_log(total)
     values = (
         log_total,
         log_total * log_total,
         total.isNull(),
         is_true(total <= 0),
         account_days.isNull(),
-        F.log1p(F.greatest(account_days, F.lit(0))),
+        _coarse_log(account_days),
         *(is_true(account_days <= days) for days in NEW_ACCOUNT_DAYS),
     )
     features = {name: value.cast("double") for name, value in zip(FEATURES, values, strict=True)}
@@ -87,11 +91,9 @@ def subset(test_from: date) -> Column:
 @temporary_pins()
 def train(database: Database, featured: DataFrame, test_from: date) -> None:
     """Fit the model on the early closed orders, and store it with its quality on both subsets."""
-    closed = pin(
-        featured.where(~is_open()).select(
-            subset(test_from).alias("subset"), is_cancelled().cast("int").alias("label"), *FEATURES
-        )
-    )
+    label = is_cancelled().cast("int").alias("label")
+    cell = (subset(test_from).alias("subset"), label, *FEATURES)
+    closed = pin(featured.where(~is_open()).groupBy(*cell).agg(F.count("*").alias("orders")))
     weights = _fit(closed.where(F.col("subset") == TRAIN))
     with database.begin() as change:
         columns = (F.lit(weight).alias(name) for name, weight in weights.items())
@@ -105,14 +107,23 @@ def score(database: Snapshot, featured: DataFrame) -> DataFrame:
     return featured.withColumn("risk", _risk(database.read(MODEL).first().asDict()))
 
 
+def _coarse_log(value: Column) -> Column:
+    """The logarithm of one more than `value`, in steps. Null and negative values count as zero."""
+    return F.rint(F.log1p(F.greatest(value, F.lit(0))) / LOG_STEP) * LOG_STEP
+
+
+def _weighted_sum(value: Column) -> Column:
+    return F.coalesce(F.sum(value * F.col("orders")), F.lit(0))
+
+
 def _fit(examples: DataFrame) -> dict[str, float]:
-    count, cancelled = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    count, cancelled = examples.agg(_weighted_sum(F.lit(1)), _weighted_sum(F.col("label"))).first()
     if cancelled in (0, count):
         # With one outcome or none there is nothing to tell apart, so every order gets the share.
         odds = (cancelled + REGULARISATION) / (count - cancelled + REGULARISATION)
         return {"intercept": math.log(odds), **dict.fromkeys(FEATURES, 0.0)}
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=50, tol=1e-5).fit(vectors)
+    model = LogisticRegression(weightCol="orders", regParam=REGULARISATION, tol=1e-5).fit(vectors)
     slopes = zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)
     return {"intercept": model.intercept, **dict(slopes)}
 
@@ -125,9 +136,9 @@ def _risk(weights: dict[str, float]) -> Column:
 def _quality(scored: DataFrame) -> DataFrame:
     """Per subset, calibration and the chance that a cancelled order outranks a delivered one."""
     levels = scored.groupBy("subset", F.round("risk", RISK_PLACES).alias("level")).agg(
-        F.sum("label").alias("cancelled"),
-        F.sum(1 - F.col("label")).alias("delivered"),
-        F.sum("risk").alias("risk"),
+        _weighted_sum(F.col("label")).alias("cancelled"),
+        _weighted_sum(1 - F.col("label")).alias("delivered"),
+        _weighted_sum(F.col("risk")).alias("risk"),
     )
     delivered_so_far = F.sum("delivered").over(Window.partitionBy("subset").orderBy("level"))
     wins = (delivered_so_far - F.col("delivered") / 2) * F.col("cancelled")

@@ -27,6 +27,7 @@ from tillhouse.plans.reports.measures import (
     is_open,
     order_count,
 )
+from tillhouse.plans.reports.views import customer_names
 
 
 def marketing_list(
@@ -154,4 +155,4 @@ def _delivered_profiles(orders: DataFrame) -> DataFrame:
 
 def _named(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
     """Put the name after the id, dropping the rows of customers that do not exist."""
-    return customers.select("customer_id", "customer_name").join(per_customer, "customer_id")
+    return customer_names(customers).join(per_customer, "customer_id")

@@ -15,12 +15,18 @@ from tillhouse.functions.labels import logistics_priority, revenue_class, value_
 from tillhouse.functions.money import line_value, money_sum
 from tillhouse.functions.published import DISCOUNTED, TICKET_BAND
 from tillhouse.model.table import MONEY
-from tillhouse.operators.joins import expand, lookup, stack
+from tillhouse.operators.joins import expand, lookup, repeat_rows, stack
 from tillhouse.operators.ordering import tile, with_group_position, with_position
 from tillhouse.operators.outliers import flag_outliers, peel_outliers
 from tillhouse.operators.picking import join_texts
 from tillhouse.plans.reports.measures import ORDER_SEQUENCE, is_cancelled, is_delivered, is_open
-from tillhouse.plans.reports.views import Catalogue, customer_orders, line_shares, line_totals
+from tillhouse.plans.reports.views import (
+    Catalogue,
+    customer_names,
+    customer_orders,
+    line_shares,
+    line_totals,
+)
 
 
 def in_period(orders: DataFrame, customers: DataFrame, period: Period) -> DataFrame:
@@ -36,7 +42,7 @@ def lines_in_period(
     """`in_period` with the order's `line_count`, repeated once for each of its lines."""
     counts = items.groupBy("order_id").agg(F.count("*").alias("line_count"))
     counted = in_period(orders, customers, period).join(counts, "order_id")
-    return lookup(items.select("order_id"), counted, "order_id")
+    return repeat_rows(counted, "order_id", times="line_count")
 
 
 def to_chase(orders: DataFrame, statuses: Sequence[str], above: Decimal, since: date) -> DataFrame:
@@ -59,7 +65,7 @@ def open_ages(orders: DataFrame, run_date: date) -> DataFrame:
 def listing_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer beside each of their orders, or beside nulls."""
     return expand(
-        customers.select("customer_id", "customer_name"),
+        customer_names(customers),
         orders.select("customer_id", "order_id", "status", "total"),
         "customer_id",
     )
@@ -101,13 +107,17 @@ def priority_queue(orders: DataFrame) -> DataFrame:
 
 def sequence_per_customer(orders: DataFrame, customers: DataFrame, stages: int) -> DataFrame:
     """Each customer's orders numbered from both ends and cut into near-equal stages."""
-    shown = ("order_id", "customer_id", "customer_name", "order_date", "total")
-    named = customer_orders(orders, customers).select(*shown)
-    numbered = with_group_position(named, ["customer_id"], ORDER_SEQUENCE, "order_no", "orders")
-    order_no, size = F.col("order_no"), F.col("orders")
+    numbered = with_group_position(
+        orders.drop("status"), ["customer_id"], ORDER_SEQUENCE, groups=customer_names(customers)
+    )
+    order_no, size = F.col("position"), F.col("group_rows")
     return numbered.select(
-        *shown,
-        order_no,
+        "order_id",
+        "customer_id",
+        "customer_name",
+        "order_date",
+        "total",
+        order_no.alias("order_no"),
         (size - order_no + 1).alias("recency_no"),
         tile(order_no, size, stages).alias("stage_no"),
     )
@@ -128,7 +138,7 @@ def with_customer_totals(items: DataFrame, orders: DataFrame, customers: DataFra
     lifetime = orders.groupBy("customer_id").agg(
         F.count("*").alias("customer_orders"), money_sum("total").alias("customer_spend")
     )
-    per_customer = customers.select("customer_id", "customer_name").join(lifetime, "customer_id")
+    per_customer = customer_names(customers).join(lifetime, "customer_id")
     summarised = orders.select("order_id", "customer_id").join(per_order, "order_id")
     return lookup(summarised, per_customer, "customer_id").select(
         "order_id", *per_customer.columns, "distinct_products", "units", "line_value"
@@ -146,7 +156,7 @@ def expanded(
     lines = catalogue.describe(items)
     headers = customer_orders(orders, customers).select("order_id", "customer_name", "order_date")
     per_order = headers.join(line_totals(lines), "order_id", "left")
-    detailed = line_shares(lines, per_order)
+    detailed = line_shares(lookup(lines, per_order, "order_id"), headers.columns)
     empty = per_order.where(F.col("line_value").isNull()).select(*headers.columns)
     return stack([detailed, empty]) if keep_empty else detailed
 
@@ -163,21 +173,17 @@ def product_names(items: DataFrame, orders: DataFrame, products: DataFrame) -> D
 
 
 def outliers(orders: DataFrame, customers: DataFrame, deviations: int) -> DataFrame:
-    """The non-cancelled orders of repeat customers, each tested against the customer's others."""
+    """The non-cancelled orders of repeat customers, tested against the customer's mean."""
     placed = orders.where(~is_cancelled()).select("order_id", "customer_id", "total")
-    flagged = flag_outliers(placed, "customer_id", "total", deviations)
-    return (
-        flagged.where(F.col("group_rows") >= 2)
-        .join(customers, "customer_id")
-        .select(
-            "order_id",
-            "customer_id",
-            "customer_name",
-            "total",
-            F.col("group_mean").cast(MONEY).alias("customer_mean"),
-            F.col("group_stddev").cast(DecimalType(12, 2)).alias("customer_stddev"),
-            F.col("is_outlier").alias("suspicious"),
-        )
+    flagged = flag_outliers(placed, "customer_id", "total", deviations, customer_names(customers))
+    return flagged.where(F.col("group_rows") >= 2).select(
+        "order_id",
+        "customer_id",
+        "customer_name",
+        "total",
+        F.col("group_mean").cast(MONEY).alias("customer_mean"),
+        F.col("group_stddev").cast(DecimalType(12, 2)).alias("customer_stddev"),
+        F.col("is_outlier").alias("suspicious"),
     )
 
 

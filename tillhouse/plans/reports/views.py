@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,6 +63,10 @@ class Catalogue:
         return lookup(rows.join(self.products, "product_id"), self.categories, "category_id")
 
 
+def customer_names(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id", "customer_name")
+
+
 def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders whose customer exists, with the customer's current name and address."""
     return orders.join(customers, "customer_id").select(
@@ -122,10 +127,10 @@ def line_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def line_shares(lines: DataFrame, per_order: DataFrame) -> DataFrame:
-    """Described lines after the columns of their order, each as a share of its `line_value`."""
-    return lookup(lines, per_order, "order_id", nulls_match=False).select(
-        *per_order.drop("units", "line_value").columns,
+def line_shares(lines: DataFrame, order_columns: Sequence[str]) -> DataFrame:
+    """Described lines that carry their order's `line_value`, each as a share of it."""
+    return lines.select(
+        *order_columns,
         "item_id",
         "product_name",
         "category_name",
@@ -145,7 +150,8 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
 def publish_order_details(items: DataFrame, catalogue: Catalogue) -> None:
     """Let SQL callers write `FROM order_details(42)`, or join it to orders with `LATERAL`."""
     lines = catalogue.describe(items)
-    publish_view(LINE_SHARES_VIEW, line_shares(lines, line_totals(lines)))
+    with_totals = lookup(lines, line_totals(lines), "order_id", nulls_match=False)
+    publish_view(LINE_SHARES_VIEW, line_shares(with_totals, ["order_id"]))
     ORDER_DETAILS.publish(items.sparkSession)
 
 

@@ -17,6 +17,8 @@ from tillhouse.plans.shop.requests import (
     REJECTED_REQUESTS,
     as_received,
     first_wins,
+    flag_stored,
+    is_stored,
     not_yet_judged,
     typed_requests,
     with_faults,
@@ -53,12 +55,11 @@ def insert_products(shop: Database, requests: DataFrame) -> DataFrame:
 
 def judge_customers(typed: DataFrame, shop: Snapshot) -> DataFrame:
     """Add the faults of customer requests whose id or e-mail is taken, now or by an earlier one."""
-    customers = shop.read(CUSTOMERS)
-    emails = customers.select("email").distinct()
-    checked = flag_matches(typed, customers, "customer_id", "id_stored")
-    checked = pin(flag_matches(checked, emails, "email", "email_stored"))
+    emails = lookup(shop.read(CUSTOMERS), typed.select("email").distinct(), "email", "left_semi")
+    checked = flag_stored(typed, shop, CUSTOMERS)
+    checked = pin(flag_matches(checked, emails.select("email").distinct(), "email", "email_stored"))
 
-    eligible = F.col("fault").isNull() & ~F.col("id_stored") & ~F.col("email_stored")
+    eligible = F.col("fault").isNull() & ~is_stored(CUSTOMERS) & ~F.col("email_stored")
     wanted = F.array(
         F.concat_ws("=", F.lit("id"), "customer_id"), F.concat_ws("=", F.lit("email"), "email")
     )
@@ -72,20 +73,18 @@ def judge_customers(typed: DataFrame, shop: Snapshot) -> DataFrame:
     holders = settled.where(won).select("customer_id", F.col("request_id").alias("id_holder"))
     return with_faults(
         lookup(settled, holders, "customer_id", "left"),
-        duplicate_id=F.col("id_stored") | (F.col("id_holder") < F.col("request_id")),
+        duplicate_id=is_stored(CUSTOMERS) | (F.col("id_holder") < F.col("request_id")),
         duplicate_email=~won,
     )
 
 
 def judge_products(typed: DataFrame, shop: Snapshot) -> DataFrame:
     """Add the faults of product requests with a bad price, an unknown category or a taken id."""
-    categories, products = shop.read_each(CATEGORIES, PRODUCTS)
-    checked = flag_matches(typed, products, "product_id", "id_stored")
     checked = with_faults(
-        flag_matches(checked, categories, "category_id", "has_category"),
+        flag_stored(typed, shop, PRODUCTS, CATEGORIES),
         bad_price=F.col("price") <= 0,
-        unknown_category=~F.col("has_category"),
-        duplicate_id=F.col("id_stored"),
+        unknown_category=~is_stored(CATEGORIES),
+        duplicate_id=is_stored(PRODUCTS),
     )
     return first_wins(pin(checked), "product_id", "duplicate_id")
 

@@ -15,6 +15,8 @@ from tillhouse.plans.shop.requests import (
     OUTCOME,
     REJECTED_REQUESTS,
     as_received,
+    flag_stored,
+    is_stored,
     not_yet_judged,
     targets,
     typed_requests,
@@ -65,24 +67,21 @@ def commit_batches(shop: Database, requests: DataFrame) -> DataFrame:
 
 def _checked_rows(requests: DataFrame, shop: Snapshot) -> DataFrame:
     """Orders and lines in one list, typed, each with the fault that it has on its own."""
-    orders = typed_requests(requests, ORDERS)
-    orders = flag_matches(orders, shop.read(CUSTOMERS), "customer_id", "has_parent")
     orders = with_faults(
-        flag_matches(orders, shop.read(ORDERS), "order_id", "id_stored"),
+        flag_stored(typed_requests(requests, ORDERS), shop, CUSTOMERS, ORDERS),
         bad_status=~F.col("status").isin(*STATUSES),
-        unknown_customer=~F.col("has_parent"),
-        order_exists=F.col("id_stored"),
+        unknown_customer=~is_stored(CUSTOMERS),
+        order_exists=is_stored(ORDERS),
     )
-    lines = typed_requests(requests, ORDER_ITEMS)
-    lines = flag_matches(lines, shop.read(PRODUCTS), "product_id", "has_parent")
     lines = with_faults(
-        flag_matches(lines, shop.read(ORDER_ITEMS), "item_id", "id_stored"),
+        flag_stored(typed_requests(requests, ORDER_ITEMS), shop, PRODUCTS, ORDER_ITEMS),
         bad_quantity=F.col("quantity") <= 0,
-        unknown_product=~F.col("has_parent"),
-        item_exists=F.col("id_stored"),
+        unknown_product=~is_stored(PRODUCTS),
+        item_exists=is_stored(ORDER_ITEMS),
+    )
+    return stack(
+        [orders.withColumn("is_order", F.lit(True)), lines.withColumn("is_order", F.lit(False))]
     )
-    both = [orders.withColumn("is_order", F.lit(True)), lines.withColumn("is_order", F.lit(False))]
-    return stack(both).drop("has_parent", "id_stored")
 
 
 def _judge_batches(rows: DataFrame) -> DataFrame:

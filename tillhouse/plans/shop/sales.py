@@ -12,8 +12,14 @@ from tillhouse.functions.dates import day_literal
 from tillhouse.functions.money import as_money, line_value
 from tillhouse.model.feeds import SALE_REQUESTS
 from tillhouse.model.shop import APPROVED, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.operators.joins import flag_matches
-from tillhouse.plans.shop.requests import OUTCOME, first_wins, not_yet_judged, with_faults
+from tillhouse.plans.shop.requests import (
+    OUTCOME,
+    first_wins,
+    flag_stored,
+    is_stored,
+    not_yet_judged,
+    with_faults,
+)
 from tillhouse.sources.database import Snapshot, Transaction
 from tillhouse.sources.scratch import pin, temporary_pins
 
@@ -58,16 +64,14 @@ def judge_sales(requests: DataFrame, shop: Snapshot, run_date: date) -> DataFram
             "fault": F.when(any_of(F.isnull(name) for name in REQUIRED), "missing_value"),
         }
     )
-    for table in (ORDERS, CUSTOMERS, ORDER_ITEMS, PRODUCTS):
-        sales = flag_matches(sales, shop.read(table), table.key, f"{table.key}_stored")
     checked = with_faults(
-        sales,
+        flag_stored(sales, shop, ORDERS, CUSTOMERS, ORDER_ITEMS, PRODUCTS),
         overflow=F.isnull("total") | F.isnull("item_id"),
-        order_exists=F.col("order_id_stored"),
-        unknown_customer=~F.col("customer_id_stored"),
-        item_exists=F.col("item_id_stored"),
+        order_exists=is_stored(ORDERS),
+        unknown_customer=~is_stored(CUSTOMERS),
+        item_exists=is_stored(ORDER_ITEMS),
         bad_quantity=F.col("quantity") <= 0,
-        unknown_product=~F.col("product_id_stored"),
+        unknown_product=~is_stored(PRODUCTS),
     )
     settled = first_wins(pin(checked), "order_id", "duplicate_order")
     kept = {field.name: F.when(F.isnull("fault"), F.col(field.name)) for field in DERIVED}

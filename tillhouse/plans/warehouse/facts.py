@@ -16,11 +16,18 @@ from tillhouse.functions.columns import first_label
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import overflows_money
 from tillhouse.model.table import BIGINT, INT, LINE_VALUE, TEXT, Field, Table
-from tillhouse.model.warehouse import DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_SALES
+from tillhouse.model.warehouse import (
+    CUSTOMER_DIMENSION,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_SALES,
+    PRODUCT_DIMENSION,
+)
 from tillhouse.operators.joins import flag_matches, lookup, stack
 from tillhouse.operators.ordering import with_surrogate_keys
 from tillhouse.operators.versions import active_keys
-from tillhouse.sources.database import Snapshot, Transaction
+from tillhouse.sources.database import Transaction
 from tillhouse.sources.threads import concurrently
 
 LOADED = "loaded"
@@ -59,13 +66,14 @@ def flag_loaded(lines: DataFrame, facts: DataFrame, products: DataFrame) -> Data
     return flag_matches(lines, sold.select(*pair).distinct(), pair, "is_loaded")
 
 
-def judge_lines(flagged: DataFrame, warehouse: Snapshot) -> DataFrame:
+def judge_lines(
+    flagged: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """Look up the dimension keys of lines from `flag_loaded`, and give each its `outcome`."""
-    for dimension in DIMENSIONS:
-        keys = active_keys(warehouse.read(dimension.table), dimension)
-        flagged = lookup(flagged, keys, dimension.member_id, "left")
+    keyed = lookup(flagged, active_keys(customers, CUSTOMER_DIMENSION), "customer_id", "left")
+    keyed = lookup(keyed, active_keys(products, PRODUCT_DIMENSION), "product_id", "left")
     # A calendar has one row per day, whatever the volume of sales.
-    days = F.broadcast(warehouse.read(DIM_DATE).select("date_key"))
+    days = F.broadcast(calendar.select("date_key"))
     outcome = first_label(
         {
             ALREADY_LOADED: F.col("is_loaded"),
@@ -76,7 +84,7 @@ def judge_lines(flagged: DataFrame, warehouse: Snapshot) -> DataFrame:
         },
         otherwise=LOADED,
     )
-    dated = flagged.join(days, date_key("order_date") == F.col("date_key"), "left")
+    dated = keyed.join(days, date_key("order_date") == F.col("date_key"), "left")
     return dated.withColumn("outcome", outcome).select(*UNLOADED_LINES.columns)
 
 
@@ -103,11 +111,12 @@ def load_lines(change: Transaction, lines: DataFrame, report_loaded: bool = Fals
     Lines that it already holds skip the dimension lookups, unless `report_loaded` asks for them.
     """
     change.create(UNLOADED_LINES)
-    facts, products, set_aside = change.read_each(FACT_SALES, DIM_PRODUCT, UNLOADED_LINES)
+    facts, set_aside = change.read_each(FACT_SALES, UNLOADED_LINES)
+    customers, products, calendar = change.read_each(DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
     flagged = flag_loaded(lines, facts, products)
     if not report_loaded:
         flagged = flagged.where(~F.col("is_loaded"))
-    judged = with_sale_keys(judge_lines(flagged, change), facts)
+    judged = with_sale_keys(judge_lines(flagged, customers, products, calendar), facts)
 
     retried = judged.where(F.col("outcome") != ALREADY_LOADED)
     set_aside = stack([set_aside.join(retried, "item_id", "left_anti"), unloadable(judged)])

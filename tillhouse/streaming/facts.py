@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import line_value
 from tillhouse.model.shop import ORDERS
-from tillhouse.model.warehouse import DIM_PRODUCT, FACT_SALES, TRACED_FACTS
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, TRACED_FACTS
+from tillhouse.operators.joins import referenced_by
 from tillhouse.plans.reports.measures import is_delivered
 from tillhouse.plans.warehouse import facts
 from tillhouse.sources.database import Database, Transaction
+from tillhouse.sources.scratch import pin
 from tillhouse.streaming.sink import exactly_once
 
 
@@ -28,11 +30,16 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
         first, last = batch.agg(F.min("order_id"), F.max("order_id")).first()
         nearby = F.col("order_id").between(first, last)
         orders = Database(change.spark, shop_root).read(ORDERS).where(nearby & is_delivered())
-        held = change.read(TRACED_FACTS).where(nearby & F.col("item_id").isNull())
+        lines = pin(orders.join(batch, "order_id").withColumn("amount", line_value()))
 
-        lines = orders.join(batch, "order_id").withColumn("amount", line_value())
-        flagged = facts.flag_loaded(lines, held, change.read(DIM_PRODUCT))
-        judged = facts.judge_lines(flagged.where(~F.col("is_loaded")), change)
+        # Narrowed to the batch, the standing tables are scanned but not shuffled.
+        batch_loaded = change.read(TRACED_FACTS).where(nearby & F.col("item_id").isNull())
+        held = referenced_by(batch_loaded, lines, "order_id")
+        customers = referenced_by(change.read(DIM_CUSTOMER), lines, "customer_id")
+        products = referenced_by(change.read(DIM_PRODUCT), lines, "product_id")
+
+        new = facts.flag_loaded(lines, held, products).where(~F.col("is_loaded"))
+        judged = facts.judge_lines(new, customers, products, change.read(DIM_DATE))
         keyed = facts.with_sale_keys(judged, change.read(FACT_SALES))
         change.append_each(
             {TRACED_FACTS: facts.loadable(keyed), facts.UNLOADED_LINES: facts.unloadable(keyed)}
