@@ -3,7 +3,6 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support.tables import rows_of
 from tillhouse.cli import build_parser, main
 from tillhouse.functions.dates import Period
 from tillhouse.functions.labels import Bands
@@ -32,9 +31,10 @@ def test_the_help_describes_every_job():
     assert all(name + "".join(job.__doc__.split()) in described for name, job in JOBS.items())
 
 
-def test_a_result_can_be_written(spark, sample, target):
-    main(["top_products_by_units", sample, "--places", "5", "--output", target])
-    assert rows_of(spark.read.parquet(target), "place") == [(1,), (2,), (3,), (4,), (5,)]
+def test_a_result_can_be_filtered_sorted_and_written(spark, sample, target):
+    shaping = ["--where", "place > 1", "--order-by", "place:desc", "units"]
+    main(["top_products_by_units", sample, "--places", "5", *shaping, "--output", target])
+    assert [row.place for row in spark.read.parquet(target).collect()] == [5, 4, 3, 2]
 
 
 def test_sql_sees_tables_views_and_functions(spark, sample, capsys):

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.plans import files_and_rows_read
+from tests.support.plans import files_and_rows_read, plan_of
 from tests.support.tables import frame, rows_of, stored
 from tillhouse.model.table import BIGINT, INT, TEXT, Field, Partitioning, SchemaMismatch, Table
 from tillhouse.sources.catalog import publish_namespace
@@ -126,6 +126,20 @@ def test_partitioned_appends_extend_a_plain_table(spark, database, target):
     assert rows_of(copy.read_between(BY_TENS, F.lit(10), F.lit(19)), "id") == [(15,), (16,), (17,)]
 
 
+def test_a_table_that_its_producer_partitioned_can_be_read_and_extended(spark, database, target):
+    NOTES.conform(ids(spark, 1, 2)).write.partitionBy("id").parquet(f"{target}/notes.parquet")
+    database.append(NOTES, ids(spark, 3))
+    assert rows_of(database.read(NOTES)) == [(1, None, 3), (2, None, 3), (3, None, 3)]
+
+
+def test_only_a_small_table_is_marked_for_broadcast(spark, database, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    database.append(NOTES, ids(spark, 1))
+    assert "Broadcast" in plan_of(spark.range(9).join(database.read_for_lookup(NOTES), "id"))
+    monkeypatch.setattr("tillhouse.sources.database.BROADCAST_BYTES", 10)
+    assert "Broadcast" not in plan_of(spark.range(9).join(database.read_for_lookup(NOTES), "id"))
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, database):
     for value in range(3):
         database.append(NOTES, ids(spark, value))

@@ -11,7 +11,7 @@ from tillhouse.functions.labels import FINE_PRICE_BANDS
 from tillhouse.plans import adhoc
 from tillhouse.plans.quality import jobs as quality
 from tillhouse.plans.reports import jobs
-from tillhouse.plans.reports.views import CUSTOMER_SUMMARY
+from tillhouse.plans.views import CUSTOMER_SUMMARY
 from tillhouse.registry import JOBS, equivalent_sql
 
 READ_ONLY = [name for name in JOBS if hasattr(jobs, name) or hasattr(quality, name)]

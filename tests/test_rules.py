@@ -5,8 +5,8 @@ import pytest
 from tests.support.tables import frame, rows_of, stored, write_tables
 from tillhouse.model.shop import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.operators.rules import Check, RuleSet, RuleViolation
+from tillhouse.plans.constraints import DECLARED_RULES
 from tillhouse.plans.quality.jobs import audit_constraints
-from tillhouse.plans.quality.shop_rules import DECLARED_RULES
 from tillhouse.plans.shop.inserts import insert_all
 from tillhouse.sources.database import Database
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.tables import in_order, rows_of, stored, write_tables
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
 from tillhouse.model.table import SchemaMismatch
-from tillhouse.plans.quality.shop_rules import ENFORCED_RULES
+from tillhouse.plans.constraints import ENFORCED_RULES
 from tillhouse.plans.shop import jobs, maintenance
 from tillhouse.plans.shop.requests import REJECTED_REQUESTS
 from tillhouse.plans.shop.sales import REJECTED_SALES

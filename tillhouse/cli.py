@@ -10,6 +10,8 @@ from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.sql import DataFrame
+
 from tillhouse.functions.dates import Period
 from tillhouse.functions.labels import Bands
 from tillhouse.plans.adhoc import run_sql
@@ -23,15 +25,13 @@ TEXT_READERS = {date: date.fromisoformat, Period: Period.parse, Bands: Bands.par
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
+    name = options.pop("job")
+    delivery = {option: options.pop(option) for option in ("where", "order_by", "output", "show")}
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
-    result = COMMANDS[name](session_builder(f"tillhouse {name}").getOrCreate(), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(show, truncate=False)
+    spark = session_builder(f"tillhouse {name}").getOrCreate()
+    _deliver(COMMANDS[name](spark, **options), **delivery)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -40,6 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("source", help="folder of the database to read")
+        command.add_argument("--where", help="keep the result rows that meet this SQL condition")
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="sort the rows")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
         _spark, _source, *parameters = inspect.signature(job, eval_str=True).parameters.values()
@@ -64,3 +66,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         settings["type"] = TEXT_READERS.get(kind, kind)
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
+
+
+def _deliver(
+    result: DataFrame, where: str | None, order_by: list[str] | None, output: str | None, show: int
+) -> None:
+    if where:
+        result = result.where(where)
+    if order_by:
+        columns = [term.removesuffix(":desc") for term in order_by]
+        result = result.orderBy(columns, ascending=[term in columns for term in order_by])
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(show, truncate=False)

@@ -62,7 +62,7 @@ FINE_PRICE_BANDS = Bands(
 TICKET_BANDS = Bands((100, 500, 2000), ("low", "medium", "high", "premium"))
 STOCK_LEVELS = Bands((5, 20), ("critical", "low", "normal"))
 CUSTOMER_TIERS = Bands((1, 4), ("new", "regular", "vip"))
-HIGH_VALUE_FROM = 1000
+HIGH_VALUE_FROM = Decimal(1000)
 
 # What each order status means to logistics and to finance.
 LOGISTICS_PRIORITIES = {SHIPPED: "urgent", APPROVED: "process", PENDING: "wait"}
@@ -75,15 +75,17 @@ def translate(value: ColumnOrName, labels: Mapping[str, str], otherwise: str) ->
     return F.coalesce(*listed, F.lit(otherwise))
 
 
-def logistics_priority(status: ColumnOrName) -> Column:
-    return translate(status, LOGISTICS_PRIORITIES, otherwise="closed")
+def logistics_priority(
+    status: ColumnOrName, priorities: Mapping[str, str] = LOGISTICS_PRIORITIES
+) -> Column:
+    return translate(status, priorities, otherwise="closed")
 
 
-def revenue_class(status: ColumnOrName) -> Column:
-    return translate(status, REVENUE_CLASSES, otherwise="in_progress")
+def revenue_class(status: ColumnOrName, classes: Mapping[str, str] = REVENUE_CLASSES) -> Column:
+    return translate(status, classes, otherwise="in_progress")
 
 
-def value_segment(total: ColumnOrName, high_from: int | Decimal = HIGH_VALUE_FROM) -> Column:
+def value_segment(total: ColumnOrName, high_from: Decimal = HIGH_VALUE_FROM) -> Column:
     return F.when(as_column(total) >= F.lit(high_from), "high_value").otherwise("normal")
 
 

@@ -1,4 +1,4 @@
-"""The order populations and measures that reports share, so that they agree with each other."""
+"""The order populations and measures that jobs share, so that they agree with each other."""
 
 from __future__ import annotations
 

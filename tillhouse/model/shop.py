@@ -16,6 +16,9 @@ STATE_CODES = tuple(
     "AC AL AM AP BA CE DF ES GO MA MG MS MT PA PB PE PI PR RJ RN RO RR RS SC SE SP TO".split()
 )
 
+# The columns that change together when a customer moves.
+ADDRESS = ("city", "state_code")
+
 CATEGORIES = Table(
     "shop_categories",
     (

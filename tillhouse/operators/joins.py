@@ -56,7 +56,7 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     return lookup(rows, others.select(*key_list(keys)).distinct(), keys, "left_anti")
 
 
-def referenced_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a large `table` that `rows` refer to.
 
     A left join from a small batch to a large table shuffles the table. Narrowing the table like

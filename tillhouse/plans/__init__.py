@@ -2,4 +2,5 @@
 
 In each area the topic modules hold the logic, and `jobs` holds the entry points that take a Spark
 session and paths. `sql` restates a job's result in DuckDB SQL, which the tests compare it with.
+`views` and `constraints` hold what the areas share.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model.feeds import FEEDS
 from tillhouse.model.shop import SHOP_TABLES
 from tillhouse.model.warehouse import DIM_DATE, STANDING_TABLES, STG_ORDERS, STG_SALES
-from tillhouse.plans.reports import views
+from tillhouse.plans import views
 from tillhouse.sources.database import Database, Snapshot
 
 PUBLISHED_TABLES = (*SHOP_TABLES, *FEEDS, STG_ORDERS, STG_SALES, DIM_DATE, *STANDING_TABLES)

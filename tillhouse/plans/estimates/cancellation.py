@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_label, is_true
 from tillhouse.functions.dates import day_literal
+from tillhouse.functions.measures import is_cancelled, is_open
 from tillhouse.model.table import BIGINT, DOUBLE, TEXT, Field, Table
-from tillhouse.plans.reports.measures import is_cancelled, is_open
 from tillhouse.sources.database import Database, Snapshot
 from tillhouse.sources.scratch import pin, temporary_pins
 

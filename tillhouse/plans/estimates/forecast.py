@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period
+from tillhouse.functions.measures import is_delivered
 from tillhouse.functions.money import line_value, money_sum
-from tillhouse.plans.reports.measures import is_delivered
-from tillhouse.plans.reports.views import Catalogue
+from tillhouse.plans.views import Catalogue
 
 MONTHS = 12
 

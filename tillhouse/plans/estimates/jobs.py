@@ -10,7 +10,7 @@ from tillhouse.defaults import REPORTING_YEAR
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.operators.joins import stack
 from tillhouse.plans.estimates import cancellation, forecast, sketches
-from tillhouse.plans.reports.views import Catalogue
+from tillhouse.plans.views import Catalogue
 from tillhouse.sources.database import Database
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
+from tillhouse.functions.measures import is_cancelled, is_delivered, order_count
 from tillhouse.model.table import Field, Table
 from tillhouse.plans.quality.profiles import fill_counts, per_column
-from tillhouse.plans.reports.measures import is_cancelled, is_delivered, order_count
-from tillhouse.plans.reports.views import Catalogue
+from tillhouse.plans.views import Catalogue
 
 # 2 ** 15 registers give a standard error near 0.6 percent, and exact counts for small sets.
 REGISTER_BITS = 15

@@ -20,9 +20,12 @@ from tillhouse.plans.layouts import orders
 from tillhouse.sources.database import Database
 
 
-def layout_clustered(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the orders in id order, so that finding one order reads one row group."""
-    return _stored(spark, source, target, orders.BY_ID).read(orders.BY_ID)
+def layout_clustered(
+    spark: SparkSession, source: str, target: str | None = None, order_id: int | None = None
+) -> DataFrame:
+    """Store the orders in id order, and read them all back, or just one from its row group."""
+    copy = _stored(spark, source, target, orders.BY_ID)
+    return copy.read(orders.BY_ID) if order_id is None else orders.find_order(copy, order_id)
 
 
 def layout_by_date(

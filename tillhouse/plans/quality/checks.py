@@ -13,9 +13,9 @@ from tillhouse.model.warehouse import Dimension
 from tillhouse.operators.history import history_faults
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.rules import ForeignKey, Reader
-from tillhouse.plans.quality.shop_rules import domain_checks
-from tillhouse.plans.reports.views import line_totals
+from tillhouse.plans.constraints import domain_checks
 from tillhouse.plans.shop.requests import default_text, targets, was_omitted
+from tillhouse.plans.views import line_totals
 
 HISTORY_FAULTS = ("flag_conflicts", "empty_ranges", "overlap_count", "gap_count")
 

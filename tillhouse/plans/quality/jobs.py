@@ -12,12 +12,8 @@ from tillhouse.model.table import Table
 from tillhouse.model.warehouse import DIM_DATE, DIMENSIONS
 from tillhouse.operators.joins import stack
 from tillhouse.operators.rules import RuleSet
+from tillhouse.plans.constraints import DECLARED_RULES, SHOP_FOREIGN_KEYS, WAREHOUSE_FOREIGN_KEYS
 from tillhouse.plans.quality import checks, profiles
-from tillhouse.plans.quality.shop_rules import (
-    DECLARED_RULES,
-    SHOP_FOREIGN_KEYS,
-    WAREHOUSE_FOREIGN_KEYS,
-)
 from tillhouse.plans.shop.requests import TARGETS
 from tillhouse.plans.warehouse.calendar import calendar_days
 from tillhouse.sources.database import Database, read_tables
@@ -69,7 +65,9 @@ def check_foreign_keys(
     shop, star = Database(spark, source), Database(spark, warehouse or source)
 
     def read_star(table: Table) -> DataFrame:
-        return calendar_days(spark, calendar) if table == DIM_DATE else star.read(table)
+        if table == DIM_DATE and not star.exists(table):
+            return calendar_days(spark, calendar)
+        return star.read(table)
 
     return checks.broken_links(SHOP_FOREIGN_KEYS, shop.read).unionByName(
         checks.broken_links(WAREHOUSE_FOREIGN_KEYS, read_star)

@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_label
 from tillhouse.functions.dates import Period, month_label
-from tillhouse.functions.money import money_mean, money_sum, percent_of
-from tillhouse.functions.published import CUSTOMER_TIER
-from tillhouse.operators.joins import childless
-from tillhouse.operators.picking import first_per_key, latest_per_key
-from tillhouse.plans.reports.measures import (
+from tillhouse.functions.measures import (
     ORDER_SEQUENCE,
     billed_where,
     confirmed_revenue,
@@ -27,7 +23,11 @@ from tillhouse.plans.reports.measures import (
     is_open,
     order_count,
 )
-from tillhouse.plans.reports.views import customer_names
+from tillhouse.functions.money import money_mean, money_sum, percent_of
+from tillhouse.functions.published import CUSTOMER_TIER
+from tillhouse.operators.joins import childless
+from tillhouse.operators.picking import first_per_key, latest_per_key
+from tillhouse.plans.views import customer_names
 
 
 def marketing_list(

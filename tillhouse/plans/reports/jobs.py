@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import CALENDAR, FIRST_QUARTER, REPORTING_YEAR, RUN_DATE, SECOND_QUARTER
 from tillhouse.functions.dates import Period
-from tillhouse.functions.labels import PRICE_BANDS, STOCK_LEVELS, Bands
+from tillhouse.functions.labels import (
+    FINE_PRICE_BANDS,
+    HIGH_VALUE_FROM,
+    PRICE_BANDS,
+    STOCK_LEVELS,
+    Bands,
+)
+from tillhouse.functions.measures import is_cancelled, is_delivered
 from tillhouse.model.shop import APPROVED, CUSTOMERS, ORDER_ITEMS, ORDERS, PENDING, PRODUCTS
 from tillhouse.model.table import Table
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT
-from tillhouse.plans.reports import customers, orders, products, sales, star, trends, views
-from tillhouse.plans.reports.measures import is_cancelled, is_delivered
+from tillhouse.plans import views
+from tillhouse.plans.reports import customers, orders, products, sales, star, trends
 from tillhouse.plans.warehouse.calendar import calendar_days
 from tillhouse.sources.database import Database, read_tables
 
@@ -154,6 +161,13 @@ def product_price_bands(spark: SparkSession, source: str, bands: Bands = PRICE_B
     return products.price_bands(Database(spark, source).read(PRODUCTS), bands)
 
 
+def product_shelf_labels(
+    spark: SparkSession, source: str, bands: Bands = FINE_PRICE_BANDS
+) -> DataFrame:
+    """What the storefront shows beside a product: its price band and whether it is in stock."""
+    return products.shelf_labels(Database(spark, source).read(PRODUCTS), bands)
+
+
 def products_above_mean_price(spark: SparkSession, source: str) -> DataFrame:
     """Products dearer than the catalogue's mean price, and by how much."""
     return products.above_mean_price(Database(spark, source).read(PRODUCTS))
@@ -273,9 +287,11 @@ def order_ticket_bands(spark: SparkSession, source: str, percent_off: int = 5) -
     return orders.ticket_bands(Database(spark, source).read(ORDERS), percent_off)
 
 
-def order_priority_queue(spark: SparkSession, source: str) -> DataFrame:
+def order_priority_queue(
+    spark: SparkSession, source: str, high_value_from: Decimal = HIGH_VALUE_FROM
+) -> DataFrame:
     """All orders as one numbered work queue, labelled for logistics and finance."""
-    return orders.priority_queue(Database(spark, source).read(ORDERS))
+    return orders.priority_queue(Database(spark, source).read(ORDERS), high_value_from)
 
 
 def customer_order_sequence(spark: SparkSession, source: str, stages: int = 3) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.dates import Period, day_literal
 from tillhouse.functions.labels import logistics_priority, revenue_class, value_segment
+from tillhouse.functions.measures import ORDER_SEQUENCE, is_cancelled, is_delivered, is_open
 from tillhouse.functions.money import line_value, money_sum
 from tillhouse.functions.published import DISCOUNTED, TICKET_BAND
 from tillhouse.model.table import MONEY
@@ -19,8 +20,7 @@ from tillhouse.operators.joins import expand, lookup, repeat_rows, stack
 from tillhouse.operators.ordering import tile, with_group_position, with_position
 from tillhouse.operators.outliers import flag_outliers, peel_outliers
 from tillhouse.operators.picking import join_texts
-from tillhouse.plans.reports.measures import ORDER_SEQUENCE, is_cancelled, is_delivered, is_open
-from tillhouse.plans.reports.views import (
+from tillhouse.plans.views import (
     Catalogue,
     customer_names,
     customer_orders,
@@ -91,7 +91,7 @@ def ticket_bands(orders: DataFrame, percent_off: int) -> DataFrame:
     )
 
 
-def priority_queue(orders: DataFrame) -> DataFrame:
+def priority_queue(orders: DataFrame, high_value_from: Decimal) -> DataFrame:
     """All orders labelled and numbered by priority label, then by falling total."""
     labelled = orders.select(
         "order_id",
@@ -99,7 +99,7 @@ def priority_queue(orders: DataFrame) -> DataFrame:
         "total",
         logistics_priority("status").alias("priority"),
         revenue_class("status").alias("revenue_class"),
-        value_segment("total").alias("value_segment"),
+        value_segment("total", high_value_from).alias("value_segment"),
     )
     queue_order = ["priority", F.col("total").desc_nulls_last(), "order_id"]
     return with_position(labelled, queue_order, "queue_no")

@@ -56,8 +56,16 @@ def price_bands(products: DataFrame, bands: Bands) -> DataFrame:
     )
 
 
+def shelf_labels(products: DataFrame, bands: Bands) -> DataFrame:
+    return products.select(
+        *PRICE_LIST,
+        bands.label("price").alias("price_band"),
+        availability("stock").alias("availability"),
+    )
+
+
 def above_mean_price(products: DataFrame) -> DataFrame:
-    """The products priced above the exact mean, with their distance from it in cents."""
+    """The products priced above the exact mean, with their distance from it to the cent."""
     count = products.agg(F.count("price")).scalar()
     total = products.agg(money_sum("price")).scalar()
     excess = F.col("price") * count - total

@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period
+from tillhouse.functions.measures import is_cancelled, is_delivered
 from tillhouse.functions.money import line_value, money_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_ranks
-from tillhouse.plans.reports.measures import is_cancelled, is_delivered
-from tillhouse.plans.reports.views import Catalogue
+from tillhouse.plans.views import Catalogue
 from tillhouse.sources.scratch import pin
 
 PRODUCT_IN_CATEGORY = ("product_id", "product_name", "category_id", "category_name", "revenue")
 
 
-def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines that belong to `orders`."""
-    return items.join(orders.select("order_id"), "order_id")
+def lines_of(items: DataFrame, orders: DataFrame, period: Period | None = None) -> DataFrame:
+    """The lines that belong to `orders`, or to those of them that are dated in `period`."""
+    if period:
+        orders = orders.where(period.contains("order_date"))
+    return items.join(orders, "order_id", "left_semi")
 
 
 def product_sales(items: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -37,11 +39,8 @@ def category_revenue(
     items: DataFrame, orders: DataFrame, catalogue: Catalogue, period: Period | None = None
 ) -> DataFrame:
     """Delivered revenue per category at the prices sold at, in `period` or over all time."""
-    delivered = orders.where(is_delivered())
-    if period:
-        delivered = delivered.where(period.contains("order_date"))
     return (
-        product_sales(lines_of(items, delivered), catalogue)
+        product_sales(lines_of(items, orders.where(is_delivered()), period), catalogue)
         .groupBy("category_id", "category_name")
         .agg(money_sum("revenue").alias("revenue"))
     )
@@ -82,9 +81,8 @@ def top_by_revenue(
     items: DataFrame, orders: DataFrame, catalogue: Catalogue, period: Period, places: int = 1
 ) -> DataFrame:
     """The products with the most non-cancelled revenue in `period`. Ties go to the lower id."""
-    placed = orders.where(~is_cancelled() & period.contains("order_date"))
     return (
-        product_sales(lines_of(items, placed), catalogue)
+        product_sales(lines_of(items, orders.where(~is_cancelled()), period), catalogue)
         .select("product_id", "product_name", "revenue")
         .orderBy(F.col("revenue").desc(), "product_id")
         .limit(places)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period
+from tillhouse.functions.measures import is_delivered
 from tillhouse.functions.money import money_sum, or_zero
+from tillhouse.model.shop import ADDRESS
 from tillhouse.model.warehouse import CUSTOMER_DIMENSION, FACT_SALES
 from tillhouse.operators.history import with_version_on
-from tillhouse.plans.reports.measures import is_delivered
 from tillhouse.sources.database import Snapshot
 
 
@@ -98,8 +99,7 @@ def top_category_by_state(facts: DataFrame, customers: DataFrame, products: Data
 def city_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The shop's delivered orders with the customer version that covers their order date."""
     delivered = orders.where(is_delivered()).drop("status")
-    place = ("city", "state_code")
-    return with_version_on(delivered, "order_date", customers, CUSTOMER_DIMENSION, place)
+    return with_version_on(delivered, "order_date", customers, CUSTOMER_DIMENSION, ADDRESS)
 
 
 def _dated(rows: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.dates import Period
-from tillhouse.functions.money import cents, money_sum
-from tillhouse.model.table import MONEY_SUM
-from tillhouse.operators.ordering import with_running_values
-from tillhouse.plans.reports.measures import (
+from tillhouse.functions.measures import (
     ORDER_SEQUENCE,
     confirmed_revenue,
     is_delivered,
@@ -18,6 +15,9 @@ from tillhouse.plans.reports.measures import (
     order_count,
     pending_orders,
 )
+from tillhouse.functions.money import cents, money_sum
+from tillhouse.model.table import MONEY_SUM
+from tillhouse.operators.ordering import with_running_values
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:

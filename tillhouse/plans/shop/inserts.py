@@ -45,15 +45,15 @@ def insert_all(shop: Database, table: Table, rows: DataFrame, rules: RuleSet) ->
 
 def insert_customers(shop: Database, requests: DataFrame) -> DataFrame:
     """Store the acceptable customer requests and quarantine the rest. Returns the journal."""
-    return _insert(shop, CUSTOMERS, requests, judge_customers)
+    return _insert(shop, CUSTOMERS, requests, customer_faults)
 
 
 def insert_products(shop: Database, requests: DataFrame) -> DataFrame:
     """Store the acceptable product requests and quarantine the rest. Returns the journal."""
-    return _insert(shop, PRODUCTS, requests, judge_products)
+    return _insert(shop, PRODUCTS, requests, product_faults)
 
 
-def judge_customers(typed: DataFrame, shop: Snapshot) -> DataFrame:
+def customer_faults(typed: DataFrame, shop: Snapshot) -> DataFrame:
     """Add the faults of customer requests whose id or e-mail is taken, now or by an earlier one."""
     emails = lookup(shop.read(CUSTOMERS), typed.select("email").distinct(), "email", "left_semi")
     checked = flag_stored(typed, shop, CUSTOMERS)
@@ -78,7 +78,7 @@ def judge_customers(typed: DataFrame, shop: Snapshot) -> DataFrame:
     )
 
 
-def judge_products(typed: DataFrame, shop: Snapshot) -> DataFrame:
+def product_faults(typed: DataFrame, shop: Snapshot) -> DataFrame:
     """Add the faults of product requests with a bad price, an unknown category or a taken id."""
     checked = with_faults(
         flag_stored(typed, shop, PRODUCTS, CATEGORIES),
@@ -94,13 +94,13 @@ def _insert(
     shop: Database,
     table: Table,
     requests: DataFrame,
-    judge: Callable[[DataFrame, Snapshot], DataFrame],
+    find_faults: Callable[[DataFrame, Snapshot], DataFrame],
 ) -> DataFrame:
     journal = journal_of(table)
     with shop.begin() as change:
         new = not_yet_judged(change, typed_requests(requests, table), journal)
         outcome = F.coalesce("fault", F.lit(INSERTED))
-        judged = change.append(journal, judge(new, change).withColumn("outcome", outcome))
+        judged = change.append(journal, find_faults(new, change).withColumn("outcome", outcome))
         inserted = F.col("outcome") == INSERTED
         refused = as_received(judged.where(~inserted), requests, "request_id")
         change.append_each({table: judged.where(inserted), REJECTED_REQUESTS: refused})

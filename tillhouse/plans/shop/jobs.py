@@ -19,7 +19,7 @@ from tillhouse.model.feeds import CUSTOMER_CHANGES, INSERT_REQUESTS, SALE_REQUES
 from tillhouse.model.shop import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
 from tillhouse.operators.changes import size_change
 from tillhouse.operators.joins import stack
-from tillhouse.plans.quality.shop_rules import ENFORCED_RULES
+from tillhouse.plans.constraints import ENFORCED_RULES
 from tillhouse.plans.shop import inserts, maintenance, order_batches, sales, setup
 from tillhouse.plans.shop.requests import TARGETS
 from tillhouse.sources.catalog import publish_namespace

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_literal, time_stamp
+from tillhouse.functions.measures import is_cancelled, is_pending
 from tillhouse.functions.money import as_money, overflows_money
-from tillhouse.model.shop import CANCELLED, CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillhouse.model.shop import ADDRESS, CANCELLED, CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.model.table import BIGINT, BOOLEAN, INT, MONEY, MONEY_SUM, TIMESTAMP, Field, Table
 from tillhouse.operators.changes import (
     apply_deletions,
@@ -19,9 +20,7 @@ from tillhouse.operators.changes import (
     update_from,
     update_where,
 )
-from tillhouse.plans.reports.measures import is_cancelled, is_pending
-from tillhouse.plans.reports.views import line_totals
-from tillhouse.plans.warehouse.dimensions import ADDRESS, latest_changes
+from tillhouse.plans.views import latest_changes, line_totals
 from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import pin
 

@@ -10,7 +10,6 @@ from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STATU
 from tillhouse.model.table import BIGINT, MONEY_SUM, Field, Table
 from tillhouse.operators.claims import losing_claimants
 from tillhouse.operators.joins import flag_matches, stack
-from tillhouse.plans.reports.views import line_totals
 from tillhouse.plans.shop.requests import (
     OUTCOME,
     REJECTED_REQUESTS,
@@ -22,6 +21,7 @@ from tillhouse.plans.shop.requests import (
     typed_requests,
     with_faults,
 )
+from tillhouse.plans.views import line_totals
 from tillhouse.sources.database import Database, Snapshot
 from tillhouse.sources.scratch import pin, temporary_pins
 

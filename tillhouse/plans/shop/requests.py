@@ -14,7 +14,7 @@ from tillhouse.functions.parsing import WRITTEN_FORMS, parse
 from tillhouse.model.feeds import INSERT_REQUESTS
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.model.table import TEXT, Field, Table
-from tillhouse.operators.joins import flag_matches, lookup, referenced_by
+from tillhouse.operators.joins import flag_matches, lookup, narrowed_to
 from tillhouse.operators.rules import MaxLength
 from tillhouse.sources.database import Snapshot, Transaction
 
@@ -84,7 +84,7 @@ def first_wins(requests: DataFrame, key: str, fault: str) -> DataFrame:
 def not_yet_judged(change: Transaction, requests: DataFrame, journal: Table) -> DataFrame:
     """Drop the requests that `journal` has an outcome for, which is what makes a rerun harmless."""
     change.create(journal)
-    judged = referenced_by(change.read(journal), requests, journal.key)
+    judged = narrowed_to(change.read(journal), requests, journal.key)
     return requests.join(judged, journal.key, "left_anti")
 
 
@@ -92,7 +92,7 @@ def flag_stored(requests: DataFrame, shop: Snapshot, *tables: Table) -> DataFram
     """Look up the requests' values of each table's key, for `is_stored` to report."""
     flagged = requests
     for table in tables:
-        present = referenced_by(shop.read(table), requests, table.key)
+        present = narrowed_to(shop.read(table), requests, table.key)
         flagged = flag_matches(flagged, present, table.key, f"_in_{table.name}")
     return flagged
 

@@ -1,4 +1,4 @@
-"""The joins and summaries that many reports start from, and their publication to SQL callers."""
+"""The joins and summaries that many jobs start from, and their publication to SQL callers."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import confirmed_revenue, lost_revenue, order_count
 from tillhouse.functions.money import line_value, money_mean, money_sum, or_zero, percent_of
 from tillhouse.functions.published import BUSINESS_RULES, SqlFunction
+from tillhouse.model.feeds import CHANGE_ORDER
 from tillhouse.model.shop import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.model.table import BIGINT, DATE, MONEY_SUM, TEXT, Field, Table
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.reports.measures import confirmed_revenue, lost_revenue, order_count
+from tillhouse.operators.picking import latest_per_key
 from tillhouse.sources.database import Snapshot
 
 CUSTOMER_ORDERS_VIEW = "customer_orders"
@@ -141,6 +143,11 @@ def line_shares(lines: DataFrame, order_columns: Sequence[str]) -> DataFrame:
     )
 
 
+def latest_changes(feed: DataFrame, member_id: str) -> DataFrame:
+    """A change feed reduced to the last word on each member. Changes without an id are dropped."""
+    return latest_per_key(feed.where(F.col(member_id).isNotNull()), member_id, CHANGE_ORDER)
+
+
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Create or replace a view that stores no rows, and read it by its name."""
     rows.createOrReplaceTempView(name)

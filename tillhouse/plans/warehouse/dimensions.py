@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, differs
 from tillhouse.model.feeds import CHANGE_ORDER
+from tillhouse.model.shop import ADDRESS
 from tillhouse.model.table import TEXT, Field
 from tillhouse.model.warehouse import DIMENSIONS, FACT_SALES, STG_SALES, Dimension
 from tillhouse.operators.changes import apply_deletions, judge_deletions
 from tillhouse.operators.history import replay_history
 from tillhouse.operators.ordering import with_position
-from tillhouse.operators.picking import latest_per_key
 from tillhouse.operators.versions import MergePolicy, merge_versions, missing_versions
+from tillhouse.plans.views import latest_changes
 from tillhouse.sources.database import Database, Snapshot, Transaction
 from tillhouse.sources.scratch import pin, temporary_pins
 from tillhouse.sources.threads import concurrently
 
-ADDRESS = ("city", "state_code")
 NAME = ("customer_name",)
 
 UPSERT_ADDRESSES = MergePolicy(overwrite=ADDRESS)
@@ -33,11 +33,6 @@ VERSION_MOVES = MergePolicy(overwrite=NAME, track=ADDRESS)
 VERSION_PRICES = MergePolicy(track=("price",))
 
 
-def latest_changes(feed: DataFrame, member_id: str) -> DataFrame:
-    """A change feed reduced to the last word on each member. Changes without an id are dropped."""
-    return latest_per_key(feed.where(F.col(member_id).isNotNull()), member_id, CHANGE_ORDER)
-
-
 @temporary_pins()
 def add_staged_members(warehouse: Database, run_date: date) -> dict[Dimension, DataFrame]:
     """Give staged customers and products without an active version one. Returns those added."""

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period, time_stamp
+from tillhouse.functions.measures import is_delivered
 from tillhouse.functions.money import line_value
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.model.warehouse import STG_ORDERS, STG_SALES
-from tillhouse.plans.reports.measures import is_delivered
-from tillhouse.plans.reports.views import Catalogue, customer_orders
+from tillhouse.plans.views import Catalogue, customer_orders
 from tillhouse.sources.database import Database, Snapshot
 
 log = logging.getLogger(__name__)

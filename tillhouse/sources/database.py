@@ -45,7 +45,11 @@ class WriteConflict(RuntimeError):
 
 
 class Snapshot:
-    """The tables of a database at one moment. DataFrames read from it never change."""
+    """The tables of a database at one moment. DataFrames read from it never change.
+
+    `state` is what a commit file holds: its `version`, the column `types` and `folders` of each of
+    its `tables`, and the number of `batches` that each stream has committed.
+    """
 
     def __init__(self, spark: SparkSession, folder: Folder, state: dict):
         self.spark = spark
@@ -79,8 +83,8 @@ class Snapshot:
 
     def read_verified(self, table: Table) -> DataFrame:
         """Like `read`, but fail if the files lack a declared column or give it another type."""
-        if paths := self.locations(table):
-            found, declared = _types(self.spark.read.parquet(*paths).schema), _types(table.schema)
+        for path in self.locations(table):
+            found, declared = _types(self.spark.read.parquet(path).schema), _types(table.schema)
             if not declared.items() <= found.items():
                 raise SchemaMismatch(f"{table.name} declares {declared} but holds {found}")
         return self.read(table)
@@ -101,20 +105,21 @@ class Snapshot:
     def _scan(self, table: Table, paths: list[str], wanted: Column | None = None) -> DataFrame:
         if not paths:
             return no_rows(self.spark, table)
-        paths_by_base = defaultdict(list)
+        scans, writes = [], defaultdict(list)
         for path in paths:
-            # A table that no job has written is not partitioned, whatever it declares.
-            paths_by_base[path.rpartition(WRITE)[0] if table.partitioning else ""].append(path)
-
-        def scan(base: str) -> DataFrame:
-            if not base:
-                return self.spark.read.schema(table.schema).parquet(*paths_by_base[base])
-            schema = table.schema.add(table.partitioning.name, table.partitioning.data_type)
-            reader = self.spark.read.schema(schema).option("basePath", base)
-            rows = reader.parquet(*paths_by_base[base])
-            return (rows if wanted is None else rows.where(wanted)).select(*table.columns)
+            if WRITE in path:
+                writes[path.rpartition(WRITE)[0]].append(path)
+            else:
+                # A table that no job has written has whatever folders its producer gave it.
+                scans.append(self.spark.read.schema(table.schema).parquet(path))
 
-        return reduce(DataFrame.union, map(scan, paths_by_base))
+        schema = table.schema
+        if table.partitioning:
+            schema.add(table.partitioning.name, table.partitioning.data_type)
+        for base, folders in writes.items():
+            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+            scans.append(rows if wanted is None else rows.where(wanted))
+        return reduce(DataFrame.union, (_only(table, rows) for rows in scans))
 
     def _entry(self, table: Table) -> dict:
         declared = _types(table.schema)
@@ -244,7 +249,7 @@ class Transaction(Snapshot):
         self._database._publish(self._state)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        name = f"{table.name}{WRITE}{uuid4().hex}"
+        name = f"{table.name}{WRITE}{uuid4()}"
         path = self.folder.resolve(name)
         rows, folders = table.conform(rows), []
         if table.partitioning:
@@ -267,6 +272,10 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def _only(table: Table, rows: DataFrame) -> DataFrame:
+    return rows if rows.columns == table.columns else rows.select(*table.columns)
+
+
 def _commit_name(version: int) -> str:
     return f"{COMMITS}/{version:012d}.json"
 

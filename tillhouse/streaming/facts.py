@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.measures import is_delivered
 from tillhouse.functions.money import line_value
 from tillhouse.model.shop import ORDERS
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, TRACED_FACTS
-from tillhouse.operators.joins import referenced_by
-from tillhouse.plans.reports.measures import is_delivered
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.plans.warehouse import facts
 from tillhouse.sources.database import Database, Transaction
 from tillhouse.sources.scratch import pin
@@ -34,9 +34,9 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
 
         # Narrowed to the batch, the standing tables are scanned but not shuffled.
         batch_loaded = change.read(TRACED_FACTS).where(nearby & F.col("item_id").isNull())
-        held = referenced_by(batch_loaded, lines, "order_id")
-        customers = referenced_by(change.read(DIM_CUSTOMER), lines, "customer_id")
-        products = referenced_by(change.read(DIM_PRODUCT), lines, "product_id")
+        held = narrowed_to(batch_loaded, lines, "order_id")
+        customers = narrowed_to(change.read(DIM_CUSTOMER), lines, "customer_id")
+        products = narrowed_to(change.read(DIM_PRODUCT), lines, "product_id")
 
         new = facts.flag_loaded(lines, held, products).where(~F.col("is_loaded"))
         judged = facts.judge_lines(new, customers, products, change.read(DIM_DATE))

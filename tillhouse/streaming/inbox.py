@@ -59,7 +59,7 @@ def _with_delivery(rows: DataFrame, key: str, deliveries: int) -> DataFrame:
     """Cut the key range into parts of about equal size, numbered so that their names sort."""
     if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")
-    shares = [part / deliveries for part in range(deliveries)]
-    _, *cuts = rows.approxQuantile(key, shares, relativeError=0.01) or [None]
-    number = sum(((F.col(key) > int(cut)).cast("int") for cut in cuts), F.lit(0))
+    shares = [(part + 1) / deliveries for part in range(deliveries)]
+    last_keys = rows.agg(F.percentile_approx(key, shares, accuracy=100)).first()[0] or []
+    number = sum(((F.col(key) > last).cast("int") for last in last_keys[:-1]), F.lit(0))
     return rows.withColumn("delivery", F.lpad(number.cast("string"), DELIVERY_DIGITS, "0"))

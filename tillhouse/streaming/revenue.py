@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.model.table import BIGINT, DATE, MONEY_SUM, Field, Table
-from tillhouse.plans.reports.measures import (
+from tillhouse.functions.measures import (
     confirmed_revenue,
     lost_revenue,
     order_count,
     pending_orders,
 )
+from tillhouse.model.table import BIGINT, DATE, MONEY_SUM, Field, Table
 from tillhouse.sources.database import Database, Transaction
 from tillhouse.streaming.sink import exactly_once
 
