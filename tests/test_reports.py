@@ -105,4 +105,6 @@ def test_results_do_not_depend_on_session_settings(spark, awkward, configure, na
         }
     )
     expected = run_sql(awkward, equivalent_sql(JOBS[name]))
-    assert_same_table(JOBS[name](spark, awkward).toArrow(), expected)
+    with pytest.warns(UserWarning, match="hot join keys are split only if"):
+        result = JOBS[name](spark, awkward)
+    assert_same_table(result.toArrow(), expected)

@@ -104,3 +104,11 @@ def test_streamed_facts_extend_the_fact_under_new_keys(spark, awkward, target):
     assert len({fact[0] for fact in facts}) == len(facts)
     reasons = {outcome for (outcome,) in stored(spark, target, UNLOADED_LINES, "outcome")}
     assert reasons == {"no_customer", "no_product", "no_date", "overflow"}
+
+
+def test_small_writes_are_merged_without_changing_rows(spark, awkward, target, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.sink.MERGE_FILES_EVERY", 2)
+    streamed = jobs.stream_fact_load(spark, awkward, target, deliveries=3)
+    assert_answer(jobs.stream_fact_load, streamed, awkward)
+    standing, *written = Database(spark, target).locations(FACT_SALES)
+    assert awkward in standing and len(written) == 2

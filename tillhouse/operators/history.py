@@ -98,26 +98,32 @@ def _is_empty() -> Column:
 
 
 def _timeline(versions: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
-    """Each member's history cut into stretches that do not overlap, with the version of each."""
-    winner = F.max_by("_version", F.col("_version").getField(dimension.key)).alias("_version")
+    """Each member's history cut into stretches that do not overlap, with the version of each.
+
+    The days on which a range starts or stops are numbered, and each range is listed under the
+    numbers that it spans. Ranges are never paired with each other.
+    """
+    key = F.col("_version").getField(dimension.key)
     ranges = (
         versions.where(~_is_empty())
         .withColumn("_version", F.struct(dimension.key, *attributes))
         .groupBy(F.col(dimension.member_id).alias("_member"), "valid_from", "valid_to")
-        .agg(winner)
+        .agg(F.max_by("_version", key).alias("_version"))
     )
-    edges = F.array("valid_from", F.date_add("valid_to", 1))
-    by_day = Window.partitionBy("_member").orderBy("_start")
-    stretches = (
-        ranges.select("_member", F.explode(edges).alias("_start"))
-        .where(F.col("_start").isNotNull())
-        .distinct()
-        .withColumn("_next_start", F.lead("_start").over(by_day))
+    member = Window.partitionBy("_member")
+    spans = (
+        ranges.withColumn("_day", F.explode(F.array("valid_from", F.date_add("valid_to", 1))))
+        .withColumn("_edge", F.dense_rank().over(member.orderBy(F.asc_nulls_last("_day"))))
+        .withColumn("_stop_edge", F.max("_edge").over(Window.partitionBy("_member", key)))
+        .withColumn("_stretch", F.explode(F.sequence("_edge", "_stop_edge")))
     )
-    start = F.col("_start")
+    stretch = F.col("_stretch")
     return (
-        stretches.join(ranges, "_member")
-        .where((start >= F.col("valid_from")) & ~is_true(start > F.col("valid_to")))
-        .groupBy("_member", "_start", "_next_start")
-        .agg(winner)
+        spans.groupBy("_member", "_stretch")
+        .agg(
+            F.max(F.when(stretch == F.col("_edge"), F.col("_day"))).alias("_start"),
+            F.max_by("_version", F.when(stretch < F.col("_stop_edge"), key)).alias("_version"),
+        )
+        .withColumn("_next_start", F.lead("_start").over(member.orderBy("_stretch")))
+        .where(F.col("_version").isNotNull())
     )

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import SparkSession
 
+# Beyond this many shuffle partitions Spark reports average block sizes, which hides a hot key from
+# adaptive execution unless this start-up setting asks for skewed blocks to be reported exactly.
+EXACT_SIZES_UP_TO = 2_000
+SKEWED_BLOCKS_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which hides a hot key from
-    # adaptive execution unless skewed blocks are reported exactly.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    SKEWED_BLOCKS_SETTING: "5",
     # Recording the Python line behind every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load or micro-batch generates more classes than the 100 that Spark keeps by default.
@@ -21,3 +26,15 @@ SETTINGS = {
 def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
     """The master, the memory and `spark.checkpoint.dir` are left to the cluster or the caller."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def warn_if_blind_to_hot_keys(spark: SparkSession) -> None:
+    """Warn when the session's settings would leave the hot key of a join in a single task."""
+    setting = spark.conf.get
+    for switch in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if setting(switch).lower() != "true":
+            warnings.warn(f"hot join keys are split only if {switch} is on", stacklevel=2)
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    partitions = int(initial or setting("spark.sql.shuffle.partitions"))
+    if partitions > EXACT_SIZES_UP_TO and float(setting(SKEWED_BLOCKS_SETTING, "-1")) <= 0:
+        warnings.warn(f"hot join keys may go unseen without {SKEWED_BLOCKS_SETTING}", stacklevel=2)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.model.table import SchemaMismatch, Table
+from tillhouse.session import warn_if_blind_to_hot_keys
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.threads import concurrently
@@ -34,6 +35,7 @@ COMMITS = "_commits"
 # Naming a write like a partition lets one scan cover the partitions of many writes.
 WRITE = "/write="
 BROADCAST_BYTES = 4 << 20
+SMALL_WRITE_BYTES = 128 << 20
 
 
 class MissingTable(LookupError):
@@ -137,6 +139,7 @@ class Database(Snapshot):
     """The database under `root`, as of its latest commit and those made through this object."""
 
     def __init__(self, spark: SparkSession, root: str):
+        warn_if_blind_to_hot_keys(spark)
         super().__init__(spark, Folder(spark, root), {"version": 0, "tables": {}, "batches": {}})
         if commits := self.folder.children(COMMITS):
             self._state = json.loads(self.folder.read_text(f"{COMMITS}/{commits[-1]}"))
@@ -238,6 +241,16 @@ class Transaction(Snapshot):
         """Append to several tables, with the writes running side by side."""
         concurrently(self.spark, *(partial(self.append, *each) for each in additions.items()))
 
+    def merge_small_writes(self, table: Table) -> None:
+        """Rewrite a table's small writes as one, and leave its large ones alone."""
+        folders = self._entry(table)["folders"]
+        written = (name for name in folders if WRITE in name)
+        small = [name for name in written if self.folder.size(name) < SMALL_WRITE_BYTES]
+        if len(small) > 1:
+            rows = self._scan(table, [self.folder.resolve(name) for name in small])
+            large = [name for name in folders if name not in small]
+            self._write(table, table.clustered(rows), kept=large)
+
     def link(self, table: Table, folders: list[str]) -> None:
         """Make existing Parquet files or folders the rows of a table."""
         self._state["tables"][table.name] = {"types": _types(table.schema), "folders": folders}

@@ -45,4 +45,4 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
             {TRACED_FACTS: facts.loadable(keyed), facts.UNLOADED_LINES: facts.unloadable(keyed)}
         )
 
-    return exactly_once(items, warehouse, "fact_load", load)
+    return exactly_once(items, warehouse, "fact_load", load, (TRACED_FACTS, facts.UNLOADED_LINES))

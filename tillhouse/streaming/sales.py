@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.plans.shop.sales import register_sales
+from tillhouse.model.shop import ORDER_ITEMS, ORDERS
+from tillhouse.plans.shop.sales import REJECTED_SALES, SALE_JOURNAL, register_sales
 from tillhouse.sources.database import Database, Transaction
 from tillhouse.streaming.sink import exactly_once
 
@@ -24,4 +25,5 @@ def registration_writer(
     def register(change: Transaction, batch: DataFrame) -> None:
         register_sales(change, batch, run_date or date.today())
 
-    return exactly_once(requests, shop, "sale_registration", register)
+    appends_to = (ORDERS, ORDER_ITEMS, SALE_JOURNAL, REJECTED_SALES)
+    return exactly_once(requests, shop, "sale_registration", register, appends_to)

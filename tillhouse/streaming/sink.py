@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.model.table import Table
 from tillhouse.sources.database import Database, Transaction
 from tillhouse.sources.scratch import temporary_pins
 
+MERGE_FILES_EVERY = 25
+
 
 def exactly_once(
     stream: DataFrame,
     database: Database,
     name: str,
     apply_batch: Callable[[Transaction, DataFrame], None],
+    appends_to: Sequence[Table] = (),
 ) -> DataStreamWriter:
     """A writer, ready to start, that commits each batch's writes together with its number.
 
     After a stop Spark offers the last batch again. If its commit went through it is skipped, and if
     not, none of its writes was ever visible. The checkpoint lies inside the database, so that the
-    two are kept or lost together.
+    two are kept or lost together. The small files that batches add to the tables in `appends_to`
+    are merged now and then, so that a long-running stream does not slow down.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         database.refresh()
+        if batch_id < database.batches_done(name):
+            # Stateful operators save their state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
         with temporary_pins(), database.begin() as change:
-            if batch_id >= change.batches_done(name):
-                apply_batch(change, batch)
-                change.record_batch(name, batch_id)
-            else:
-                # Stateful operators save their state only when the batch is computed.
-                batch.write.format("noop").mode("append").save()
+            apply_batch(change, batch)
+            change.record_batch(name, batch_id)
+            if change.batches_done(name) % MERGE_FILES_EVERY == 0:
+                for table in appends_to:
+                    change.merge_small_writes(table)
 
     checkpoint = database.folder.resolve(f"_checkpoints/{name}")
     return stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
