@@ -88,6 +88,18 @@ def test_the_stored_model_scores_later_orders_without_their_status(spark, awkwar
     assert all(0 <= risk <= 1 for (risk,) in rows_of(risks, "risk"))
 
 
+def test_open_revenue_is_weighed_by_the_model_that_was_stored_first(spark, tmp_path, target):
+    def shop(name, *orders):
+        rows = [(key, 1, date(2024, 1, 1), *order) for key, order in enumerate(orders)]
+        return write_tables(tmp_path / name, {ORDERS: rows})
+
+    history = shop("history", *[("delivered", 80)] * 3, ("cancelled", 80))
+    today = shop("today", ("pending", 80), ("pending", None), ("cancelled", 80))
+    assert jobs.expected_cancellation_losses(spark, history, target).isEmpty()
+    losses = rows_of(jobs.expected_cancellation_losses(spark, today, target))
+    assert losses == [("pending", 2, pytest.approx(0.5), 80, pytest.approx(20))]
+
+
 @pytest.mark.parametrize(("status", "risk"), [("delivered", 0), ("cancelled", 1), ("pending", 0.5)])
 def test_with_one_outcome_or_none_every_order_gets_the_same_risk(spark, tmp_path, status, risk):
     orders = [(key, 1, date(2024, 1, key), status, key) for key in (1, 2, 3)]

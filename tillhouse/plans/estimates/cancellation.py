@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_label, is_true
 from tillhouse.functions.dates import day_literal
-from tillhouse.functions.measures import is_cancelled, is_open
+from tillhouse.functions.measures import is_cancelled, is_open, order_count
+from tillhouse.functions.money import money_sum
 from tillhouse.model.table import BIGINT, DOUBLE, TEXT, Field, Table
 from tillhouse.sources.database import Database, Snapshot
 from tillhouse.sources.scratch import pin, temporary_pins
@@ -107,6 +108,20 @@ def score(database: Snapshot, featured: DataFrame) -> DataFrame:
     return featured.withColumn("risk", _risk(database.read(MODEL).first().asDict()))
 
 
+def expected_losses(scored: DataFrame) -> DataFrame:
+    """Per status, the open orders and their revenue, and how much of both is likely lost."""
+    return (
+        scored.where(is_open())
+        .groupBy("status")
+        .agg(
+            order_count(),
+            F.sum("risk").alias("expected_cancellations"),
+            money_sum("total").alias("open_revenue"),
+            F.sum(F.col("total") * F.col("risk")).alias("expected_loss"),
+        )
+    )
+
+
 def _coarse_log(value: Column) -> Column:
     """The logarithm of one more than `value`, in steps. Null and negative values count as zero."""
     return F.rint(F.log1p(F.greatest(value, F.lit(0))) / LOG_STEP) * LOG_STEP

@@ -13,6 +13,8 @@ from tillhouse.plans.estimates import cancellation, forecast, sketches
 from tillhouse.plans.views import Catalogue
 from tillhouse.sources.database import Database
 
+TEST_FROM = date(REPORTING_YEAR, 10, 1)
+
 
 def approx_category_reach(spark: SparkSession, source: str) -> DataFrame:
     """About how many orders and buyers each category reaches per month, for frequent refreshes."""
@@ -42,10 +44,7 @@ def category_revenue_forecast(
 
 
 def cancellation_risk(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    test_from: date = date(REPORTING_YEAR, 10, 1),
+    spark: SparkSession, source: str, target: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn from closed orders which get cancelled, store the model, and score every order."""
     shop = Database(spark, source)
@@ -54,3 +53,15 @@ def cancellation_risk(
     cancellation.train(models, featured, test_from)
     subset = cancellation.subset(test_from).alias("subset")
     return cancellation.score(models, featured).select("order_id", subset, "risk")
+
+
+def expected_cancellation_losses(
+    spark: SparkSession, source: str, target: str | None = None, test_from: date = TEST_FROM
+) -> DataFrame:
+    """Weigh the open orders by the target's cancellation model, fitting one if it has none."""
+    shop = Database(spark, source)
+    models = shop.copy_to(target)
+    featured = cancellation.with_features(*shop.read_each(ORDERS, CUSTOMERS))
+    if not models.exists(cancellation.MODEL):
+        cancellation.train(models, featured, test_from)
+    return cancellation.expected_losses(cancellation.score(models, featured))

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_of, first_label
+from tillhouse.functions.columns import any_of, differs, first_label
+from tillhouse.functions.money import money_sum
 from tillhouse.model.table import MONEY_SUM, TEXT, Table
 from tillhouse.model.warehouse import Dimension
 from tillhouse.operators.history import history_faults
@@ -133,6 +134,37 @@ def totals_against_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def facts_against_lines(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
+    """The pairs of order and product for which the facts are not exactly the delivered lines.
+
+    Both sides are summed in one aggregation, so no outer join can meet a hot pair.
+    """
+    pair = ("order_id", "product_id")
+    sold = lines.select(*pair, "amount", F.lit(True).alias("in_shop"))
+    loaded = facts.join(products, "product_key", "left").withColumn("in_shop", F.lit(False))
+    in_shop, amount = F.col("in_shop"), F.col("amount")
+    compared = (
+        sold.union(loaded.select(*sold.columns))
+        .groupBy(*pair)
+        .agg(
+            F.count_if(in_shop).alias("lines"),
+            F.count_if(~in_shop).alias("facts"),
+            money_sum(F.when(in_shop, amount)).alias("shop_amount"),
+            money_sum(F.when(~in_shop, amount)).alias("warehouse_amount"),
+        )
+    )
+    line_count, fact_count = F.col("lines"), F.col("facts")
+    finding = first_label(
+        {
+            "not_loaded": fact_count == 0,
+            "not_in_shop": line_count == 0,
+            "extra_facts": fact_count > line_count,
+            "differs": (fact_count < line_count) | differs("shop_amount", "warehouse_amount"),
+        }
+    )
+    return compared.withColumn("finding", finding).where(F.col("finding").isNotNull())
+
+
 def _one_row_each(
     rows: DataFrame, row_id: Column, findings: Iterable[tuple[Column, Column]]
 ) -> DataFrame:

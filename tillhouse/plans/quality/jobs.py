@@ -9,13 +9,14 @@ from tillhouse.functions.dates import Period
 from tillhouse.model.feeds import CUSTOMER_CHANGES, INSERT_REQUESTS, PRODUCT_CHANGES, SALE_REQUESTS
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES
 from tillhouse.model.table import Table
-from tillhouse.model.warehouse import DIM_DATE, DIMENSIONS
+from tillhouse.model.warehouse import DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_SALES
 from tillhouse.operators.joins import stack
 from tillhouse.operators.rules import RuleSet
 from tillhouse.plans.constraints import DECLARED_RULES, SHOP_FOREIGN_KEYS, WAREHOUSE_FOREIGN_KEYS
 from tillhouse.plans.quality import checks, profiles
 from tillhouse.plans.shop.requests import TARGETS
 from tillhouse.plans.warehouse.calendar import calendar_days
+from tillhouse.plans.warehouse.staging import delivered_lines
 from tillhouse.sources.database import Database, read_tables
 
 
@@ -88,6 +89,16 @@ def check_order_totals(spark: SparkSession, source: str) -> DataFrame:
     return checks.totals_against_lines(*read_tables(spark, source, ORDER_ITEMS, ORDERS))
 
 
+def check_fact_sales(
+    spark: SparkSession, source: str, warehouse: str | None = None, period: Period = CALENDAR
+) -> DataFrame:
+    """Why shop and warehouse disagree: sales that are missing, withdrawn, doubled or edited."""
+    shop, star = Database(spark, source), Database(spark, warehouse or source)
+    lines = delivered_lines(shop).where(period.contains("order_date"))
+    facts = star.read_between(FACT_SALES, *period.end_keys)
+    return checks.facts_against_lines(lines, facts, star.read(DIM_PRODUCT))
+
+
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:
     """A data dictionary of the shop tables: each column's declaration and measured contents."""
     shop = Database(spark, source)

@@ -34,6 +34,7 @@ def load_shop(source: Snapshot, shop: Database, rules: RuleSet) -> None:
         rows = source.read_verified(table)
         offending = rules.flag(table, rows, change.read).where(F.size("broken_rules") > 0)
         refused = change.replace(quarantine_of(table), offending)
+        # Whole rows are compared, because the key may be what is wrong.
         change.replace(table, unmatched(rows, refused, table.columns))
 
     with shop.begin() as change:
