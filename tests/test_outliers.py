@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.one_by_one import outlying
 from tests.support.tables import frame, rows_of
@@ -38,6 +39,17 @@ def test_statistics_skip_nulls_and_round_away_from_zero(spark, amounts, mean, st
     assert described == [(2, mean, stddev, False)] * 2
 
 
+def test_a_near_tie_in_a_huge_group_of_huge_amounts_does_not_overflow(spark):
+    # An eighth of the rows at either extreme lie two deviations out; one more zero tips them over.
+    eighth, largest = 250_000, F.lit(Decimal("99999999.99"))
+    amount = F.when(F.col("id") < eighth, largest).when(F.col("id") < 2 * eighth, -largest)
+    for zeros, flagged in [(6 * eighth + 1, 0), (6 * eighth + 2, 2 * eighth)]:
+        rows = spark.range(2 * eighth + zeros).withColumns(
+            {"buyer": F.lit(1), "amount": amount.otherwise(0)}
+        )
+        assert flag_outliers(rows, "buyer", "amount").where("is_outlier").count() == flagged
+
+
 def test_each_pass_uncovers_what_the_last_outlier_masked(spark):
     amounts = group(spark, [1] * 12 + [20, 400, 400, 9_000])
     removed = peel_outliers(amounts, "buyer", "amount", max_passes=9)

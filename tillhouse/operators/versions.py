@@ -91,17 +91,19 @@ def merge_versions(
     def set_when(action: str, name: str, value: Column) -> Column:
         return F.when(F.col("action") == action, value).otherwise(F.col(name))
 
-    standing = judged.withColumns(
+    merged = judged.withColumns(
         {
             **{name: set_when(UPDATED, name, F.col(f"_new.{name}")) for name in policy.overwrite},
             "valid_to": set_when(CLOSED, "valid_to", day_literal(run_date - timedelta(days=1))),
             "is_active": F.col("is_active") & ~F.col("action").isin(CLOSED, DEACTIVATED),
         }
-    ).select(*dimension.table.columns, "action")
+    )
+    standing = merged.select(*dimension.table.columns, "action")
     if not policy.add_missing:
         return standing
 
-    lacking = childless(batch, standing.where("is_active"), dimension.member_id)
+    still_active = merged.where(F.col("is_active") & F.col("_new").isNotNull())
+    lacking = childless(batch, still_active, dimension.member_id)
     added = _opened(lacking, dimension, run_date, versions, facts)
     action = OPENED if policy.keeps_history else INSERTED
     return standing.unionByName(added.withColumn("action", F.lit(action)))
