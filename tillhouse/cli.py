@@ -21,6 +21,10 @@ from tillhouse.session import session_builder
 COMMANDS = {**JOBS, "sql": run_sql}
 # Parameter types whose constructor does not read text.
 TEXT_READERS = {date: date.fromisoformat, Period: Period.parse, Bands: Bands.parse}
+FOLDER_HELP = {
+    "target": "folder of the database to change; without it, a trial run in scratch space",
+    "warehouse": "folder of the warehouse, if it is not the source",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -56,7 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, default = parameter.annotation, parameter.default
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
-    settings = {"default": default, "help": f"default: {shown}".replace("%", "%%")}
+    explanation = FOLDER_HELP.get(parameter.name, f"default: {shown}")
+    settings = {"default": default, "help": explanation.replace("%", "%%")}
     if get_origin(kind) is tuple:
         settings["nargs"] = "*"
     if get_origin(kind) in (tuple, UnionType):

@@ -55,6 +55,7 @@ class Period:
 
     @property
     def ends(self) -> tuple[Column, Column]:
+        """The first and the last day, as constants."""
         return day_literal(self.start), day_literal(self.end)
 
     @property
@@ -81,6 +82,7 @@ def date_key(day: ColumnOrName) -> Column:
 
 
 def month_label(day: ColumnOrName) -> Column:
+    """The month of a day, written yyyy-MM."""
     return F.date_format(day, "yyyy-MM")
 
 

@@ -86,8 +86,10 @@ def revenue_class(status: ColumnOrName, classes: Mapping[str, str] = REVENUE_CLA
 
 
 def value_segment(total: ColumnOrName, high_from: Decimal = HIGH_VALUE_FROM) -> Column:
+    """Whether an order counts as high value. One without a total does not."""
     return F.when(as_column(total) >= F.lit(high_from), "high_value").otherwise("normal")
 
 
 def availability(stock: ColumnOrName) -> Column:
+    """Only a stock of exactly zero is sold out; a negative one is a counting error."""
     return F.when(as_column(stock) == 0, "out_of_stock").otherwise("available")

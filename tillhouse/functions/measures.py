@@ -25,6 +25,7 @@ def is_pending() -> Column:
 
 
 def is_open() -> Column:
+    """Neither delivered nor cancelled, which includes statuses that the shop does not know."""
     return ~F.col("status").isin(*CLOSED_STATUSES)
 
 

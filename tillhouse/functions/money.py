@@ -21,6 +21,7 @@ def line_value(quantity: ColumnOrName = "quantity", price: ColumnOrName = "unit_
 
 
 def cents(amount: ColumnOrName) -> Column:
+    """A stored amount in whole cents, which is exact and faster to add up than a decimal."""
     return (as_column(amount) * 100).cast("long")
 
 
@@ -30,6 +31,7 @@ def as_money(amount: ColumnOrName) -> Column:
 
 
 def overflows_money(amount: ColumnOrName) -> Column:
+    """Whether `amount` is too large to store. Null is not."""
     return as_column(amount).isNotNull() & as_money(amount).isNull()
 
 

@@ -18,6 +18,8 @@ from tillhouse.functions.labels import CUSTOMER_TIERS, TICKET_BANDS
 
 @dataclass(frozen=True)
 class SqlFunction:
+    """A scalar or table function, given as the parts of its SQL definition."""
+
     name: str
     parameters: str
     returns: str

@@ -105,6 +105,8 @@ def with_ranks(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataF
 
 def tile(position: Column, size: Column, tiles: int) -> Column:
     """`ntile` from a position and a group size: near-equal tiles, the larger ones first."""
+    if tiles < 1:
+        raise ValueError("rows need at least one tile")
     small, larger_tiles = F.call_function("div", size, F.lit(tiles)), size % tiles
     before = position - 1
     index = F.when(

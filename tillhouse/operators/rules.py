@@ -31,6 +31,8 @@ class RuleViolation(ValueError):
 
 @dataclass(frozen=True)
 class Rule(ABC):
+    """A demand on one column. Its name is `table.column.kind` unless it is given a `label`."""
+
     table: Table
     column: str
     label: str | None = field(default=None, kw_only=True)
@@ -48,12 +50,16 @@ class Rule(ABC):
 
 
 class RowRule(Rule):
+    """A rule that each row obeys or breaks on its own."""
+
     @abstractmethod
     def broken(self) -> Column:
         """True for an offending row, and never null."""
 
 
 class KeyRule(Rule):
+    """A rule that depends on other rows, of the same table or of a parent."""
+
     @abstractmethod
     def offending_values(self, rows: DataFrame, read: Reader) -> DataFrame:
         """The distinct values in `rows` that break the rule, with their number of `holders`."""
@@ -167,6 +173,7 @@ class RuleSet:
         return self._rules[name]
 
     def on(self, table: Table) -> RuleSet:
+        """The rules of one table."""
         return RuleSet(rule for rule in self if rule.table.name == table.name)
 
     def add(self, rule: Rule, read: Reader) -> RuleSet:
@@ -176,6 +183,7 @@ class RuleSet:
         return extended
 
     def drop(self, *names: str) -> RuleSet:
+        """Stop enforcing the named rules. Raises `KeyError` for an unknown name."""
         if unknown := set(names) - self._rules.keys():
             raise KeyError(f"there is no rule named {', '.join(sorted(unknown))}")
         return RuleSet(rule for rule in self if rule.name not in names)

@@ -52,6 +52,7 @@ WAREHOUSE_FOREIGN_KEYS = (
 
 
 def domain_checks(tables: Iterable[Table]) -> list[Check]:
+    """A check for every column of `tables` that has a domain."""
     return [
         Check(table, column, DOMAINS[column])
         for table in tables

@@ -40,6 +40,7 @@ def category_reach(items: DataFrame, orders: DataFrame, catalogue: Catalogue) ->
 
 
 def column_cardinality(rows: DataFrame, table: Table) -> DataFrame:
+    """Per column, exact row and null counts and an estimate of its distinct values."""
     def measures(field: Field) -> dict[str, Column]:
         return {**fill_counts(field), "approx_distinct": approx_distinct(field.name)}
 

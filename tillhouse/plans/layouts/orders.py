@@ -56,19 +56,23 @@ BY_CUSTOMER = replace(
 
 
 def find_order(database: Snapshot, order_id: int) -> DataFrame:
+    """One order, from the only row group of `BY_ID` whose range holds its id."""
     return database.read(BY_ID).where(F.col("order_id") == order_id)
 
 
 def find_in_period(database: Snapshot, period: Period) -> DataFrame:
+    """The orders of a period, from the folders of its months in `BY_DATE`."""
     return database.read_between(BY_DATE, *period.ends)
 
 
 def find_with_status(database: Snapshot, status: str, since: date) -> DataFrame:
+    """The orders of one status from a day on, from one folder of `BY_STATUS`."""
     with_status = database.read_between(BY_STATUS, F.lit(status), F.lit(status))
     return with_status.where(F.col("order_date") >= day_literal(since))
 
 
 def find_of_customer(database: Snapshot, customer_id: int | None) -> DataFrame:
+    """All orders of one customer, from one bucket of `BY_CUSTOMER`."""
     return database.read_between(BY_CUSTOMER, F.lit(customer_id), F.lit(customer_id))
 
 

@@ -51,10 +51,12 @@ def with_email_like(customers: DataFrame, pattern: str, ignore_case: bool = Fals
 
 
 def without_email(customers: DataFrame) -> DataFrame:
+    """Customers whose e-mail is null. Empty text counts as an address, if a bad one."""
     return customers.where(F.col("email").isNull()).drop("email")
 
 
 def without_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers with no order at all; even a cancelled one counts."""
     return childless(customers, orders, "customer_id").select(
         "customer_id", "customer_name", "city", "signup_date"
     )

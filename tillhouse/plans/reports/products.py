@@ -19,6 +19,7 @@ PRICE_LIST = ("product_id", "product_name", "price")
 
 
 def stock_valuation(products: DataFrame, levels: Bands = STOCK_LEVELS) -> DataFrame:
+    """Every product with its stock at list price, its stock level and its availability."""
     return products.select(
         *PRICE_LIST,
         "stock",
@@ -57,6 +58,7 @@ def price_bands(products: DataFrame, bands: Bands) -> DataFrame:
 
 
 def shelf_labels(products: DataFrame, bands: Bands) -> DataFrame:
+    """Every product with its price band and its availability."""
     return products.select(
         *PRICE_LIST,
         bands.label("price").alias("price_band"),
@@ -81,4 +83,5 @@ def discount_list(products: DataFrame, price_above: Decimal, percents: Sequence[
 
 
 def never_sold(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Products on no order line; even a line of a cancelled or missing order counts."""
     return childless(products, items, "product_id").select("product_id", "product_name")

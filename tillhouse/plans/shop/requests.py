@@ -26,10 +26,12 @@ REJECTED_REQUESTS = INSERT_REQUESTS.extended(OUTCOME, name="rejected_insert_requ
 
 
 def targets(*tables: Table) -> Column:
+    """Whether an insert request is meant for one of `tables`."""
     return F.col("target_table").isin(*(table.name for table in tables))
 
 
 def was_omitted(column: str) -> Column:
+    """Whether the sender left `column` out, as opposed to sending null."""
     return is_true(F.array_contains("omitted_columns", column))
 
 
@@ -98,6 +100,7 @@ def flag_stored(requests: DataFrame, shop: Snapshot, *tables: Table) -> DataFram
 
 
 def is_stored(table: Table) -> Column:
+    """After `flag_stored`: whether `table` holds the key that the request names."""
     return F.col(f"_in_{table.name}")
 
 

@@ -52,6 +52,8 @@ UNLOADED_LINES = Table(
 
 @dataclass(frozen=True)
 class FactLoad:
+    """The judged lines with their `outcomes`, and the `new_facts` as they were stored."""
+
     outcomes: DataFrame
     new_facts: DataFrame
 
@@ -102,6 +104,7 @@ def loadable(judged: DataFrame) -> DataFrame:
 
 
 def unloadable(judged: DataFrame) -> DataFrame:
+    """The lines that are not in the fact and cannot enter it."""
     return judged.where(~F.col("outcome").isin(LOADED, ALREADY_LOADED))
 
 

@@ -203,6 +203,8 @@ def load_orders_for_date(
     days: tuple[date, ...] = (FIFTH_OF_JANUARY, TENTH_OF_JANUARY, FIFTH_OF_JANUARY),
 ) -> DataFrame:
     """Stage the orders of each given day in turn, and report the table after every load."""
+    if not days:
+        raise ValueError("name at least one day to load")
     shop = Database(spark, source)
     warehouse = shop.copy_to(target)
     reports = []

@@ -28,6 +28,8 @@ LOADED_TABLES = (DIM_DATE, STG_SALES, *STANDING_TABLES, UNLOADED_LINES)
 
 @dataclass(frozen=True)
 class LoadResult:
+    """The facts that a load appended, and the size of every table after it."""
+
     new_facts: DataFrame
     row_counts: dict[str, int]
 

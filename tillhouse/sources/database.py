@@ -256,9 +256,11 @@ class Transaction(Snapshot):
         self._state["tables"][table.name] = {"types": _types(table.schema), "folders": folders}
 
     def record_batch(self, stream: str, batch_id: int) -> None:
+        """Note that this change holds the writes of a micro-batch."""
         self._state["batches"][stream] = batch_id + 1
 
     def commit(self) -> None:
+        """Publish all writes at once. Raises `WriteConflict` if another writer got there first."""
         self._database._publish(self._state)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
@@ -281,6 +283,7 @@ def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFram
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty DataFrame with the table's schema, which Catalyst knows to be empty."""
     nulls = (F.lit(None).cast(field.data_type).alias(field.name) for field in table.fields)
     return spark.range(0).select(*nulls).limit(0)
 
