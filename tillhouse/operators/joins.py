@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
+BROADCAST_MEMORY_BYTES = 32 << 20
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -26,6 +27,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcast if, measured uncompressed, they fit a fixed bound.
+
+    Larger ones are returned as they are, to be joined by a shuffle. Columns must not be nested.
+    """
+    varying = [F.octet_length(name) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(16 + 8 * len(stored.columns))
+    sizes = stored.agg(*map(F.sum, [fixed, *varying])).first()
+    fits = sum(size or 0 for size in sizes) <= BROADCAST_MEMORY_BYTES
+    return F.broadcast(stored) if fits else stored
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Keys, how: str = "inner", nulls_match: bool = True
 ) -> DataFrame:

@@ -46,7 +46,7 @@ def with_group_position(
     numbered = with_position(rows, [*keys, *order_by], "position")
     starts = _group_starts(numbered, keys, ["position"], F.count("*").alias("group_rows"))
     if groups is not None:
-        starts = starts.join(groups, list(keys))
+        starts = lookup(starts, groups, keys)
     return _restarted(numbered, starts, keys, ["position"])
 
 

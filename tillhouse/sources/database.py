@@ -199,7 +199,7 @@ class Database(Snapshot):
             return
         state = {**deepcopy(state), "version": state["version"] + 1}
         try:
-            self.folder.publish_text(_commit_name(state["version"]), json.dumps(state))
+            self.folder.publish(_commit_name(state["version"]), json.dumps(state).encode())
         except FileExistsError as error:
             raise WriteConflict(f"{self.folder.uri} changed while this job ran") from error
         self._state = state

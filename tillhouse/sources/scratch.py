@@ -1,15 +1,21 @@
-"""Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+"""Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+Every scratch folder gets a new random name and is removed when the application ends, or sooner if
+it was pinned within `temporary_pins`. No other folder is ever removed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import atexit
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folder import Folder
@@ -17,23 +23,24 @@ from tillhouse.sources.folder import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-class _Pin(Folder):
-    """A folder under a new random name. It is the only kind of folder that is ever removed."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, scratch_path(spark, "pinned"))
+class _Scratch(Folder):
+    def __init__(self, spark: SparkSession, label: str):
+        application = f"tillhouse-{spark.sparkContext.applicationId}"
+        shared = _shared_folder(spark).rstrip("/")
+        super().__init__(spark, f"{shared}/{application}/{label}-{uuid4().hex}")
 
-    def release(self) -> None:
+    def remove(self) -> None:
         self._files.delete(self._path_class(self.uri), True)
 
 
-_temporary_pins: ContextVar[list[_Pin]] = ContextVar("temporary_pins")
+_until_exit: list[_Scratch] = []
+_scope: ContextVar[list[_Scratch]] = ContextVar("scratch_scope")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet and that every executor can reach."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/tillhouse-{application}/{label}-{uuid4().hex}"
+    _until_exit.append(folder := _Scratch(spark, label))
+    return folder.uri
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -42,23 +49,40 @@ def pin(rows: DataFrame) -> DataFrame:
     The result has no lineage, outlives any executor and has a measured size, which Spark checks
     before it broadcasts.
     """
-    folder = _Pin(rows.sparkSession)
-    rows.write.parquet(folder.uri)
-    _temporary_pins.get([]).append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    return _pin_within(_scope.get(_until_exit), rows)
 
 
 @contextmanager
-def temporary_pins() -> Iterator[None]:
-    """Remove what a block or function pins once it ends. For work that returns only stored rows."""
-    made: list[_Pin] = []
-    token = _temporary_pins.set(made)
+def temporary_pins() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what a block or function pins once it ends.
+
+    The block is handed a form of `pin` for a result that must outlive it.
+    """
+    outer, made = _scope.get(_until_exit), []
+    token = _scope.set(made)
     try:
-        yield
+        yield partial(_pin_within, outer)
     finally:
-        _temporary_pins.reset(token)
-        for folder in made:
-            folder.release()
+        _scope.reset(token)
+        _remove(made)
+
+
+@atexit.register
+def _remove_at_exit() -> None:
+    # If the JVM has already gone, so has the means of reaching the file system.
+    with suppress(Py4JError, OSError):
+        _remove(_until_exit)
+
+
+def _remove(folders: list[_Scratch]) -> None:
+    while folders:
+        folders.pop().remove()
+
+
+def _pin_within(scope: list[_Scratch], rows: DataFrame) -> DataFrame:
+    scope.append(folder := _Scratch(rows.sparkSession, "pinned"))
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -66,7 +90,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"file:{Path(_single_machine_folder().name).as_posix()}"
 
