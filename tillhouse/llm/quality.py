@@ -158,7 +158,10 @@ def _gumbel(seed: int) -> Column:
 
 
 def _calibrated_size(scores: DataFrame, held_out: DataFrame, good_weight: float) -> int:
-    """The number of documents above the cut that errs least on the held-out labels."""
+    """The number of documents above the cut that errs least on the held-out labels.
+
+    Of equally good cuts, the one in the widest gap between documents is taken.
+    """
     steps = (
         lookup(scores, held_out, "doc_id", "left")
         .groupBy(F.floor(F.asinh("log_weight") * CUTS_PER_UNIT).alias("step"))
@@ -166,12 +169,12 @@ def _calibrated_size(scores: DataFrame, held_out: DataFrame, good_weight: float)
         .toArrow()
         .sort_by("step")
     )
-    documents, good, bad = (column.to_numpy() for column in steps.columns[1:])
+    step, documents, good, bad = (column.to_numpy() for column in steps.columns)
     if not good.any() or not bad.any():
         return int(documents.sum())
     errors = np.concatenate([[0], np.cumsum(good * good_weight - bad)])
-    best = np.flatnonzero(errors == errors.min())
-    return int(documents[best[len(best) // 2] :].sum())
+    gaps = np.pad(np.diff(np.sinh(step / CUTS_PER_UNIT)), 1)
+    return int(documents[np.lexsort((-gaps, errors))[0] :].sum())
 
 
 def _kth_highest_key(scores: DataFrame, k: int) -> float:
