@@ -17,7 +17,7 @@ from tillhouse.llm.arrays import GOLDEN, offsets_of, ranges
 MIN_USES = 5
 FIRST_BATCH = 1024
 BATCH_GROWTH = 3
-# Compression ends with a round that saves less than this share of the symbols.
+# Compression ends when a round with the largest batch saves less than this share of the symbols.
 MIN_SAVING = 0.01
 _TABLE_BITS = 18
 _NO_RULE = (1 << 15) - 1
@@ -68,9 +68,9 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
         sequence, pairs = _replace_pairs(sequence, min(batch, room, _NO_RULE), len(lengths))
         rules = np.concatenate([rules, pairs])
         lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype=np.uint32)])
-        batch *= BATCH_GROWTH
-        if before - len(sequence) < MIN_SAVING * before:
+        if batch >= _NO_RULE and before - len(sequence) < MIN_SAVING * before:
             break
+        batch *= BATCH_GROWTH
     return Grammar(terminals, rules, lengths), sequence
 
 
@@ -107,20 +107,21 @@ def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
     ordered = np.sort(pairs)
     recurs = np.pad(ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES], 1)
     starts, stops = np.flatnonzero(recurs[1:] != recurs[:-1]).reshape(-1, 2).T
-    return ordered[starts[np.argsort(starts - stops, kind="stable")[:limit]]]
+    # Ties are broken by hash. In a rising sequence, each pair would otherwise block the next.
+    precedence = ((starts - stops) << _TABLE_BITS) + _slots(ordered[starts]).astype(np.int64)
+    return ordered[starts[np.argsort(precedence, kind="stable")[:limit]]]
 
 
 def _ranks_in(chosen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Each pair's index in `chosen`, through a hash table. Of two pairs that want one slot, the
     rarer waits for a later round."""
-    bits = 8 * pairs.itemsize
-    multiplier = pairs.dtype.type((GOLDEN >> (64 - bits)) | 1)
-
-    def slots(values: np.ndarray) -> np.ndarray:
-        return (values * multiplier) >> (bits - _TABLE_BITS)
-
     table = np.full(1 << _TABLE_BITS, _NO_RULE, np.uint16)
-    np.minimum.at(table, slots(chosen), np.arange(len(chosen), dtype=np.uint16))
-    ranks = table.take(slots(pairs))
+    np.minimum.at(table, _slots(chosen), np.arange(len(chosen), dtype=np.uint16))
+    ranks = table.take(_slots(pairs))
     is_other = np.pad(chosen, (0, _NO_RULE + 1 - len(chosen))).take(ranks) != pairs
     return ranks | is_other * np.uint16(_NO_RULE)
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    bits = 8 * pairs.itemsize
+    return (pairs * pairs.dtype.type((GOLDEN >> (64 - bits)) | 1)) >> (bits - _TABLE_BITS)
