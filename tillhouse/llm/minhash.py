@@ -52,6 +52,12 @@ def minwise_tokens(sets: Ragged, seed: int) -> np.ndarray:
     return ((least.T * np.uint32(0x9E3779B1)) >> 16).astype(np.uint16, order="C")
 
 
+def mean_similarity(tokens: np.ndarray) -> float:
+    """The share of tokens on which two of a few sets agree, on average. 0 without a pair."""
+    left, right = np.triu_indices(len(tokens), 1)
+    return np.count_nonzero(tokens[left] == tokens[right]) / max(len(left) * TOKENS, 1)
+
+
 def sketches_of(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(np.hstack([tokens & 1, tokens & 2]) > 0, axis=1)
 

@@ -5,12 +5,13 @@
    there. Crowded nodes branch again. Independent trees are grown until the recall is reached.
 3. Small nodes are compared exhaustively, first by sketch. Documents that come near one another are
    then compared on their full sets. A task emits a spanning forest of its links, never the pairs.
-4. A node that is still crowded at the greatest depth is a mass of near copies. It is compared in
-   blocks, which joins most of it into one component; only what stays outside is then compared with
-   all blocks. No pair that could join two components is skipped.
+4. A crowded node whose documents are nearly similar enough on average is a mass of near copies,
+   which branching would only multiply. It is compared in blocks, which joins most of it into one
+   component; what stays outside is then compared with all of it. The same goes for a node that is
+   still crowded at the greatest depth. No pair that could join two components is skipped.
 
-No task holds more than about two small nodes' worth of one group, and only the texts of candidates
-travel to the comparisons.
+A task holds a few small nodes' worth of one group at most, and only the texts of candidates travel
+to the comparisons.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import minhash
@@ -37,6 +38,11 @@ from tillhouse.sources.scratch import pin, temporary_pins
 
 # A document takes up one place in a node for each so many shingles, which bounds a node's text.
 SHINGLES_PER_PLACE = 1024
+# A node stops branching once its mean similarity, in a sample of this size, is this near the bound.
+LIKENESS_SAMPLE = 48
+NEARLY_SIMILAR = 0.85
+# The blocks of this many of a document's crowded nodes suffice to tie the blocks together.
+BLOCKS_PER_DOCUMENT = 2
 _MEMBER = ["node", "doc_id", "places", "sketch"]
 
 
@@ -53,7 +59,7 @@ class ChosenPath:
     shingle_words: int = 5
     similarity: float = 0.8
     recall: float = 0.999
-    node_size: int = 1024
+    node_size: int = 256
     max_depth: int = 8
     seed: int = 0
 
@@ -103,10 +109,13 @@ def find_near_duplicates(docs: DataFrame, join: ChosenPath | None = None) -> Dat
             .groupBy("set_hash", "n_shingles", "tokens", "sketch")
             .agg(F.min("doc_id").alias("doc_id"))
         )
-        leaves, crowded = _grow_trees(sets, join)
-        parents = connected_components(_links(_with_components(leaves, None), texts, join))
-        if crowded is not None:
-            tiles = _tiles(_with_components(crowded, parents), join)
+        leaves, masses = _grow_trees(sets, join)
+        if masses:
+            leaves.append(_blocks(stack(masses), join))
+        nodes = stack(leaves).select(*_MEMBER, F.col("doc_id").alias("component"))
+        parents = connected_components(_links(nodes, texts, join))
+        if masses:
+            tiles = _tiles(_with_components(stack(masses).select(*_MEMBER), parents), join)
             parents = connected_components(parents.union(_links(tiles, texts, join)))
 
         components = _with_components(sets, parents).select("set_hash", "component")
@@ -142,28 +151,44 @@ def _signed(docs: DataFrame, join: ChosenPath) -> DataFrame:
     return docs.select(doc_id(), row_hash(), signature).select("doc_id", "row_hash", "signature.*")
 
 
-def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame | None]:
-    """The members of all small nodes, and those of the nodes that stayed crowded, if any did.
-
-    The latter are also among the former, in blocks.
-    """
+def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The members of the small nodes, and those of the crowded nodes that branch no further."""
     places = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE), F.lit(join.node_size // 2))
     roots = F.array(*(F.xxhash64(F.lit(join.seed), F.lit(tree)) for tree in range(join.trees)))
     members = sets.withColumn("places", places).withColumn("node", F.explode(roots))
-    leaves = []
+    leaves, masses = [], []
     for _ in range(join.max_depth):
         members = _branch(members, join)
-        loads = members.groupBy("node").agg(F.sum("places").alias("load"))
-        crowded = pin(loads.where(F.col("load") > join.node_size))
-        if crowded.isEmpty():
-            return stack([*leaves, members]).select(*_MEMBER), None
+        crowded = pin(_loads(members).where(F.col("load") > join.node_size))
+        if not crowded.count():
+            return [*leaves, members], masses
         placed = lookup(members, broadcast_if_small(crowded), "node", "left")
         leaves.append(placed.where(F.col("load").isNull()))
         members = pin(placed.where(F.col("load").isNotNull()))
 
-    block = _block(F.ceil(F.col("load") / join.node_size), salt=0)
-    leaves.append(members.withColumn("node", F.xxhash64("node", block)))
-    return stack(leaves).select(*_MEMBER), members.select(*_MEMBER)
+        alike = pin(_nodes_of_near_copies(members, join))
+        if alike.count():
+            alike = broadcast_if_small(alike)
+            masses.append(members.join(alike, "node", "left_semi"))
+            members = members.join(alike, "node", "left_anti")
+    return leaves, [*masses, members]
+
+
+def _loads(members: DataFrame, *within: str) -> DataFrame:
+    return members.groupBy("node", *within).agg(F.sum("places").alias("load"))
+
+
+def _nodes_of_near_copies(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """The sample only chooses between two ways of going on, both of which cover every member."""
+
+    def if_alike(sample: pa.Table) -> pa.Table:
+        tokens = from_binary(sample["tokens"], np.uint16).values.reshape(len(sample), -1)
+        is_alike = minhash.mean_similarity(tokens) >= NEARLY_SIMILAR * join.similarity
+        return sample.select(["node"])[: int(is_alike)]
+
+    share = LIKENESS_SAMPLE * F.col("places") / F.col("load")
+    sample = members.where(uniform(join.seed, "node", "doc_id") < share).select("node", "tokens")
+    return sample.groupBy("node").applyInArrow(if_alike, "node long")
 
 
 def _branch(members: DataFrame, join: ChosenPath) -> DataFrame:
@@ -179,23 +204,39 @@ def _branch(members: DataFrame, join: ChosenPath) -> DataFrame:
     )
 
 
-def _tiles(crowded: DataFrame, join: ChosenPath) -> DataFrame:
-    """Small nodes in which each member outside its node's main component meets every member."""
-    loads = crowded.groupBy("node", "component").agg(F.sum("places").alias("load"))
-    grids = loads.groupBy("node").agg(
-        F.max(F.struct("load", "component"))["component"].alias("main"),
-        F.ceil((F.sum("load") - F.max("load")) / join.node_size).alias("rows"),
-        F.ceil(F.sum("load") / join.node_size).alias("columns"),
+def _blocks(masses: DataFrame, join: ChosenPath) -> DataFrame:
+    """Crowded nodes cut at random into small ones. A document enters just a few of those."""
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("node"))
+    numbered = masses.select(*_MEMBER, turn.alias("turn"))
+    members = numbered.where(F.col("turn") <= BLOCKS_PER_DOCUMENT)
+    block = _block(F.ceil(F.col("load") / join.node_size), salt=0)
+    return lookup(members, _loads(members), "node").withColumn("node", F.xxhash64("node", block))
+
+
+def _tiles(masses: DataFrame, join: ChosenPath) -> DataFrame:
+    """Small nodes in which each member outside its node's main component meets every member.
+
+    Every tree finds the same mass, so the nodes of one main component are first merged.
+    """
+    main = F.max(F.struct("load", "component"))["component"].alias("main")
+    mains = _loads(masses, "component").groupBy("node").agg(main)
+    renamed = lookup(masses, mains, "node").withColumn("node", F.col("main"))
+    merged = pin(renamed.select(*_MEMBER, "component").distinct())
+
+    is_outside = F.col("component") != F.col("node")
+    grids = merged.groupBy("node").agg(
+        F.ceil(F.sum(F.when(is_outside, F.col("places"))) / join.node_size).alias("rows"),
+        F.ceil(F.sum("places") / join.node_size).alias("columns"),
     )
-    members = lookup(crowded, broadcast_if_small(pin(grids.where(F.col("rows") > 0))), "node")
+    members = lookup(merged, broadcast_if_small(pin(grids.dropna())), "node")
 
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
-    outsiders = members.where(F.col("component") != F.col("main"))
+    row, column = _block(F.col("rows"), salt=1), _block(F.col("columns"), salt=2)
     sides = (
-        outsiders.withColumns({"row": _block(F.col("rows"), salt=1), "column": every("columns")}),
-        members.withColumns({"row": every("rows"), "column": _block(F.col("columns"), salt=2)}),
+        members.where(is_outside).withColumns({"row": row, "column": every("columns")}),
+        members.withColumns({"row": every("rows"), "column": column}),
     )
     tile = F.xxhash64("node", "row", "column")
     return stack(sides).withColumn("node", tile).select(*_MEMBER, "component")
@@ -205,9 +246,7 @@ def _block(blocks: Column, salt: int) -> Column:
     return F.pmod(F.xxhash64("node", "doc_id", F.lit(salt)), blocks)
 
 
-def _with_components(rows: DataFrame, parents: DataFrame | None) -> DataFrame:
-    if parents is None:
-        return rows.withColumn("component", F.col("doc_id"))
+def _with_components(rows: DataFrame, parents: DataFrame) -> DataFrame:
     known = lookup(rows, broadcast_if_small(parents), "doc_id", "left")
     return known.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent")
 
@@ -237,7 +276,7 @@ def _candidates(join: ChosenPath, nodes: pa.RecordBatch) -> pa.RecordBatch:
     hashes = scramble(groups.values.view(np.uint64))
     # The trees find much the same small groups. Naming those after their first member merges them,
     # so that their texts travel once.
-    is_small = groups.sum(places[rows]) * join.trees <= join.node_size
+    is_small = groups.sum(places[rows]) <= join.node_size // 4
     names = np.where(is_small, hashes[groups.offsets[:-1]], groups.sum(hashes)).view(np.int64)
     return pa.record_batch({"group": names.repeat(groups.sizes), "doc_id": groups.values})
 
