@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -43,7 +45,12 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -62,13 +69,27 @@ def map_groups(
 
 def text_pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Batches:
     """The same rows in batches with about `limit` bytes of `text`. No text is ever cut."""
-    rest = []
+    last = []
     for batch in batches:
-        rows = pa.concat_batches([*rest, batch]) if rest else batch
-        pieces = [rows[cut] for cut in cuts(_sizes(rows["text"]), limit)]
-        yield from pieces[:-1]
-        rest = pieces[-1:]
-    yield from rest
+        if last:
+            room = limit - _sizes(last[0]["text"]).sum()
+            fitting = int(np.searchsorted(_sizes(batch["text"]).cumsum(), room, "right"))
+            last, batch = [pa.concat_batches([*last, batch[:fitting]])], batch[fitting:]
+        for cut in cuts(_sizes(batch["text"]), limit):
+            yield from last
+            last = [batch[cut]]
+    yield from last
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Arrow and the C library each keep their own, so a worker would otherwise hold both peaks at
+    once, and go on holding them through the tasks that follow.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 @contextmanager

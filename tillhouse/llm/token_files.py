@@ -23,7 +23,13 @@ from tillhouse.llm import files
 from tillhouse.llm.arrays import Ragged, offsets_of, to_binary
 from tillhouse.llm.documents import doc_id, row_hash, whole_text
 from tillhouse.llm.grammar import Grammar, compress
-from tillhouse.llm.tasks import Batches, map_batches, shuffle_files_removed, text_pieces
+from tillhouse.llm.tasks import (
+    Batches,
+    map_batches,
+    release_memory,
+    shuffle_files_removed,
+    text_pieces,
+)
 from tillhouse.llm.tokenizer import Encoder
 from tillhouse.operators.ordering import with_running_values
 from tillhouse.sources.scratch import pin, temporary_pins
@@ -64,11 +70,16 @@ def write_token_files(
     folder = files.new_folder(spark, path)
     definition, job = Path(tokenizer_file).read_text("utf-8"), uuid4()
 
+    def encode(texts: pa.Array) -> Ragged:
+        ids = _encoder(job, definition).encode(texts)
+        return Ragged.of(np.insert(ids.values, ids.offsets[1:], end_id), ids.sizes + 1)
+
     def write(batches: Batches) -> Batches:
         for number, rows in enumerate(text_pieces(batches, shard_bytes)):
-            encoded = _encoder(job, definition).encode(rows["text"])
-            ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
-            yield _write_shard(folder, number, rows["doc_id"], Ragged.of(ids, encoded.sizes + 1))
+            ids = encode(rows["text"])
+            release_memory()
+            yield _write_shard(folder, number, rows["doc_id"], ids)
+            release_memory()
 
     ordered = (
         docs.select(doc_id(), row_hash(), whole_text())

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import Ragged, offsets_of, ranges
+from tillhouse.llm.arrays import Ragged
 
 # Steps of a tokenizer that never look across white space, and splits that discard it.
 LOCAL_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
@@ -42,42 +42,36 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = _is_wordwise(json.loads(definition))
-        self._words = pa.array([], pa.string())
-        self._ids = self._encode_each([])
         self._separator = self._encode_each([_SEPARATOR]).values
+        self._remembered = self._encode_new(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self.by_word:
             return self._encode_each(texts.to_pylist())
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        rows = self._rows_of(words.dictionary)
-        starts = self._ids.offsets[rows]
-        sizes = self._ids.offsets[rows + 1] - starts
-        of_words = self._ids.values[ranges(starts, sizes)]
-        ids = pa.ListArray.from_arrays(offsets_of(sizes), of_words).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         offsets = ids.offsets.take(split.offsets).to_numpy().astype(np.int64)
         return Ragged(ids.values.to_numpy(), offsets)
 
-    def _rows_of(self, words: pa.Array) -> np.ndarray:
-        """Where each of these distinct words is remembered, after encoding the new ones."""
-        used = self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes
-        if used > MAX_REMEMBERED_BYTES:
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only the new ones go to the tokenizer."""
+        if self._remembered.nbytes > MAX_REMEMBERED_BYTES:
             # The words that came first are mostly the frequent ones.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids.rows(0, half)
-        asked = pc.index_in(self._words, words)
-        rows = np.full(len(words), -1)
-        rows[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-
-        is_new = rows < 0
-        new_words = words.filter(is_new)
-        rows[is_new] = len(self._words) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        new_ids = (self._encode_words(new_words[at:][:_WORDS_PER_CALL].to_pylist()) for at in calls)
-        self._ids = Ragged.concatenate([self._ids, *new_ids])
-        return rows
+            self._remembered = self._remembered[: len(self._remembered) // 2]
+        asked_at = pc.index_in(self._remembered["word"], words)
+        known, known_at = self._remembered["ids"].filter(asked_at.is_valid()), asked_at.drop_null()
+        new_at = np.delete(np.arange(len(words)), known_at.to_numpy())
+        new = self._encode_new(words.take(new_at))
+        self._remembered = pa.concat_tables([self._remembered, new])
+        ids = pa.concat_arrays([*known.chunks, *new["ids"].chunks])
+        return ids.take(np.argsort(np.concatenate([known_at.to_numpy(), new_at])))
+
+    def _encode_new(self, words: pa.Array) -> pa.Table:
+        calls = range(0, len(words) + 1, _WORDS_PER_CALL)
+        parts = [self._encode_words(words[at:][:_WORDS_PER_CALL].to_pylist()) for at in calls]
+        ids = Ragged.concatenate(parts)
+        return pa.table({"word": words, "ids": pa.ListArray.from_arrays(ids.offsets, ids.values)})
 
     def _encode_words(self, words: list[str]) -> Ragged:
         """Like `_encode_each` in one call, in which a separator's id shows where each word ends."""
