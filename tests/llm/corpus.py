@@ -46,7 +46,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows of id, text and optionally source, with extra columns whose names are likely to clash."""
+    """Rows of id, text and optionally source, with extra columns whose names may clash."""
     extras = (F.lit(name).alias(name) for name in CLASHING_NAMES)
     return frame(spark, DOCUMENTS, rows).select("*", *extras)
 

@@ -51,7 +51,7 @@ def test_the_index_retrieves_exactly_what_scoring_everything_does(count, thresho
 @pytest.mark.parametrize("index_bytes", [10**6, 2_000])
 def test_items_of_every_length_are_found_at_every_offset(spark, index_bytes):
     items = list(enumerate(prose(1_000 + size, size) for size in (5, 14, 63, 64, 65, 200, 700)))
-    rows = [(at, f"{prose(at, at)} {items[at % 7][1]} {prose(-at - 500, at % 3)}") for at in range(450)]
+    rows = [(at, f"{prose(at, at)} {items[at % 7][1]} {'end ' * (at % 3)}") for at in range(450)]
     found = find_leaks(documents(spark, rows), frame(spark, ITEMS, items), index_bytes=index_bytes)
     listed = found.selectExpr("doc_id", "inline(leaks)")
     assert rows_of(listed) == [(at, at % 7, 1, 1) for at in range(450)]

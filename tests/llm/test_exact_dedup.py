@@ -21,7 +21,8 @@ def by_dictionary(rows):
 
 
 def test_odd_rows_and_long_texts_that_differ_in_their_last_byte(spark):
-    rows = [*ODD_ROWS, (1, LONG_TEXT), (2, LONG_TEXT[:-1] + "!"), (3, LONG_TEXT + " "), (None, "One")]
+    rows = [*ODD_ROWS, (1, LONG_TEXT), (2, LONG_TEXT[:-1] + "!"), (3, LONG_TEXT + " ")]
+    rows.append((None, "One"))
     assert rows_of(group_equal_texts(documents(spark, rows))) == in_order(by_dictionary(rows))
 
 

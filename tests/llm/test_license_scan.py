@@ -13,7 +13,11 @@ from tillhouse.llm.license_scan import Rule, Scanner, built_in_rules, scan_licen
 
 RULES = built_in_rules()
 SCANNER = Scanner(RULES)
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def detections(text, scanner=SCANNER):
@@ -29,12 +33,13 @@ def base_columns(key, text):
         if words[at : at + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return key, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return key, len(words), len(places), first, last, labels
 
 
 def test_the_job_finds_every_place_of_the_base_phrases(spark, tmp_path):
-    parts = [*PHRASES, "CC-BY-NC-SA", "Apache License,\n * Version 2.0", "under the", "MIT", "cc", "é", "0"]
-    parts += [" "] * 9 + ["_", " "]
+    parts = [*PHRASES, "CC-BY-NC-SA", "Apache License,\n * Version 2.0", "under the", "MIT"]
+    parts += [" "] * 9 + ["cc", "é", "0", "_", " "]
     rows = [(key, "".join(Random(key).choices(parts, k=12))) for key in range(300)]
     rows += [*ODD_ROWS, (300, f"{LONG_TEXT} (CC BY-NC)")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
@@ -68,9 +73,9 @@ def test_the_most_specific_signature_names_the_license(text, labels):
 
 def test_containment_comes_before_priority_and_priority_settles_the_rest():
     signatures = {"inner": "B", "first": "C D", "outer": "A B C", "same": "C D", "apart": "E"}
-    scanner = Scanner([Rule(label, signature, "name", 0.5) for label, signature in signatures.items()])
+    scanner = Scanner([Rule(*labelled, "name", 0.5) for labelled in signatures.items()])
     assert [found["label"] for found in detections("a b c", scanner)] == ["outer"]
-    found = [(each["label"], each["start"], each["end"]) for each in detections("a b c d e", scanner)]
+    found = [(at["label"], at["start"], at["end"]) for at in detections("a b c d e", scanner)]
     assert found == [("first", 2, 4), ("apart", 4, 5)]
 
 

@@ -1,5 +1,3 @@
-from collections import Counter
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -54,7 +52,11 @@ def test_named_weights_a_hot_length_and_the_seed(spark):
     rows = [(key, "a b c", ("hot", None, "unwanted")[key % 5 // 2]) for key in range(500)]
     docs, weights = documents(spark, rows), {"hot": 3, None: 1, "absent": 9}
     plan = plan_mix(docs, weights, budget=0.8)
-    assert per_source(plan) == {"hot": [600, 900, 900], None: [600, 300, 300], "unwanted": [300, 0, 0]}
+    assert per_source(plan) == {
+        "hot": [600, 900, 900],
+        None: [600, 300, 300],
+        "unwanted": [300, 0, 0],
+    }
     assert rows_of(plan_mix(docs.repartition(7), weights, budget=0.8)) == rows_of(plan)
     assert rows_of(plan_mix(docs, weights, budget=0.8, seed=1)) != rows_of(plan)
 
@@ -66,7 +68,7 @@ def test_odd_rows_are_taken_as_often_as_planned(spark, without_broadcasts):
     assert rows_of(plan, "doc_id", "size") == in_order(sizes)
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
-    assert Counter(rows_of(mixed)) == Counter(2 * [row for row in rows_of(docs) if words_of(row[1])])
+    assert rows_of(mixed) == in_order(2 * [row for row in rows_of(docs) if words_of(row[1])])
 
 
 def test_no_documents_give_no_rows(spark):

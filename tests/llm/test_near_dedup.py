@@ -89,7 +89,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_more_recall_takes_more_trees():
     assert ChosenPath(recall=0.9).trees < ChosenPath().trees < ChosenPath(recall=0.99999).trees
-    assert (ChosenPath(similarity=1).trees, ChosenPath(similarity=1).max_sketch_differences) == (1, 0)
+    equal_sets = ChosenPath(similarity=1)
+    assert (equal_sets.trees, equal_sets.max_sketch_differences) == (1, 0)
     with pytest.raises(ValueError, match="recall"):
         ChosenPath(recall=1)
 

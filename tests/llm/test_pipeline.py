@@ -18,9 +18,12 @@ def tables(spark, tmp_path):
     def write(rows):
         labels = [(key, int(key in CLEAN)) for key in [*CLEAN, *JUNK] if key % 4]
         items = [(key, prose(-key - 1_000, 30)) for key in LEAKS]
-        documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-        frame(spark, "doc_id long, quality int", labels).write.parquet(f"{tmp_path}/labels.parquet")
-        frame(spark, "item_id long, text string", items).write.parquet(f"{tmp_path}/benchmark.parquet")
+        for name, table in (
+            ("documents", documents(spark, rows)),
+            ("labels", frame(spark, "doc_id long, quality int", labels)),
+            ("benchmark", frame(spark, "item_id long, text string", items)),
+        ):
+            table.write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
 
     return write

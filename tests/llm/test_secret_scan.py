@@ -12,8 +12,12 @@ from tests.support.tables import frame, in_order, rows_of
 from tillhouse.llm import jobs
 from tillhouse.llm.secret_scan import DETECTORS, looks_live, scan_secrets
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-BASE = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+NAMES = "password|passwd|secret|token|api_?key"
+BASE = [
+    ("assign", rf"""(?i)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 
 def made_up(seed, length, alphabet=string.ascii_letters + string.digits):
@@ -33,8 +37,8 @@ def base_columns(key, text):
 
 
 def test_the_job_finds_what_plain_expressions_find(spark, tmp_path):
-    parts = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", " : ", '"', " ", "\n", "😀", "AKIA"]
-    parts += ["0123456", "abcdef01", "9" * 15, "QRSTUVW", "x.y-z/"]
+    parts = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", " : ", '"', " ", "\n"]
+    parts += ["😀", "AKIA", "0123456", "abcdef01", "9" * 15, "QRSTUVW", "x.y-z/"]
     rows = [(key, "".join(Random(key).choices(parts, k=60))) for key in range(300)]
     rows += [*ODD_ROWS, (300, f"{LONG_TEXT} secret={made_up(1, 12)}")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
@@ -87,7 +91,9 @@ def test_further_formats_are_reported_only_as_credentials(spark):
     assert rows_of(kinds) == [(0, list(samples)), (1, []), (2, []), (2, []), (2, [])]
 
 
-@pytest.mark.parametrize("value", ["4111111111111111", "os.environ.get", "ab1ab1ab1ab1", "MYEXAMPLE7KEY"])
+@pytest.mark.parametrize(
+    "value", ["4111111111111111", "os.environ.get", "ab1ab1ab1ab1", "MYEXAMPLE7KEY"]
+)
 def test_numbers_code_and_filler_do_not_look_live(value):
     assert not looks_live(value) and looks_live(made_up(value, 40, "0123456789abcdef"))
 

@@ -78,7 +78,7 @@ def test_repetition_is_compressed_whatever_the_size_of_the_alphabet(distinct):
     assert len(sequence) < len(ids) / 10
 
 
-def test_odd_rows_are_read_back_in_order_from_many_shards(spark, target, vocabulary, encode, configure):
+def test_odd_rows_return_in_order_from_many_shards(spark, target, vocabulary, encode, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [*ODD_ROWS, *((key, prose(key, 150)) for key in Random(1).sample(range(200), 200))]
     manifest = write_token_files(documents(spark, rows), target, vocabulary, 2, shard_bytes=9_000)

@@ -35,11 +35,13 @@ def expected_records(rows, min_revisit_bytes=0):
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
 def test_odd_pages_are_read_back_exactly(spark, target, min_revisit_bytes):
-    rows = [(1, None), (2, ""), (3, "a"), (None, "a"), (None, "alone"), (5, LONG_TEXT), (4, LONG_TEXT)]
+    rows = [(1, None), (2, ""), (3, "a"), (None, "a"), (None, "alone")]
+    rows += [(5, LONG_TEXT), (4, LONG_TEXT)]
     rows += [(6, "é😀\r\n\r\nWARC/1.1\r\n\x00", "http://a.example/ é\r\nWARC-Type: x")] * 2
     write_archives(pages(spark, rows), target, min_revisit_bytes=min_revisit_bytes)
     records = read_archives(spark, target).toArrow()
-    assert rows_of(records, *LISTED, "payload") == in_order(expected_records(rows, min_revisit_bytes))
+    expected = in_order(expected_records(rows, min_revisit_bytes))
+    assert rows_of(records, *LISTED, "payload") == expected
     urls = {"about:blank", "http://a.example/%20é%0D%0AWARC-Type:%20x"}
     assert set(records["url"].to_pylist()) == urls
 
@@ -79,7 +81,8 @@ def test_any_zstandard_reader_can_use_the_embedded_dictionary(archive):
 
 
 def test_a_record_is_read_from_its_offset_alone(spark, target, archive):
-    [(offset, payload)] = rows_of(read_archives(spark, target).where("page_id = 77"), "offset", "payload")
+    record = read_archives(spark, target).where("page_id = 77")
+    [(offset, payload)] = rows_of(record, "offset", "payload")
     fields, block, _ = Archive(pa.BufferReader(archive.read_bytes())).record_at(offset)
     assert fields["WARC-Page-ID"] == "77" and block.endswith(b"\r\n\r\n" + payload)
 
@@ -100,4 +103,5 @@ def test_no_pages_give_no_archive(spark, target):
 
 def test_the_job_lists_every_page(spark, sample):
     rows = rows_of(jobs.read_table(spark, sample, "pages"), "page_id", "html")
-    assert rows_of(jobs.page_archives(spark, sample)) == [row[:-1] for row in expected_records(rows)]
+    expected = [record[:-1] for record in expected_records(rows)]
+    assert rows_of(jobs.page_archives(spark, sample)) == expected

@@ -3,8 +3,8 @@
 An entry's weights are divided by their sum, so a score is the share of the entry's own score that a
 query reaches and one threshold serves entries of every length. Posting lists are cut into blocks at
 the same entries (Dimopoulos et al., 2013), each with the highest weight in it. A search skips the
-blocks whose maxima cannot add up to the threshold, and moves its cursors from pivot to pivot through
-the others. It finds exactly what scoring every entry would find.
+blocks whose maxima cannot add up to the threshold, and moves its cursors from pivot to pivot
+through the others. It finds exactly what scoring every entry would find.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ class BlockMaxIndex:
         work = queries.sum(self._lists.sizes[queries.values]) + queries.sizes + 1
         for cut in cuts(work, rows_at_once):
             lanes, lane, row = self._live_blocks(queries.rows(cut.start, cut.stop))
-            for found, position, score in self._pivot_through(lanes, lane, row):
+            for found, position, score in self._wand(lanes, lane, row):
                 query, block = np.divmod(found, self._blocks)
                 yield cut.start + query, block * BLOCK_ENTRIES + position, score
 
@@ -112,7 +112,7 @@ class BlockMaxIndex:
         lane = np.concatenate([lane, aside_lane[asked]])
         return lanes, lane, np.concatenate([row, self._aside.values[aside[asked]]])
 
-    def _pivot_through(self, lanes: np.ndarray, lane: np.ndarray, row: np.ndarray) -> Iterator[Hits]:
+    def _wand(self, lanes: np.ndarray, lane: np.ndarray, row: np.ndarray) -> Iterator[Hits]:
         """WAND in all lanes together. A cursor is the mask of the postings that it has not passed.
 
         The pivot is the first entry at which the maxima of the cursors up to it reach the

@@ -63,9 +63,9 @@ def find_leaks(
     part of the index covers about `index_bytes` of the items' text.
 
     Every passage of every text is searched. Texts and items that are null or empty match nothing.
-    Repeated items count once, and a null `item_id` is reported as null. Rows with a null or repeated
-    `doc_id` are each judged by their text. Without items nothing is contaminated, and without
-    documents the result is empty.
+    Repeated items count once, and a null `item_id` is reported as null. Rows with a null or
+    repeated `doc_id` are each judged by their text. Without items nothing is contaminated, and
+    without documents the result is empty.
     """
     leaks = _leaks(items, rule or LeakRule(), index_bytes).alias("leaks")
     contaminated = (F.size("leaks") > 0).alias("contaminated")

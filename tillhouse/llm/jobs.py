@@ -76,8 +76,8 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
         return F.size(F.filter(findings, lambda found: found[field] == value)).cast("long")
 
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(written, ",")
+        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(texts, ",")
 
     return scan_secrets(read_table(spark, source, "documents")).select(
         "doc_id",

@@ -1,8 +1,8 @@
 """Detecting licenses with ordered signature rules.
 
-The rules in `license_rules.txt` are regular expressions over a text's words, so line breaks, comment
-marks and punctuation do not matter to them. Each names keywords, and is run only on texts that have
-them all; most texts have none and are never looked at word by word.
+The rules in `license_rules.txt` are regular expressions over a text's words, so line breaks,
+comment marks and punctuation do not matter to them. Each names keywords, and is run only on texts
+that have them all; for most texts no rule runs.
 
 Where detections overlap, one that lies inside a longer one gives way ("cc by" in "cc by sa"), and
 otherwise the rule that stands earlier in the file wins. Detections of the base tier always stay.

@@ -81,8 +81,9 @@ def write_archives(
     now. Payloads are shuffled only if the repeated ones are too many for a broadcast.
 
     Null html is an empty payload, and payloads of any size are stored whole. A null `url` becomes
-    about:blank, and spaces and control characters in one are percent-encoded. A null `page_id` ranks
-    lowest, and rows that tie for the largest are all responses. An empty table gives no archive.
+    about:blank, and spaces and control characters in one are percent-encoded. A null `page_id`
+    ranks lowest, and rows that tie for the largest, such as repeated ones, are all responses. Other
+    columns are ignored. An empty table gives no archive.
     """
     folder = files.new_folder(pages.sparkSession, path)
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
