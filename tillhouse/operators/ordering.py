@@ -46,7 +46,10 @@ def with_group_position(
     numbered = with_position(rows, [*keys, *order_by], "position")
     starts = _group_starts(numbered, keys, ["position"], F.count("*").alias("group_rows"))
     if groups is not None:
-        starts = lookup(starts, groups, keys)
+        # Structs match on nulls too. A lookup would leave no shuffle for the next one to split.
+        key = F.struct(*keys)
+        starts = starts.join(groups.withColumn("_key", key).drop(*keys), key == F.col("_key"))
+        starts = starts.drop("_key")
     return _restarted(numbered, starts, keys, ["position"])
 
 
