@@ -19,8 +19,9 @@ from tillhouse.operators.ordering import (
 
 
 @pytest.fixture(params=[1, 5, 40], autouse=True)
-def slices(request, configure):
+def slices(request, configure, monkeypatch):
     """With 40 slices most hold one or two rows, which is fewer than a window reaches."""
+    monkeypatch.setattr("tillhouse.operators.ordering.ROWS_PER_FURTHER_SLICE", 1)
     configure(
         {
             "spark.sql.shuffle.partitions": str(request.param),
@@ -62,7 +63,8 @@ def test_position_and_tiles_within_groups(rows):
     assert rows_of(actual) == rows_of(expected)
 
 
-def test_running_sums_and_neighbours(rows):
+@pytest.mark.parametrize("order_by", [["id"], ["team", "amount", "id"]])
+def test_running_sums_and_neighbours(rows, order_by):
     def nearby(window):
         return {
             "before": F.lag("amount", 3).over(window),
@@ -70,10 +72,10 @@ def test_running_sums_and_neighbours(rows):
             "around": F.sum("id").over(window.rowsBetween(-2, 3)),
         }
 
-    in_order = Window.orderBy("id")
+    in_order = Window.orderBy(*order_by)
     expected = rows.withColumns({"so_far": F.sum("amount").over(in_order), **nearby(in_order)})
     sums = {"so_far": F.col("amount")}
-    actual = with_running_values(rows, ["id"], sums=sums, nearby=nearby, reach=3)
+    actual = with_running_values(rows, order_by, sums=sums, nearby=nearby, reach=3)
     assert rows_of(actual) == rows_of(expected)
 
 

@@ -1,19 +1,18 @@
 """Ordered window functions that never send a whole table, or a whole group, to one task.
 
-The rows are sorted once into range slices and pinned, so the slices stay the same when an executor
-is lost. Each slice is then worked on alone and corrected with the totals of the slices before it.
-`order_by` must be a total order: end it with a unique column. That also lets a slice boundary fall
-inside a hot group or a hot day.
+The rows are shuffled once, into range slices. Each slice is worked on alone and corrected with the
+totals of the slices before it. `order_by` must be a total order: end it with a unique column. That
+also lets a slice boundary fall inside a hot group or a hot day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from decimal import Context, Decimal, localcontext
+from math import ceil
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName
@@ -24,12 +23,26 @@ from tillhouse.sources.scratch import pin
 ROW_IN_PARTITION = (1 << 33) - 1
 # Spark's widest decimal.
 EXACT = Context(prec=38)
+ROWS_PER_FURTHER_SLICE = 20_000
+SAMPLE_PER_SLICE = 100
 
 
 def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, with one shuffle."""
-    sliced = _sorted_slices(rows, order_by, {})
-    return sliced.select(*rows.columns, (F.col("_rows_before") + F.col("_row")).alias(name))
+    """Number all rows from 1 without gaps.
+
+    The sorted rows are pinned, so `rows` may be costly and the result may be read many times.
+    """
+    row_no = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) + 1
+    sliced = pin(
+        rows.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumns({"_slice": F.spark_partition_id(), "_row": row_no})
+    )
+    sizes = _with_sums_before(sliced.groupBy("_slice").agg(F.count("*").alias("_rows")), ["_rows"])
+    position = F.coalesce("_before_rows", F.lit(0)) + F.col("_row")
+    # There are no more slices than shuffle partitions, however large the input.
+    offsets = F.broadcast(rows.sparkSession.createDataFrame(sizes))
+    return sliced.join(offsets, "_slice").select(*rows.columns, position.alias(name))
 
 
 def with_group_position(
@@ -55,28 +68,35 @@ def with_group_position(
 
 def with_running_values(
     rows: DataFrame,
-    order_by: Sequence[ColumnOrName],
+    order_by: Sequence[str],
     *,
     sums: Mapping[str, Column] | None = None,
     nearby: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
     reach: int = 1,
 ) -> DataFrame:
-    """Add window columns over one sequence of all rows.
+    """Add window columns over all rows in ascending order, with one shuffle and nothing stored.
 
     `sums` names values to sum from the first row through the current one. `nearby` is given the
     ordered window and returns columns, such as lags and moving sums, that look at most `reach`
     rows back or ahead. For them, the rows at the ends of a slice are lent to its neighbours.
-    """
-    sums = sums or {}
-    sliced = _sorted_slices(rows, order_by, sums)
 
-    home = F.col("_slice_no")
-    back = F.when(F.col("_row") <= reach, reach).otherwise(0)
-    ahead = F.when(F.col("_row") > F.col("_slice_rows") - reach, reach).otherwise(0)
-    hosts = F.explode(F.sequence(home - back, home + ahead)) if nearby else home
+    `rows` are scanned beforehand for the bounds and totals of the slices, so they should be stored.
+    """
+    sums, reach = sums or {}, reach if nearby else 0
+    key, home = F.struct(*order_by), F.col("_slice")
+    sliced = _with_slice(rows, order_by)
+    totals = {f"_{name}": value for name, value in sums.items()}
+    summary = _with_sums_before(_summarise_slices(sliced, key, totals, reach), totals)
+
+    hosts = home
+    if reach:
+        hops = ceil(reach / min(summary["_slice_rows"].to_pylist(), default=1))
+        back = F.when(key > F.col("_head_end"), 0).otherwise(hops)
+        ahead = F.when(key < F.col("_tail_start"), 0).otherwise(hops)
+        hosts = F.explode(F.sequence(home - back, home + ahead))
     at_home = F.col("_host") == home
 
-    window = Window.partitionBy("_host").orderBy("_slice_no", "_row")
+    window = Window.partitionBy("_host").orderBy(*order_by)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {}
     for name, value in sums.items():
@@ -84,21 +104,31 @@ def with_running_values(
         added[name] = F.coalesce(earlier + own, earlier, own)
     if nearby:
         added.update(nearby(window))
-    hosted = sliced.withColumn("_host", hosts).withColumns(added)
-    return hosted.where(at_home).select(*rows.columns, *added)
+    columns = [column.combine_chunks() for column in summary.columns]
+    of_slices = pa.StructArray.from_arrays(columns, summary.column_names)
+    return (
+        sliced.withColumn("_own", F.get(_constant(rows.sparkSession, of_slices), home))
+        .select(*rows.columns, "_own.*")
+        .withColumn("_host", hosts)
+        .repartitionById(max(len(summary), 1), "_host")
+        .withColumns(added)
+        .where(at_home)
+        .select(*rows.columns, *added)
+    )
 
 
 def with_ranks(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add `rank` and `dense_rank` by descending `value`, over all rows or `within` groups.
+    """Add `rank` and `dense_rank` by a descending number, over all rows or `within` groups.
 
-    Only the distinct values are sorted, so any number of ties costs one row.
+    Only the distinct values are sorted, so any number of ties costs one row. Null ranks last.
     """
-    levels = rows.groupBy(*within, value).agg(F.count("*").alias("_ties"))
+    levels = pin(rows.groupBy(*within, value).agg(F.count("*").alias("_ties")))
+    descending = {"_is_null": F.isnull(value), "_negated": -F.col(value)}
     counted = with_running_values(
-        levels,
-        [*within, F.col(value).desc()],
+        levels.withColumns(descending),
+        [*within, *descending],
         sums={"rank": F.col("_ties"), "dense_rank": F.lit(1)},
-    )
+    ).drop(*descending)
     ranked = counted.withColumn("rank", F.col("rank") - F.col("_ties") + 1).drop("_ties")
     if within:
         counters = ["rank", "dense_rank"]
@@ -129,38 +159,69 @@ def with_surrogate_keys(
     return with_position(rows, order_by, key).withColumn(key, F.col(key) + highest)
 
 
-def _sorted_slices(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], sums: Mapping[str, Column]
+def _with_slice(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add `_slice`, by binary search among bounds that are fixed from a sample of the keys.
+
+    There is at most one slice per shuffle partition, and none is empty.
+    """
+    spark, size, key = rows.sparkSession, rows.count(), F.struct(*order_by)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(partitions, size // ROWS_PER_FURTHER_SLICE + 2)
+    every = max(size // (slices * SAMPLE_PER_SLICE), 1)
+    sampled = rows.where(F.xxhash64(*order_by) % every == 0)
+    sample = sampled.agg(F.sort_array(F.collect_list(key))).toArrow()[0][0].values
+    places = sorted({len(sample) * number // slices for number in range(slices)} - {0})
+    bounds = _constant(spark, sample.take(pa.array(places, pa.int64())))
+    sliced = rows.withColumns({"_bounds": bounds, "_slice": F.lit(0)})
+    for bit in reversed(range(len(places).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        reaches = F.get("_bounds", further - 1) <= key
+        sliced = sliced.withColumn("_slice", F.when(reaches, further).otherwise(F.col("_slice")))
+    return sliced.drop("_bounds")
+
+
+def _summarise_slices(
+    sliced: DataFrame, key: Column, sums: Mapping[str, Column], reach: int
 ) -> DataFrame:
-    """The rows with their place in their slice, and the totals of all earlier slices."""
-    row_no = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) + 1
-    sliced = pin(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": row_no})
-    )
-    return sliced.join(F.broadcast(_slice_offsets(sliced, sums)), "_slice")
+    """Per slice its size and sums, and keys beyond which at least `reach` rows lie at either end.
 
+    Those keys come from the extremes of a few hash buckets, which needs no sort by key. They are
+    null for a slice that is too small to tell.
+    """
+    sums = {"_slice_rows": F.lit(1), **sums}
+    per_bucket = [F.sum(value).alias(name) for name, value in sums.items()]
+    if not reach:
+        return sliced.groupBy("_slice").agg(*per_bucket)
+
+    def reached(extreme: str, ascending: bool) -> Column:
+        return F.get(F.sort_array(F.collect_list(extreme), ascending), reach - 1)
 
-def _slice_offsets(sliced: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
-    """One row per non-empty slice: at most one per shuffle partition, however large the input."""
-    totals = (
-        sliced.groupBy("_slice")
-        .agg(F.count("*").alias("_slice_rows"), *(F.sum(sums[name]).alias(name) for name in sums))
-        .toArrow()
-        .sort_by("_slice")
+    buckets = 4 * reach
+    return (
+        sliced.groupBy((F.col("_slice") * buckets + F.pmod(F.hash(key), buckets)).alias("_bucket"))
+        .agg(*per_bucket, F.min(key).alias("_first"), F.max(key).alias("_last"))
+        .groupBy((F.col("_bucket") / buckets).cast("int").alias("_slice"))
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            reached("_first", ascending=True).alias("_head_end"),
+            reached("_last", ascending=False).alias("_tail_start"),
+        )
     )
-    sizes = totals["_slice_rows"]
-    offsets = {
-        "_slice": totals["_slice"],
-        "_slice_no": pa.array(range(len(totals)), pa.int32()),
-        "_slice_rows": sizes,
-        "_rows_before": pc.subtract(pc.cumulative_sum(sizes), sizes),
-    }
+
+
+def _with_sums_before(per_slice: DataFrame, sums: Iterable[str]) -> pa.Table:
+    """Collect one row per slice, and add for each of `sums` the total of all earlier slices."""
+    totals = per_slice.toArrow().sort_by("_slice")
     for name in sums:
-        earlier = _sums_before(totals[name].to_pylist())
-        offsets[f"_before_{name}"] = pa.array(earlier, totals[name].type)
-    return sliced.sparkSession.createDataFrame(pa.table(offsets))
+        earlier = pa.array(_sums_before(totals[name].to_pylist()), totals[name].type)
+        totals = totals.drop_columns(name).append_column(f"_before{name}", earlier)
+    return totals
+
+
+def _constant(spark: SparkSession, values: pa.Array) -> Column:
+    """An array with one element per slice, handed to Spark in one piece and with its exact type."""
+    one_row = pa.table([pa.ListArray.from_arrays([0, len(values)], values)], ["values"])
+    return spark.createDataFrame(one_row).scalar()
 
 
 def _sums_before(values: Sequence[int | Decimal | None]) -> Iterator[int | Decimal | None]:
