@@ -3,6 +3,7 @@ from random import Random
 import pytest
 
 from tests.support.tables import frame, rows_of
+from tillhouse.operators import claims as claims_module
 from tillhouse.operators.claims import losing_claimants
 
 
@@ -19,6 +20,26 @@ def check(spark, wants: dict[int, set[str]], slice_rows: int) -> list[tuple]:
     return losers
 
 
+@pytest.fixture
+def swept(monkeypatch):
+    """Collects the number of rows that each sweep hands to Python."""
+    sizes, sweep = [], claims_module._sweep
+
+    def count_and_sweep(contested, slices):
+        sizes.append(contested.count())
+        return sweep(contested, slices)
+
+    monkeypatch.setattr(claims_module, "_sweep", count_and_sweep)
+    return sizes
+
+
+def test_duplicates_and_a_hot_claim_are_settled_by_joins_alone(spark, swept):
+    wants = {key: {f"id {key // 2}", f"mail {key}"} for key in range(2_000)}
+    wants |= {key: {f"id {key}", "hot mail"} for key in range(2_000, 4_000)}
+    assert len(check(spark, wants, slice_rows=100)) == 1_000 + 1_999
+    assert swept == []
+
+
 def test_a_loser_leaves_its_other_claims_free(spark):
     wants = {1: {"id 1", "mail a"}, 2: {"id 1", "mail b"}, 3: {"id 2", "mail b"}}
     assert check(spark, wants, slice_rows=100) == [(2,)]
@@ -28,10 +49,19 @@ def test_without_rivals_nobody_loses(spark):
     assert check(spark, {1: {"a"}, 2: {"b"}}, slice_rows=100) == []
 
 
-@pytest.mark.parametrize("slice_rows", [10_000, 1_500])
-def test_a_chain_of_thousands_is_settled_exactly(spark, slice_rows):
+@pytest.mark.parametrize("slice_rows", [10_000, 1_500, 500])
+def test_a_chain_of_thousands_is_swept_at_most_twice(spark, swept, slice_rows):
     wants = {link: {str(link), str(link + 1)} for link in range(2_000)}
     assert len(check(spark, wants, slice_rows)) == 1_000
+    assert 0 < sum(swept) < 2 * 4_000
+
+
+@pytest.mark.parametrize("giant", [100, 101])
+def test_a_claimant_larger_than_a_slice_may_stand_within_a_chain(spark, giant):
+    wants = {link: {str(link), str(link + 1)} for link in range(130)}
+    wants[giant] |= {f"extra {value}" for value in range(70)}
+    wants.update({value + 200: {f"extra {value}"} for value in range(70)})
+    check(spark, wants, slice_rows=60)
 
 
 @pytest.mark.parametrize("giant", [-1, 1])

@@ -8,7 +8,7 @@ claimant of each value would wrongly refuse C.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby
 from math import ceil
 from operator import itemgetter
 
@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.ordering import with_running_values
 from tillhouse.sources.scratch import pin
 
 SLICE_ROWS = 200_000
@@ -30,40 +31,83 @@ def losing_claimants(claims: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFra
     """The claimants that lose when all are served in ascending order.
 
     `claims` has distinct, non-null rows of `claimant` (bigint) and `claim` (string). The result is
-    exact. Only contested claims take part; they are cut into slices of about `slice_rows` that are
-    swept in parallel. A pass settles every chain that lies within a slice, and always the whole
-    first slice, so a long chain costs one pass per slice and not one per link.
+    exact, and only contested claims take part.
+
+    Joins settle plain duplicates and hot claims: whoever is earliest on all its claims wins, and
+    its rivals lose. Only chains remain. They are cut into slices of about `slice_rows` and swept
+    once, in parallel, which settles those that lie within a slice. Joins then go on while they
+    settle more than a slice would. The rest is truly sequential, and is swept slice after slice.
+    So no row is swept more than twice.
     """
-    losers = claims.select("claimant").limit(0)
-    while True:
-        contested = pin(_contested(claims))
-        slices = ceil(contested.count() / slice_rows)
-        if slices == 0:
-            return losers
-        verdicts = pin(_sweep(contested, slices))
-        losers = losers.union(_claimants(verdicts, LOST))
-        if slices == 1:
-            return losers
-
-        taken = contested.join(_claimants(verdicts, WON), "claimant").select("claim")
-        waiting = contested.join(_claimants(verdicts, WAITING), "claimant").drop("earliest")
-        beaten = pin(waiting.join(taken, "claim", "left_semi").select("claimant").distinct())
-        losers = losers.union(beaten)
-        claims = lookup(waiting, beaten, "claimant", "left_anti")
+    losers, waiting, before = [claims.select("claimant").limit(0)], claims, 0
+    for pass_no in count():
+        contested = pin(_contested(waiting))
+        size = contested.count()
+        if size == 0:
+            break
+        if pass_no > 0 and size <= slice_rows:
+            losers.append(pin(_claimants(_sweep(contested, 1), LOST)))
+            break
+        if pass_no > 2 and before - size < slice_rows:
+            losers.extend(_sweep_in_turn(contested, slice_rows))
+            break
+
+        sweeps = pass_no == 1
+        verdicts = pin(_sweep(contested, ceil(size / slice_rows)) if sweeps else _lead(contested))
+        taken = contested.join(_claimants(verdicts, WON), "claimant")
+        undecided = contested.join(_claimants(verdicts, WAITING), "claimant")
+        beaten = pin(_rivals_of(taken, undecided))
+        losers += [_claimants(verdicts, LOST), beaten]
+        waiting, before = lookup(undecided, beaten, "claimant", "left_anti"), size
+    return stack(losers)
 
 
 def _claimants(verdicts: DataFrame, verdict: int) -> DataFrame:
     return verdicts.where(F.col("verdict") == verdict).select("claimant")
 
 
+def _rivals_of(taken: DataFrame, claims: DataFrame) -> DataFrame:
+    return claims.join(taken.select("claim"), "claim", "left_semi").select("claimant").distinct()
+
+
 def _contested(claims: DataFrame) -> DataFrame:
-    """The claims that several claimants make, each with the `earliest` of them."""
+    """The claims that several claimants make, each with the `earliest` and `latest` of them."""
     rivalries = (
         claims.groupBy("claim")
-        .agg(F.min("claimant").alias("earliest"), F.count("*").alias("rivals"))
-        .where(F.col("rivals") > 1)
+        .agg(F.min("claimant").alias("earliest"), F.max("claimant").alias("latest"))
+        .where(F.col("earliest") < F.col("latest"))
     )
-    return lookup(claims, rivalries, "claim").select("claimant", "claim", "earliest")
+    return lookup(claims.select("claimant", "claim"), rivalries, "claim")
+
+
+def _lead(contested: DataFrame) -> DataFrame:
+    """A verdict per claimant: `WON` if it is the earliest on all its claims, else `WAITING`."""
+    verdict = F.when(F.col("earliest") == F.col("claimant"), WON).otherwise(WAITING)
+    return contested.groupBy("claimant").agg(F.max(verdict).alias("verdict"))
+
+
+def _sweep_in_turn(contested: DataFrame, slice_rows: int) -> Iterator[DataFrame]:
+    """The losers of each slice. Only taken claims that a later slice wants are carried on."""
+    ordered = pin(contested.sort("claimant", "claim"))
+    taken = ordered.limit(0)
+    for first, last in _slices_of_whole_claimants(ordered, slice_rows):
+        own = ordered.where(F.col("claimant").between(first, last))
+        lost = _rivals_of(taken, own)
+        if first < last:
+            free = lookup(own, lost, "claimant", "left_anti")
+            lost = lost.union(_claimants(_sweep(free, 1), LOST))
+        yield (lost := pin(lost))
+        won = lookup(own, lost, "claimant", "left_anti")
+        taken = pin(taken.union(won).where(F.col("latest") > last))
+
+
+def _slices_of_whole_claimants(contested: DataFrame, slice_rows: int) -> list[tuple[int, int]]:
+    """The first and last claimant of each slice. One that outgrows a slice stands alone."""
+    sizes = contested.groupBy("claimant").count()
+    summed = with_running_values(pin(sizes), ["claimant"], sums={"end": F.col("count")})
+    size, start = F.col("count"), F.col("end") - F.col("count")
+    slices = summed.groupBy(F.floor(start / slice_rows), size > slice_rows)
+    return sorted(row[-2:] for row in slices.agg(F.min("claimant"), F.max("claimant")).collect())
 
 
 def _sweep(contested: DataFrame, slices: int) -> DataFrame:
@@ -71,7 +115,7 @@ def _sweep(contested: DataFrame, slices: int) -> DataFrame:
 
     def serve_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        is_first_slice = TaskContext.get().partitionId() == 0
+        is_first_slice = slices == 1 or TaskContext.get().partitionId() == 0
         taken, doubtful, claimants, verdicts = set(), set(), [], []
 
         def is_foreign(claimant: int) -> bool:
@@ -95,7 +139,8 @@ def _sweep(contested: DataFrame, slices: int) -> DataFrame:
         )
 
     return (
-        contested.repartitionByRange(slices, "claimant", "claim")
+        contested.select("claimant", "claim", "earliest")
+        .repartitionByRange(slices, "claimant", "claim")
         .sortWithinPartitions("claimant")
         .mapInArrow(serve_in_order, "claimant bigint, verdict int")
         .groupBy("claimant")
