@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -23,3 +24,39 @@ def files_and_rows_read(rows: DataFrame) -> tuple[int, int]:
     rows.collect()
     metrics = rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
     return metrics.apply("numFiles").value(), metrics.apply("numOutputRows").value()
+
+
+def shuffles_of(rows: DataFrame, table_name: str) -> list[int]:
+    """For each scan of a table, how many shuffles its rows pass through."""
+    return [
+        sum(parent.nodeName() == "Exchange" for parent in above)
+        for node, above in _nodes(rows._jdf.queryExecution().executedPlan())
+        if node.nodeName().startswith("Scan") and table_name in node.toString()
+    ]
+
+
+def bytes_per_task(rows: DataFrame) -> list[list[int]]:
+    """Run an adaptive plan, and return for each of its shuffles what every task read of it."""
+    rows.toArrow()
+    reads = []
+    for node, above in _nodes(rows._jdf.queryExecution().executedPlan()):
+        if node.nodeName() == "AQEShuffleRead":
+            sizes = [spec.dataSize() for spec in _items(node.partitionSpecs())]
+            reads.append([size if isinstance(size, int) else size.get() for size in sizes])
+        elif node.nodeName() == "ShuffleQueryStage" and above[-1].nodeName() != "AQEShuffleRead":
+            reads.append(list(node.mapStats().get().bytesByPartitionId()))
+    return reads
+
+
+def _nodes(node, above: tuple = ()) -> Iterator[tuple]:
+    yield node, above
+    if node.nodeName() == "AdaptiveSparkPlan":
+        below = [node.executedPlan()]
+    else:
+        below = [node.plan()] if node.nodeName().endswith("QueryStage") else _items(node.children())
+    for child in below:
+        yield from _nodes(child, (*above, node))
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(at) for at in range(sequence.size())]

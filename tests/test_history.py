@@ -1,9 +1,11 @@
 from datetime import date, timedelta
 from random import Random
 
+import pytest
+
 from tests.support.tables import frame, in_order, rows_of
 from tillhouse.model.warehouse import CUSTOMER_DIMENSION, DIM_CUSTOMER
-from tillhouse.operators.history import history_faults, with_version_on
+from tillhouse.operators.history import history_faults, mend_history, with_version_on
 
 
 def day(number):
@@ -19,11 +21,12 @@ def versions(spark, ranges):
     return frame(spark, DIM_CUSTOMER, rows)
 
 
-def test_every_day_gets_the_highest_key_that_covers_it(spark):
+@pytest.mark.parametrize(("days", "longest"), [(1, 3), (30, 9), (600, 500)])
+def test_every_day_gets_the_highest_key_that_covers_it(spark, days, longest):
     random = Random(7)
-    starts = [(random.choice([0, 0, *range(12)]), random.randrange(30)) for _ in range(90)]
+    starts = [(random.choice([0, 0, *range(12)]), random.randrange(-2, days)) for _ in range(90)]
     ranges = [
-        (member, first, random.choice([None, *range(first - 1, first + 9)]))
+        (member, first, random.choice([None, *range(first - 1, first + longest)]))
         for member, first in starts
     ]
 
@@ -35,7 +38,7 @@ def test_every_day_gets_the_highest_key_that_covers_it(spark):
     expected = [
         (member, day(number), max(covering(member, number), default=None))
         for member in range(13)
-        for number in range(-1, 41)
+        for number in range(-(days // 30), days * 4 // 3)
     ]
     asked = frame(spark, "customer_id long, day date", expected)
     found = with_version_on(asked, "day", versions(spark, ranges), CUSTOMER_DIMENSION, [])
@@ -59,3 +62,15 @@ def test_each_kind_of_broken_history_is_told_apart(spark):
         (4, 1, 0, 0),
         (5, 0, 1, 1),
     ]
+
+
+def test_mending_closes_overlaps_and_gaps_but_revives_nobody(spark):
+    ranges = [(1, 0, None), (1, 5, 6), (1, 5, 7), (2, 0, 1), (2, 5, 9)]
+    mended = mend_history(versions(spark, ranges), CUSTOMER_DIMENSION)
+    assert rows_of(mended, "customer_key", "valid_to", "is_active", "changed") == [
+        (0, day(4), False, True),
+        (1, day(4), False, True),
+        (2, None, True, True),
+        (3, day(4), False, True),
+        (4, day(9), False, False),
+    ]

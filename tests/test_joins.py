@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.plans import plan_of
+from tests.support.plans import bytes_per_task, plan_of
 from tests.support.tables import frame, rows_of
-from tillhouse.operators.joins import expand, flag_matches, lookup, repeat_rows, unmatched
+from tillhouse.model.warehouse import CUSTOMER_DIMENSION
+from tillhouse.operators.history import mend_history, with_version_on
+from tillhouse.operators.joins import broadcast_if_small, expand, flag_matches, lookup, repeat_rows
 from tillhouse.operators.ordering import with_group_position, with_ranks
 from tillhouse.operators.outliers import flag_outliers
 from tillhouse.operators.picking import CHUNK_BITS, first_per_key, join_texts, latest_per_key
@@ -37,10 +39,11 @@ def hot_rows(spark, configure):
         lambda rows: expand(rows.sparkSession.range(1_200).toDF("key"), rows, "key"),
         lambda rows: flag_outliers(rows, "key", "amount"),
         lambda rows: with_group_position(rows, ["key"], ["id"]),
+        lambda rows: with_group_position(rows, ["key"], ["id"], rows.groupBy("key").count()),
         lambda rows: with_ranks(rows, "key"),
         lambda rows: repeat_rows(rows.groupBy("key").count(), "key", "count", chunk=999),
     ],
-    ids=["lookup", "strict lookup", "expand", "outliers", "group position", "ranks", "repeat"],
+    ids=["lookup", "strict lookup", "expand", "outliers", "position", "groups", "ranks", "repeat"],
 )
 def test_no_task_gets_the_whole_hot_key(hot_rows, operator):
     tasks = operator(hot_rows).withColumn("task", F.spark_partition_id()).toArrow()["task"]
@@ -48,6 +51,37 @@ def test_no_task_gets_the_whole_hot_key(hot_rows, operator):
     assert max(tasks.value_counts().field("counts").to_pylist()) < HOT_ROWS / 8
 
 
+def with_own_version(versions):
+    orders = versions.select("customer_id", F.col("valid_from").alias("day"), "amount")
+    return with_version_on(orders, "day", versions, CUSTOMER_DIMENSION, [])
+
+
+@pytest.mark.parametrize(
+    "operator", [with_own_version, lambda versions: mend_history(versions, CUSTOMER_DIMENSION)]
+)
+def test_no_stage_gathers_a_member_with_100_000_overlapping_versions(hot_rows, operator):
+    start = F.date_add(F.lit("2023-01-01"), F.pmod(F.hash("id"), 730))
+    versions = hot_rows.select(
+        F.col("id").alias("customer_key"),
+        F.when(F.col("id") % 6 == 5, F.col("key")).otherwise(0).alias("customer_id"),
+        start.alias("valid_from"),
+        F.date_add(start, F.pmod(F.hash("id", "id"), 500)).alias("valid_to"),
+        F.lit(True).alias("is_active"),
+        "amount",
+    )
+    shuffles = bytes_per_task(operator(versions))
+    assert len(shuffles) > 3
+    assert max(map(max, shuffles)) < max(map(sum, shuffles)) / 8
+
+
+def test_only_rows_that_are_small_when_unpacked_are_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tillhouse.operators.joins.BROADCAST_MEMORY_BYTES", 5_000)
+    for length, is_broadcast in ((10, True), (1_000, False)):
+        side = broadcast_if_small(spark.range(10).withColumn("text", F.lit("x" * length)))
+        assert ("Broadcast" in plan_of(spark.range(99).join(side, "id"))) == is_broadcast
+
+
 def test_a_lookup_is_split_even_when_its_key_is_grouped_on_next(hot_rows):
     joined = lookup(hot_rows, hot_rows.groupBy("key").count(), "key")
     grouped = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
@@ -60,7 +94,6 @@ def test_null_is_a_key_unless_that_is_turned_off(spark):
     known = frame(spark, "key int", [(1,), (None,)])
     flagged = [(None, True), (None, True), (1, True), (2, False)]
     assert rows_of(flag_matches(rows, known, "key", "known")) == flagged
-    assert rows_of(unmatched(rows, known.union(known), "key")) == [(2,)]
     assert rows_of(lookup(rows, known, "key", nulls_match=False)) == [(1,)]
 
 

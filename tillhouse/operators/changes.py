@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, differs, is_true
 from tillhouse.functions.money import money_sum
+from tillhouse.model.table import BOOLEAN, Field
 from tillhouse.operators.picking import latest_per_key
 
 DELETED = "deleted"
 BLOCKED = "blocked"
+# An update notes in its files which rows it changed. Readers of the plain table do not see this.
+CHANGED = Field("changed", BOOLEAN)
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Rebuilding, reading and checking the date ranges of a versioned dimension.
+"""Rebuilding, reading, checking and mending the date ranges of a versioned dimension.
 
-Every function first aggregates a member's rows by day. What one member can then bring to a window
-or a range join is bounded by the calendar, not by the size of the table.
+Every function first aggregates a member's rows by day or by block of days. What one member can then
+bring to a window or a join is about one row per day of the calendar, whatever the table's size.
 """
 
 from __future__ import annotations
@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import differs, is_true
 from tillhouse.model.warehouse import Dimension
+from tillhouse.operators.changes import update_where
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.picking import latest_per_key
 
+# A block of days is made of 2 ** 3 blocks of the level below.
+BLOCK_BITS = 3
+
 
 def replay_history(
     changes: DataFrame, dimension: Dimension, track: Sequence[str], order_by: Sequence[str]
@@ -48,12 +53,67 @@ def with_version_on(
 
     Where versions overlap the highest key wins; where none covers the day the columns are null.
     Every row is returned exactly once.
+
+    Each range is cut into a few aligned blocks of 1, 8, 64, ... days, and each block keeps its
+    highest key. A day lies in one block of every size, so all joins are on equal keys and no range
+    is ever paired with another.
+    """
+    member, key = dimension.member_id, dimension.key
+    ends = rows.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
+    first, last = (end or 0 for end in ends)
+    shifts = list(range(0, (last - first).bit_length() + BLOCK_BITS, BLOCK_BITS))
+
+    def number(date: str) -> Column:
+        return F.unix_date(date).cast("long") - first
+
+    # A range that outlasts all rows is taken to the end of the largest block.
+    stop = F.when(number("valid_to") < last - first, number("valid_to") + 1)
+    ranges = versions.select(
+        member,
+        key,
+        F.greatest(number("valid_from"), F.lit(0)).alias("_start"),
+        F.coalesce(stop, F.lit(1 << shifts[-1])).alias("_stop"),
+        F.explode(F.lit(shifts)).alias("_shift"),
+    )
+    blocks = _cut_into_blocks(ranges).groupBy(member, "_shift", "_block").agg(F.max(key).alias(key))
+    covering = (
+        rows.select(member, day)
+        .distinct()
+        .withColumn("_shift", F.explode(F.lit(shifts)))
+        .withColumn("_block", _block_of(number(day), F.col("_shift")))
+        .join(blocks, [member, "_shift", "_block"])
+        .groupBy(member, day)
+        .agg(F.max(key).alias(key))
+        .join(versions.select(key, *attributes), key)
+    )
+    return lookup(rows, covering, [member, day], "left").select(*rows.columns, key, *attributes)
+
+
+def mend_history(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """Make each member's versions, by start and key, follow one another. Adds `changed`.
+
+    Every version but the last ends on the day before the next starts, and is inactive. The last is
+    open and active if any of them was active, and otherwise stays as it is.
     """
-    timeline = _timeline(versions, dimension, attributes)
-    # Null-safe for the reason given in `joins.lookup`: it lets Spark split a hot member.
-    same_member = F.col(dimension.member_id).eqNullSafe(F.col("_member"))
-    covered = (F.col(day) >= F.col("_start")) & ~is_true(F.col(day) >= F.col("_next_start"))
-    return rows.join(timeline, same_member & covered, "left").select(*rows.columns, "_version.*")
+    member = Window.partitionBy(dimension.member_id)
+    days = (
+        versions.groupBy(dimension.member_id, "valid_from")
+        .agg(F.max(dimension.key).alias("_last_key"), F.max("is_active").alias("_any_active"))
+        .withColumns(
+            {
+                "_any_active": F.max("_any_active").over(member),
+                "_next_day": F.lead("valid_from").over(member.orderBy("valid_from")),
+            }
+        )
+    )
+    is_last_of_day = F.col(dimension.key) == F.col("_last_key")
+    next_start = F.when(is_last_of_day, F.col("_next_day")).otherwise(F.col("valid_from"))
+    mended = update_where(
+        lookup(versions, days, [dimension.member_id, "valid_from"]),
+        next_start.isNotNull() | F.col("_any_active"),
+        {"valid_to": F.date_sub(next_start, 1), "is_active": next_start.isNull()},
+    )
+    return mended.select(*versions.columns, "changed")
 
 
 def history_faults(versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -97,33 +157,28 @@ def _is_empty() -> Column:
     return is_true(F.col("valid_to") < F.col("valid_from"))
 
 
-def _timeline(versions: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
-    """Each member's history cut into stretches that do not overlap, with the version of each.
+def _block_of(number: Column, shift: Column) -> Column:
+    return F.call_function("shiftright", number, shift)
 
-    The days on which a range starts or stops are numbered, and each range is listed under the
-    numbers that it spans. Ranges are never paired with each other.
-    """
-    key = F.col("_version").getField(dimension.key)
-    ranges = (
-        versions.where(~_is_empty())
-        .withColumn("_version", F.struct(dimension.key, *attributes))
-        .groupBy(F.col(dimension.member_id).alias("_member"), "valid_from", "valid_to")
-        .agg(F.max_by("_version", key).alias("_version"))
-    )
-    member = Window.partitionBy("_member")
-    spans = (
-        ranges.withColumn("_day", F.explode(F.array("valid_from", F.date_add("valid_to", 1))))
-        .withColumn("_edge", F.dense_rank().over(member.orderBy(F.asc_nulls_last("_day"))))
-        .withColumn("_stop_edge", F.max("_edge").over(Window.partitionBy("_member", key)))
-        .withColumn("_stretch", F.explode(F.sequence("_edge", "_stop_edge")))
-    )
-    stretch = F.col("_stretch")
+
+def _cut_into_blocks(ranges: DataFrame) -> DataFrame:
+    """One row per `_block` of size 2 ** `_shift` that lies in a range while the next larger one
+    does not. Only the few blocks at either end of the range can be such."""
+
+    def first_and_stop(shift: Column) -> tuple[Column, Column]:
+        return -_block_of(-F.col("_start"), shift), _block_of(F.col("_stop"), shift)
+
+    def is_inside(block: Column, shift: Column) -> Column:
+        first, stop = first_and_stop(shift)
+        return (first <= block) & (block < stop)
+
+    block, shift, step = F.col("_block"), F.col("_shift"), F.col("_step")
+    first, stop = first_and_stop(shift)
+    at_an_end = (1 << BLOCK_BITS) - 1
     return (
-        spans.groupBy("_member", "_stretch")
-        .agg(
-            F.max(F.when(stretch == F.col("_edge"), F.col("_day"))).alias("_start"),
-            F.max_by("_version", F.when(stretch < F.col("_stop_edge"), key)).alias("_version"),
-        )
-        .withColumn("_next_start", F.lead("_start").over(member.orderBy("_stretch")))
-        .where(F.col("_version").isNotNull())
+        ranges.where(first < stop)
+        .withColumn("_step", F.explode(F.lit(list(range(-at_an_end, at_an_end)))))
+        .withColumn("_block", F.when(step < 0, stop).otherwise(first) + step)
+        .where(is_inside(block, shift))
+        .where(~is_inside(F.shiftright(block, BLOCK_BITS), shift + BLOCK_BITS))
     )
