@@ -62,6 +62,7 @@ def test_only_well_formed_text_is_converted(spark, data_type, texts, read):
         ("discounted(80, 12.5)", Decimal("70.00")),
         ("discounted(80, 100)", Decimal("0.00")),
         ("discounted(80, 100.01)", Decimal("80.00")),
+        ("discounted(1000, 100.004)", Decimal("1000.00")),
         ("discounted(80, 5000)", Decimal("80.00")),
         ("discounted(80, -1)", Decimal("80.00")),
         ("discounted(80, NULL)", None),

@@ -34,12 +34,14 @@ class SqlFunction:
         return partial(F.call_function, self.name)
 
 
-# A percentage outside 0 to 100 is taken as a mistake and gives no discount.
+# A percentage outside 0 to 100 is taken as a mistake and gives no discount. Others count to two
+# decimals.
 DISCOUNTED = SqlFunction(
     "discounted",
-    "amount DECIMAL(10,2), pct DECIMAL(20,2)",
+    "amount DECIMAL(10,2), pct DECIMAL(38,20)",
     "DECIMAL(10,2)",
-    "IF(pct NOT BETWEEN 0 AND 100, amount, round(amount * (100 - pct) * 0.01, 2))",
+    "IF(pct NOT BETWEEN 0 AND 100, amount, "
+    "round(amount * (100 - try_cast(pct AS DECIMAL(5,2))) * 0.01, 2))",
 )
 TICKET_BAND = SqlFunction(
     "ticket_band", "amount DECIMAL(38,2)", "STRING", TICKET_BANDS.label_sql("amount")

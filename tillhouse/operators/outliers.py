@@ -2,6 +2,10 @@
 
 Counts, sums and sums of squares are aggregated exactly, in cents, and looked up again. No group is
 gathered in one task, and the verdicts do not depend on the order in which rows are added up.
+
+An amount within a billionth of the limit is judged in whole numbers, as long as its distance from
+the mean in cents, squared, times the cube of the group's size stays below 10 ** 38. That covers two
+billion rows at a distance of 1,000.00. Beyond it, such a near tie is judged in floating point.
 """
 
 from __future__ import annotations

@@ -43,8 +43,6 @@ FEATURES = (
 LOG_STEP = 0.1
 # Just enough to keep the weights finite when a feature separates the outcomes perfectly.
 REGULARISATION = 1e-4
-# Quality is measured on risks rounded to this many places, which bounds the ROC curve's points.
-RISK_PLACES = 4
 
 MODEL = Table(
     "cancellation_model",
@@ -150,7 +148,7 @@ def _risk(weights: dict[str, float]) -> Column:
 
 def _quality(scored: DataFrame) -> DataFrame:
     """Per subset, calibration and the chance that a cancelled order outranks a delivered one."""
-    levels = scored.groupBy("subset", F.round("risk", RISK_PLACES).alias("level")).agg(
+    levels = scored.groupBy("subset", F.col("risk").alias("level")).agg(
         _weighted_sum(F.col("label")).alias("cancelled"),
         _weighted_sum(1 - F.col("label")).alias("delivered"),
         _weighted_sum(F.col("risk")).alias("risk"),
