@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
@@ -15,12 +15,19 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.dates import Period
 from tillhouse.functions.labels import Bands
 from tillhouse.plans.adhoc import run_sql
+from tillhouse.plans.constraints import CustomRule
 from tillhouse.registry import JOBS
 from tillhouse.session import session_builder
 
 COMMANDS = {**JOBS, "sql": run_sql}
 # Parameter types whose constructor does not read text.
-TEXT_READERS = {date: date.fromisoformat, Period: Period.parse, Bands: Bands.parse}
+TEXT_READERS = {
+    date: date.fromisoformat,
+    Period: Period.parse,
+    Bands: Bands.parse,
+    CustomRule: CustomRule.parse,
+    Mapping[str, str]: lambda text: dict(pair.split("=", 1) for pair in text.split(",")),
+}
 FOLDER_HELP = {
     "target": "folder of the database to change; without it, a trial run in scratch space",
     "warehouse": "folder of the warehouse, if it is not the source",
@@ -60,6 +67,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, default = parameter.annotation, parameter.default
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
+    if isinstance(default, Mapping):
+        shown = ",".join(f"{key}={value}" for key, value in default.items())
     explanation = FOLDER_HELP.get(parameter.name, f"default: {shown}")
     settings = {"default": default, "help": explanation.replace("%", "%%")}
     if get_origin(kind) is tuple:

@@ -67,6 +67,7 @@ HIGH_VALUE_FROM = Decimal(1000)
 # What each order status means to logistics and to finance.
 LOGISTICS_PRIORITIES = {SHIPPED: "urgent", APPROVED: "process", PENDING: "wait"}
 REVENUE_CLASSES = {DELIVERED: "confirmed", CANCELLED: "lost"}
+IN_PROGRESS = "in_progress"
 
 
 def translate(value: ColumnOrName, labels: Mapping[str, str], otherwise: str) -> Column:
@@ -82,7 +83,7 @@ def logistics_priority(
 
 
 def revenue_class(status: ColumnOrName, classes: Mapping[str, str] = REVENUE_CLASSES) -> Column:
-    return translate(status, classes, otherwise="in_progress")
+    return translate(status, classes, otherwise=IN_PROGRESS)
 
 
 def value_segment(total: ColumnOrName, high_from: Decimal = HIGH_VALUE_FROM) -> Column:

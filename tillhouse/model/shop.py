@@ -79,3 +79,5 @@ ORDER_ITEMS = Table(
 
 # Parents come before the tables that refer to them.
 SHOP_TABLES = (CATEGORIES, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
+# The tables that change together when something is sold.
+ORDER_TABLES = (ORDERS, ORDER_ITEMS)

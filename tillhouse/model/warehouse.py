@@ -118,7 +118,7 @@ FACT_SALES = Table(
     sort_by=("date_key", "sale_key"),
 )
 
-# The same table with the source line of each streamed fact; it is null for facts of batch loads.
+# The same table with the source line of each streamed or retried fact; for others it is null.
 TRACED_FACTS = FACT_SALES.extended(Field("item_id", BIGINT))
 
 # The tables that carry the warehouse's history; staging and the calendar can be rebuilt.

@@ -64,11 +64,6 @@ def flag_matches(rows: DataFrame, per_key: DataFrame, keys: Keys, flag: str) ->
     return lookup(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def unmatched(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
-    """The rows whose key does not occur in `others`. Keys may repeat on both sides."""
-    return lookup(rows, others.select(*key_list(keys)).distinct(), keys, "left_anti")
-
-
 def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a large `table` that `rows` refer to.
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_true
 from tillhouse.model.table import Table
-from tillhouse.operators.joins import flag_matches, stack
+from tillhouse.operators.joins import broadcast_if_small, flag_matches, stack
+from tillhouse.sources.scratch import pin
 
 Reader = Callable[[Table], DataFrame]
 
@@ -64,6 +65,11 @@ class KeyRule(Rule):
     def offending_values(self, rows: DataFrame, read: Reader) -> DataFrame:
         """The distinct values in `rows` that break the rule, with their number of `holders`."""
 
+    def flag(self, rows: DataFrame, flagged: DataFrame, read: Reader, flag: str) -> DataFrame:
+        """Add to `flagged`, which is `rows` with more columns, whether each row breaks the rule."""
+        values = pin(self.offending_values(rows, read).select(self.column))
+        return flag_matches(flagged, broadcast_if_small(values), self.column, flag)
+
     def _holders(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.column).agg(F.count("*").alias("holders"))
 
@@ -149,8 +155,16 @@ class ForeignKey(KeyRule):
 
     def orphans(self, rows: DataFrame, read: Reader) -> DataFrame:
         """The rows whose parent is missing."""
-        parents = read(self.parent).select(F.col(self.parent.key).alias(self.column))
-        return rows.where(F.col(self.column).isNotNull()).join(parents, self.column, "left_anti")
+        referring = rows.where(F.col(self.column).isNotNull())
+        return referring.join(self._parents(read), self.column, "left_anti")
+
+    def flag(self, rows: DataFrame, flagged: DataFrame, read: Reader, flag: str) -> DataFrame:
+        """Looks the parents up directly, which must be unique on their key."""
+        matched = flag_matches(flagged, self._parents(read), self.column, flag)
+        return matched.withColumn(flag, F.col(self.column).isNotNull() & ~F.col(flag))
+
+    def _parents(self, read: Reader) -> DataFrame:
+        return read(self.parent).select(F.col(self.parent.key).alias(self.column))
 
 
 class RuleSet:
@@ -220,8 +234,7 @@ class RuleSet:
             if isinstance(rule, RowRule):
                 broken = rule.broken()
             else:
-                values = rule.offending_values(rows, read)
-                flagged = flag_matches(flagged, values, rule.column, f"_breaks_{number}")
+                flagged = rule.flag(rows, flagged, read, f"_breaks_{number}")
                 broken = F.col(f"_breaks_{number}")
             names.append(F.when(broken, rule.name))
         broken_rules = F.array_compact(F.array(*names).cast("array<string>"))

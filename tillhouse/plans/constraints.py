@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from tillhouse.functions.columns import sql_text
 from tillhouse.model.shop import (
@@ -15,7 +17,7 @@ from tillhouse.model.shop import (
     STATE_CODES,
     STATUSES,
 )
-from tillhouse.model.table import Table
+from tillhouse.model.table import TEXT, Field, Table
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES
 from tillhouse.operators.rules import (
     Check,
@@ -26,6 +28,7 @@ from tillhouse.operators.rules import (
     RuleSet,
     Unique,
 )
+from tillhouse.sources.database import Snapshot
 
 # What a column of each name may hold, in whichever table it appears.
 DOMAINS = {
@@ -90,3 +93,44 @@ ENFORCED_RULES = RuleSet(
     "shop_products.stock.check",
     "shop_orders.total.check",
 )
+
+# The callers' rules that a shop has accepted.
+CUSTOM_RULES = Table(
+    "custom_rules",
+    tuple(Field(name, TEXT, required=True) for name in ("rule_name", "table_name", "condition")),
+    key="rule_name",
+)
+
+
+class CustomRule(NamedTuple):
+    """A caller's rule: a SQL `condition` that must not be false for any row of a shop table."""
+
+    name: str
+    table_name: str
+    condition: str
+
+    def __str__(self) -> str:
+        return ":".join(self)
+
+    @classmethod
+    def parse(cls, text: str) -> CustomRule:
+        """Read `name:table:condition`."""
+        return cls(*text.split(":", 2))
+
+    def as_check(self) -> Check:
+        """The rule is listed under the first column that its condition names."""
+        table = next((table for table in SHOP_TABLES if table.name == self.table_name), None)
+        if table is None:
+            raise ValueError(f"the rule {self.name} names no shop table")
+        named = (word for word in re.findall(r"\w+", self.condition) if word in table.columns)
+        return Check(table, next(named, table.key), self.condition, label=self.name)
+
+
+def rules_in_force(shop: Snapshot) -> list[CustomRule]:
+    stored = shop.read(CUSTOM_RULES).collect() if shop.exists(CUSTOM_RULES) else []
+    return sorted(CustomRule(*row) for row in stored)
+
+
+def with_custom_rules(rules: RuleSet, custom: Iterable[CustomRule]) -> RuleSet:
+    """A rule may be given twice. Raises `ValueError` for different rules under one name."""
+    return RuleSet([*rules, *(rule.as_check() for rule in dict.fromkeys(custom))])

@@ -48,7 +48,7 @@ def cancellation_risk(
 ) -> DataFrame:
     """Learn from closed orders which get cancelled, store the model, and score every order."""
     shop = Database(spark, source)
-    models = shop.copy_to(target)
+    models = shop.open_target(target, (ORDERS, CUSTOMERS))
     featured = cancellation.with_features(*shop.read_each(ORDERS, CUSTOMERS))
     cancellation.train(models, featured, test_from)
     subset = cancellation.subset(test_from).alias("subset")
@@ -60,7 +60,7 @@ def expected_cancellation_losses(
 ) -> DataFrame:
     """Weigh the open orders by the target's cancellation model, fitting one if it has none."""
     shop = Database(spark, source)
-    models = shop.copy_to(target)
+    models = shop.open_target(target, (ORDERS, CUSTOMERS))
     featured = cancellation.with_features(*shop.read_each(ORDERS, CUSTOMERS))
     if not models.exists(cancellation.MODEL):
         cancellation.train(models, featured, test_from)

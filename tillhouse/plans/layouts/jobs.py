@@ -49,20 +49,25 @@ def layout_status_date(
 
 
 def layout_covering_customer(
-    spark: SparkSession, source: str, target: str | None = None, customer_id: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    customer_id: int | None = None,
+    buckets: int = orders.CUSTOMER_BUCKETS,
 ) -> DataFrame:
     """Store the orders by customer, and read those of one; by default, of the busiest."""
-    copy = _stored(spark, source, target, orders.BY_CUSTOMER)
+    layout = orders.by_customer(buckets)
+    copy = _stored(spark, source, target, layout)
     if customer_id is None:
-        customer_id = orders.busiest_customer(copy.read(orders.BY_CUSTOMER))
-    return orders.find_of_customer(copy, customer_id).select(
+        customer_id = orders.busiest_customer(copy.read(layout))
+    return orders.find_of_customer(copy, customer_id, buckets).select(
         "order_id", "customer_id", "order_date", "total", "status"
     )
 
 
 def layout_fact_by_month(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rewrite a fact that many loads have appended to into even monthly files, and size them up."""
-    warehouse = Database(spark, source).copy_to(target, [FACT_SALES])
+    warehouse = Database(spark, source).open_target(target, [FACT_SALES])
     warehouse.compact(TRACED_FACTS)
     months = FACT_SALES.partitioning
     return (
@@ -74,6 +79,6 @@ def layout_fact_by_month(spark: SparkSession, source: str, target: str | None =
 
 def _stored(spark: SparkSession, source: str, target: str | None, layout: Table) -> Database:
     shop = Database(spark, source)
-    copy = shop.copy_to(target)
+    copy = shop.open_target(target, [ORDERS])
     copy.replace(layout, layout.clustered(shop.read(ORDERS)))
     return copy

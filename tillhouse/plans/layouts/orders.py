@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period, day_literal
 from tillhouse.model.shop import ORDERS, STATUSES
-from tillhouse.model.table import BIGINT, DATE, INT, TEXT, Partitioning
+from tillhouse.model.table import BIGINT, DATE, INT, TEXT, Partitioning, Table
 from tillhouse.sources.database import Snapshot
 
 CUSTOMER_BUCKETS = 16
@@ -30,10 +30,6 @@ def _known_status(status: Column) -> Column:
     return F.when(status.isin(*STATUSES), status).otherwise("other")
 
 
-def _bucket(customer_id: Column) -> Column:
-    return F.pmod(F.xxhash64(customer_id.cast(BIGINT)), F.lit(CUSTOMER_BUCKETS)).cast(INT)
-
-
 BY_ID = replace(ORDERS, name="orders_by_id", sort_by=("order_id",))
 BY_DATE = replace(
     ORDERS,
@@ -47,12 +43,23 @@ BY_STATUS = replace(
     partitioning=Partitioning("status_group", TEXT, "status", _known_status),
     sort_by=("order_date", "order_id"),
 )
-BY_CUSTOMER = replace(
-    ORDERS,
-    name="orders_by_customer",
-    partitioning=Partitioning("bucket", INT, "customer_id", _bucket),
-    sort_by=("customer_id", "order_id"),
-)
+
+
+def by_customer(buckets: int = CUSTOMER_BUCKETS) -> Table:
+    """The orders in hash buckets of customers. The table's name holds the number of buckets, so a
+    reader that assumes another finds no table, rather than the wrong bucket."""
+    if buckets < 1:
+        raise ValueError("the orders need at least one bucket")
+
+    def bucket(customer_id: Column) -> Column:
+        return F.pmod(F.xxhash64(customer_id.cast(BIGINT)), F.lit(buckets)).cast(INT)
+
+    return replace(
+        ORDERS,
+        name=f"orders_by_customer_{buckets}",
+        partitioning=Partitioning("bucket", INT, "customer_id", bucket),
+        sort_by=("customer_id", "order_id"),
+    )
 
 
 def find_order(database: Snapshot, order_id: int) -> DataFrame:
@@ -71,9 +78,11 @@ def find_with_status(database: Snapshot, status: str, since: date) -> DataFrame:
     return with_status.where(F.col("order_date") >= day_literal(since))
 
 
-def find_of_customer(database: Snapshot, customer_id: int | None) -> DataFrame:
-    """All orders of one customer, from one bucket of `BY_CUSTOMER`."""
-    return database.read_between(BY_CUSTOMER, F.lit(customer_id), F.lit(customer_id))
+def find_of_customer(
+    database: Snapshot, customer_id: int | None, buckets: int = CUSTOMER_BUCKETS
+) -> DataFrame:
+    """All orders of one customer, from one bucket of `by_customer`."""
+    return database.read_between(by_customer(buckets), F.lit(customer_id), F.lit(customer_id))
 
 
 def busiest_customer(orders: DataFrame) -> int | None:

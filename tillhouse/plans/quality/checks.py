@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, differs, first_label
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.dates import date_key
+from tillhouse.functions.money import money_sum, or_zero
 from tillhouse.model.table import MONEY_SUM, TEXT, Table
 from tillhouse.model.warehouse import Dimension
 from tillhouse.operators.history import history_faults
@@ -134,35 +135,56 @@ def totals_against_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def facts_against_lines(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
+def facts_against_lines(
+    lines: DataFrame, facts: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     """The pairs of order and product for which the facts are not exactly the delivered lines.
 
-    Both sides are summed in one aggregation, so no outer join can meet a hot pair.
+    Where both sides have the pair, `differences` lists which of its number of rows, quantity,
+    amount, day and customer disagree. A pair whose surplus facts cancel out is 'offset'. Both sides
+    are summed in one aggregation, so no outer join can meet a hot pair.
     """
-    pair = ("order_id", "product_id")
-    sold = lines.select(*pair, "amount", F.lit(True).alias("in_shop"))
-    loaded = facts.join(products, "product_key", "left").withColumn("in_shop", F.lit(False))
-    in_shop, amount = F.col("in_shop"), F.col("amount")
-    compared = (
-        sold.union(loaded.select(*sold.columns))
-        .groupBy(*pair)
-        .agg(
-            F.count_if(in_shop).alias("lines"),
-            F.count_if(~in_shop).alias("facts"),
-            money_sum(F.when(in_shop, amount)).alias("shop_amount"),
-            money_sum(F.when(~in_shop, amount)).alias("warehouse_amount"),
-        )
+    compared = ["order_id", "product_id", "quantity", "amount", "date_key", "customer_id"]
+    sold = lines.withColumn("date_key", date_key("order_date")).select(*compared, F.lit(True))
+    loaded = facts.join(products, "product_key", "left").join(customers, "customer_key", "left")
+    both = sold.union(loaded.select(*compared, F.lit(False))).toDF(*compared, "in_shop")
+
+    def is_mixed(name: str) -> Column:
+        return (F.count(name) < F.count("*")) | (F.min(name) < F.max(name))
+
+    in_shop, quantity, amount = F.col("in_shop"), F.col("quantity"), F.col("amount")
+    pairs = both.groupBy("order_id", "product_id").agg(
+        F.count_if(in_shop).alias("lines"),
+        F.count_if(~in_shop).alias("facts"),
+        F.sum(F.when(in_shop, quantity)).alias("shop_quantity"),
+        F.sum(F.when(~in_shop, quantity)).alias("warehouse_quantity"),
+        money_sum(F.when(in_shop, amount)).alias("shop_amount"),
+        money_sum(F.when(~in_shop, amount)).alias("warehouse_amount"),
+        is_mixed("date_key").alias("day"),
+        is_mixed("customer_id").alias("customer"),
     )
+
     line_count, fact_count = F.col("lines"), F.col("facts")
+    edits = {
+        "quantity": differs(F.coalesce("shop_quantity", F.lit(0)), "warehouse_quantity"),
+        "amount": differs(or_zero("shop_amount"), "warehouse_amount"),
+        "day": F.col("day") & (line_count > 0),
+        "customer": F.col("customer") & (line_count > 0),
+    }
+    differing = {"rows": line_count != fact_count, **edits}
+    listed = F.concat_ws(",", *(F.when(does, name) for name, does in differing.items()))
     finding = first_label(
         {
             "not_loaded": fact_count == 0,
+            "offset": (fact_count > line_count) & ~any_of(edits.values()),
             "not_in_shop": line_count == 0,
             "extra_facts": fact_count > line_count,
-            "differs": (fact_count < line_count) | differs("shop_amount", "warehouse_amount"),
-        }
+        },
+        otherwise="differs",
     )
-    return compared.withColumn("finding", finding).where(F.col("finding").isNotNull())
+    differences = F.when(F.least(line_count, fact_count) > 0, listed)
+    explained = pairs.withColumns({"finding": finding, "differences": differences})
+    return explained.where(any_of(differing.values())).drop("day", "customer")
 
 
 def _one_row_each(

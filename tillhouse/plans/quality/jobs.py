@@ -9,11 +9,19 @@ from tillhouse.functions.dates import Period
 from tillhouse.model.feeds import CUSTOMER_CHANGES, INSERT_REQUESTS, PRODUCT_CHANGES, SALE_REQUESTS
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES
 from tillhouse.model.table import Table
-from tillhouse.model.warehouse import DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_SALES
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIMENSIONS
 from tillhouse.operators.joins import stack
 from tillhouse.operators.rules import RuleSet
-from tillhouse.plans.constraints import DECLARED_RULES, SHOP_FOREIGN_KEYS, WAREHOUSE_FOREIGN_KEYS
+from tillhouse.plans.constraints import (
+    DECLARED_RULES,
+    SHOP_FOREIGN_KEYS,
+    WAREHOUSE_FOREIGN_KEYS,
+    CustomRule,
+    rules_in_force,
+    with_custom_rules,
+)
 from tillhouse.plans.quality import checks, profiles
+from tillhouse.plans.reports.star import facts_in
 from tillhouse.plans.shop.requests import TARGETS
 from tillhouse.plans.warehouse.calendar import calendar_days
 from tillhouse.plans.warehouse.staging import delivered_lines
@@ -21,12 +29,17 @@ from tillhouse.sources.database import Database, read_tables
 
 
 def audit_constraints(
-    spark: SparkSession, source: str, skip: tuple[str, ...] = (), enforce: tuple[str, ...] = ()
+    spark: SparkSession,
+    source: str,
+    skip: tuple[str, ...] = (),
+    enforce: tuple[str, ...] = (),
+    rules: tuple[CustomRule, ...] = (),
 ) -> DataFrame:
     """Every rule of the shop with its violations. Fails if rows break a rule named in `enforce`."""
     shop = Database(spark, source)
-    RuleSet(DECLARED_RULES[name] for name in enforce).require(shop.read)
-    return DECLARED_RULES.drop(*skip).audit(shop.read).drop("rule_name")
+    audited = with_custom_rules(DECLARED_RULES, [*rules_in_force(shop), *rules])
+    RuleSet(audited[name] for name in enforce).require(shop.read)
+    return audited.drop(*skip).audit(shop.read).drop("rule_name")
 
 
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -90,13 +103,15 @@ def check_order_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_fact_sales(
-    spark: SparkSession, source: str, warehouse: str | None = None, period: Period = CALENDAR
+    spark: SparkSession, source: str, warehouse: str | None = None, period: Period | None = None
 ) -> DataFrame:
-    """Why shop and warehouse disagree: sales that are missing, withdrawn, doubled or edited."""
+    """Sales that are missing, withdrawn, doubled or edited in the fact, ever or in one period."""
     shop, star = Database(spark, source), Database(spark, warehouse or source)
-    lines = delivered_lines(shop).where(period.contains("order_date"))
-    facts = star.read_between(FACT_SALES, *period.end_keys)
-    return checks.facts_against_lines(lines, facts, star.read(DIM_PRODUCT))
+    lines = delivered_lines(shop)
+    if period:
+        lines = lines.where(period.contains("order_date"))
+    versions = star.read_each(DIM_CUSTOMER, DIM_PRODUCT)
+    return checks.facts_against_lines(lines, facts_in(star, period), *versions)
 
 
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
@@ -13,22 +14,26 @@ from tillhouse.functions.dates import Period
 from tillhouse.functions.labels import (
     FINE_PRICE_BANDS,
     HIGH_VALUE_FROM,
+    IN_PROGRESS,
+    LOGISTICS_PRIORITIES,
     PRICE_BANDS,
+    REVENUE_CLASSES,
     STOCK_LEVELS,
     Bands,
 )
 from tillhouse.functions.measures import is_cancelled, is_delivered
 from tillhouse.model.shop import APPROVED, CUSTOMERS, ORDER_ITEMS, ORDERS, PENDING, PRODUCTS
 from tillhouse.model.table import Table
-from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
 from tillhouse.plans import views
-from tillhouse.plans.reports import customers, orders, products, sales, star, trends
+from tillhouse.plans.reports import customers, dashboard, orders, products, sales, star, trends
 from tillhouse.plans.warehouse.calendar import calendar_days
-from tillhouse.sources.database import Database, read_tables
+from tillhouse.sources.database import Database, no_rows, read_tables
 
 JANUARY = Period.month(REPORTING_YEAR, 1)
 APRIL_TO_SEPTEMBER = Period(date(REPORTING_YEAR, 4, 1), date(REPORTING_YEAR, 9, 30))
 MAIN_MAIL_DOMAIN = "mail.example"
+DASHBOARD_CLASSES = {**REVENUE_CLASSES, "returned": "refunded"}
 
 
 # Shared views
@@ -63,7 +68,20 @@ def materialize_customer_summary(
     """Refresh the stored table `customer_summary`, which spares its readers the aggregation."""
     shop = Database(spark, source)
     kpis = views.customer_kpis(*shop.read_each(ORDERS, CUSTOMERS))
-    return shop.copy_to(target).replace(views.CUSTOMER_SUMMARY, kpis)
+    return shop.open_target(target, (ORDERS, CUSTOMERS)).replace(views.CUSTOMER_SUMMARY, kpis)
+
+
+def build_revenue_dashboard(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    classes: Mapping[str, str] = DASHBOARD_CLASSES,
+    default_class: str = IN_PROGRESS,
+) -> DataFrame:
+    """Store orders, buyers and revenue by month, state and class of status, with all subtotals."""
+    shop = Database(spark, source)
+    figures = dashboard.subtotals(*shop.read_each(ORDERS, CUSTOMERS), classes, default_class)
+    return shop.open_target(target, (ORDERS, CUSTOMERS)).replace(dashboard.DASHBOARD, figures)
 
 
 # Customers
@@ -288,10 +306,15 @@ def order_ticket_bands(spark: SparkSession, source: str, percent_off: int = 5) -
 
 
 def order_priority_queue(
-    spark: SparkSession, source: str, high_value_from: Decimal = HIGH_VALUE_FROM
+    spark: SparkSession,
+    source: str,
+    high_value_from: Decimal = HIGH_VALUE_FROM,
+    priorities: Mapping[str, str] = LOGISTICS_PRIORITIES,
+    classes: Mapping[str, str] = REVENUE_CLASSES,
 ) -> DataFrame:
     """All orders as one numbered work queue, labelled for logistics and finance."""
-    return orders.priority_queue(Database(spark, source).read(ORDERS), high_value_from)
+    placed = Database(spark, source).read(ORDERS)
+    return orders.priority_queue(placed, high_value_from, priorities, classes)
 
 
 def customer_order_sequence(spark: SparkSession, source: str, stages: int = 3) -> DataFrame:
@@ -321,12 +344,12 @@ def order_line_shares(spark: SparkSession, source: str, keep_empty: bool = True)
 def order_line_details(spark: SparkSession, source: str) -> DataFrame:
     """The orders that have lines, expanded the way SQL callers do it: with a lateral function."""
     view_customer_orders(spark, source)
-    views.publish_order_details(*_with_catalogue(spark, source, ORDER_ITEMS))
+    views.publish_order_lines(*_with_catalogue(spark, source, ORDER_ITEMS))
     return spark.sql(
         "SELECT o.order_id, o.customer_name, o.order_date, line.* "
         f"FROM {views.CUSTOMER_ORDERS_VIEW} AS o "
-        f"JOIN LATERAL {views.ORDER_DETAILS.name}(o.order_id) AS line"
-    ).drop("share_pct")
+        f"JOIN LATERAL {views.ORDER_LINES.name}(o.order_id) AS line"
+    )
 
 
 def order_product_names(spark: SparkSession, source: str) -> DataFrame:
@@ -409,10 +432,11 @@ def sales_history(spark: SparkSession, source: str, period: Period = CALENDAR) -
     return star.sales_history(facts, warehouse.read(DIM_CUSTOMER), calendar_days(spark, period))
 
 
-def weekday_revenue(spark: SparkSession, source: str, period: Period = CALENDAR) -> DataFrame:
-    """Warehouse revenue per quarter and day of the week, to show the weekly rhythm."""
-    facts = star.facts_in(Database(spark, source), period)
-    return star.weekday_revenue(facts, calendar_days(spark, period))
+def weekday_revenue(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
+    """Warehouse revenue per quarter and day of the week, over all time or in one period."""
+    warehouse = Database(spark, source)
+    calendar = warehouse.read(DIM_DATE) if warehouse.exists(DIM_DATE) else no_rows(spark, DIM_DATE)
+    return star.weekday_revenue(star.facts_in(warehouse, period), calendar)
 
 
 def top_category_by_state(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -91,14 +91,19 @@ def ticket_bands(orders: DataFrame, percent_off: int) -> DataFrame:
     )
 
 
-def priority_queue(orders: DataFrame, high_value_from: Decimal) -> DataFrame:
+def priority_queue(
+    orders: DataFrame,
+    high_value_from: Decimal,
+    priorities: Mapping[str, str],
+    classes: Mapping[str, str],
+) -> DataFrame:
     """All orders labelled and numbered by priority label, then by falling total."""
     labelled = orders.select(
         "order_id",
         "status",
         "total",
-        logistics_priority("status").alias("priority"),
-        revenue_class("status").alias("revenue_class"),
+        logistics_priority("status", priorities).alias("priority"),
+        revenue_class("status", classes).alias("revenue_class"),
         value_segment("total", high_value_from).alias("value_segment"),
     )
     queue_order = ["priority", F.col("total").desc_nulls_last(), "order_id"]

@@ -1,8 +1,7 @@
-WITH calendar AS (
-    SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_key, day
-    FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) AS days (day)
+WITH dated AS (
+    SELECT *, try_strptime(lpad(CAST(date_key AS VARCHAR), 8, '0'), '%Y%m%d') AS day FROM fact_sales
 )
 SELECT CAST(year(day) AS INTEGER) AS year_no, CAST(quarter(day) AS INTEGER) AS quarter_no,
        dayname(day) AS weekday_name, sum(amount) AS revenue, CAST(sum(quantity) AS BIGINT) AS units
-FROM fact_sales JOIN calendar USING (date_key)
+FROM dated
 GROUP BY ALL

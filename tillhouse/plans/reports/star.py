@@ -15,11 +15,14 @@ from tillhouse.functions.money import money_sum, or_zero
 from tillhouse.model.shop import ADDRESS
 from tillhouse.model.warehouse import CUSTOMER_DIMENSION, FACT_SALES
 from tillhouse.operators.history import with_version_on
+from tillhouse.plans.warehouse.calendar import with_calendar
 from tillhouse.sources.database import Snapshot
 
 
-def facts_in(warehouse: Snapshot, period: Period) -> DataFrame:
-    """The facts of a period, read without opening the folders of other months."""
+def facts_in(warehouse: Snapshot, period: Period | None) -> DataFrame:
+    """The facts of a period, read without opening the folders of other months; else all facts."""
+    if period is None:
+        return warehouse.read(FACT_SALES)
     return warehouse.read_between(FACT_SALES, *period.end_keys)
 
 
@@ -54,8 +57,9 @@ def reconcile(shop_revenue: DataFrame, warehouse_revenue: DataFrame) -> DataFram
 
 def sales_history(facts: DataFrame, customers: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every sale on a day of the calendar, with its customer as the warehouse then knew them."""
+    # A calendar has one row per day, whatever the volume of sales.
     return (
-        _dated(facts, calendar)
+        facts.join(F.broadcast(calendar), "date_key")
         .join(customers, "customer_key")
         .select(
             "sale_key",
@@ -76,7 +80,7 @@ def weekday_revenue(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         money_sum("amount").alias("revenue"), F.sum("quantity").alias("units")
     )
     return (
-        _dated(per_day, calendar)
+        with_calendar(per_day, calendar)
         .groupBy("year_no", "quarter_no", "weekday_name")
         .agg(money_sum("revenue").alias("revenue"), F.sum("units").alias("units"))
     )
@@ -100,8 +104,3 @@ def city_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The shop's delivered orders with the customer version that covers their order date."""
     delivered = orders.where(is_delivered()).drop("status")
     return with_version_on(delivered, "order_date", customers, CUSTOMER_DIMENSION, ADDRESS)
-
-
-def _dated(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    # A calendar has one row per day, whatever the volume of sales.
-    return rows.join(F.broadcast(calendar), "date_key")

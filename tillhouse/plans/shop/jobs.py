@@ -1,8 +1,9 @@
 """Entry points of the jobs that change the shop.
 
-They read their feeds under `source` and change the shop under `target`, which takes the tables it
-lacks from `source`. Give the same folder twice to change a shop in place. Without a target a job is
-a trial run: it does all its work in new scratch space.
+They read their feeds under `source` and change the shop under `target`. A table that the target
+lacks comes from `source`. It is stored in the target if the job changes it, and else only read.
+Give the same folder twice to change a shop in place. Without a target a job is a trial run: it does
+all its work in new scratch space.
 """
 
 from __future__ import annotations
@@ -16,31 +17,72 @@ from tillhouse.defaults import REPORTING_YEAR, RUN_DATE
 from tillhouse.functions.dates import day_literal
 from tillhouse.functions.money import line_value, or_zero
 from tillhouse.model.feeds import CUSTOMER_CHANGES, INSERT_REQUESTS, SALE_REQUESTS
-from tillhouse.model.shop import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
+from tillhouse.model.shop import (
+    CATEGORIES,
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDER_TABLES,
+    ORDERS,
+    PRODUCTS,
+    SHOP_TABLES,
+)
 from tillhouse.operators.changes import size_change
 from tillhouse.operators.joins import stack
-from tillhouse.plans.constraints import ENFORCED_RULES
-from tillhouse.plans.shop import inserts, maintenance, order_batches, sales, setup
-from tillhouse.plans.shop.requests import TARGETS
+from tillhouse.plans.constraints import (
+    DOMAINS,
+    ENFORCED_RULES,
+    CustomRule,
+    rules_in_force,
+    with_custom_rules,
+)
+from tillhouse.plans.run_log import RunLog
+from tillhouse.plans.shop import custom_rules, inserts, maintenance, order_batches, sales, setup
 from tillhouse.sources.catalog import publish_namespace
 from tillhouse.sources.database import Database
 
+# The rules that `enforce_custom_rules` proposes unless the caller has others.
+PROPOSED_RULES = (
+    CustomRule("valid_state", CUSTOMERS.name, DOMAINS["state_code"]),
+    CustomRule("named_customer", CUSTOMERS.name, "customer_name <> ''"),
+    CustomRule("stock_floor", PRODUCTS.name, DOMAINS["stock"]),
+    CustomRule("named_product", PRODUCTS.name, "product_name <> ''"),
+    CustomRule("total_floor", ORDERS.name, DOMAINS["total"]),
+    CustomRule("quantity_limit", ORDER_ITEMS.name, "quantity <= 1000"),
+)
+
 
 def shop_setup_load(
-    spark: SparkSession, source: str, target: str | None = None, namespace: str = "shop"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    namespace: str = "shop",
+    rules: tuple[CustomRule, ...] = (),
 ) -> DataFrame:
     """Create the shop afresh from the rows that obey its rules, and count what was set aside."""
     given = Database(spark, source)
-    shop = given.copy_to(target)
-    setup.load_shop(given, shop, ENFORCED_RULES)
+    shop = given.open_target(target, SHOP_TABLES)
+    setup.load_shop(given, shop, with_custom_rules(ENFORCED_RULES, [*rules_in_force(shop), *rules]))
     publish_namespace(shop, namespace, SHOP_TABLES)
     return setup.load_counts(given, shop)
 
 
+def enforce_custom_rules(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    add: tuple[CustomRule, ...] = PROPOSED_RULES,
+    drop: tuple[str, ...] = ("named_product",),
+) -> DataFrame:
+    """Add the rules that no stored row breaks, drop others, and screen requests with the rest."""
+    given = Database(spark, source)
+    shop = given.open_target(target, (*filter(given.holds, SHOP_TABLES), INSERT_REQUESTS))
+    return custom_rules.enforce(shop, given.read(INSERT_REQUESTS), add, drop)
+
+
 def insert_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Insert requested customers in order of arrival, and give the outcome of every request."""
     given = Database(spark, source)
-    shop = given.copy_to(target, [CUSTOMERS])
+    shop = given.open_target(target, [INSERT_REQUESTS], copies=[CUSTOMERS])
     return inserts.insert_customers(shop, given.read(INSERT_REQUESTS)).select(
         "request_id", "customer_id", "email", _if_inserted("signup_date"), "outcome"
     )
@@ -49,7 +91,7 @@ def insert_customers(spark: SparkSession, source: str, target: str | None = None
 def insert_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Insert requested products in order of arrival, and give the outcome of every request."""
     given = Database(spark, source)
-    shop = given.copy_to(target, (CATEGORIES, PRODUCTS))
+    shop = given.open_target(target, (INSERT_REQUESTS, CATEGORIES), copies=[PRODUCTS])
     return inserts.insert_products(shop, given.read(INSERT_REQUESTS)).select(
         "request_id", "product_id", _if_inserted("price"), _if_inserted("stock"), "outcome"
     )
@@ -58,7 +100,7 @@ def insert_products(spark: SparkSession, source: str, target: str | None = None)
 def commit_order_batches(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply requested orders and lines as transactions, and say which batches were committed."""
     given = Database(spark, source)
-    shop = given.copy_to(target, TARGETS)
+    shop = given.open_target(target, (INSERT_REQUESTS, CUSTOMERS, PRODUCTS), copies=ORDER_TABLES)
     committed = (F.col("outcome") == order_batches.COMMITTED).alias("committed")
     return order_batches.commit_batches(shop, given.read(INSERT_REQUESTS)).select(
         "batch_id", committed, "order_rows", "line_rows", "batch_total"
@@ -70,7 +112,7 @@ def register_sales(
 ) -> DataFrame:
     """Turn each sale request into an approved order with one line, or say why not."""
     given = Database(spark, source)
-    shop = given.copy_to(target, TARGETS)
+    shop = given.open_target(target, (SALE_REQUESTS, CUSTOMERS, PRODUCTS), copies=ORDER_TABLES)
     with shop.begin() as change:
         sales.register_sales(change, given.read(SALE_REQUESTS), run_date)
     return shop.read(sales.SALE_JOURNAL).select(
@@ -86,16 +128,26 @@ def cancel_stale_orders(
     limit_days: int = 30,
 ) -> DataFrame:
     """Cancel orders that have been pending too long, and list all orders with what changed."""
-    shop = Database(spark, source).copy_to(target, [ORDERS])
+    shop = Database(spark, source).open_target(target, [ORDERS])
     return maintenance.cancel_stale_orders(shop, run_date, limit_days)
 
 
 def recompute_order_totals(
+    spark: SparkSession, source: str, target: str | None = None, only: str | None = None
+) -> DataFrame:
+    """Make all orders, or those that meet a SQL condition, bill the sum of their lines."""
+    shop = Database(spark, source).open_target(target, ORDER_TABLES)
+    orders = maintenance.recompute_totals(shop, F.expr(only) if only else None)
+    return orders.select("order_id", "old_total", "total", "changed")
+
+
+def remove_bad_order_lines(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Make every order bill the sum of its lines, and list the old total beside the new."""
-    shop = Database(spark, source).copy_to(target, (ORDERS, ORDER_ITEMS))
-    return maintenance.recompute_totals(shop).select("order_id", "old_total", "total", "changed")
+    """Take invalid lines out of their orders and recompute those orders' totals, in one commit."""
+    shop = Database(spark, source).open_target(target, (*ORDER_TABLES, PRODUCTS))
+    orders = maintenance.remove_bad_lines(shop)
+    return orders.select("order_id", "removed_lines", "kept_lines", "old_total", "total")
 
 
 def update_customer_addresses(
@@ -103,13 +155,15 @@ def update_customer_addresses(
 ) -> DataFrame:
     """Move customers to their latest address in the change feed, and mark those who moved."""
     given = Database(spark, source)
-    shop = given.copy_to(target, [CUSTOMERS])
-    return maintenance.update_addresses(shop, given.read(CUSTOMER_CHANGES))
+    shop = given.open_target(target, (CUSTOMERS, CUSTOMER_CHANGES))
+    customers = maintenance.update_addresses(shop, given.read(CUSTOMER_CHANGES))
+    RunLog(shop, "update_customer_addresses").record({CUSTOMERS: customers.where("changed")})
+    return customers
 
 
 def purge_void_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete cancelled and zero-value orders with their lines, and count what is left."""
-    shop = Database(spark, source).copy_to(target, (ORDERS, ORDER_ITEMS))
+    shop = Database(spark, source).open_target(target, ORDER_TABLES)
     values = {ORDERS: F.col("total"), ORDER_ITEMS: line_value()}
     before = {table: shop.read(table) for table in values}
     maintenance.purge_void_orders(shop)
@@ -132,7 +186,7 @@ def delete_customers_restricted(
     signed_up_before: date = date(REPORTING_YEAR - 1, 1, 1),
 ) -> DataFrame:
     """Delete old accounts that never ordered, and list those that their orders keep alive."""
-    shop = Database(spark, source).copy_to(target, (CUSTOMERS, ORDERS))
+    shop = Database(spark, source).open_target(target, (CUSTOMERS, ORDERS))
     return maintenance.delete_customers(shop, F.col("signup_date") < day_literal(signed_up_before))
 
 

@@ -8,27 +8,37 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import first_label
 from tillhouse.functions.dates import day_literal, time_stamp
 from tillhouse.functions.measures import is_cancelled, is_pending
-from tillhouse.functions.money import as_money, overflows_money
-from tillhouse.model.shop import ADDRESS, CANCELLED, CUSTOMERS, ORDER_ITEMS, ORDERS
-from tillhouse.model.table import BIGINT, BOOLEAN, INT, MONEY, MONEY_SUM, TIMESTAMP, Field, Table
+from tillhouse.functions.money import as_money, line_value, money_sum, overflows_money
+from tillhouse.model.shop import ADDRESS, CANCELLED, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.model.table import (
+    BIGINT,
+    BOOLEAN,
+    INT,
+    MONEY,
+    MONEY_SUM,
+    TEXT,
+    TIMESTAMP,
+    Field,
+    Table,
+)
 from tillhouse.operators.changes import (
+    CHANGED,
     apply_deletions,
     delete_where,
     judge_deletions,
     update_from,
     update_where,
 )
+from tillhouse.operators.joins import flag_matches, stack
 from tillhouse.plans.views import latest_changes, line_totals
-from tillhouse.sources.database import Database
+from tillhouse.sources.database import Database, Transaction
 from tillhouse.sources.scratch import pin
 
 log = logging.getLogger(__name__)
 
-# An update notes in its files which rows it changed. Readers of the plain table do not see this.
-CHANGED = Field("changed", BOOLEAN)
-
 CANCELLATION_RUNS = Table(
     "cancellation_runs",
     (
@@ -44,6 +54,13 @@ OVERSIZED_ORDERS = Table(
     (ORDERS.field("order_id"), ORDERS.field("total"), Field("line_value", MONEY_SUM)),
     key="order_id",
 )
+RECOMPUTATION_NOTES = (
+    Field("old_total", MONEY),
+    Field("line_value", MONEY_SUM),
+    Field("oversized", BOOLEAN),
+    CHANGED,
+)
+REMOVED_ITEMS = ORDER_ITEMS.extended(Field("reason", TEXT), name="removed_order_items")
 
 
 def cancel_stale_orders(shop: Database, run_date: date, limit_days: int) -> DataFrame:
@@ -68,30 +85,53 @@ def recompute_totals(shop: Database, only: Column | None = None) -> DataFrame:
     `only` restricts this to some orders. One whose sum does not fit keeps its total and is listed
     in `oversized_orders`.
     """
-    chosen = F.lit(True) if only is None else only
-    oversized = overflows_money("line_value")
-    notes = (Field("old_total", MONEY), Field("line_value", MONEY_SUM), CHANGED)
     with shop.begin() as change:
         orders, items = change.read_each(ORDERS, ORDER_ITEMS)
+        if only is not None:
+            items = items.join(orders.where(only), "order_id", "left_semi")
         summed = orders.join(line_totals(items), "order_id", "left")
-        updated = update_where(
-            summed.withColumn("old_total", F.col("total")),
-            chosen & ~oversized,
-            {"total": as_money("line_value")},
+        return _store_totals(change, summed, F.lit(True) if only is None else only)
+
+
+def remove_bad_lines(shop: Database) -> DataFrame:
+    """Move invalid lines to `removed_order_items`, and recompute the totals of just their orders.
+
+    Returns all orders, with `old_total` and their numbers of `removed_lines` and `kept_lines`.
+    """
+    reason = first_label(
+        {
+            "bad_quantity": F.col("quantity") <= 0,
+            "unknown_product": ~F.col("has_product"),
+            "overflow": overflows_money(line_value()),
+        }
+    )
+    is_bad, counts = F.col("reason").isNotNull(), ("removed_lines", "kept_lines")
+    with shop.begin() as change:
+        orders, items, products = change.read_each(ORDERS, ORDER_ITEMS, PRODUCTS)
+        known = flag_matches(items, products, "product_id", "has_product")
+        earlier = change.read(REMOVED_ITEMS) if change.exists(REMOVED_ITEMS) else None
+        change.split(known.withColumn("reason", reason), is_bad, ORDER_ITEMS, REMOVED_ITEMS)
+        per_order = (
+            stack(change.read_each(ORDER_ITEMS, REMOVED_ITEMS))
+            .groupBy("order_id")
+            .agg(
+                F.count_if(is_bad).alias("removed_lines"),
+                F.count_if(~is_bad).alias("kept_lines"),
+                money_sum(F.when(~is_bad, line_value())).alias("line_value"),
+            )
         )
-        orders = change.replace(ORDERS.extended(*notes), updated)
-        skipped = change.replace(OVERSIZED_ORDERS, orders.where(oversized)).count()
-    log.info("%d orders keep their total because the sum of their lines does not fit", skipped)
-    return orders
+        if earlier is not None:
+            change.append(REMOVED_ITEMS, earlier)
+        summed = orders.join(per_order, "order_id", "left").fillna(0, counts)
+        notes = (Field(name, BIGINT) for name in counts)
+        return _store_totals(change, summed, F.col("removed_lines") > 0, *notes)
 
 
 def update_addresses(shop: Database, feed: DataFrame) -> DataFrame:
     """Give customers the city and state of their latest change. Returns all customers."""
     moves = latest_changes(feed, "customer_id")
     updated = update_from(shop.read(CUSTOMERS), moves, "customer_id", ADDRESS)
-    customers = shop.replace(CUSTOMERS.extended(CHANGED), updated)
-    log.info("changed the address of %d customers", customers.where("changed").count())
-    return customers
+    return shop.replace(CUSTOMERS.extended(CHANGED), updated)
 
 
 def purge_void_orders(shop: Database) -> None:
@@ -113,3 +153,18 @@ def delete_customers(shop: Database, condition: Column) -> DataFrame:
     judged = pin(judge_deletions(candidates, orders, "customer_id", "order_count"))
     shop.replace(CUSTOMERS, apply_deletions(customers, judged, "customer_id"))
     return judged
+
+
+def _store_totals(
+    change: Transaction, summed: DataFrame, chosen: Column, *notes: Field
+) -> DataFrame:
+    """Replace the orders with `summed`, in which the `chosen` ones bill their `line_value`."""
+    oversized = chosen & overflows_money("line_value")
+    updated = update_where(
+        summed.withColumns({"old_total": F.col("total"), "oversized": oversized}),
+        chosen & ~F.col("oversized"),
+        {"total": as_money("line_value")},
+    )
+    orders = change.replace(ORDERS.extended(*RECOMPUTATION_NOTES, *notes), updated)
+    change.replace(OVERSIZED_ORDERS, orders.where("oversized"))
+    return orders

@@ -9,33 +9,33 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.shop import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
 from tillhouse.model.table import TEXT_LIST, Field, Table
-from tillhouse.operators.joins import stack, unmatched
+from tillhouse.operators.joins import stack
 from tillhouse.operators.rules import RuleSet
 from tillhouse.sources.database import Database, Snapshot, Transaction
+from tillhouse.sources.scratch import temporary_pins
 from tillhouse.sources.threads import concurrently
 
 # The tables of one generation refer only to those of earlier ones.
 GENERATIONS = ((CATEGORIES, CUSTOMERS), (PRODUCTS, ORDERS), (ORDER_ITEMS,))
+BROKEN_RULES = Field("broken_rules", TEXT_LIST)
 
 
 def quarantine_of(table: Table) -> Table:
     """Where the rows that the load refuses go, with the names of the rules they break."""
-    return table.extended(Field("broken_rules", TEXT_LIST), name=f"rejected_{table.name}", key=None)
+    return table.extended(BROKEN_RULES, name=f"rejected_{table.name}", key=None)
 
 
+@temporary_pins()
 def load_shop(source: Snapshot, shop: Database, rules: RuleSet) -> None:
     """Replace all shop tables with the rows of `source` that obey `rules`, in one commit.
 
     Parents are written first and references are checked against what was written, so the children
-    of a refused row are refused too.
+    of a refused row are refused too. Each row is judged once and written once.
     """
 
     def load(table: Table, change: Transaction) -> None:
-        rows = source.read_verified(table)
-        offending = rules.flag(table, rows, change.read).where(F.size("broken_rules") > 0)
-        refused = change.replace(quarantine_of(table), offending)
-        # Whole rows are compared, because the key may be what is wrong.
-        change.replace(table, unmatched(rows, refused, table.columns))
+        flagged = rules.flag(table, source.read(table), change.read)
+        change.split(flagged, F.size("broken_rules") > 0, table, quarantine_of(table))
 
     with shop.begin() as change:
         for generation in GENERATIONS:

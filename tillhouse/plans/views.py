@@ -21,14 +21,21 @@ from tillhouse.sources.database import Snapshot
 CUSTOMER_ORDERS_VIEW = "customer_orders"
 CUSTOMER_KPIS_VIEW = "customer_kpis"
 ITEM_DETAILS_VIEW = "item_details"
+DESCRIBED_LINES_VIEW = "described_lines"
 LINE_SHARES_VIEW = "line_shares"
 
+LINE_DETAILS = "item_id, product_name, category_name, quantity, unit_price, subtotal"
+ORDER_LINES = SqlFunction(
+    "order_lines",
+    "wanted_order_id BIGINT",
+    "TABLE",
+    f"SELECT {LINE_DETAILS} FROM {DESCRIBED_LINES_VIEW} WHERE order_id = wanted_order_id",
+)
 ORDER_DETAILS = SqlFunction(
     "order_details",
     "wanted_order_id BIGINT",
     "TABLE",
-    "SELECT item_id, product_name, category_name, quantity, unit_price, subtotal, share_pct "
-    f"FROM {LINE_SHARES_VIEW} WHERE order_id = wanted_order_id",
+    f"SELECT {LINE_DETAILS}, share_pct FROM {LINE_SHARES_VIEW} WHERE order_id = wanted_order_id",
 )
 
 CUSTOMER_SUMMARY = Table(
@@ -154,8 +161,15 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def publish_order_lines(items: DataFrame, catalogue: Catalogue) -> None:
+    """Let SQL callers write `FROM order_lines(42)`, or join it to orders with `LATERAL`."""
+    lines = catalogue.describe(items).withColumn("subtotal", line_value())
+    publish_view(DESCRIBED_LINES_VIEW, lines)
+    ORDER_LINES.publish(items.sparkSession)
+
+
 def publish_order_details(items: DataFrame, catalogue: Catalogue) -> None:
-    """Let SQL callers write `FROM order_details(42)`, or join it to orders with `LATERAL`."""
+    """`order_details` is `order_lines` with each line's share, which costs a second pass."""
     lines = catalogue.describe(items)
     with_totals = lookup(lines, line_totals(lines), "order_id", nulls_match=False)
     publish_view(LINE_SHARES_VIEW, line_shares(with_totals, ["order_id"]))
@@ -169,6 +183,7 @@ def publish_all(shop: Snapshot) -> None:
     publish_view(CUSTOMER_ORDERS_VIEW, customer_orders(orders, customers))
     publish_view(CUSTOMER_KPIS_VIEW, customer_kpis(orders, customers))
     publish_view(ITEM_DETAILS_VIEW, item_details(items, orders, catalogue))
+    publish_order_lines(items, catalogue)
     publish_order_details(items, catalogue)
     for rule in BUSINESS_RULES:
         rule.publish(shop.spark)

@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period, date_key, day_literal
 from tillhouse.model.warehouse import DIM_DATE
+from tillhouse.operators.joins import stack
 from tillhouse.sources.database import Transaction
 
 
 def calendar_days(spark: SparkSession, period: Period) -> DataFrame:
-    """One row per day of `period`. Names are English whatever the locale."""
+    """One row per day of `period`."""
     offsets = spark.range(period.days, numPartitions=1)
     day = F.date_add(day_literal(period.start), F.col("id").cast("int"))
-    return offsets.select(
-        date_key(day).alias("date_key"),
-        day.alias("calendar_date"),
-        F.year(day).alias("year_no"),
-        F.month(day).alias("month_no"),
-        F.dayofmonth(day).alias("day_no"),
-        F.quarter(day).alias("quarter_no"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        F.date_format(day, "EEEE").alias("weekday_name"),
-    )
+    return offsets.select(date_key(day).alias("date_key"), *_attributes(day))
+
+
+def with_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the calendar's columns by `date_key`. No row is lost.
+
+    A day that `calendar` lacks is described as it would be there; a key that is no day gets nulls.
+    """
+    # A calendar has one row per day, whatever the volume of sales.
+    stored = F.broadcast(calendar.select("date_key", F.struct(*DIM_DATE.columns[1:]).alias("_day")))
+    key = F.col("date_key")
+    parts = (key / 10_000, key % 10_000 / 100, key % 100)
+    day = F.format_string("%04d-%02d-%02d", *(part.cast("int") for part in parts)).try_cast("date")
+    described = F.coalesce("_day", F.struct(*_attributes(day)))
+    dated = rows.join(stored, "date_key", "left").withColumn("_day", described)
+    return dated.select(*rows.columns, "_day.*")
 
 
-def extend_calendar(change: Transaction, period: Period) -> DataFrame:
-    """Add the days of `period` that the calendar lacks. Days that facts refer to are never lost."""
-    days = calendar_days(change.spark, period)
+def extend_calendar(change: Transaction, *periods: Period) -> DataFrame:
+    """Add the days of disjoint `periods` that the calendar lacks. Its other days stay."""
+    days = stack(calendar_days(change.spark, period) for period in periods)
     return change.append(DIM_DATE, days.join(change.read(DIM_DATE), "date_key", "left_anti"))
 
 
@@ -36,3 +43,16 @@ def order_span(orders: DataFrame) -> Period | None:
     """From the earliest order date to the latest; None without orders."""
     first, last = orders.agg(F.min("order_date"), F.max("order_date")).first()
     return Period(first, last) if first else None
+
+
+def _attributes(day: Column) -> tuple[Column, ...]:
+    """Names are English whatever the locale."""
+    return (
+        day.alias("calendar_date"),
+        F.year(day).alias("year_no"),
+        F.month(day).alias("month_no"),
+        F.dayofmonth(day).alias("day_no"),
+        F.quarter(day).alias("quarter_no"),
+        F.date_format(day, "MMMM").alias("month_name"),
+        F.date_format(day, "EEEE").alias("weekday_name"),
+    )

@@ -14,12 +14,13 @@ from tillhouse.model.feeds import CHANGE_ORDER
 from tillhouse.model.shop import ADDRESS
 from tillhouse.model.table import TEXT, Field
 from tillhouse.model.warehouse import DIMENSIONS, FACT_SALES, STG_SALES, Dimension
-from tillhouse.operators.changes import apply_deletions, judge_deletions
-from tillhouse.operators.history import replay_history
-from tillhouse.operators.ordering import with_position
+from tillhouse.operators.changes import CHANGED, apply_deletions, judge_deletions
+from tillhouse.operators.history import mend_history, replay_history
+from tillhouse.operators.ordering import with_surrogate_keys
 from tillhouse.operators.versions import MergePolicy, merge_versions, missing_versions
+from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.views import latest_changes
-from tillhouse.sources.database import Database, Snapshot, Transaction
+from tillhouse.sources.database import Database, Snapshot, Transaction, no_rows
 from tillhouse.sources.scratch import pin, temporary_pins
 from tillhouse.sources.threads import concurrently
 
@@ -101,13 +102,39 @@ def delete_vanished(warehouse: Database, dimension: Dimension, members: DataFram
 def rebuild_from_feed(
     warehouse: Database, dimension: Dimension, feed: DataFrame, track: Sequence[str]
 ) -> DataFrame:
-    """Replace a dimension with the history in its whole change feed, under fresh keys."""
-    if warehouse.exists(FACT_SALES) and not warehouse.read(FACT_SALES).isEmpty():
+    """Replace a dimension with the history in its whole change feed, under fresh keys.
+
+    A warehouse with facts of its own is refused. The keys lie above those of facts that it may
+    still take from its source.
+    """
+    if warehouse.holds(FACT_SALES) and not warehouse.read(FACT_SALES).isEmpty():
         raise ValueError(f"facts point to the present keys of {dimension.table.name}")
     versions = replay_history(feed, dimension, track, CHANGE_ORDER)
-    keyed = with_position(versions, [dimension.member_id, "valid_from"], dimension.key)
+    order = [dimension.member_id, "valid_from"]
+    keyed = with_surrogate_keys(versions, order, dimension.key, _facts(warehouse))
     return warehouse.replace(dimension.table, keyed)
 
 
-def _facts(warehouse: Snapshot) -> DataFrame | None:
-    return warehouse.read(FACT_SALES) if warehouse.exists(FACT_SALES) else None
+def repair_histories(warehouse: Database) -> dict[str, int]:
+    """Mend the version ranges of both dimensions in one commit. No key or attribute changes.
+
+    Returns each dimension's number of changed rows. Its files record which those are.
+    """
+
+    def repair(dimension: Dimension, change: Transaction) -> DataFrame:
+        mended = mend_history(change.read(dimension.table), dimension)
+        return change.replace(dimension.table.extended(CHANGED), mended).where("changed")
+
+    with warehouse.begin() as change:
+        changed = concurrently(warehouse.spark, *(partial(repair, d, change) for d in DIMENSIONS))
+    tables = [dimension.table for dimension in DIMENSIONS]
+    logged = RunLog(warehouse, "repair_histories").record(dict(zip(tables, changed, strict=True)))
+    counts = dict(logged.select("table_name", "affected_rows").collect())
+    return {dimension.name: counts[dimension.table.name] for dimension in DIMENSIONS}
+
+
+def _facts(warehouse: Snapshot) -> DataFrame:
+    """The facts whose keys a new version must stay above."""
+    if warehouse.exists(FACT_SALES):
+        return warehouse.read(FACT_SALES)
+    return no_rows(warehouse.spark, FACT_SALES)

@@ -7,15 +7,14 @@ and `amount`. It is bound to the versions that are active when it is loaded.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import first_label
+from tillhouse.functions.columns import any_of, differs, first_label
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import overflows_money
-from tillhouse.model.table import BIGINT, INT, LINE_VALUE, TEXT, Field, Table
+from tillhouse.model.table import BIGINT, DATE, INT, LINE_VALUE, TEXT, Field, Table
 from tillhouse.model.warehouse import (
     CUSTOMER_DIMENSION,
     DIM_CUSTOMER,
@@ -23,22 +22,31 @@ from tillhouse.model.warehouse import (
     DIM_PRODUCT,
     FACT_SALES,
     PRODUCT_DIMENSION,
+    TRACED_FACTS,
 )
-from tillhouse.operators.joins import flag_matches, lookup, stack
+from tillhouse.operators.joins import flag_matches, lookup, narrowed_to, stack
 from tillhouse.operators.ordering import with_surrogate_keys
 from tillhouse.operators.versions import active_keys
 from tillhouse.sources.database import Transaction
+from tillhouse.sources.scratch import pin
 from tillhouse.sources.threads import concurrently
 
 LOADED = "loaded"
 ALREADY_LOADED = "already_loaded"
+# What tells whether the fact holds a sale.
+PAIR = ("order_id", "product_id")
+# Keys in this order leave each task with few months to write, and the files clustered by date.
+KEY_ORDER = ("date_key", "item_id")
 
-# The lines that could not become facts. A line stays here until a later run loads it.
+# The lines that could not become facts, with all that a retry needs. They stay until they load.
 UNLOADED_LINES = Table(
     "unloaded_lines",
     (
         Field("item_id", BIGINT, required=True),
         Field("order_id", BIGINT, required=True),
+        Field("customer_id", BIGINT),
+        Field("product_id", BIGINT),
+        Field("order_date", DATE),
         Field("customer_key", BIGINT),
         Field("product_key", BIGINT),
         Field("date_key", INT),
@@ -52,20 +60,39 @@ UNLOADED_LINES = Table(
 
 @dataclass(frozen=True)
 class FactLoad:
-    """The judged lines with their `outcomes`, and the `new_facts` as they were stored."""
+    """The judged lines with their `outcomes`, and the rows that the load wrote to either table."""
 
     outcomes: DataFrame
     new_facts: DataFrame
+    newly_set_aside: DataFrame
 
+    @property
+    def written(self) -> dict[Table, DataFrame]:
+        return {FACT_SALES: self.new_facts, UNLOADED_LINES: self.newly_set_aside}
 
-def flag_loaded(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Add `is_loaded`: whether `facts` hold the line's order under any version of its product.
 
-    Comparing surrogate keys instead would load old sales again after every price change.
+def new_pairs(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders and products of `lines` that `facts` do not hold under any version of the product.
+
+    Comparing surrogate keys instead would load old sales again after every price change. The facts
+    are shuffled twice: to learn their product, and into one aggregation with the lines, before
+    which a hot pair on either side is already reduced.
     """
-    pair = ["order_id", "product_id"]
     sold = facts.where(F.col("order_id").isNotNull()).join(products, "product_key")
-    return flag_matches(lines, sold.select(*pair).distinct(), pair, "is_loaded")
+    return (
+        sold.select(*PAIR, F.lit(True).alias("is_sold"))
+        .union(lines.select(*PAIR, F.lit(False)))
+        .groupBy(*PAIR)
+        .agg(F.max("is_sold").alias("is_sold"))
+        .where(~F.col("is_sold"))
+        .drop("is_sold")
+    )
+
+
+def flag_loaded(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Add `is_loaded`, which is false for the lines of `new_pairs`."""
+    flagged = flag_matches(lines, new_pairs(lines, facts, products), PAIR, "is_new")
+    return flagged.select(*lines.columns, (~F.col("is_new")).alias("is_loaded"))
 
 
 def judge_lines(
@@ -91,16 +118,12 @@ def judge_lines(
 
 
 def with_sale_keys(judged: DataFrame, facts: DataFrame) -> DataFrame:
-    """Pin judged lines, giving the loadable ones the next sale keys in date order.
-
-    That order also leaves each task with few months to write, and the files clustered by date.
-    """
-    keyed = with_surrogate_keys(judged, [~_is_loadable(), "date_key", "item_id"], "sale_key", facts)
-    return keyed.withColumn("sale_key", F.when(_is_loadable(), F.col("sale_key")))
+    """The loadable ones of judged lines, with the next sale keys."""
+    return with_surrogate_keys(loadable(judged), KEY_ORDER, FACT_SALES.key, facts)
 
 
 def loadable(judged: DataFrame) -> DataFrame:
-    return judged.where(_is_loadable())
+    return judged.where(F.col("outcome") == LOADED)
 
 
 def unloadable(judged: DataFrame) -> DataFrame:
@@ -108,28 +131,50 @@ def unloadable(judged: DataFrame) -> DataFrame:
     return judged.where(~F.col("outcome").isin(LOADED, ALREADY_LOADED))
 
 
+def set_aside(change: Transaction, judged: DataFrame) -> DataFrame:
+    """Bring `unloaded_lines` in line with pinned, judged lines. Returns the rows added to it.
+
+    Lines that fail as they did before stay where they are. The table is rewritten only when one of
+    them has been loaded or has changed.
+    """
+    change.create(UNLOADED_LINES)
+    stored = change.read(UNLOADED_LINES).alias("old")
+    retried = judged.where(F.col("outcome") != ALREADY_LOADED).alias("new")
+    is_outdated = (F.col("old.item_id") == F.col("new.item_id")) & any_of(
+        differs(f"old.{name}", f"new.{name}") for name in UNLOADED_LINES.columns
+    )
+    if not stored.join(retried, is_outdated, "left_semi").isEmpty():
+        stored = change.replace(UNLOADED_LINES, stored.join(retried, is_outdated, "left_anti"))
+    known = narrowed_to(stored, judged, "item_id")
+    return change.append(UNLOADED_LINES, unloadable(judged).join(known, "item_id", "left_anti"))
+
+
 def load_lines(change: Transaction, lines: DataFrame, report_loaded: bool = False) -> FactLoad:
-    """Append those of `lines` that the fact lacks, and set aside the ones that cannot be loaded.
+    """Append those of stored `lines` that the fact lacks, and set aside the unloadable ones.
 
     Lines that it already holds skip the dimension lookups, unless `report_loaded` asks for them.
     """
-    change.create(UNLOADED_LINES)
-    facts, set_aside = change.read_each(FACT_SALES, UNLOADED_LINES)
-    customers, products, calendar = change.read_each(DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
+    facts, customers, products = change.read_each(FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT)
     flagged = flag_loaded(lines, facts, products)
     if not report_loaded:
         flagged = flagged.where(~F.col("is_loaded"))
-    judged = with_sale_keys(judge_lines(flagged, customers, products, calendar), facts)
-
-    retried = judged.where(F.col("outcome") != ALREADY_LOADED)
-    set_aside = stack([set_aside.join(retried, "item_id", "left_anti"), unloadable(judged)])
-    new_facts, _ = concurrently(
+    judged = pin(judge_lines(flagged, customers, products, change.read(DIM_DATE)))
+    written = concurrently(
         change.spark,
-        partial(change.append, FACT_SALES, loadable(judged)),
-        partial(change.replace, UNLOADED_LINES, set_aside),
+        lambda: change.append(FACT_SALES, with_sale_keys(judged, facts)),
+        lambda: set_aside(change, judged),
     )
-    return FactLoad(judged.drop("sale_key"), new_facts)
+    return FactLoad(judged, *written)
 
 
-def _is_loadable() -> Column:
-    return F.col("outcome") == LOADED
+def retry_lines(change: Transaction) -> DataFrame:
+    """Judge the lines that were set aside again. Returns them with `outcome` and any `sale_key`.
+
+    None of them is in the fact, even if another line of its order and product is.
+    """
+    lines = change.read(UNLOADED_LINES).drop("customer_key", "product_key", "date_key")
+    dimensions = change.read_each(DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
+    judged = pin(judge_lines(lines.withColumn("is_loaded", F.lit(False)), *dimensions))
+    keyed = with_sale_keys(judged, change.read(FACT_SALES))
+    change.append(TRACED_FACTS, keyed)
+    return stack([keyed, change.replace(UNLOADED_LINES, unloadable(judged))])

@@ -1,13 +1,14 @@
 """Entry points of the warehouse jobs.
 
-They read the shop and the feeds under `source` and write the warehouse under `target`. A target
-that lacks a standing table starts from the one under `source`, which is never changed. Without a
-target a job is a trial run: it does all its work in new scratch space.
+They read the shop and the feeds under `source` and write the warehouse under `target`. A standing
+table that the target lacks comes from `source`, which is never changed: it is stored in the target
+if the job changes it, and otherwise only read. Without a target a job is a trial run: it does all
+its work in new scratch space. Loads leave their row counts in the target's table `run_log`.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +18,30 @@ from tillhouse.defaults import CALENDAR, REPORTING_YEAR, RUN_DATE
 from tillhouse.functions.dates import Period, day_literal
 from tillhouse.functions.money import money_sum, or_zero
 from tillhouse.model.feeds import CUSTOMER_CHANGES, PRODUCT_CHANGES
-from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDER_TABLES, ORDERS, SHOP_TABLES
+from tillhouse.model.table import Table
 from tillhouse.model.warehouse import (
     CUSTOMER_DIMENSION,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
+    DIMENSIONS,
     FACT_SALES,
     PRODUCT_DIMENSION,
     STANDING_TABLES,
     STG_ORDERS,
     STG_SALES,
 )
-from tillhouse.operators.changes import size_change
+from tillhouse.operators.changes import CHANGED, size_change
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ordering import with_surrogate_keys
 from tillhouse.operators.versions import MergePolicy
-from tillhouse.plans.warehouse import dimensions, facts, load, staging, summaries
+from tillhouse.plans.run_log import RUN_LOG, RunLog
+from tillhouse.plans.warehouse import corrections, dimensions, facts, load, staging, summaries
 from tillhouse.plans.warehouse.calendar import calendar_days, order_span
 from tillhouse.sources.database import Database, no_rows, read_tables
 from tillhouse.sources.scratch import temporary_pins
 
-log = logging.getLogger(__name__)
-
 FIFTH_OF_JANUARY = date(REPORTING_YEAR, 1, 5)
 TENTH_OF_JANUARY = date(REPORTING_YEAR, 1, 10)
 
@@ -56,7 +58,7 @@ def warehouse_first_load(
 ) -> DataFrame:
     """Build the star schema from the shop alone, and list its facts with their dimensions."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target)
+    warehouse = shop.open_target(target, SHOP_TABLES)
     load.load_warehouse(shop, warehouse, run_date, calendar)
     return summaries.with_versions(warehouse.read(FACT_SALES), warehouse).select(
         "sale_key",
@@ -84,7 +86,7 @@ def warehouse_incremental_load(
 ) -> DataFrame:
     """Add the members and sales that a standing warehouse lacks, and list the new facts."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target, STANDING_TABLES)
+    warehouse = shop.open_target(target, SHOP_TABLES, copies=STANDING_TABLES)
     result = load.load_warehouse(shop, warehouse, run_date, calendar)
     return summaries.with_versions(result.new_facts, warehouse).select(
         "sale_key",
@@ -108,7 +110,7 @@ def warehouse_load_restart(
 ) -> DataFrame:
     """A recovery drill: abandon a load just before its facts commit, restart it, count the rows."""
     shop = Database(spark, source)
-    stopped = shop.copy_to(target, STANDING_TABLES)
+    stopped = shop.open_target(target, SHOP_TABLES, copies=STANDING_TABLES)
     load.prepare_warehouse(stopped, calendar)
     before = {table: stopped.read(table) for table in (STG_SALES, *STANDING_TABLES)}
     staged = staging.stage_sales(shop, stopped)
@@ -135,13 +137,61 @@ def warehouse_refresh_after_repricing(
 ) -> DataFrame:
     """The nightly refresh: version changed prices, load new sales, and sum up each product."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target, STANDING_TABLES)
+    warehouse = shop.open_target(target, (*SHOP_TABLES, PRODUCT_CHANGES), copies=STANDING_TABLES)
     feed = shop.read(PRODUCT_CHANGES)
     dimensions.merge_feed(warehouse, PRODUCT_DIMENSION, feed, dimensions.VERSION_PRICES, run_date)
     result = load.load_warehouse(shop, warehouse, run_date, calendar)
     return summaries.per_product(warehouse, result.new_facts)
 
 
+def warehouse_retry_unloaded(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_first: bool = True,
+    run_date: date = RUN_DATE,
+    calendar: Period = CALENDAR,
+) -> DataFrame:
+    """After a load, extend the calendar and retry the lines set aside. That reads no shop table."""
+    shop = Database(spark, source)
+    if load_first:
+        warehouse = shop.open_target(target, SHOP_TABLES, copies=STANDING_TABLES)
+        load.load_warehouse(shop, warehouse, run_date, calendar)
+    else:
+        changed = (DIM_DATE, FACT_SALES, facts.UNLOADED_LINES)
+        warehouse = shop.open_target(target, (DIM_CUSTOMER, DIM_PRODUCT), copies=changed)
+    ids = ("item_id", "order_id", "customer_id", "product_id", "date_key")
+    return load.retry_unloaded(warehouse).select(*ids, "quantity", "amount", "outcome", "sale_key")
+
+
+def warehouse_post_corrections(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Append entries that offset sales which were cancelled, edited or doubled after loading."""
+    shop = Database(spark, source)
+    warehouse = shop.open_target(target, (*ORDER_TABLES, DIM_PRODUCT), copies=[FACT_SALES])
+    return corrections.post_corrections(shop, warehouse)
+
+
+def nightly_run_log(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    calendar: Period = CALENDAR,
+    limit_days: int = 30,
+    runs: int = 2,
+) -> DataFrame:
+    """Cancel stale orders, stage and load, and show the log. A second run should find no work."""
+    given = Database(spark, source)
+    staged_before = [STG_ORDERS] if given.holds(STG_ORDERS) else []
+    database = given.open_target(target, SHOP_TABLES, copies=(*STANDING_TABLES, *staged_before))
+    for _ in range(runs):
+        load.run_nightly(database, run_date, calendar, limit_days)
+    database.create(RUN_LOG)
+    return database.read(RUN_LOG).where(F.col("job") == load.NIGHTLY).drop("job")
+
+
 # Single steps
 
 
@@ -153,14 +203,15 @@ def build_date_dimension(
     if period is None and (span := order_span(shop.read(ORDERS))):
         period = span.whole_years()
     days = calendar_days(spark, period) if period else no_rows(spark, DIM_DATE)
-    return shop.copy_to(target).replace(DIM_DATE, days)
+    return shop.open_target(target, [ORDERS]).replace(DIM_DATE, days)
 
 
 def stage_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the staging table with all delivered lines, flattened for the later steps."""
     shop = Database(spark, source)
-    staged = staging.stage_sales(shop, shop.copy_to(target))
-    log.info("staged %d lines", staged.count())
+    warehouse = shop.open_target(target, SHOP_TABLES)
+    staged = staging.stage_sales(shop, warehouse)
+    RunLog(warehouse, "stage_sales").record({STG_SALES: staged})
     return staged.drop("item_id")
 
 
@@ -169,10 +220,11 @@ def load_dimension_members(
 ) -> DataFrame:
     """Stage the sales and add a version for each of their customers and products that lacks one."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target, (DIM_CUSTOMER, DIM_PRODUCT))
+    warehouse = _open_for_new_versions(shop, target, SHOP_TABLES, (DIM_CUSTOMER, DIM_PRODUCT))
     staging.stage_sales(shop, warehouse)
     added = dimensions.add_staged_members(warehouse, run_date)
-    log.info("dimension rows: %s", warehouse.row_counts(DIM_CUSTOMER, DIM_PRODUCT))
+    per_table = {dimension.table: versions for dimension, versions in added.items()}
+    RunLog(warehouse, "load_dimension_members").record(per_table)
     return summaries.added_members(added)
 
 
@@ -181,10 +233,14 @@ def load_fact(
 ) -> DataFrame:
     """Load facts against the dimensions as they stand, and say what became of every line."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target, STANDING_TABLES)
+    reads = (*SHOP_TABLES, DIM_CUSTOMER, DIM_PRODUCT)
+    warehouse = shop.open_target(target, reads, copies=[FACT_SALES])
     load.prepare_warehouse(warehouse, calendar)
+    staged = staging.stage_sales(shop, warehouse)
     with warehouse.begin() as change:
-        return facts.load_lines(change, staging.delivered_lines(shop), report_loaded=True).outcomes
+        loaded = facts.load_lines(change, staged, report_loaded=True)
+    RunLog(warehouse, "load_fact").record(loaded.written)
+    return loaded.outcomes.drop("customer_id", "product_id", "order_date")
 
 
 def assign_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -206,10 +262,10 @@ def load_orders_for_date(
     if not days:
         raise ValueError("name at least one day to load")
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target)
+    warehouse = shop.open_target(target, (ORDERS, CUSTOMERS))
     reports = []
     for call_no, day in enumerate(days, start=1):
-        inserted = staging.stage_orders(shop, warehouse, Period.day(day))
+        inserted = staging.stage_orders(shop, warehouse, Period.day(day)).count()
         reports.append(
             warehouse.read(STG_ORDERS).agg(
                 F.lit(call_no).alias("call_no"),
@@ -231,7 +287,7 @@ def backfill_order_staging(
 ) -> DataFrame:
     """Run the given daily loads, then stage whatever else a period lacks; by default, all time."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target)
+    warehouse = shop.open_target(target, (ORDERS, CUSTOMERS))
     warehouse.create(STG_ORDERS)
     for day in daily_loads:
         staging.stage_orders(shop, warehouse, Period.day(day))
@@ -274,7 +330,7 @@ def merge_deactivate_missing(
 ) -> DataFrame:
     """Make exactly the shop's customers active in the dimension, at their present addresses."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target, [DIM_CUSTOMER])
+    warehouse = _open_for_new_versions(shop, target, (DIM_CUSTOMER, CUSTOMERS))
     return dimensions.merge_batch(
         warehouse, CUSTOMER_DIMENSION, shop.read(CUSTOMERS), dimensions.MIRROR_CUSTOMERS, run_date
     )
@@ -283,7 +339,7 @@ def merge_deactivate_missing(
 def merge_delete_missing(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete the versions of customers who have left the shop, unless a fact still needs them."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target, (DIM_CUSTOMER, FACT_SALES))
+    warehouse = shop.open_target(target, (DIM_CUSTOMER, FACT_SALES, CUSTOMERS))
     return dimensions.delete_vanished(warehouse, CUSTOMER_DIMENSION, shop.read(CUSTOMERS))
 
 
@@ -292,7 +348,7 @@ def scd2_product_prices(
 ) -> DataFrame:
     """Apply the product feed so that every price keeps its own version."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target, [DIM_PRODUCT])
+    warehouse = _open_for_new_versions(shop, target, (DIM_PRODUCT, PRODUCT_CHANGES))
     feed = shop.read(PRODUCT_CHANGES)
     dimensions.merge_feed(warehouse, PRODUCT_DIMENSION, feed, dimensions.VERSION_PRICES, run_date)
     label = F.when(F.col("valid_to").isNull(), "current").otherwise("historical")
@@ -315,16 +371,37 @@ def scd2_replay_price_history(
     """Rebuild the product dimension from the whole feed, as daily price versioning would have."""
     shop = Database(spark, source)
     feed, track = shop.read(PRODUCT_CHANGES), dimensions.VERSION_PRICES.track
-    rebuilt = dimensions.rebuild_from_feed(shop.copy_to(target), PRODUCT_DIMENSION, feed, track)
+    warehouse = _open_for_new_versions(shop, target, [PRODUCT_CHANGES])
+    rebuilt = dimensions.rebuild_from_feed(warehouse, PRODUCT_DIMENSION, feed, track)
     return rebuilt.select(
         "product_id", "valid_from", "valid_to", *PRODUCT_DIMENSION.attributes, "is_active"
     )
 
 
+def repair_dimension_versions(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Mend both dimensions so that versions follow one another and at most the last is active."""
+    warehouse = Database(spark, source).open_target(target, (DIM_CUSTOMER, DIM_PRODUCT))
+    dimensions.repair_histories(warehouse)
+    stored = {each: warehouse.read(each.table.extended(CHANGED)) for each in DIMENSIONS}
+    return summaries.in_one_list(stored).select(
+        "dimension", "surrogate_key", "source_id", "valid_from", "valid_to", "is_active", "changed"
+    )
+
+
 def _merge_customer_feed(
     spark: SparkSession, source: str, target: str | None, policy: MergePolicy, run_date: date
 ) -> DataFrame:
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target, [DIM_CUSTOMER])
+    warehouse = _open_for_new_versions(shop, target, (DIM_CUSTOMER, CUSTOMER_CHANGES))
     feed = shop.read(CUSTOMER_CHANGES)
     return dimensions.merge_feed(warehouse, CUSTOMER_DIMENSION, feed, policy, run_date)
+
+
+def _open_for_new_versions(
+    shop: Database, target: str | None, reads: Sequence[Table], copies: Sequence[Table] = ()
+) -> Database:
+    """A target that also sees the source's fact, so that new keys stay above those it refers to."""
+    standing_facts = [FACT_SALES] if shop.holds(FACT_SALES) else []
+    return shop.open_target(target, [*reads, *standing_facts], copies)

@@ -6,56 +6,99 @@ is therefore repaired by running it again, and the keys issued before the stop s
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period
-from tillhouse.model.warehouse import DIM_DATE, STANDING_TABLES, STG_SALES
+from tillhouse.model.shop import ORDERS
+from tillhouse.model.table import Table
+from tillhouse.model.warehouse import DIM_DATE, FACT_SALES, STANDING_TABLES, STG_ORDERS, STG_SALES
+from tillhouse.plans.run_log import RunLog
+from tillhouse.plans.shop.maintenance import cancel_stale_orders
 from tillhouse.plans.warehouse.calendar import extend_calendar
 from tillhouse.plans.warehouse.dimensions import add_staged_members
-from tillhouse.plans.warehouse.facts import UNLOADED_LINES, load_lines
-from tillhouse.plans.warehouse.staging import stage_sales
+from tillhouse.plans.warehouse.facts import UNLOADED_LINES, load_lines, retry_lines
+from tillhouse.plans.warehouse.staging import stage_orders, stage_sales
 from tillhouse.sources.database import Database, Snapshot
 from tillhouse.sources.scratch import temporary_pins
 
-log = logging.getLogger(__name__)
-
 LOADED_TABLES = (DIM_DATE, STG_SALES, *STANDING_TABLES, UNLOADED_LINES)
+# The names under which runs are logged.
+LOAD, NIGHTLY = "warehouse_load", "nightly"
+
+Written = dict[Table, DataFrame]
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The facts that a load appended, and the size of every table after it."""
+    """The facts that a load appended, and its rows of the run log."""
 
     new_facts: DataFrame
-    row_counts: dict[str, int]
+    steps: DataFrame
+
+    @property
+    def row_counts(self) -> dict[str, int]:
+        """The size of every table after the load."""
+        return dict(self.steps.select("table_name", "stored_rows").collect())
 
 
 def load_warehouse(
     shop: Snapshot, warehouse: Database, run_date: date, calendar: Period
 ) -> LoadResult:
     """Bring a warehouse, empty or standing, up to date with the shop's delivered sales."""
-    prepare_warehouse(warehouse, calendar)
-    stage_sales(shop, warehouse)
-    return load_staged(warehouse, run_date)
+    written = {
+        DIM_DATE: prepare_warehouse(warehouse, calendar),
+        STG_SALES: stage_sales(shop, warehouse),
+        **load_staged(warehouse, run_date),
+    }
+    return LoadResult(written[FACT_SALES], RunLog(warehouse, LOAD).record(written))
 
 
-def prepare_warehouse(warehouse: Database, calendar: Period) -> None:
-    """Create the tables that are missing and make the calendar cover a period."""
+def prepare_warehouse(warehouse: Database, calendar: Period) -> DataFrame:
+    """Create the missing tables and make the calendar cover a period. Returns the new days."""
     with warehouse.begin() as change:
         change.create(*LOADED_TABLES)
-        extend_calendar(change, calendar)
+        return extend_calendar(change, calendar)
+
+
+def load_staged(warehouse: Database, run_date: date) -> Written:
+    """Load the dimensions and the fact from stored tables alone. Returns the rows added to each."""
+    return {**_load_members(warehouse, run_date), **_load_facts(warehouse)}
+
+
+def retry_unloaded(warehouse: Database) -> DataFrame:
+    """Add the years of the lines set aside to the calendar, and load those that then can be.
+
+    Only the warehouse is read. Returns every retried line with its `outcome` and any `sale_key`.
+    """
+    dated = warehouse.read(UNLOADED_LINES).select(F.year("order_date").alias("year")).dropna()
+    if years := [Period.year(year) for (year,) in dated.distinct().collect()]:
+        with warehouse.begin() as change:
+            extend_calendar(change, *years)
+    with temporary_pins() as keep, warehouse.begin() as change:
+        return keep(retry_lines(change))
+
+
+def run_nightly(database: Database, run_date: date, calendar: Period, limit_days: int) -> None:
+    """Maintain the orders and load the warehouse of one database, logging each step as it ends."""
+    log = RunLog(database, NIGHTLY)
+    log.record({ORDERS: cancel_stale_orders(database, run_date, limit_days).where("changed")})
+    log.record({STG_ORDERS: stage_orders(database, database)})
+    prepare_warehouse(database, calendar)
+    log.record({STG_SALES: stage_sales(database, database)})
+    log.record(_load_members(database, run_date))
+    log.record({FACT_SALES: _load_facts(database)[FACT_SALES]})
+
+
+def _load_members(warehouse: Database, run_date: date) -> Written:
+    added = add_staged_members(warehouse, run_date)
+    return {dimension.table: versions for dimension, versions in added.items()}
 
 
 @temporary_pins()
-def load_staged(warehouse: Database, run_date: date) -> LoadResult:
-    """Load the dimensions and the fact from stored tables alone; the shop is not read."""
-    add_staged_members(warehouse, run_date)
+def _load_facts(warehouse: Database) -> Written:
     with warehouse.begin() as change:
-        new_facts = load_lines(change, change.read(STG_SALES)).new_facts
-    row_counts = warehouse.row_counts(*LOADED_TABLES)
-    log.info("warehouse rows after the load: %s", row_counts)
-    return LoadResult(new_facts, row_counts)
+        return load_lines(change, change.read(STG_SALES)).written

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from tillhouse.model.warehouse import STG_ORDERS, STG_SALES
 from tillhouse.plans.views import Catalogue, customer_orders
 from tillhouse.sources.database import Database, Snapshot
 
-log = logging.getLogger(__name__)
-
 
 def delivered_lines(shop: Snapshot) -> DataFrame:
     """The lines of delivered orders whose customer, product and category exist, flattened.
@@ -39,20 +35,18 @@ def stage_sales(shop: Snapshot, warehouse: Database) -> DataFrame:
 
 
 def stage_orders(
-    shop: Snapshot, warehouse: Database, period: Period, backfill: bool = False
-) -> int:
-    """Append the orders of `period` that are not staged yet, and return their number.
+    shop: Snapshot, warehouse: Database, period: Period | None = None, backfill: bool = False
+) -> DataFrame:
+    """Append the orders, of `period` or of all time, that are not staged yet. Returns them.
 
     An order that was entered late is picked up by loading its date again.
     """
     orders, customers = shop.read_each(ORDERS, CUSTOMERS)
     with warehouse.begin() as change:
         change.create(STG_ORDERS)
-        dated = orders.where(period.contains("order_date"))
+        dated = orders.where(period.contains("order_date")) if period else orders
         new = dated.join(change.read(STG_ORDERS), "order_id", "left_anti")
         stamped = customer_orders(new, customers).withColumns(
             {"backfilled": F.lit(backfill), "loaded_at": time_stamp()}
         )
-        inserted = change.append(STG_ORDERS, stamped).count()
-    log.info("staged %d orders of %s", inserted, period)
-    return inserted
+        return change.append(STG_ORDERS, stamped)

@@ -24,9 +24,9 @@ def with_versions(facts: DataFrame, warehouse: Snapshot) -> DataFrame:
     return facts
 
 
-def added_members(added: dict[Dimension, DataFrame]) -> DataFrame:
-    """The new versions of both dimensions in one list."""
-    lists = [
+def in_one_list(by_dimension: dict[Dimension, DataFrame]) -> DataFrame:
+    """Versions of both dimensions, with common names for their id, key and name."""
+    return stack(
         versions.withColumn("dimension", F.lit(dimension.name)).withColumnsRenamed(
             {
                 dimension.member_id: "source_id",
@@ -34,9 +34,13 @@ def added_members(added: dict[Dimension, DataFrame]) -> DataFrame:
                 f"{dimension.name}_name": "member_name",
             }
         )
-        for dimension, versions in added.items()
-    ]
-    return stack(lists).select(
+        for dimension, versions in by_dimension.items()
+    )
+
+
+def added_members(added: dict[Dimension, DataFrame]) -> DataFrame:
+    """The new versions of both dimensions in one list."""
+    return in_one_list(added).select(
         "dimension",
         "source_id",
         "surrogate_key",

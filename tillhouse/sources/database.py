@@ -16,16 +16,16 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from copy import deepcopy
 from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tillhouse.model.table import SchemaMismatch, Table
+from tillhouse.model.table import Field, SchemaMismatch, Table
 from tillhouse.session import warn_if_blind_to_hot_keys
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.scratch import scratch_path
@@ -50,15 +50,23 @@ class Snapshot:
     """The tables of a database at one moment. DataFrames read from it never change.
 
     `state` is what a commit file holds: its `version`, the column `types` and `folders` of each of
-    its `tables`, and the number of `batches` that each stream has committed.
+    its `tables`, and the progress of its `streams`. A table that it lacks is read from the database
+    that `lenders` names for it, if any.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, state: dict):
+    def __init__(
+        self, spark: SparkSession, folder: Folder, state: dict, lenders: dict[str, Snapshot]
+    ):
         self.spark = spark
         self.folder = folder
         self._state = state
+        self._lenders = lenders
 
     def exists(self, table: Table) -> bool:
+        return table.name in self._lenders or self.holds(table)
+
+    def holds(self, table: Table) -> bool:
+        """Whether the table is stored in this very database."""
         return table.name in self._state["tables"] or self.folder.exists(_plain_name(table))
 
     def read(self, table: Table) -> DataFrame:
@@ -83,13 +91,17 @@ class Snapshot:
     def read_each(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
-    def read_verified(self, table: Table) -> DataFrame:
-        """Like `read`, but fail if the files lack a declared column or give it another type."""
-        for path in self.locations(table):
-            found, declared = _types(self.spark.read.parquet(path).schema), _types(table.schema)
-            if not declared.items() <= found.items():
-                raise SchemaMismatch(f"{table.name} declares {declared} but holds {found}")
-        return self.read(table)
+    def verify(self, table: Table) -> None:
+        """Fail if the table's files lack a declared column or give it another type.
+
+        `read` would take a missing column for nulls.
+        """
+        entry, declared = self._entry(table), _types(table.schema)
+        found = entry["types"]
+        if _plain_name(table) in entry["folders"]:
+            found = _types(self.spark.read.parquet(self.folder.resolve(_plain_name(table))).schema)
+        if not declared.items() <= found.items():
+            raise SchemaMismatch(f"{table.name} declares {declared} but holds {found}")
 
     def row_counts(self, *tables: Table) -> dict[str, int]:
         """The size of each table, from one action that reads only Parquet footers."""
@@ -98,11 +110,28 @@ class Snapshot:
 
     def locations(self, table: Table) -> list[str]:
         """The files or folders that hold the table's rows."""
+        if table.name in self._lenders and not self.holds(table):
+            return self._lenders[table.name].locations(table)
         return [self.folder.resolve(name) for name in self._entry(table)["folders"]]
 
+    def highest_key(self, table: Table) -> int:
+        """0 for an empty table. The keys are scanned unless the last write noted their maximum."""
+        noted = self._entry(table).get("highest_key")
+        return (self.read(table).agg(F.max(table.key)).first()[0] or 0) if noted is None else noted
+
+    def progress(self, stream: str) -> dict:
+        """What a stream has recorded here with `record_progress`."""
+        return self._state.get("streams", {}).get(stream, {})
+
     def batches_done(self, stream: str) -> int:
         """How many micro-batches of a stream have been committed here."""
-        return self._state["batches"].get(stream, 0)
+        return self.progress(stream).get("batches", 0)
+
+    def _as_stored(self, table: Table) -> Table:
+        """The table with the further columns that its writers gave it."""
+        types = self._entry(table)["types"]
+        further = (name for name in types if name not in table.columns)
+        return table.extended(*(Field(name, DataType.fromDDL(types[name])) for name in further))
 
     def _scan(self, table: Table, paths: list[str], wanted: Column | None = None) -> DataFrame:
         if not paths:
@@ -127,7 +156,7 @@ class Snapshot:
         declared = _types(table.schema)
         entry = self._state["tables"].get(table.name)
         if entry is None:
-            if not self.exists(table):
+            if not self.holds(table):
                 raise MissingTable(f"there is no table {table.name} in {self.folder.uri}")
             return {"types": declared, "folders": [_plain_name(table)]}
         if any(entry["types"].get(name, kind) != kind for name, kind in declared.items()):
@@ -140,7 +169,7 @@ class Database(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str):
         warn_if_blind_to_hot_keys(spark)
-        super().__init__(spark, Folder(spark, root), {"version": 0, "tables": {}, "batches": {}})
+        super().__init__(spark, Folder(spark, root), {"version": 0, "tables": {}}, {})
         if commits := self.folder.children(COMMITS):
             self._state = json.loads(self.folder.read_text(f"{COMMITS}/{commits[-1]}"))
 
@@ -171,28 +200,34 @@ class Database(Snapshot):
             for table in tables:
                 change.replace(table, table.clustered(change.read(table)))
 
-    def unused_folders(self) -> list[str]:
-        """The writes that were superseded or never committed, for a retention job to remove."""
-        used = {name for entry in self._state["tables"].values() for name in entry["folders"]}
-        written = (
-            f"{table}/{write}"
-            for table in self._state["tables"]
-            for write in self.folder.children(table)
-        )
-        return [self.folder.resolve(name) for name in written if name not in used]
-
-    def copy_to(self, root: str | None, tables: Iterable[Table] = ()) -> Database:
-        """Open the database under `root`, first giving it those of `tables` that it lacks.
-
-        Files never change, so the copy shares them with this database and costs no I/O. Changes
-        to the copy stay in the copy. Without a `root` it goes to new scratch space.
+    def open_target(
+        self, root: str | None, reads: Sequence[Table] = (), copies: Sequence[Table] = ()
+    ) -> Database:
+        """Open the database under `root` for a job whose source is this one.
+
+        First the columns of all named tables are verified, so that a job fails before it writes.
+        Those of `copies` that the target lacks are then written there in their declared
+        arrangement; a job names the tables that it appends to. Those of `reads` that it lacks are
+        read from here until the job replaces them. Without a `root` the target is scratch space.
         """
-        copy = Database(self.spark, root or scratch_path(self.spark, "database"))
-        with copy.begin() as change:
-            for table in tables:
-                if not change.exists(table):
-                    change.link(table, self.locations(table))
-        return copy
+        target = Database(self.spark, root or scratch_path(self.spark, "database"))
+        sides = {side.folder.uri: side for side in (self, target)}.values()
+        checks = [
+            partial(side.verify, table)
+            for table in (*reads, *copies)
+            for side in [side for side in sides if side.holds(table)] or [self]
+        ]
+        concurrently(self.spark, *checks)
+
+        def copy(table: Table, change: Transaction) -> None:
+            rows = self.read(table)
+            change.replace(table, table.clustered(rows) if table.partitioning else rows)
+
+        with target.begin() as change:
+            lacking = (self._as_stored(table) for table in copies if not target.holds(table))
+            concurrently(self.spark, *(partial(copy, table, change) for table in lacking))
+        target._lenders.update({table.name: self for table in reads})
+        return target
 
     def _publish(self, state: dict) -> None:
         if state == self._state:
@@ -209,7 +244,8 @@ class Transaction(Snapshot):
     """Writes that only their author can read until `commit` publishes them together."""
 
     def __init__(self, database: Database):
-        super().__init__(database.spark, database.folder, deepcopy(database._state))
+        state = deepcopy(database._state)
+        super().__init__(database.spark, database.folder, state, database._lenders)
         self._database = database
 
     def __enter__(self) -> Transaction:
@@ -226,7 +262,7 @@ class Transaction(Snapshot):
                 self.truncate(table)
 
     def truncate(self, table: Table) -> None:
-        self.link(table, [])
+        self._set_folders(table, [])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may read the table itself, its only rows. Returns them as stored."""
@@ -237,27 +273,38 @@ class Transaction(Snapshot):
         self.create(table)
         return self._write(table, rows, kept=self._entry(table)["folders"])
 
+    def split(self, rows: DataFrame, is_refused: Column, accepted: Table, refused: Table) -> None:
+        """Replace two tables in one pass over `rows`. `refused` has all columns of `accepted`."""
+        base = f"{accepted.name}/split-{uuid4()}"
+        sides = F.when(is_refused, refused.name).otherwise(accepted.name)
+        marked = refused.conform(rows).withColumn(WRITE.strip("/="), sides)
+        marked.write.parquet(self.folder.resolve(base), partitionBy=WRITE.strip("/="))
+        for table in (accepted, refused):
+            name = f"{base}{WRITE}{table.name}"
+            self._set_folders(table, [name] if self.folder.exists(name) else [])
+
     def append_each(self, additions: Mapping[Table, DataFrame]) -> None:
         """Append to several tables, with the writes running side by side."""
         concurrently(self.spark, *(partial(self.append, *each) for each in additions.items()))
 
     def merge_small_writes(self, table: Table) -> None:
         """Rewrite a table's small writes as one, and leave its large ones alone."""
-        folders = self._entry(table)["folders"]
-        written = (name for name in folders if WRITE in name)
+        entry = self._entry(table)
+        written = (name for name in entry["folders"] if WRITE in name)
         small = [name for name in written if self.folder.size(name) < SMALL_WRITE_BYTES]
         if len(small) > 1:
             rows = self._scan(table, [self.folder.resolve(name) for name in small])
-            large = [name for name in folders if name not in small]
+            large = [name for name in entry["folders"] if name not in small]
             self._write(table, table.clustered(rows), kept=large)
+            self.note_highest_key(table, entry.get("highest_key"))
 
-    def link(self, table: Table, folders: list[str]) -> None:
-        """Make existing Parquet files or folders the rows of a table."""
-        self._state["tables"][table.name] = {"types": _types(table.schema), "folders": folders}
+    def note_highest_key(self, table: Table, key: int | None) -> None:
+        """Spare `highest_key` its scan, until the table is next written."""
+        self._state["tables"][table.name] = {**self._entry(table), "highest_key": key}
 
-    def record_batch(self, stream: str, batch_id: int) -> None:
-        """Note that this change holds the writes of a micro-batch."""
-        self._state["batches"][stream] = batch_id + 1
+    def record_progress(self, stream: str, **progress) -> None:
+        """Commit JSON values about a stream together with the writes of this change."""
+        self._state.setdefault("streams", {})[stream] = {**self.progress(stream), **progress}
 
     def commit(self) -> None:
         """Publish all writes at once. Raises `WriteConflict` if another writer got there first."""
@@ -273,9 +320,12 @@ class Transaction(Snapshot):
         if table.sort_by:
             rows = rows.sortWithinPartitions(*folders, *table.sort_by)
         rows.write.parquet(path, partitionBy=folders or None)
-        self.link(table, [*kept, name])
+        self._set_folders(self._as_stored(table) if kept else table, [*kept, name])
         return self._scan(table, [path])
 
+    def _set_folders(self, table: Table, folders: list[str]) -> None:
+        self._state["tables"][table.name] = {"types": _types(table.schema), "folders": folders}
+
 
 def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFrame]:
     """Several tables of the database under `root`, all as of the same commit."""

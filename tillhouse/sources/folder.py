@@ -29,6 +29,11 @@ class Folder:
         path = self._path(name)
         return path.getFileSystem(self._files.getConf()).getContentSummary(path).getLength()
 
+    def file_version(self, name: str) -> str | None:
+        """A text that changes when a file is overwritten; None for a folder."""
+        status = self._files.getFileStatus(self._path(name))
+        return f"{status.getLen()}@{status.getModificationTime()}" if status.isFile() else None
+
     def children(self, name: str) -> list[str]:
         """The sorted names in a subfolder, without the hidden ones that Spark skips too."""
         if not self.exists(name):
@@ -51,9 +56,9 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, name)
+        self._move(draft, name)
 
-    def move(self, source: str, target: str) -> None:
+    def _move(self, source: str, target: str) -> None:
         """Rename a file or folder, never over an existing one."""
         destination = self._path(target)
         self._files.mkdirs(destination.getParent())

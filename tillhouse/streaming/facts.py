@@ -9,20 +9,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.measures import is_delivered
 from tillhouse.functions.money import line_value
 from tillhouse.model.shop import ORDERS
-from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, TRACED_FACTS
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, TRACED_FACTS
 from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.ordering import with_position
 from tillhouse.plans.warehouse import facts
 from tillhouse.sources.database import Database, Transaction
 from tillhouse.sources.scratch import pin
+from tillhouse.sources.threads import concurrently
 from tillhouse.streaming.sink import exactly_once
 
+STREAM = "fact_load"
+
 
 def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataStreamWriter:
     """Load the delivered lines of every micro-batch, and set aside those that cannot be loaded.
 
-    Only facts from batch loads block a line, so a product that an order repeats is loaded in full
-    even when its lines arrive apart. A line whose order is not delivered when it arrives is left to
-    the batch load.
+    A line that is delivered again is known by its `item_id`. Apart from that only facts from batch
+    loads block a line, so a product that an order repeats is loaded in full even when its lines
+    arrive apart. A line whose order is not delivered when it arrives is left to the batch load.
+
+    Each batch commits its last sale key, so the keys are scanned only after another job's write.
     """
 
     def load(change: Transaction, batch: DataFrame) -> None:
@@ -30,19 +36,32 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
         first, last = batch.agg(F.min("order_id"), F.max("order_id")).first()
         nearby = F.col("order_id").between(first, last)
         orders = Database(change.spark, shop_root).read(ORDERS).where(nearby & is_delivered())
-        lines = pin(orders.join(batch, "order_id").withColumn("amount", line_value()))
+        delivered = orders.join(batch.dropDuplicates(["item_id"]), "order_id")
+        lines = pin(delivered.withColumn("amount", line_value()))
 
         # Narrowed to the batch, the standing tables are scanned but not shuffled.
-        batch_loaded = change.read(TRACED_FACTS).where(nearby & F.col("item_id").isNull())
-        held = narrowed_to(batch_loaded, lines, "order_id")
+        held = narrowed_to(change.read(TRACED_FACTS).where(nearby), lines, "order_id")
         customers = narrowed_to(change.read(DIM_CUSTOMER), lines, "customer_id")
         products = narrowed_to(change.read(DIM_PRODUCT), lines, "product_id")
 
-        new = facts.flag_loaded(lines, held, products).where(~F.col("is_loaded"))
-        judged = facts.judge_lines(new, customers, products, change.read(DIM_DATE))
-        keyed = facts.with_sale_keys(judged, change.read(FACT_SALES))
-        change.append_each(
-            {TRACED_FACTS: facts.loadable(keyed), facts.UNLOADED_LINES: facts.unloadable(keyed)}
+        is_traced = F.col("item_id").isNotNull()
+        flagged = facts.flag_loaded(lines, held.where(~is_traced), products)
+        new = flagged.where(~F.col("is_loaded")).join(held.where(is_traced), "item_id", "left_anti")
+        judged = pin(facts.judge_lines(new, customers, products, change.read(DIM_DATE)))
+        concurrently(
+            change.spark,
+            lambda: _append(change, facts.loadable(judged)),
+            lambda: facts.set_aside(change, judged),
         )
 
-    return exactly_once(items, warehouse, "fact_load", load, (TRACED_FACTS, facts.UNLOADED_LINES))
+    with warehouse.begin() as change:
+        change.note_highest_key(TRACED_FACTS, change.highest_key(TRACED_FACTS))
+    return exactly_once(items, warehouse, STREAM, load, (TRACED_FACTS, facts.UNLOADED_LINES))
+
+
+def _append(change: Transaction, lines: DataFrame) -> None:
+    highest = change.highest_key(TRACED_FACTS)
+    numbered = with_position(lines, facts.KEY_ORDER, "sale_key")
+    keyed = numbered.withColumn("sale_key", F.col("sale_key") + highest)
+    added = change.append(TRACED_FACTS, keyed)
+    change.note_highest_key(TRACED_FACTS, highest + added.count())

@@ -1,8 +1,9 @@
 """Entry points of the streaming jobs.
 
-The first run on a `target` catches up with history: it replays the whole table under `source` in
-several `deliveries`. Later runs process the Parquet files that have arrived since then in
-`TARGET/_streams/TABLE/inbox`. Without a target, everything goes to new scratch space.
+Each follows one table under `source`, processes what its `target` has not seen yet, and stops. Run
+it again to take in the files that were added since. A micro-batch reads about `batch_bytes` at
+most, and the whole table takes at least `min_batches`. Without a target, everything goes to new
+scratch space.
 """
 
 from __future__ import annotations
@@ -16,30 +17,30 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import CALENDAR, RUN_DATE
 from tillhouse.functions.dates import Period
 from tillhouse.model.feeds import CUSTOMER_CHANGES, SALE_REQUESTS
-from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.model.warehouse import STANDING_TABLES, TRACED_FACTS
+from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDER_TABLES, ORDERS, PRODUCTS
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, TRACED_FACTS
 from tillhouse.plans.shop.sales import REGISTERED, SALE_JOURNAL
 from tillhouse.plans.warehouse.load import prepare_warehouse
 from tillhouse.sources.database import Database
 from tillhouse.streaming import customers, facts, revenue, sales
-from tillhouse.streaming.inbox import replay
-
-DELIVERIES = 3
+from tillhouse.streaming.source import BATCH_BYTES, MIN_BATCHES, follow
 
 
 def stream_register_sales(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
+    min_batches: int = MIN_BATCHES,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Register streamed sale requests exactly once each, and list the sales that were made."""
     given = Database(spark, source)
-    shop = given.copy_to(target, (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS))
+    shop = given.open_target(target, (SALE_REQUESTS, CUSTOMERS, PRODUCTS), copies=ORDER_TABLES)
     shop.create(SALE_JOURNAL)
-    writer = partial(sales.registration_writer, shop=shop, run_date=run_date)
-    replay(given, SALE_REQUESTS, shop, writer, deliveries)
+    backlog = given.read(SALE_REQUESTS)
+    writer = partial(sales.registration_writer, shop=shop, run_date=run_date, backlog=backlog)
+    follow(given, SALE_REQUESTS, shop, sales.STREAM, writer, batch_bytes, min_batches)
     registered = shop.read(SALE_JOURNAL).where(F.col("outcome") == REGISTERED)
     return registered.select(
         "order_id",
@@ -56,14 +57,18 @@ def stream_register_sales(
 
 
 def stream_merge_customers(
-    spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    min_batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Upsert streamed changes into a table of current customers, in any order of arrival."""
     shop = Database(spark, source)
-    database = shop.copy_to(target)
+    database = shop.open_target(target, (CUSTOMERS, CUSTOMER_CHANGES))
     customers.seed(database, shop.read(CUSTOMERS))
     writer = partial(customers.merge_writer, database=database)
-    replay(shop, CUSTOMER_CHANGES, database, writer, deliveries)
+    follow(shop, CUSTOMER_CHANGES, database, customers.STREAM, writer, batch_bytes, min_batches)
     return customers.current_customers(database)
 
 
@@ -71,15 +76,17 @@ def stream_fact_load(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
+    min_batches: int = MIN_BATCHES,
     calendar: Period = CALENDAR,
 ) -> DataFrame:
     """Append streamed order lines to the fact, and list the facts that came from the stream."""
     shop = Database(spark, source)
-    warehouse = shop.copy_to(target, STANDING_TABLES)
+    reads = (*ORDER_TABLES, DIM_CUSTOMER, DIM_PRODUCT)
+    warehouse = shop.open_target(target, reads, copies=[FACT_SALES])
     prepare_warehouse(warehouse, calendar)
     writer = partial(facts.fact_writer, shop_root=source, warehouse=warehouse)
-    replay(shop, ORDER_ITEMS, warehouse, writer, deliveries)
+    follow(shop, ORDER_ITEMS, warehouse, facts.STREAM, writer, batch_bytes, min_batches)
     streamed = warehouse.read(TRACED_FACTS).where(F.col("item_id").isNotNull())
     return streamed.select(
         "item_id", "order_id", "customer_key", "product_key", "date_key", "quantity", "amount"
@@ -87,11 +94,16 @@ def stream_fact_load(
 
 
 def stream_daily_revenue(
-    spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    min_batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Keep a dashboard's daily revenue current from streamed orders, late ones included."""
     shop = Database(revenue.small_state_session(spark), source)
-    database = shop.copy_to(target)
+    database = shop.open_target(target, [ORDERS])
     database.create(revenue.DAILY_REVENUE)
-    replay(shop, ORDERS, database, partial(revenue.revenue_writer, database=database), deliveries)
+    writer = partial(revenue.revenue_writer, database=database)
+    follow(shop, ORDERS, database, revenue.STREAM, writer, batch_bytes, min_batches)
     return Database(spark, database.folder.uri).read(revenue.DAILY_REVENUE)

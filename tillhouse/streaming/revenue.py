@@ -15,6 +15,7 @@ from tillhouse.model.table import BIGINT, DATE, MONEY_SUM, Field, Table
 from tillhouse.sources.database import Database, Transaction
 from tillhouse.streaming.sink import exactly_once
 
+STREAM = "daily_revenue"
 STATE_PARTITIONS = 4
 
 DAILY_REVENUE = Table(
@@ -54,4 +55,4 @@ def revenue_writer(orders: DataFrame, database: Database) -> DataStreamWriter:
     daily = orders.groupBy("order_date").agg(
         order_count(), confirmed_revenue(), lost_revenue(), pending_orders()
     )
-    return exactly_once(daily, database, "daily_revenue", store).outputMode("complete")
+    return exactly_once(daily, database, STREAM, store).outputMode("complete")

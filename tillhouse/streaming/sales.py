@@ -5,25 +5,40 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.model.shop import ORDER_ITEMS, ORDERS
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.plans.shop.sales import REJECTED_SALES, SALE_JOURNAL, register_sales
 from tillhouse.sources.database import Database, Transaction
+from tillhouse.sources.scratch import pin
 from tillhouse.streaming.sink import exactly_once
 
+STREAM = "sale_registration"
+
 
 def registration_writer(
-    requests: DataFrame, shop: Database, run_date: date | None = None
+    requests: DataFrame,
+    shop: Database,
+    run_date: date | None = None,
+    backlog: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Run the batch registration on every micro-batch. Orders are dated `run_date`, or today.
 
     The stored journal recognises a repeated request however late it comes, so the stream needs no
     watermark and drops nothing.
+
+    Files that were waiting when the stream started need not come in request order. Given their rows
+    as `backlog`, a batch also takes up the earlier requests for its order ids, so the outcome is
+    that of reading them in order.
     """
 
     def register(change: Transaction, batch: DataFrame) -> None:
+        if backlog is not None:
+            earlier = backlog.where(F.col("request_id") < batch.agg(F.max("request_id")).first()[0])
+            batch = pin(narrowed_to(earlier, batch, "order_id").union(batch))
         register_sales(change, batch, run_date or date.today())
 
     appends_to = (ORDERS, ORDER_ITEMS, SALE_JOURNAL, REJECTED_SALES)
-    return exactly_once(requests, shop, "sale_registration", register, appends_to)
+    return exactly_once(requests, shop, STREAM, register, appends_to)

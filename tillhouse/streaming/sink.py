@@ -37,10 +37,11 @@ def exactly_once(
             return
         with temporary_pins(), database.begin() as change:
             apply_batch(change, batch)
-            change.record_batch(name, batch_id)
+            change.record_progress(name, batches=batch_id + 1)
             if change.batches_done(name) % MERGE_FILES_EVERY == 0:
                 for table in appends_to:
                     change.merge_small_writes(table)
 
-    checkpoint = database.folder.resolve(f"_checkpoints/{name}")
+    restarts = database.progress(name).get("restarts", 0)
+    checkpoint = database.folder.resolve(f"_checkpoints/{name}-{restarts}")
     return stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
