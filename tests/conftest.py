@@ -4,8 +4,10 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.awkward import AwkwardShop
+from tests.support.small_shop import TABLES
 from tests.support.tables import write_tables
 from tillhouse.session import session_builder
 from tillhouse.sources.database import Transaction
@@ -68,6 +70,19 @@ def crash(monkeypatch):
     return after_writing
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Collects every DataFrame that is written as Parquet, pinned ones too."""
+    frames, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        frames.append(writer._df)
+        parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The smallest of the generated data sets."""
@@ -84,6 +99,17 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardShop(seed=1).tables())
 
 
+@pytest.fixture(scope="session")
+def small_shop(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("small"), TABLES)
+
+
+@pytest.fixture
+def own_shop(tmp_path):
+    """The small shop, for a test that changes it."""
+    return write_tables(tmp_path / "own", TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -19,6 +19,8 @@ from tillhouse.registry import JOBS
         ("discount_price_list shop --percents 5 25", "percents", [5, 25]),
         ("order_line_shares shop --no-keep-empty", "keep_empty", False),
         ("product_price_bands shop --bands low<9<high", "bands", Bands((9,), ("low", "high"))),
+        ("order_priority_queue shop --classes a=b,c=d", "classes", {"a": "b", "c": "d"}),
+        ("enforce_custom_rules shop --add a:b:c::int>0", "add", [("a", "b", "c::int>0")]),
         ("cancel_stale_orders shop", "limit_days", 30),
     ],
 )

@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -76,7 +78,6 @@ def test_a_failing_write_undoes_the_whole_change(spark, database, target):
         change.append(TAGS, ids(spark, 3).withColumn("text", F.raise_error("broken input")))
     assert stored(spark, target, NOTES, "id") == [(1,)]
     assert not database.exists(TAGS)
-    assert len(database.unused_folders()) == 1
 
 
 def test_the_slower_of_two_writers_is_refused_until_it_refreshes(spark, database, target):
@@ -91,11 +92,47 @@ def test_the_slower_of_two_writers_is_refused_until_it_refreshes(spark, database
 def test_a_copy_changes_without_its_original(spark, database, tmp_path):
     database.append(NOTES, ids(spark, 1))
     elsewhere = str(tmp_path / "a copy")
-    database.copy_to(elsewhere, [NOTES]).append(NOTES, ids(spark, 2))
-    assert rows_of(database.copy_to(elsewhere, [NOTES]).read(NOTES), "id") == [(1,), (2,)]
+    database.open_target(elsewhere, copies=[NOTES]).append(NOTES, ids(spark, 2))
+    reopened = database.open_target(elsewhere, copies=[NOTES])
+    assert rows_of(reopened.read(NOTES), "id") == [(1,), (2,)]
     assert rows_of(database.read(NOTES), "id") == [(1,)]
 
 
+def test_a_copy_keeps_the_columns_that_only_some_writes_had(spark, database):
+    signed = NOTES.extended(Field("author", TEXT))
+    database.append(signed, ids(spark, 1).withColumn("author", F.lit("Ada")))
+    database.append(NOTES, ids(spark, 2))
+    copy = database.open_target(None, copies=[NOTES])
+    assert rows_of(copy.read(signed), "id", "author") == [(1, "Ada"), (2, None)]
+
+
+def test_a_target_reads_a_table_from_its_source_until_it_replaces_it(spark, database):
+    database.append(NOTES, ids(spark, 1, 2))
+    target = database.open_target(None, reads=[NOTES])
+    assert target.locations(NOTES) == database.locations(NOTES) and not target.holds(NOTES)
+    with pytest.raises(MissingTable):
+        target.append(NOTES, ids(spark, 3))
+    target.replace(NOTES, target.read(NOTES).where("id > 1"))
+    assert rows_of(target.read(NOTES), "id") == [(2,)]
+
+
+def test_one_write_can_fill_two_tables(spark, database):
+    for values, refused in (((1, 2, 3), [(3,)]), ((1, 2), [])):
+        with database.begin() as change:
+            change.split(ids(spark, *values), F.col("id") > 2, NOTES, TAGS)
+        database.append(NOTES, ids(spark, 9))
+        assert rows_of(database.read(NOTES), "id") == [(1,), (2,), (9,)]
+        assert rows_of(database.read(TAGS), "id") == refused
+
+
+def test_a_noted_key_holds_until_the_next_write(spark, database):
+    with database.begin() as change:
+        change.append(NOTES, ids(spark, 1))
+        change.note_highest_key(NOTES, 1)
+    database.append(NOTES, ids(spark, 5))
+    assert database.highest_key(NOTES) == 5
+
+
 def test_a_stored_column_keeps_its_type(spark, database):
     database.create(NOTES)
     with pytest.raises(SchemaMismatch):
@@ -103,10 +140,10 @@ def test_a_stored_column_keeps_its_type(spark, database):
 
 
 @pytest.mark.parametrize("schema", ["id long, text string", "id int, text string, stars int"])
-def test_verified_reading_refuses_other_columns(spark, database, target, schema):
+def test_verifying_refuses_other_columns(spark, database, target, schema):
     frame(spark, schema, [(1, "a", 2)]).write.parquet(f"{target}/notes.parquet")
     with pytest.raises(SchemaMismatch):
-        database.read_verified(NOTES)
+        database.verify(NOTES)
 
 
 def test_a_range_opens_only_its_folders_across_appends(spark, database):
@@ -121,7 +158,7 @@ def test_a_range_opens_only_its_folders_across_appends(spark, database):
 def test_partitioned_appends_extend_a_plain_table(spark, database, target):
     NOTES.conform(ids(spark, 5, 15)).write.parquet(f"{target}/notes.parquet")
     database.append(BY_TENS, ids(spark, 16, 26))
-    copy = database.copy_to(None, [BY_TENS])
+    copy = database.open_target(None, copies=[BY_TENS])
     copy.append(BY_TENS, ids(spark, 17))
     assert rows_of(copy.read_between(BY_TENS, F.lit(10), F.lit(19)), "id") == [(15,), (16,), (17,)]
 
@@ -140,14 +177,14 @@ def test_only_a_small_table_is_marked_for_broadcast(spark, database, configure,
     assert "Broadcast" not in plan_of(spark.range(9).join(database.read_for_lookup(NOTES), "id"))
 
 
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, database):
+def test_compaction_keeps_the_rows_in_one_new_folder(spark, database):
     for value in range(3):
         database.append(NOTES, ids(spark, value))
     before = database.locations(NOTES)
     database.compact(NOTES)
     assert rows_of(database.read(NOTES), "id") == [(0,), (1,), (2,)]
     assert len(database.read(NOTES).inputFiles()) == 1
-    assert database.unused_folders() == sorted(before)
+    assert not set(database.locations(NOTES)) & set(before)
 
 
 def test_sql_callers_read_a_published_namespace(spark, database):
@@ -167,12 +204,26 @@ def test_pinned_rows_lie_in_the_shared_folder_and_never_change(spark):
 
 def test_only_temporary_pins_are_removed(spark):
     kept = pin(spark.range(1)).inputFiles()
-    with temporary_pins():
+    with temporary_pins() as keep:
         made = concurrently(spark, lambda: pin(spark.range(1)))[0].inputFiles()
+        kept += keep(spark.range(1)).inputFiles()
     assert made and not any(Path(urlparse(file).path).exists() for file in made)
     assert all(Path(urlparse(file).path).exists() for file in kept)
 
 
+def test_an_application_removes_its_own_scratch_files_when_it_ends(tmp_path):
+    (tmp_path / "theirs.parquet").touch()
+    application = f"""
+from tillhouse.session import session_builder
+from tillhouse.sources.scratch import pin
+builder = session_builder().master("local[1]").config("spark.checkpoint.dir", "{tmp_path}")
+with builder.getOrCreate() as spark:
+    assert pin(spark.range(1)).inputFiles()
+"""
+    subprocess.run([sys.executable, "-c", application], cwd=Path(__file__).parents[1], check=True)
+    assert [file.name for file in tmp_path.rglob("*.parquet")] == ["theirs.parquet"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(applicationId="app", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

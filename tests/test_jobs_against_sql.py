@@ -6,7 +6,7 @@ from tests.support.tables import assert_same_table, run_sql
 from tillhouse.registry import JOBS, equivalent_sql
 
 # Clock times and wording, which other tests cover.
-UNSTATED = ("loaded_at", "rule_text")
+UNSTATED = ("loaded_at", "logged_at", "rule_text")
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])

@@ -12,7 +12,7 @@ from tillhouse.model.shop import ORDERS
 from tillhouse.model.warehouse import FACT_SALES
 from tillhouse.plans.layouts import jobs, orders
 from tillhouse.plans.reports.star import facts_in
-from tillhouse.sources.database import Database
+from tillhouse.sources.database import Database, MissingTable
 
 
 def per_file(database, table, column):
@@ -26,7 +26,7 @@ def per_file(database, table, column):
         (jobs.layout_clustered, orders.BY_ID),
         (jobs.layout_by_date, orders.BY_DATE),
         (jobs.layout_status_date, orders.BY_STATUS),
-        (jobs.layout_covering_customer, orders.BY_CUSTOMER),
+        (jobs.layout_covering_customer, orders.by_customer()),
     ],
 )
 def test_a_copy_holds_just_the_orders_in_sorted_files(spark, sample, awkward, target, job, table):
@@ -63,10 +63,12 @@ def test_a_status_reads_only_its_folder(spark, awkward, target, status):
 
 
 def test_any_customer_is_found_in_one_bucket(spark, awkward, target):
-    jobs.layout_covering_customer(spark, awkward, target)
+    jobs.layout_covering_customer(spark, awkward, target, buckets=5)
+    with pytest.raises(MissingTable):
+        orders.find_of_customer(Database(spark, target), 1, buckets=16)
     everything = stored(spark, awkward, ORDERS)
     for customer_id in (-4, 0, 1, 2**63 - 1, 12_345):
-        found = orders.find_of_customer(Database(spark, target), customer_id)
+        found = orders.find_of_customer(Database(spark, target), customer_id, buckets=5)
         assert files_and_rows_read(found)[0] <= 1
         assert rows_of(found) == [order for order in everything if order[1] == customer_id]
 

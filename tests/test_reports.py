@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support.plans import plan_of, scans_of
+from tests.support.plans import bytes_per_task, plan_of, scans_of, shuffles_of
 from tests.support.tables import assert_same_table, rows_of, run_sql, stored
 from tillhouse.functions.dates import Period
 from tillhouse.functions.labels import FINE_PRICE_BANDS
@@ -31,6 +31,25 @@ def test_period_and_status_reach_the_scan_which_reads_nothing_spare(spark, sampl
     assert scan.endswith("struct<order_id:bigint,order_date:date,status:string>")
 
 
+@pytest.mark.parametrize("job", [jobs.running_revenue, jobs.order_value_changes])
+def test_a_sequence_of_all_orders_takes_one_even_shuffle(spark, large_sample, written, job):
+    result = job(spark, large_sample)
+    assert shuffles_of(result, "shop_orders") == [1] and written == []
+    [tasks] = bytes_per_task(result)
+    assert len(tasks) > 4 and max(tasks) < 2 * min(tasks)
+    assert_same_table(result.toArrow(), run_sql(large_sample, equivalent_sql(job)))
+
+
+def test_line_details_scan_the_lines_once(spark, sample):
+    assert len(scans_of(jobs.order_line_details(spark, sample), "quantity")) == 1
+
+
+def test_the_queue_takes_the_callers_status_labels(spark, small_shop):
+    labels = {"priorities": {"pending": "at once"}, "classes": {"pending": "hoped for"}}
+    head = jobs.order_priority_queue(spark, small_shop, **labels).where("queue_no = 1")
+    assert rows_of(head, "order_id", "priority", "revenue_class") == [(3, "at once", "hoped for")]
+
+
 @pytest.mark.parametrize(
     ("job", "view"),
     [

@@ -5,12 +5,17 @@ import pytest
 from tests.support.tables import frame, rows_of, stored, write_tables
 from tillhouse.model.shop import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.operators.rules import Check, RuleSet, RuleViolation
-from tillhouse.plans.constraints import DECLARED_RULES
+from tillhouse.plans.constraints import DECLARED_RULES, CustomRule
 from tillhouse.plans.quality.jobs import audit_constraints
+from tillhouse.plans.shop.custom_rules import FAILED_REQUESTS, PASSED_REQUESTS, blocking_rows_of
 from tillhouse.plans.shop.inserts import insert_all
+from tillhouse.plans.shop.jobs import enforce_custom_rules, shop_setup_load
+from tillhouse.plans.shop.setup import quarantine_of
 from tillhouse.sources.database import Database
 
 DAY = date(2024, 1, 5)
+NOT_CHEAP = CustomRule.parse("not_cheap:shop_products:price >= 10")
+SMALL_STOCK = CustomRule("small_stock", "shop_products", "stock * price < 5000")
 
 
 @pytest.fixture
@@ -76,3 +81,37 @@ def test_the_audit_can_skip_rules_and_insist_on_others(spark, awkward):
     assert len(texts) == 29 and ("price > 0",) in texts
     with pytest.raises(RuleViolation):
         audit_constraints(spark, awkward, enforce=email)
+
+
+def test_an_accepted_rule_screens_later_runs_until_it_is_dropped(spark, small_shop, target):
+    def run(add=(), drop=()):
+        result = enforce_custom_rules(spark, small_shop, target, add, drop)
+        return rows_of(result, "rule_name", "outcome", "rejected_requests")
+
+    outcomes = run((NOT_CHEAP, SMALL_STOCK))
+    assert outcomes == [("not_cheap", "enforced", 2), ("small_stock", "refused", 0)]
+    blocking = stored(spark, target, blocking_rows_of(PRODUCTS), "product_id", "broken_rules")
+    assert blocking == [(5, ["small_stock"])]
+
+    assert run() == [("not_cheap", "enforced", 2)]
+    failed = stored(spark, target, FAILED_REQUESTS, "request_id", "price", "broken_rules")
+    assert failed == [(2, "5", ["not_cheap"]), (3, "5", ["not_cheap"])]
+    assert stored(spark, target, PASSED_REQUESTS, "request_id") == [(1,), (4,), (5,), (6,)]
+    with pytest.raises(ValueError, match="already is a rule named not_cheap"):
+        run([NOT_CHEAP._replace(condition="price >= 1")])
+
+    assert run(drop=["not_cheap"]) == [("not_cheap", "dropped", 0)]
+    assert run() == [] and len(stored(spark, target, PASSED_REQUESTS)) == 6
+
+
+def test_the_audit_and_the_setup_take_a_callers_rules(spark, own_shop, target):
+    enforce_custom_rules(spark, own_shop, own_shop, add=[NOT_CHEAP])
+    audit = audit_constraints(spark, own_shop, rules=[SMALL_STOCK])
+    findings = rows_of(audit, "rule_text", "column_name", "violations")
+    assert {("price >= 10", "price", 0), ("stock * price < 5000", "stock", 1)} < set(findings)
+    with pytest.raises(RuleViolation):
+        audit_constraints(spark, own_shop, enforce=["small_stock"], rules=[SMALL_STOCK])
+
+    shop_setup_load(spark, own_shop, target, rules=[SMALL_STOCK])
+    refused = stored(spark, target, quarantine_of(PRODUCTS), "product_id", "broken_rules")
+    assert refused == [(5, ["shop_products.category_id.foreign_key", "small_stock"])]

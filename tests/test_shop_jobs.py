@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.plans import scans_of
 from tests.support.tables import in_order, rows_of, stored, write_tables
-from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES
+from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDER_TABLES, ORDERS, PRODUCTS, SHOP_TABLES
 from tillhouse.model.table import SchemaMismatch
 from tillhouse.plans.constraints import ENFORCED_RULES
 from tillhouse.plans.shop import jobs, maintenance
@@ -43,6 +44,13 @@ def test_setup_splits_every_table_into_sound_and_quarantined_rows(spark, awkward
     assert (["shop_orders.customer_id.foreign_key", "shop_orders.status.check"],) in reasons
 
 
+def test_setup_reads_the_lines_once_and_their_keys_once_more(spark, awkward, target, written):
+    jobs.shop_setup_load(spark, awkward, target)
+    scans = [scan for rows in written for scan in scans_of(rows, "item_id")]
+    of_lines = [scan for scan in scans if ORDER_ITEMS.name in scan]
+    assert sorted("unit_price" in scan for scan in of_lines) == [False, True]
+
+
 def test_setup_stores_nothing_if_a_source_has_the_wrong_schema(spark, tmp_path, target):
     source = write_tables(tmp_path / "source", {})
     path = f"{source}/{ORDERS.name}.parquet"
@@ -66,6 +74,7 @@ def test_each_request_is_stored_or_quarantined_once(spark, awkward, target, adde
 
 
 def test_batches_store_orders_and_lines_together(spark, awkward, target, added, crash):
+    Database(spark, awkward).open_target(target, copies=ORDER_TABLES)
     with crash(ORDER_ITEMS):
         jobs.commit_order_batches(spark, awkward, target)
     assert added(ORDERS) == added(ORDER_ITEMS) == []
@@ -87,6 +96,7 @@ def test_batches_store_orders_and_lines_together(spark, awkward, target, added,
 
 
 def test_a_sale_stores_its_order_and_its_line_or_neither(spark, awkward, target, added, crash):
+    Database(spark, awkward).open_target(target, copies=ORDER_TABLES)
     with crash(ORDERS):
         jobs.register_sales(spark, awkward, target)
     assert added(ORDERS) == added(ORDER_ITEMS) == []
@@ -128,11 +138,40 @@ def test_a_repeated_update_changes_nothing(spark, awkward, target, job, table, u
 def test_totals_of_chosen_orders_are_recomputed_unless_they_do_not_fit(spark, tmp_path):
     orders = [(key, 1, date(2024, 1, 1), "pending", 1) for key in (1, 2, 3, 4)]
     items = [(1, 1, 1, 2, Decimal("0.75")), (2, 2, 1, 2, 50_000_000), (3, 4, 1, 1, 9)]
-    shop = Database(spark, write_tables(tmp_path, {ORDERS: orders, ORDER_ITEMS: items}))
-    maintenance.recompute_totals(shop, only=F.col("order_id") < 4)
+    shop = write_tables(tmp_path, {ORDERS: orders, ORDER_ITEMS: items})
+    jobs.recompute_order_totals(spark, shop, shop, only="order_id < 4")
     totals = [(1, Decimal("1.50")), (2, 1), (3, None), (4, 1)]
-    assert rows_of(shop.read(ORDERS), "order_id", "total") == totals
-    assert rows_of(shop.read(maintenance.OVERSIZED_ORDERS)) == [(2, 1, 100_000_000)]
+    assert stored(spark, shop, ORDERS, "order_id", "total") == totals
+    assert stored(spark, shop, maintenance.OVERSIZED_ORDERS) == [(2, 1, 100_000_000)]
+
+
+def test_bad_lines_leave_together_with_their_share_of_the_totals(spark, tmp_path, crash):
+    orders = [(key, 1, date(2024, 1, 1), "pending", 1) for key in (1, 2, 3, 4, 5)]
+    sound = [(1, 1, 1, 2, 4), (2, 3, 1, 1, 60_000_000), (3, 3, 1, 1, 60_000_000), (4, 4, 1, 1, 9)]
+    bad = [(5, 1, 1, 0, 4), (6, 2, 9, 1, 4), (7, 3, 1, 2, 60_000_000), (8, 77, 1, -1, 4)]
+    tables = {ORDERS: orders, ORDER_ITEMS: sound + bad, PRODUCTS: [(1, "Saw", 1, 30, 5)]}
+    shop = write_tables(tmp_path, tables)
+    with crash(ORDERS):
+        jobs.remove_bad_order_lines(spark, shop, shop)
+    assert stored(spark, shop, ORDER_ITEMS) == sound + bad
+
+    assert rows_of(jobs.remove_bad_order_lines(spark, shop, shop).drop("old_total")) == [
+        (1, 1, 1, 8),
+        (2, 1, 0, None),
+        (3, 1, 2, 1),
+        (4, 0, 1, 1),
+        (5, 0, 0, 1),
+    ]
+    assert stored(spark, shop, maintenance.OVERSIZED_ORDERS) == [(3, 1, 120_000_000)]
+    again = jobs.remove_bad_order_lines(spark, shop, shop)
+    assert again.where("removed_lines > 0 OR NOT total <=> old_total").isEmpty()
+    assert stored(spark, shop, ORDER_ITEMS) == sound
+    assert stored(spark, shop, maintenance.REMOVED_ITEMS, "item_id", "reason") == [
+        (5, "bad_quantity"),
+        (6, "unknown_product"),
+        (7, "overflow"),
+        (8, "bad_quantity"),
+    ]
 
 
 def test_a_stopped_purge_is_finished_by_the_next_and_orphans_no_line(spark, awkward, target, crash):
@@ -140,6 +179,7 @@ def test_a_stopped_purge_is_finished_by_the_next_and_orphans_no_line(spark, awkw
         orders = {key for (key,) in stored(spark, root, ORDERS, "order_id")}
         return [line for line in stored(spark, root, ORDER_ITEMS) if line[1] not in orders]
 
+    Database(spark, awkward).open_target(target, copies=ORDER_TABLES)
     with crash(ORDER_ITEMS):
         jobs.purge_void_orders(spark, awkward, target)
     assert orphans(target) == orphans(awkward)

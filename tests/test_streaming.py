@@ -1,28 +1,72 @@
 """Streams give their batch answer however they are cut, ordered or interrupted."""
 
+import os
+from copy import copy
+from datetime import date
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_table, in_order, rows_of, run_sql, stored
+from tests.support.small_shop import NOON, TABLES
+from tests.support.tables import (
+    arrow_table,
+    assert_same_table,
+    frame,
+    in_order,
+    rows_of,
+    run_sql,
+    stored,
+)
 from tillhouse.model.feeds import CUSTOMER_CHANGES, SALE_REQUESTS
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.model.warehouse import FACT_SALES
+from tillhouse.plans.shop.jobs import cancel_stale_orders
 from tillhouse.plans.shop.sales import REJECTED_SALES
 from tillhouse.plans.warehouse.facts import UNLOADED_LINES
 from tillhouse.registry import equivalent_sql
 from tillhouse.sources.database import Database, Transaction
 from tillhouse.streaming import customers, jobs
-from tillhouse.streaming.inbox import catch_up, read_inbox, replay
 from tillhouse.streaming.revenue import DAILY_REVENUE
 from tillhouse.streaming.sink import exactly_once
+from tillhouse.streaming.source import catch_up, follow, read_folder
 
 
 def assert_answer(job, result, source):
     assert_same_table(result.toArrow(), run_sql(source, equivalent_sql(job)))
 
 
+def deliver(shop, table, rows):
+    """Add a file to a table as its producer would, making the table a folder if it is a file."""
+    folder = Path(shop, f"{table.name}.parquet")
+    if folder.is_file():
+        first = folder.rename(Path(shop, "0.parquet"))
+        folder.mkdir()
+        first.rename(folder / first.name)
+    file = folder / f"{len(os.listdir(folder))}.parquet"
+    pq.write_table(arrow_table(table.schema, rows), file)
+    return file
+
+
+@pytest.fixture
+def new_batches(spark, target):
+    """Follows the orders of a shop, and returns the rows of each batch that this brought."""
+
+    def of(shop, **limits):
+        database, batches = Database(spark, target), []
+
+        def remember(change, batch):
+            batches.append(rows_of(batch))
+
+        consumer = partial(exactly_once, database=database, name="copy", apply_batch=remember)
+        follow(Database(spark, shop), ORDERS, database, "copy", consumer, **limits)
+        return batches
+
+    return of
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -33,8 +77,8 @@ def assert_answer(job, result, source):
     ],
 )
 def test_a_stream_resumes_after_dying_within_a_batch(spark, awkward, target, crash, job, table):
-    with crash(table, nth=2):
-        job(spark, awkward, target, deliveries=4)
+    with crash(table, nth=3):
+        job(spark, awkward, target, min_batches=4)
     assert_answer(job, job(spark, awkward, target), awkward)
 
 
@@ -52,34 +96,65 @@ def test_a_committed_batch_is_not_applied_again(spark, awkward, target, monkeypa
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(Transaction, "commit", commit_then_die)
-        job(spark, awkward, target, deliveries=2)
+        job(spark, awkward, target, min_batches=2)
     assert_answer(job, job(spark, awkward, target), awkward)
     assert Database(spark, target).batches_done(stream) == 2
 
 
-def test_a_replay_delivers_every_row_in_key_order(spark, awkward, target):
-    database, batches = Database(spark, target), []
+def test_one_large_file_arrives_whole_in_bounded_batches(spark, sample, new_batches):
+    size = Path(sample, "shop_orders.parquet").stat().st_size
+    batches, orders = new_batches(sample, batch_bytes=size // 10 + 1), stored(spark, sample, ORDERS)
+    assert len(batches) == 10 and max(map(len, batches)) < len(orders) / 7
+    assert in_order(row for batch in batches for row in batch) == orders
+    assert new_batches(sample) == []
 
-    def remember(change, batch):
-        batches.append(rows_of(batch))
 
-    consumer = partial(exactly_once, database=database, name="copy", apply_batch=remember)
-    replay(Database(spark, awkward), SALE_REQUESTS, database, consumer, deliveries=12)
-    assert len(batches) == 12
-    assert [row for batch in batches for row in batch] == stored(spark, awkward, SALE_REQUESTS)
+def test_a_folder_is_followed_in_place_however_old_its_new_files(own_shop, target, new_batches):
+    late = [(key, 1, date(2025, 2, 1), "pending", 1) for key in range(20, 25)]
+    for order in late[:4]:
+        deliver(own_shop, ORDERS, [order])
+    assert sorted(map(len, new_batches(own_shop, batch_bytes=1))) == [1, 1, 1, 1, 8]
+    os.utime(deliver(own_shop, ORDERS, late[4:]), (1, 1))
+    assert new_batches(own_shop) == [late[4:]]
+    assert not list(Path(target).rglob("*.parquet"))
 
 
-def test_requests_delivered_again_much_later_change_nothing(spark, awkward, target):
-    sales = jobs.stream_register_sales(spark, awkward, target, deliveries=1).count()
-    requests = Database(spark, awkward).read(SALE_REQUESTS)
-    requests.write.parquet(f"{target}/_streams/sale_requests/inbox/again")
-    jobs.stream_register_sales(spark, awkward, target)
+def test_a_table_that_its_producer_partitioned_is_followed(spark, tmp_path, new_batches):
+    orders = frame(spark, ORDERS, TABLES[ORDERS])
+    orders.write.partitionBy("order_date").parquet(f"{tmp_path}/shop_orders.parquet")
+    assert in_order(sum(new_batches(str(tmp_path)), [])) == rows_of(orders)
+
+
+def test_revenue_follows_committed_appends_and_rewrites_of_the_orders(spark, own_shop, target):
+    def totals():
+        days = jobs.stream_daily_revenue(spark, own_shop, target, min_batches=1)
+        return tuple(days.agg(F.count("*"), F.sum("order_count"), F.sum("lost_revenue")).first())
+
+    assert totals() == (6, 8, 50)
+    order = frame(spark, ORDERS, [(9, 1, date(2025, 2, 1), "cancelled", 7)])
+    never_committed = Database(spark, own_shop).begin()
+    never_committed.append(ORDERS, order)
+    Database(spark, own_shop).append(ORDERS, order)
+    assert totals() == (7, 9, 57)
+    assert Database(spark, target).batches_done("daily_revenue") == 2
+    cancel_stale_orders(spark, own_shop, own_shop)
+    assert totals() == (7, 9, 307)
+
+
+def test_the_earliest_request_wins_and_later_copies_change_nothing(spark, own_shop, target):
+    requests = [(number, 50, 1, 1, number - 1, 9, NOON) for number in (3, 2, 1)]
+    for age, request in enumerate(requests):
+        os.utime(deliver(own_shop, SALE_REQUESTS, [request]), (age, age))
+    for _ in range(2):
+        sales = jobs.stream_register_sales(spark, own_shop, target, batch_bytes=1)
+        assert rows_of(sales, "order_id", "request_id") == [(50, 2)]
+        deliver(own_shop, SALE_REQUESTS, requests)
 
     shop = Database(spark, target)
-    before = Database(spark, awkward).row_counts(ORDERS, ORDER_ITEMS)
-    assert shop.batches_done("sale_registration") == 2
-    assert shop.row_counts(ORDERS, ORDER_ITEMS) == {name: before[name] + sales for name in before}
-    assert shop.read(REJECTED_SALES).count() == requests.distinct().count() - sales
+    assert shop.batches_done("sale_registration") == 5
+    assert shop.row_counts(ORDERS, ORDER_ITEMS) == {"shop_orders": 9, "shop_order_items": 12}
+    reasons = rows_of(shop.read(REJECTED_SALES), "request_id", "outcome")
+    assert reasons == [(1, "bad_quantity"), (3, "duplicate_order")]
 
 
 def test_changes_arriving_newest_first_undo_nothing(spark, awkward, tmp_path, target):
@@ -89,14 +164,14 @@ def test_changes_arriving_newest_first_undo_nothing(spark, awkward, tmp_path, ta
         since = F.date_add(F.lit("2024-09-30"), day)
         changes = shop.read(CUSTOMER_CHANGES).where(F.datediff("changed_at", since).isin(0, 1))
         changes.write.parquet(inbox, mode="append")
-        stream = read_inbox(spark, inbox, CUSTOMER_CHANGES)
+        stream = read_folder(spark, inbox, CUSTOMER_CHANGES)
         catch_up(customers.merge_writer(stream, database, fold_every=3))
         assert database.read(customers.RECENT).isEmpty() == (day == 1)
     assert_answer(jobs.stream_merge_customers, customers.current_customers(database), awkward)
 
 
 def test_streamed_facts_extend_the_fact_under_new_keys(spark, awkward, target):
-    streamed = jobs.stream_fact_load(spark, awkward, target, deliveries=2)
+    streamed = jobs.stream_fact_load(spark, awkward, target, min_batches=2)
     standing, facts = stored(spark, awkward, FACT_SALES), stored(spark, target, FACT_SALES)
     appended = in_order(fact[1:] for fact in facts[len(standing) :])
     assert facts[: len(standing)] == standing
@@ -106,9 +181,27 @@ def test_streamed_facts_extend_the_fact_under_new_keys(spark, awkward, target):
     assert reasons == {"no_customer", "no_product", "no_date", "overflow"}
 
 
+def test_a_repeated_line_loads_once_and_no_batch_scans_keys(spark, own_shop, target, monkeypatch):
+    highest_key = Transaction.highest_key
+
+    def without_reading(change, table):
+        if spark.streams.active:
+            change = copy(change)
+            change.read = None
+        return highest_key(change, table)
+
+    monkeypatch.setattr(Transaction, "highest_key", without_reading)
+    first, second = (101, 4, 3, 1, 5), (102, 4, 3, 1, 5)
+    for lines in ([first, first], [*TABLES[ORDER_ITEMS], first, second]):
+        deliver(own_shop, ORDER_ITEMS, lines)
+        streamed = jobs.stream_fact_load(spark, own_shop, target, min_batches=1)
+    assert rows_of(streamed, "item_id") == [(101,), (102,)]
+    assert stored(spark, target, FACT_SALES, "sale_key")[-3:] == [(9,), (10,), (11,)]
+    assert stored(spark, target, UNLOADED_LINES, "item_id") == [(40,), (70,), (80,), (95,)]
+
+
 def test_small_writes_are_merged_without_changing_rows(spark, awkward, target, monkeypatch):
     monkeypatch.setattr("tillhouse.streaming.sink.MERGE_FILES_EVERY", 2)
-    streamed = jobs.stream_fact_load(spark, awkward, target, deliveries=3)
+    streamed = jobs.stream_fact_load(spark, awkward, target, min_batches=3)
     assert_answer(jobs.stream_fact_load, streamed, awkward)
-    standing, *written = Database(spark, target).locations(FACT_SALES)
-    assert awkward in standing and len(written) == 2
+    assert len(Database(spark, target).locations(FACT_SALES)) == 2

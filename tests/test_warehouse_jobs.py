@@ -4,7 +4,9 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.plans import plan_of, shuffles_of
 from tests.support.tables import frame, rows_of, stored, write_tables
 from tillhouse.defaults import CALENDAR, RUN_DATE
 from tillhouse.functions.dates import Period
@@ -19,10 +21,13 @@ from tillhouse.model.warehouse import (
     STG_ORDERS,
     STG_SALES,
 )
+from tillhouse.operators.changes import update_where
 from tillhouse.plans.quality import jobs as quality
 from tillhouse.plans.reports import jobs as reports
 from tillhouse.plans.warehouse import jobs
-from tillhouse.plans.warehouse.facts import UNLOADED_LINES
+from tillhouse.plans.warehouse.corrections import UNPOSTED_CORRECTIONS
+from tillhouse.plans.warehouse.dimensions import repair_histories
+from tillhouse.plans.warehouse.facts import UNLOADED_LINES, new_pairs
 from tillhouse.plans.warehouse.load import load_staged, load_warehouse
 from tillhouse.plans.warehouse.staging import stage_orders
 from tillhouse.sources.database import Database
@@ -66,7 +71,8 @@ def sell_a_saw(spark, shop, day):
 
 
 def history(spark, root):
-    return {table.name: stored(spark, root, table) for table in STANDING_TABLES}
+    held = filter(Database(spark, root).holds, STANDING_TABLES)
+    return {table.name: stored(spark, root, table) for table in held}
 
 
 def test_a_first_load_accounts_for_every_line(spark, shop, target):
@@ -117,6 +123,7 @@ def test_old_sales_keep_their_versions_and_new_sales_get_the_new_ones(spark, sho
 def test_a_stopped_load_resumes_to_the_same_warehouse(spark, awkward, tmp_path, target, crash):
     uninterrupted = str(tmp_path / "uninterrupted")
     jobs.warehouse_incremental_load(spark, awkward, uninterrupted)
+    Database(spark, awkward).open_target(target, copies=STANDING_TABLES)
     with crash(FACT_SALES):
         jobs.warehouse_incremental_load(spark, awkward, target)
     expected, standing = history(spark, uninterrupted), history(spark, awkward)
@@ -152,9 +159,11 @@ def test_a_new_version_does_not_adopt_facts_whose_version_is_lost(spark, shop, t
         (jobs.scd1_correct_names, DIM_CUSTOMER),
         (jobs.scd_mixed_customer_changes, DIM_CUSTOMER),
         (jobs.scd2_product_prices, DIM_PRODUCT),
+        (jobs.repair_dimension_versions, DIM_PRODUCT),
     ],
 )
 def test_a_merge_applies_wholly_and_once(spark, sample, target, crash, job, table):
+    Database(spark, sample).open_target(target, copies=[table])
     with crash(table):
         job(spark, sample, target)
     assert stored(spark, target, table) == stored(spark, sample, table)
@@ -167,11 +176,12 @@ def test_a_merge_applies_wholly_and_once(spark, sample, target, crash, job, tabl
 def test_replayed_history_is_sound_and_never_replaces_keys_in_use(spark, awkward, target):
     versions = jobs.scd2_replay_price_history(spark, awkward, target).count()
     keys = stored(spark, target, DIM_PRODUCT, "product_key")
-    assert keys == [(key + 1,) for key in range(versions)]
+    (in_use,) = stored(spark, awkward, FACT_SALES, "product_key")[-1]
+    assert keys == [(in_use + key + 1,) for key in range(versions)]
     Database(spark, target).create(DIM_CUSTOMER)
     assert quality.check_dimension_versions(spark, target).isEmpty()
 
-    Database(spark, awkward).copy_to(target, [FACT_SALES])
+    Database(spark, awkward).open_target(target, copies=[FACT_SALES])
     with pytest.raises(ValueError, match="facts point to the present keys"):
         jobs.scd2_replay_price_history(spark, awkward, target)
 
@@ -190,13 +200,137 @@ def test_staging_and_calendar_keep_nothing_of_an_earlier_run(spark, awkward, sho
 
 def test_reloading_a_day_stages_only_its_late_orders(spark, shop, target):
     day, warehouse = Period.day(date(2024, 1, 5)), Database(spark, target)
-    assert stage_orders(Database(spark, shop), warehouse, day) == 1
+    assert stage_orders(Database(spark, shop), warehouse, day).count() == 1
     first = stored(spark, target, STG_ORDERS)
     sell_a_saw(spark, shop, day.start)
-    assert stage_orders(Database(spark, shop), warehouse, day) == 1
+    assert stage_orders(Database(spark, shop), warehouse, day).count() == 1
 
     for _ in range(2):
         staged = jobs.backfill_order_staging(spark, shop, target, daily_loads=())
     flags = [(1, False), (2, True), (3, True), (4, True), (9, False)]
     assert rows_of(staged, "order_id", "backfilled") == flags
     assert rows_of(staged)[:1] == first
+
+
+def test_versions_close_and_open_together_or_not_at_all(spark, own_shop, crash):
+    before = stored(spark, own_shop, DIM_CUSTOMER)
+    with crash(DIM_CUSTOMER):
+        jobs.scd2_new_customer_versions(spark, own_shop, own_shop)
+    assert stored(spark, own_shop, DIM_CUSTOMER) == before
+    jobs.scd2_new_customer_versions(spark, own_shop, own_shop)
+    active = stored(spark, own_shop, DIM_CUSTOMER, "customer_key", "is_active")
+    assert active == [(1, False), (2, False), (3, False), (4, True), (5, True)]
+
+
+def test_a_repair_reports_its_changes_and_leaves_no_overlap_or_gap(spark, awkward, target):
+    warehouse = Database(spark, awkward).open_target(target, (DIM_CUSTOMER, DIM_PRODUCT))
+    changed = repair_histories(warehouse)
+    assert changed == {
+        name: len(set(stored(spark, target, table)) - set(stored(spark, awkward, table)))
+        for name, table in (("customer", DIM_CUSTOMER), ("product", DIM_PRODUCT))
+    }
+    faults = quality.check_dimension_versions(spark, target)
+    assert faults.where("overlap_count + gap_count > 0 OR active_versions > 1").isEmpty()
+    assert repair_histories(warehouse) == {"customer": 0, "product": 0}
+
+
+def test_only_loadable_lines_are_sorted_and_the_fact_is_shuffled_twice(
+    spark, shop, target, written, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    jobs.warehouse_first_load(spark, shop, target)
+    [keyed] = [plan_of(rows) for rows in written if {"item_id", "_slice"} <= set(rows.columns)]
+    assert "EqualTo(outcome,loaded)" in keyed
+
+    warehouse = Database(spark, target)
+    pairs = new_pairs(*warehouse.read_each(STG_SALES, FACT_SALES, DIM_PRODUCT))
+    assert shuffles_of(pairs, "fact_sales") == [2] and rows_of(pairs) == [(3, 2)]
+    jobs.warehouse_incremental_load(spark, shop, target)
+    set_aside = Database(spark, target).locations(UNLOADED_LINES)
+    assert set_aside[:1] == warehouse.locations(UNLOADED_LINES)
+
+
+def test_a_retry_needs_no_shop_and_survives_a_stop(spark, shop, target, crash):
+    def retry():
+        retried = jobs.warehouse_retry_unloaded(spark, target, target, load_first=False)
+        return rows_of(retried, "item_id", "outcome", "sale_key")
+
+    jobs.warehouse_first_load(spark, shop, target)
+    with crash(UNLOADED_LINES):
+        retry()
+    assert retry() == [(5, "overflow", None), (6, "loaded", 5)]
+    assert retry() == [(5, "overflow", None)]
+    counts = Database(spark, target).row_counts(DIM_DATE, FACT_SALES, UNLOADED_LINES)
+    assert counts == {"dim_date": 366 + 365, "fact_sales": 5, "unloaded_lines": 1}
+
+
+def test_weekday_revenue_covers_all_years_through_the_stored_calendar(spark, shop, target):
+    jobs.warehouse_retry_unloaded(spark, shop, target)
+    warehouse = Database(spark, target)
+    renamed = warehouse.read(DIM_DATE).withColumn("weekday_name", F.substring("weekday_name", 1, 2))
+    warehouse.replace(DIM_DATE, renamed.where("date_key <> 20241231"))
+    assert rows_of(reports.weekday_revenue(spark, target)) == [
+        (2024, 1, "Fr", 58, 3),
+        (2024, 4, "Tuesday", 8, 1),
+        (2025, 1, "Th", 8, 1),
+    ]
+    assert reports.weekday_revenue(spark, target, Period.year(2025)).count() == 1
+
+
+def test_the_fact_check_names_what_was_edited_in_any_year(spark, shop, target):
+    def findings(**options):
+        found = quality.check_fact_sales(spark, shop, target, **options).where("order_id = 3")
+        return rows_of(found, "finding", "differences")
+
+    jobs.warehouse_first_load(spark, shop, target)
+    assert (findings(), findings(period=CALENDAR)) == ([("not_loaded", None)], [])
+    jobs.warehouse_retry_unloaded(spark, target, target, load_first=False)
+    assert findings() == []
+
+    warehouse = Database(spark, target)
+    sound = warehouse.read(FACT_SALES)
+    for column, value, difference in [
+        ("quantity", 5, "quantity"),
+        ("quantity", None, "quantity"),
+        ("amount", 9, "amount"),
+        ("date_key", 20240702, "day"),
+        ("customer_key", 2, "customer"),
+        ("customer_key", 99, "customer"),
+    ]:
+        edited = update_where(sound, F.col("order_id") == 3, {column: F.lit(value)})
+        warehouse.replace(FACT_SALES, edited)
+        assert findings() == [("differs", difference)]
+
+
+def test_corrections_are_posted_wholly_and_once(spark, own_shop, crash):
+    huge = frame(spark, ORDER_ITEMS, [(11, 1, 1, 2, 60_000_000)])
+    Database(spark, own_shop).append(ORDER_ITEMS, huge)
+    standing = stored(spark, own_shop, FACT_SALES)
+    with crash(UNPOSTED_CORRECTIONS):
+        jobs.warehouse_post_corrections(spark, own_shop, own_shop)
+    assert stored(spark, own_shop, FACT_SALES) == standing
+
+    for posted in (3, 0):
+        corrections = jobs.warehouse_post_corrections(spark, own_shop, own_shop)
+        assert rows_of(corrections, "posted") == [(False,)] + [(True,)] * posted
+    assert stored(spark, own_shop, FACT_SALES)[:-3] == standing
+    unposted = stored(spark, own_shop, UNPOSTED_CORRECTIONS)
+    assert unposted == [(1, 1, 1, 20240105, 1, 2, 120_000_000)]
+    loaded = quality.check_fact_sales(spark, own_shop).where("facts > 0")
+    assert rows_of(loaded, "order_id", "product_id", "finding") == [
+        (1, 1, "differs"),
+        (1, 3, "offset"),
+        (4, 6, "offset"),
+        (6, 1, "offset"),
+    ]
+
+
+def test_a_stopped_night_keeps_the_log_of_its_finished_steps(spark, small_shop, target, crash):
+    with crash(STG_SALES):
+        jobs.nightly_run_log(spark, small_shop, target)
+    log = jobs.nightly_run_log(spark, small_shop, target, runs=1).where("logged_at IS NOT NULL")
+    affected = [row[::2] for row in rows_of(log, "run_no", "step_no", "affected_rows")]
+    assert affected == [(1, 1), (1, 7), (2, 0), (2, 0), (2, 6), (2, 1), (2, 1), (2, 1)]
+    tables = (ORDERS, STG_ORDERS, STG_SALES, *STANDING_TABLES)
+    sizes = dict(rows_of(log.where("run_no = 2"), "table_name", "stored_rows"))
+    assert Database(spark, target).row_counts(*tables) == sizes
