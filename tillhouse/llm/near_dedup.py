@@ -5,8 +5,8 @@
    there. Crowded nodes branch again. Independent trees are grown until the recall is reached.
 3. Small nodes are compared exhaustively, first by sketch. Documents that come near one another are
    then compared on their full sets. A task emits a spanning forest of its links, never the pairs.
-4. A crowded node whose documents are nearly similar enough on average is a mass of near copies,
-   which branching would only multiply. It is compared in blocks, which joins most of it into one
+4. A crowded node whose documents are very similar on average is a mass of near copies, which
+   branching would only multiply. It is compared in blocks, which joins most of it into one
    component; what stays outside is then compared with all of it. The same goes for a node that is
    still crowded at the greatest depth. No pair that could join two components is skipped.
 
@@ -38,9 +38,8 @@ from tillhouse.sources.scratch import pin, temporary_pins
 
 # A document takes up one place in a node for each so many shingles, which bounds a node's text.
 SHINGLES_PER_PLACE = 1024
-# A node stops branching once its mean similarity, in a sample of this size, is this near the bound.
+# The documents from which a crowded node's mean similarity is estimated.
 LIKENESS_SAMPLE = 48
-NEARLY_SIMILAR = 0.85
 # The blocks of this many of a document's crowded nodes suffice to tie the blocks together.
 BLOCKS_PER_DOCUMENT = 2
 _MEMBER = ["node", "doc_id", "places", "sketch"]
@@ -81,6 +80,15 @@ class ChosenPath:
         chances, allowed = _binomial(self.similarity), 0.99 * (1 - self.recall)
         return next(trees for trees in count(1) if chances @ (1 - together) ** trees <= allowed)
 
+    @property
+    def mass_similarity(self) -> float:
+        """The mean similarity from which it is cheaper to compare a node than to branch it.
+
+        Each level leaves that mean, divided by `similarity`, of the pairs. A mass is compared once,
+        whereas its branches would be compared in every tree.
+        """
+        return self.similarity * self.trees ** (-1 / max(self.max_depth - 1, 1))
+
     @cached_property
     def max_sketch_differences(self) -> int:
         """Sketches take the hundredth of the allowed misses that the trees leave."""
@@ -183,7 +191,7 @@ def _nodes_of_near_copies(members: DataFrame, join: ChosenPath) -> DataFrame:
 
     def if_alike(sample: pa.Table) -> pa.Table:
         tokens = from_binary(sample["tokens"], np.uint16).values.reshape(len(sample), -1)
-        is_alike = minhash.mean_similarity(tokens) >= NEARLY_SIMILAR * join.similarity
+        is_alike = minhash.mean_similarity(tokens) >= join.mass_similarity
         return sample.select(["node"])[: int(is_alike)]
 
     share = LIKENESS_SAMPLE * F.col("places") / F.col("load")
