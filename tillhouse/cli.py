@@ -16,7 +16,7 @@ from tillhouse.functions.dates import Period
 from tillhouse.functions.labels import Bands
 from tillhouse.plans.adhoc import run_sql
 from tillhouse.plans.constraints import CustomRule
-from tillhouse.registry import JOBS
+from tillhouse.registry import JOBS, Job
 from tillhouse.session import session_builder
 
 COMMANDS = {**JOBS, "sql": run_sql}
@@ -34,22 +34,23 @@ FOLDER_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Job] = COMMANDS) -> None:
+    options = vars(build_parser(commands).parse_args(argv))
     name = options.pop("job")
     delivery = {option: options.pop(option) for option in ("where", "order_by", "output", "show")}
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
     spark = session_builder(f"tillhouse {name}").getOrCreate()
-    _deliver(COMMANDS[name](spark, **options), **delivery)
+    _deliver(commands[name](spark, **options), **delivery)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a shop or warehouse job.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+def build_parser(commands: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job.")
+    parsers = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in commands.items():
+        summary = job.__doc__.replace("%", "%%")
+        command = parsers.add_parser(name, help=summary, description=job.__doc__)
         command.add_argument("source", help="folder of the database to read")
         command.add_argument("--where", help="keep the result rows that meet this SQL condition")
         command.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="sort the rows")
