@@ -1,10 +1,13 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support.tables import frame, rows_of
+from tillhouse.cli import build_parser, main
+from tillhouse.llm.jobs import JOBS
 from tillhouse.llm.token_files import read_token_files
 from tillhouse.sources.scratch import pin
 
@@ -59,3 +62,9 @@ def test_odd_rows_reach_the_token_files(spark, tables, target):
 
 def test_no_documents_give_no_rows(spark, tables):
     assert rows_of(corpus_pipeline.run(spark, tables([]))) == []
+
+
+def test_every_job_is_a_command(spark, sample, target, capsys):
+    assert all(name in build_parser(JOBS).format_help() for name in JOBS)
+    main(["page_archives", sample, "--target", target, "--show", "1"], JOBS)
+    assert "|response" in capsys.readouterr().out and list(Path(target).glob("*.warc.zst"))

@@ -151,3 +151,20 @@ def write_and_list_tokens(
     write_token_files(docs, target, tokenizer_file, END_ID)
     stored = read_token_files(docs.sparkSession, target)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_sample,
+        exact_duplicates,
+        near_duplicates,
+        benchmark_leaks,
+        secret_spans,
+        license_labels,
+        language_model_scores,
+        source_mix,
+        token_shards,
+        page_archives,
+    )
+}
