@@ -46,8 +46,8 @@ def assert_scores(scores, expected):
     assert [row[5:] for row in found] == [pytest.approx(row[5:], rel=1e-9) for row in expected]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_many_blocks_and_shards_give_the_interpolated_model(spark, order):
+@pytest.mark.parametrize(("order", "fan_in"), [(1, 99), (2, 3), (3, 8), (5, 99)])
+def test_many_blocks_and_cohorts_give_the_interpolated_model(spark, order, fan_in):
     rows = [(key, edited(prose(key % 9, 3 + key % 9 * 50), key, key % 4)) for key in range(60)]
     rows += [(60, ""), (61, ""), (62, "ba"), (63, "BA ba ba"), (64, "unseen words only")]
     scores = score_documents(
@@ -56,7 +56,8 @@ def test_many_blocks_and_shards_give_the_interpolated_model(spark, order):
         order=order,
         prior=2.5,
         block_bytes=4_000,
-        shard_ngrams=1_000,
+        task_ngrams=1_000,
+        fan_in=fan_in,
     )
     assert_scores(scores, by_formula(rows, lambda key: key % 4 == 0, order, 2.5))
 

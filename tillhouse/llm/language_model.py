@@ -1,16 +1,15 @@
 """Scoring documents with an n-gram language model that is learnt from the whole corpus.
 
 The model keeps every n-gram and grows with the corpus, so no machine ever holds it. Documents are
-packed into blocks of a few megabytes instead. Each block sends its distinct n-grams, with its
-own training counts, to the shards that own them, and gets the corpus-wide counts back. From those
-it builds the part of the backoff automaton that its texts can reach, and runs them through it.
+packed into blocks of a few megabytes instead. Each block trades the training counts of its own
+distinct n-grams for their corpus-wide counts (see `counting`). From those it builds the part of the
+backoff automaton that its texts can reach, and runs them through it.
 
-A frequent n-gram costs one entry per block. N-grams are known by 64-bit hashes.
+N-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
@@ -21,16 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_true
-from tillhouse.llm.arrays import (
-    GOLDEN,
-    Ragged,
-    from_binary,
-    from_varints,
-    run_offsets,
-    to_binary,
-    to_varints,
-)
+from tillhouse.llm.arrays import GOLDEN, Ragged, from_binary, from_varints, to_varints
 from tillhouse.llm.backoff import BOUNDARY, BackoffAutomaton, NGrams
+from tillhouse.llm.counting import REQUESTS, CountExchange, counts_in
 from tillhouse.llm.documents import doc_id, whole_text
 from tillhouse.llm.tasks import Batches, map_batches, shuffle_files_removed, text_pieces
 from tillhouse.llm.words import hash_ngrams, hash_words
@@ -54,22 +46,23 @@ def score_documents(
     order: int = 3,
     prior: float = 300.0,
     block_bytes: int = 4 << 20,
-    shard_ngrams: int = 1 << 21,
+    task_ngrams: int = 1 << 21,
+    fan_in: int = 1 << 14,
 ) -> DataFrame:
     """One row per row of `docs`, scored by a model of the rows that are not `held_out`.
 
     Tokens are the words between white space, with A-Z in lower case, and one end. The columns are
     `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens` (of the
     whole corpus), `base_score` (log10 probability under add-one unigrams), `score` (under the model
-    of `order`, smoothed with `prior` as `backoff` explains) and `perplexity`. `block_bytes` and
-    `shard_ngrams` bound what a task holds at once and do not change the result.
+    of `order`, smoothed with `prior` as `backoff` explains) and `perplexity`. `block_bytes`,
+    `task_ngrams` and `fan_in` bound what a task holds at once and do not change the result.
 
     A text without words is its end alone, and long texts are scored whole. A row for which
     `held_out` is null trains. Rows with a null or repeated `doc_id` each count as a document.
     Without training rows every score is 0. An empty table gives an empty result.
     """
-    if order < 1 or prior <= 0:
-        raise ValueError("the order and the prior must be positive")
+    if order < 1 or prior <= 0 or fan_in < 2:
+        raise ValueError("the order and the prior must be positive, and the fan-in at least 2")
     is_held_out = F.lit(False) if held_out is None else is_true(held_out)
     texts = docs.select(doc_id(), whole_text(), is_held_out.alias("held_out"))
 
@@ -79,16 +72,17 @@ def score_documents(
     with shuffle_files_removed(docs.sparkSession), temporary_pins() as keep:
         packed = map_batches(texts, pack, _BLOCK)
         blocks = pin(packed.withColumn("block", F.monotonically_increasing_id()))
-        sums = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first()
-        tokens, train_tokens = (value or 0 for value in sums)
-        shards = math.ceil(tokens / shard_ngrams)
-        counts = [pin(_corpus_counts(blocks, n, shards)) for n in range(1, order + 1)]
+        sums = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("train_tokens")).first()
+        senders, tokens, train_tokens = (value or 0 for value in sums)
+        exchange = CountExchange(senders, tokens, task_ngrams, fan_in)
+        # One order at a time, so that only its requests take up disk.
+        counts = [pin(_corpus_counts(blocks, n, exchange)) for n in range(1, order + 1)]
         distinct_tokens = counts[0].agg(F.sum("distinct")).first()[0] or 0
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             return _score_block(block, answers, order, prior, train_tokens, distinct_tokens)
 
-        answered = blocks.groupBy("block").cogroup(stack(counts).groupBy("block"))
+        answered = blocks.groupBy("block").cogroup(stack(counts).groupBy("sender"))
         scores = keep(answered.applyInArrow(score, _SCORES))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -138,46 +132,19 @@ def _pack_block(rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _corpus_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """For each block and shard, the training counts of the n-grams that the block asked about."""
+def _corpus_counts(blocks: DataFrame, n: int, exchange: CountExchange) -> DataFrame:
+    """The answers that tell each block the training counts of its n-grams."""
     contents = blocks.select("block", "held_out", "vocabulary", "tokens")
-    requests = map_batches(
-        contents, partial(_ask, n, shards), "block long, shard long, ngrams binary, counts binary"
-    )
-    answers = requests.groupBy("shard").applyInArrow(
-        _answer, "block long, shard long, counts binary, distinct long"
-    )
-    return answers.withColumn("n", F.lit(n))
+    requests = map_batches(contents, partial(_ask, n, exchange), REQUESTS)
+    return exchange.answer(requests).withColumn("n", F.lit(n))
 
 
-def _ask(n: int, shards: int, batches: Batches) -> Batches:
-    """Shards own ranges of hashes, so their answers, in order, line up with the sorted n-grams."""
+def _ask(n: int, exchange: CountExchange, batches: Batches) -> Batches:
     for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
         block = _Block(row)
         ngrams, ends, which = block.ngrams(n)
         counts = np.bincount(which[block.trains()[ends]], minlength=len(ngrams))
-        owners = (((ngrams >> 32) * np.uint64(shards)) >> 32).view(np.int64)
-        offsets = run_offsets(owners)
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(row["block"][0], len(offsets) - 1),
-                "shard": owners[offsets[:-1]],
-                "ngrams": to_binary(Ragged(ngrams, offsets)),
-                "counts": to_varints(Ragged(counts, offsets)),
-            }
-        )
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """The first answer also tells how many distinct n-grams of training the shard owns."""
-    ngrams = from_binary(requests["ngrams"], np.uint64)
-    which = np.unique(ngrams.values, return_inverse=True)[1]
-    totals = np.bincount(which, from_varints(requests["counts"])).astype(np.int64)
-    return (
-        requests.select(["block", "shard"])
-        .append_column("counts", to_varints(Ragged(totals[which], ngrams.offsets)))
-        .append_column("distinct", [np.pad([np.count_nonzero(totals)], (0, len(requests) - 1))])
-    )
+        yield exchange.ask(row["block"][0].as_py(), ngrams, counts)
 
 
 def _score_block(
@@ -186,7 +153,7 @@ def _score_block(
     block = _Block(row)
 
     def level(n: int) -> NGrams:
-        counts = from_varints(answers.filter(pc.field("n") == n).sort_by("shard")["counts"])
+        counts = counts_in(answers.filter(pc.equal(answers["n"], n)))
         _, positions, which = block.ngrams(n)
         ends, at = np.zeros(len(counts), np.int32), np.zeros(len(block.tokens), np.int32)
         ends[which], at[positions] = positions, which
