@@ -6,13 +6,13 @@ query and retrieves all entries above a threshold. That ignores word order, so t
 verified: how many words of the question and of the answer stand in the passages as they do in the
 item?
 
-Documents are never shuffled. The index is broadcast, in as many parts as keep each one small.
+The index is broadcast, so documents are not shuffled. A benchmark that outgrows the bound on its
+size is indexed in parts, which are broadcast, searched and dropped one after the other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, Ragged, offsets_of, ranges
 from tillhouse.llm.bm25 import BlockMaxIndex, distinct_terms
-from tillhouse.llm.documents import doc_id
-from tillhouse.llm.tasks import per_text
+from tillhouse.llm.documents import ROW_KEY, doc_id, row_hash
+from tillhouse.llm.tasks import ROW_BYTES, per_text
 from tillhouse.llm.words import ALPHANUMERIC, hash_ngrams, hash_words
+from tillhouse.operators.joins import lookup, stack
+from tillhouse.sources.scratch import pin
 
 ENTRY_WORDS = 64
 _LEAKS = "array<struct<item_id:long, question_overlap:double, answer_overlap:double>>"
@@ -67,16 +69,16 @@ def find_leaks(
     repeated `doc_id` are each judged by their text. Without items nothing is contaminated, and
     without documents the result is empty.
     """
-    leaks = _leaks(items, rule or LeakRule(), index_bytes).alias("leaks")
-    contaminated = (F.size("leaks") > 0).alias("contaminated")
-    return docs.select(doc_id(), leaks).select("doc_id", contaminated, "leaks")
+    rows = _with_leaks(docs, items, rule or LeakRule(), index_bytes)
+    return rows.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: LeakRule | None = None, *, index_bytes: int = 4 << 20
 ) -> DataFrame:
     """The rows of `docs`, with all columns, in which `find_leaks` finds nothing."""
-    return docs.where(F.size(_leaks(items, rule or LeakRule(), index_bytes)) == 0)
+    rows = _with_leaks(docs, items, rule or LeakRule(), index_bytes)
+    return rows.where(F.size("leaks") == 0).select("row.*")
 
 
 def plain_words(texts: pa.Array) -> Ragged:
@@ -107,18 +109,20 @@ class _Benchmark:
         last_run = self._words.offsets[item + 1] - rule.run_words
         self._entry_starts, self._entry_runs = starts, np.minimum(stops, last_run + 1) - starts
         entries = Ragged.of(self._words.values[ranges(starts, stops - starts)], stops - starts)
-        self.index = BlockMaxIndex(entries, rule.min_score) if len(entries) else None
+        self._index = BlockMaxIndex(entries, rule.min_score) if len(entries) else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
+        if self._index is None:
+            return self._judge(len(texts), *np.empty((2, 0), np.int64))
         words = plain_words(texts)
         counts = np.maximum((words.sizes - 1) // ENTRY_WORDS, 1)
         text_of = np.repeat(np.arange(len(words)), counts)
         starts = words.offsets[text_of] + ENTRY_WORDS * ranges(0, counts)
         sizes = np.minimum(words.offsets[text_of + 1] - starts, 2 * ENTRY_WORDS)
 
-        terms = self.index.term_numbers(words.values)[ranges(starts, sizes)]
+        terms = self._index.term_numbers(words.values)[ranges(starts, sizes)]
         queries = distinct_terms(np.arange(len(sizes)).repeat(sizes), terms, len(sizes))
-        hits = [np.stack(found[:2]) for found in self.index.search(queries)]
+        hits = [np.stack(found[:2]) for found in self._index.search(queries)]
         passage, entry = np.hstack([np.empty((2, 0), np.int64), *hits])
         passage, word = self._verified_words(words.values, starts, sizes, passage, entry)
         return self._judge(len(words), text_of[passage], word)
@@ -148,7 +152,9 @@ class _Benchmark:
         text, word = np.divmod(np.unique((text << 32) | word), 1 << 32)
         item = np.searchsorted(self._words.offsets, word, "right") - 1
         in_answer = word >= self._words.offsets[item + 1] - self._answer_sizes[item]
-        pairs, pair, verified = np.unique((text << 32) | item, False, True, True)
+        pairs, pair, verified = np.unique(
+            (text << 32) | item, return_inverse=True, return_counts=True
+        )
         of_answer = np.bincount(pair[in_answer], minlength=len(pairs))
 
         text, item = np.divmod(pairs, 1 << 32)
@@ -169,24 +175,39 @@ def _share(part: np.ndarray, whole: np.ndarray) -> pa.Array:
     return pa.array(part / np.maximum(whole, 1), mask=whole == 0)
 
 
-def _leaks(items: DataFrame, rule: LeakRule, index_bytes: int) -> Column:
+def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, index_bytes: int) -> DataFrame:
+    """Each `row` of `docs` with its `leaks`. The last part of the index is searched lazily."""
+
     def found_by(part: Broadcast) -> Column:
         return per_text(lambda texts: part.value.leaks(texts), _LEAKS, F.col("text"))
 
-    parts = (_Benchmark(part, rule) for part in _in_parts(items, index_bytes))
-    share = items.sparkSession.sparkContext.broadcast
-    found = [found_by(share(part)) for part in parts if part.index]
-    return F.sort_array(F.concat(F.array().cast(_LEAKS), *found))
+    def share(part: DataFrame) -> Broadcast:
+        return docs.sparkSession.sparkContext.broadcast(_Benchmark(part.toArrow(), rule))
+
+    *earlier, last = _in_parts(items, index_bytes)
+    found = []
+    for part in map(share, earlier):
+        leak = F.explode(found_by(part)).alias("leak")
+        found.append(pin(docs.select(doc_id(), row_hash(), leak)))
+        part.destroy()
+
+    leaks = found_by(share(last)).alias("leaks")
+    rows = docs.select(F.struct("*").alias("row"), doc_id(), row_hash(), leaks)
+    if found:
+        more = stack(found).groupBy(*ROW_KEY).agg(F.collect_set("leak").alias("more"))
+        both = F.coalesce(F.concat("leaks", "more"), "leaks")
+        rows = lookup(rows, more, ROW_KEY, "left").withColumn("leaks", both)
+    return rows.select("row", "doc_id", F.sort_array("leaks").alias("leaks"))
 
 
-def _in_parts(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
+def _in_parts(items: DataFrame, index_bytes: int) -> list[DataFrame]:
     if {"question", "answer"} <= set(items.columns):
         parts = {"text": ["question", "answer"], "answer": ["answer"]}
     else:
         parts = {"text": ["text"]}
     texts = (F.concat_ws(" ", *columns).alias(name) for name, columns in parts.items())
     items = items.select(F.col("item_id").cast("long").alias("item_id"), *texts).distinct()
-    count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes)
+    size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+    count = math.ceil(size / index_bytes)
     part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    for part in range(count):
-        yield items.where(part_of == part).toArrow().sort_by("item_id")
+    return [items.where(part_of == part) for part in range(count)]
