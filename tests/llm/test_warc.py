@@ -78,6 +78,7 @@ def test_any_zstandard_reader_can_use_the_embedded_dictionary(archive):
 
     assert len(values(b"WARC-Record-ID")) == 201
     assert len(values(b"WARC-Refers-To") & values(b"WARC-Record-ID")) == 100
+    assert values(b"WARC-Refers-To-Target-URI") == {b"about:blank"}
 
 
 def test_a_record_is_read_from_its_offset_alone(spark, target, archive):

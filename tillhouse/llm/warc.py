@@ -98,9 +98,10 @@ def write_archives(
         originals = pin(
             captures.where(F.length("payload") >= min_revisit_bytes)
             .groupBy("content")
-            .agg(F.max("page_id").alias("original_id"), F.count("*").alias("pages"))
+            .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
             .where(F.col("pages") > 1)
-            .drop("pages")
+            .select("content", "original.*")
+            .toDF("content", "original_id", "original_url")
         )
         placed = lookup(captures, broadcast_if_small(originals), "content", "left")
         date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -219,7 +220,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(date, page["page_id"], page["content"]),
         "WARC-Date": date,
-        "WARC-Target-URI": _NOT_IN_A_HEADER.sub(lambda found: quote(found[0]), page["url"]),
+        "WARC-Target-URI": _uri(page["url"]),
         "WARC-Page-ID": page["page_id"],
         "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -230,6 +231,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Type": "revisit",
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(date, original, page["content"]),
+        "WARC-Refers-To-Target-URI": _uri(page["original_url"]),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original,
     }
@@ -244,6 +246,10 @@ def _record_id(*parts: object) -> str:
     return f"<{uuid5(NAMESPACE_URL, '/'.join(map(str, parts))).urn}>"
 
 
+def _uri(url: str) -> str:
+    return _NOT_IN_A_HEADER.sub(lambda found: quote(found[0]), url)
+
+
 def _header(first_line: str, fields: Mapping[str, object]) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE
