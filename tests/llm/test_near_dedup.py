@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, lower_ascii, prose, words_of
 from tests.support.tables import frame, in_order, rows_of
 from tillhouse.llm import jobs
-from tillhouse.llm.components import connected_components
+from tillhouse.llm.components import connected_components, with_further_links
 from tillhouse.llm.near_dedup import ChosenPath, drop_near_duplicates, find_near_duplicates
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
@@ -101,6 +101,8 @@ def test_components_of_long_paths_and_a_star(spark):
     graph = frame(spark, "doc_id long, parent long", [sorted(link)[::-1] for link in links])
     expected = [(key, min(key // 300, 2) * 300) for key in [*range(900), 999] if key % 300]
     assert rows_of(connected_components(graph)) == expected
+    half = connected_components(graph.where("parent % 2 = 0"))
+    assert rows_of(with_further_links(half, graph.where("parent % 2 = 1"))) == expected
 
 
 def test_the_job_agrees_with_all_pairs(spark, sample):

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.functions.columns import differs
+from tillhouse.operators.joins import broadcast_if_small, lookup, stack
 from tillhouse.sources.scratch import pin
 
 
@@ -19,20 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     number, and no task gathers a document's neighbours.
     """
     while True:
-        lowest = broadcast_if_small(pin(links.groupBy("doc_id").agg(F.min("parent").alias("up"))))
-        hooked = lookup(links, lowest, "doc_id")
-        hooked = lookup(hooked, lowest.toDF("parent", "beyond"), "parent", "left")
-        is_hook = F.col("parent") == F.col("up")
-        near = F.when(is_hook, F.col("doc_id")).otherwise(F.col("up"))
-        far = F.coalesce("beyond", "parent")
-        moved = pin(
-            hooked.where(near != far)
-            .groupBy(F.greatest(near, far).alias("doc_id"), F.least(near, far).alias("parent"))
-            .agg(F.bool_or(~is_hook | F.col("beyond").isNotNull()).alias("changed"))
-        )
-        links = moved.drop("changed")
-        if not moved.where("changed").count():
-            return links
+        hooks = pin(links.groupBy("doc_id").agg(F.min("parent").alias("parent")))
+        pointers = broadcast_if_small(hooks)
+        handed_up = _moved_up(links, "doc_id", pointers).where(F.col("doc_id") != F.col("parent"))
+        before = stack([hooks.withColumn("old_parent", F.col("parent")), handed_up])
+        changed = differs("parent", "old_parent").alias("changed")
+        links = pin(_directed(_moved_up(before, "parent", pointers), changed))
+        if not links.where("changed").count():
+            return hooks
+
+
+def with_further_links(parents: DataFrame, links: DataFrame) -> DataFrame:
+    """Update the result of `connected_components`. Only the components take part in the rounds."""
+    pointers = broadcast_if_small(parents)
+    between = _moved_up(_moved_up(links, "doc_id", pointers), "parent", pointers)
+    merged = connected_components(pin(_directed(between)))
+    return pin(_moved_up(parents, "parent", broadcast_if_small(merged)).union(merged))
 
 
 def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -46,3 +49,15 @@ def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         apart = left != right
         left, right = left[apart], right[apart]
     return labels
+
+
+def _moved_up(links: DataFrame, end: str, parents: DataFrame) -> DataFrame:
+    """Replace one end of each link by its parent, where it has one."""
+    known = lookup(links, parents.toDF(end, "up"), end, "left")
+    return known.withColumn(end, F.coalesce("up", end)).drop("up")
+
+
+def _directed(links: DataFrame, *others: Column) -> DataFrame:
+    ends = F.col("doc_id"), F.col("parent")
+    ordered = F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("parent")
+    return links.where(ends[0] != ends[1]).select(*ordered, *others)

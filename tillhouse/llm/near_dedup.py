@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import minhash
 from tillhouse.llm.arrays import Ragged, cuts, from_binary, matrix_to_binary, run_offsets, scramble
-from tillhouse.llm.components import connected_components, local_components
+from tillhouse.llm.components import connected_components, local_components, with_further_links
 from tillhouse.llm.documents import doc_id, repeat_documents, row_hash, uniform, whole_text
 from tillhouse.llm.tasks import PIECE_BYTES, map_groups, per_text, shuffle_files_removed
 from tillhouse.operators.joins import broadcast_if_small, lookup, stack
@@ -108,7 +108,6 @@ def find_near_duplicates(docs: DataFrame, join: ChosenPath | None = None) -> Dat
     under one `doc_id` may join their components. An empty table gives an empty result.
     """
     join = join or ChosenPath()
-    texts = docs.select(doc_id(), whole_text())
     with shuffle_files_removed(docs.sparkSession), temporary_pins() as keep:
         signed = pin(_signed(docs, join))
         is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
@@ -117,15 +116,7 @@ def find_near_duplicates(docs: DataFrame, join: ChosenPath | None = None) -> Dat
             .groupBy("set_hash", "n_shingles", "tokens", "sketch")
             .agg(F.min("doc_id").alias("doc_id"))
         )
-        leaves, masses = _grow_trees(sets, join)
-        if masses:
-            leaves.append(_blocks(stack(masses), join))
-        nodes = stack(leaves).select(*_MEMBER, F.col("doc_id").alias("component"))
-        parents = connected_components(_links(nodes, texts, join))
-        if masses:
-            tiles = _tiles(_with_components(stack(masses).select(*_MEMBER), parents), join)
-            parents = connected_components(parents.union(_links(tiles, texts, join)))
-
+        parents = _join(sets, docs.select(doc_id(), whole_text()), join)
         components = _with_components(sets, parents).select("set_hash", "component")
         placed = signed.withColumn("set_hash", F.when(is_linkable, F.col("set_hash")))
         component = F.coalesce("component", "doc_id")
@@ -159,6 +150,24 @@ def _signed(docs: DataFrame, join: ChosenPath) -> DataFrame:
     return docs.select(doc_id(), row_hash(), signature).select("doc_id", "row_hash", "signature.*")
 
 
+def _join(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
+    """For every document of `sets` that is linked to a smaller one, its component as `parent`."""
+    leaves, masses = _grow_trees(sets, join)
+    if masses:
+        leaves.append(_blocks(stack(masses), join))
+    alone = F.col("doc_id").alias("component")
+    candidates = _candidates(stack(leaves).select(*_MEMBER, alone), join)
+    if not masses:
+        return connected_components(_links(candidates, texts, join))
+
+    # Both rounds of comparisons get their texts from one pass over the corpus.
+    wanted = pin(stack(rows.select("doc_id") for rows in [candidates, *masses]).distinct())
+    texts = pin(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"))
+    parents = connected_components(_links(candidates, texts, join))
+    tiles = _tiles(_with_components(stack(masses).select(*_MEMBER), parents), join)
+    return with_further_links(parents, _links(_candidates(tiles, join), texts, join))
+
+
 def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[list[DataFrame], list[DataFrame]]:
     """The members of the small nodes, and those of the crowded nodes that branch no further."""
     places = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE), F.lit(join.node_size // 2))
@@ -231,10 +240,10 @@ def _tiles(masses: DataFrame, join: ChosenPath) -> DataFrame:
     renamed = lookup(masses, mains, "node").withColumn("node", F.col("main"))
     merged = pin(renamed.select(*_MEMBER, "component").distinct())
 
-    is_outside = F.col("component") != F.col("node")
+    is_outside, side = F.col("component") != F.col("node"), join.node_size // 2
     grids = merged.groupBy("node").agg(
-        F.ceil(F.sum(F.when(is_outside, F.col("places"))) / join.node_size).alias("rows"),
-        F.ceil(F.sum("places") / join.node_size).alias("columns"),
+        F.ceil(F.sum(F.when(is_outside, F.col("places"))) / side).alias("rows"),
+        F.ceil(F.sum("places") / side).alias("columns"),
     )
     members = lookup(merged, broadcast_if_small(pin(grids.dropna())), "node")
 
@@ -259,16 +268,20 @@ def _with_components(rows: DataFrame, parents: DataFrame) -> DataFrame:
     return known.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent")
 
 
-def _links(members: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
-    """Confirmed links that connect whatever is connected within the nodes of `members`."""
-    by_node = members.repartition("node")
-    found = map_groups(by_node, "node", partial(_candidates, join), "group long, doc_id long")
-    candidates = pin(found.distinct())
+def _candidates(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """The documents to compare on their full sets, each in one or more bounded groups."""
+    compare, schema = partial(_compare_sketches, join), "group long, doc_id long"
+    return pin(map_groups(members.repartition("node"), "node", compare, schema).distinct())
+
+
+def _links(candidates: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
+    """Confirmed links that connect whatever is connected within each group of candidates."""
     by_group = texts.join(broadcast_if_small(candidates), "doc_id").repartition("group").distinct()
-    return pin(map_groups(by_group, "group", partial(_confirm, join), "doc_id long, parent long"))
+    compare, schema = partial(_compare_sets, join), "doc_id long, parent long"
+    return pin(map_groups(by_group, "group", compare, schema))
 
 
-def _candidates(join: ChosenPath, nodes: pa.RecordBatch) -> pa.RecordBatch:
+def _compare_sketches(join: ChosenPath, nodes: pa.RecordBatch) -> pa.RecordBatch:
     """Groups of documents that their sketches connect within a node, across components."""
     node, ids, places, component = (
         nodes[name].to_numpy() for name in ("node", "doc_id", "places", "component")
@@ -289,7 +302,7 @@ def _candidates(join: ChosenPath, nodes: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"group": names.repeat(groups.sizes), "doc_id": groups.values})
 
 
-def _confirm(join: ChosenPath, groups: pa.RecordBatch) -> pa.RecordBatch:
+def _compare_sets(join: ChosenPath, groups: pa.RecordBatch) -> pa.RecordBatch:
     """Link each document to the smallest that similar full sets connect it to within its group."""
     ids, texts = groups["doc_id"].to_numpy(), groups["text"]
     similarity = Fraction(join.similarity).limit_denominator(10**6)
