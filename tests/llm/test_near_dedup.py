@@ -1,14 +1,16 @@
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, lower_ascii, prose, words_of
 from tests.support.tables import frame, in_order, rows_of
-from tillhouse.llm import jobs
+from tillhouse.llm import chosen_path, jobs
+from tillhouse.llm.chosen_path import ChosenPath
 from tillhouse.llm.components import connected_components, with_further_links
-from tillhouse.llm.near_dedup import ChosenPath, drop_near_duplicates, find_near_duplicates
+from tillhouse.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -70,10 +72,14 @@ def test_links_between_the_blocks_of_a_crowded_node_are_found(spark):
     assert len(set(check(spark, rows, join).values())) == 60
 
 
-def test_pages_of_one_template_branch_until_their_copies_meet(spark):
+@pytest.mark.parametrize(("node_size", "depths"), [(32, [8]), (6, [2, 8])])
+def test_pages_of_one_template_branch_until_copies_meet(spark, monkeypatch, node_size, depths):
+    monkeypatch.setattr(chosen_path, "_grow", grow := Mock(wraps=chosen_path._grow))
     pages = [f"{prose(4, 60)} {prose(key + 5, 40)}" for key in range(150)]
     rows = list(enumerate(pages + [edited(page, 1, 1) for page in pages[:50]]))
-    assert len(set(check(spark, rows, ChosenPath(node_size=32)).values())) == 150
+    join = ChosenPath(node_size=node_size, max_depth=depths[0])
+    assert len(set(check(spark, rows, join).values())) == 150
+    assert [call.args[1].max_depth for call in grow.mock_calls] == depths
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

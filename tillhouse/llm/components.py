@@ -14,9 +14,9 @@ from tillhouse.sources.scratch import pin
 def connected_components(links: DataFrame) -> DataFrame:
     """Reduce links from `doc_id` to a smaller `parent` until each leads to its component's minimum.
 
-    The result has one row for every linked document but those minima. In each round a document
+    The result has one row for every linked document but those minima. In each step a document
     hooks on to its smallest parent and jumps to that one's parent, and its other links are handed
-    up (Liu and Tarjan, 2019). So a chain takes logarithmically many rounds, the links never grow in
+    up (Liu and Tarjan, 2019). So a chain takes logarithmically many steps, the links never grow in
     number, and no task gathers a document's neighbours.
     """
     while True:
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_further_links(parents: DataFrame, links: DataFrame) -> DataFrame:
-    """Update the result of `connected_components`. Only the components take part in the rounds."""
+    """Update the result of `connected_components`. Only the components take part in its steps."""
     pointers = broadcast_if_small(parents)
     between = _moved_up(_moved_up(links, "doc_id", pointers), "parent", pointers)
     merged = connected_components(pin(_directed(between)))

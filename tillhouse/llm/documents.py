@@ -19,6 +19,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """`whole_text` with the replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def row_hash() -> Column:
     """Tells apart rows whose `doc_id` is null or repeated, by their text."""
     return F.xxhash64(whole_text()).alias("row_hash")

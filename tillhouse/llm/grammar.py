@@ -1,7 +1,7 @@
 """Re-Pair grammar compression of token ids (Larsson and Moffat, 2000).
 
-Frequent pairs of adjacent symbols are replaced by new symbols, again and again. Each round replaces
-a batch of the most frequent pairs rather than one, so a shard takes about ten array passes. Where
+Frequent pairs of adjacent symbols are replaced by new symbols, again and again. Each step replaces
+a batch of the most frequent pairs rather than one, so a shard takes about ten such steps. Where
 two occurrences overlap, the more frequent pair goes first, as it would have done alone.
 """
 
@@ -17,7 +17,7 @@ from tillhouse.llm.arrays import GOLDEN, offsets_of, ranges
 MIN_USES = 5
 FIRST_BATCH = 1024
 BATCH_GROWTH = 3
-# Compression ends when a round with the largest batch saves less than this share of the symbols.
+# Compression ends when a step with the largest batch saves less than this share of the symbols.
 MIN_SAVING = 0.01
 _TABLE_BITS = 18
 _NO_RULE = (1 << 15) - 1
@@ -77,7 +77,7 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
 def _replace_pairs(
     sequence: np.ndarray, batch: int, first_symbol: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One round: the shorter sequence, and the pairs that its new symbols stand for."""
+    """One step: the shorter sequence, and the pairs that its new symbols stand for."""
     width = sequence.itemsize
     pairs = np.ndarray(len(sequence) - 1, f"<u{2 * width}", sequence, strides=(width,)).copy()
     chosen = _most_frequent(pairs, batch)
@@ -114,7 +114,7 @@ def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
 
 def _ranks_in(chosen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Each pair's index in `chosen`, through a hash table. Of two pairs that want one slot, the
-    rarer waits for a later round."""
+    rarer waits for a later step."""
     table = np.full(1 << _TABLE_BITS, _NO_RULE, np.uint16)
     np.minimum.at(table, _slots(chosen), np.arange(len(chosen), dtype=np.uint16))
     ranks = table.take(_slots(pairs))

@@ -15,13 +15,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chosen_path import ChosenPath
 from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.documents import whole_text
 from tillhouse.llm.exact_dedup import group_equal_texts
 from tillhouse.llm.language_model import score_documents
 from tillhouse.llm.license_scan import scan_licenses
 from tillhouse.llm.mixing import plan_mix
-from tillhouse.llm.near_dedup import ChosenPath, find_near_duplicates
+from tillhouse.llm.near_dedup import find_near_duplicates
 from tillhouse.llm.quality import resample
 from tillhouse.llm.secret_scan import scan_secrets
 from tillhouse.llm.token_files import read_token_files, write_token_files

@@ -1,14 +1,10 @@
-"""Near-duplicate detection by a chosen-path similarity join (Christiani, Pagh and Sivertsen, 2018).
+"""Near-duplicate detection by a chosen-path set similarity join.
 
 1. Each document is reduced to minwise tokens. Of documents with equal sets only one goes on.
-2. Every node of a tree selects token positions at random and branches its documents by their tokens
-   there. Crowded nodes branch again. Independent trees are grown until the recall is reached.
-3. Small nodes are compared exhaustively, first by sketch. Documents that come near one another are
+2. Trees over those tokens bring similar documents together in small nodes (see `chosen_path`).
+3. Each node is compared exhaustively, first by sketch. Documents that come near one another are
    then compared on their full sets. A task emits a spanning forest of its links, never the pairs.
-4. A crowded node whose documents are very similar on average is a mass of near copies, which
-   branching would only multiply. It is compared in blocks, which joins most of it into one
-   component; what stays outside is then compared with all of it. The same goes for a node that is
-   still crowded at the greatest depth. No pair that could join two components is skipped.
+4. The links are reduced to connected components.
 
 A task holds a few small nodes' worth of one group at most, and only the texts of candidates travel
 to the comparisons.
@@ -16,86 +12,25 @@ to the comparisons.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, partial
-from itertools import count, pairwise
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import minhash
 from tillhouse.llm.arrays import Ragged, cuts, from_binary, matrix_to_binary, run_offsets, scramble
+from tillhouse.llm.chosen_path import ChosenPath, blocks, grow_trees, tiles
 from tillhouse.llm.components import connected_components, local_components, with_further_links
-from tillhouse.llm.documents import doc_id, repeat_documents, row_hash, uniform, whole_text
+from tillhouse.llm.documents import doc_id, repeat_documents, row_hash, valid_text
 from tillhouse.llm.tasks import PIECE_BYTES, map_groups, per_text, shuffle_files_removed
-from tillhouse.operators.joins import broadcast_if_small, lookup, stack
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.scratch import pin, temporary_pins
 
-# A document takes up one place in a node for each so many shingles, which bounds a node's text.
-SHINGLES_PER_PLACE = 1024
-# The documents from which a crowded node's mean similarity is estimated.
-LIKENESS_SAMPLE = 48
-# The blocks of this many of a document's crowded nodes suffice to tie the blocks together.
-BLOCKS_PER_DOCUMENT = 2
-_MEMBER = ["node", "doc_id", "places", "sketch"]
-
-
-@dataclass(frozen=True)
-class ChosenPath:
-    """The settings of the join.
-
-    Documents are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of
-    at least `similarity`. A pair right at that bound, on the deepest path, is found with
-    probability `recall`; all others more surely. Nodes of up to `node_size` places are compared
-    exhaustively, and paths end after `max_depth` tokens.
-    """
-
-    shingle_words: int = 5
-    similarity: float = 0.8
-    recall: float = 0.999
-    node_size: int = 256
-    max_depth: int = 8
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0.2 <= self.similarity <= 1 and 0 < self.recall <= 1 - 1e-9):
-            raise ValueError("similarity must be from 0.2 to 1, and recall between 0 and 1")
-        if min(self.shingle_words, self.max_depth) < 1 or self.node_size < 2:
-            raise ValueError("shingles and paths cannot be empty, and a node must hold a pair")
-
-    @cached_property
-    def trees(self) -> int:
-        """The number of trees that reaches `recall`, given how many tokens a pair may share."""
-        shared = np.arange(minhash.TOKENS + 1) / minhash.TOKENS
-        extra, branches = math.modf(1 / self.similarity)
-        together = np.ones_like(shared)
-        for _ in range(self.max_depth):
-            parted = 1 - shared * together
-            together = 1 - parted**branches * (1 - extra + extra * parted)
-        chances, allowed = _binomial(self.similarity), 0.99 * (1 - self.recall)
-        return next(trees for trees in count(1) if chances @ (1 - together) ** trees <= allowed)
-
-    @property
-    def mass_similarity(self) -> float:
-        """The mean similarity from which it is cheaper to compare a node than to branch it.
-
-        Each level leaves that mean, divided by `similarity`, of the pairs. A mass is compared once,
-        whereas its branches would be compared in every tree.
-        """
-        return self.similarity * self.trees ** (-1 / max(self.max_depth - 1, 1))
-
-    @cached_property
-    def max_sketch_differences(self) -> int:
-        """Sketches take the hundredth of the allowed misses that the trees leave."""
-        differ = (1 - self.similarity) * (1 - minhash.SKETCH_CHANCE_AGREEMENT)
-        more_than = 1 - np.cumsum(_binomial(differ))
-        return int(np.argmax(more_than <= 0.01 * (1 - self.recall)))
-
 
 def find_near_duplicates(docs: DataFrame, join: ChosenPath | None = None) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles`, `component_id`, `kept` and `row_hash`.
@@ -116,7 +51,7 @@ def find_near_duplicates(docs: DataFrame, join: ChosenPath | None = None) -> Dat
             .groupBy("set_hash", "n_shingles", "tokens", "sketch")
             .agg(F.min("doc_id").alias("doc_id"))
         )
-        parents = _join(sets, docs.select(doc_id(), whole_text()), join)
+        parents = _join(sets, docs.select(doc_id(), valid_text()), join)
         components = _with_components(sets, parents).select("set_hash", "component")
         placed = signed.withColumn("set_hash", F.when(is_linkable, F.col("set_hash")))
         component = F.coalesce("component", "doc_id")
@@ -152,115 +87,18 @@ def _signed(docs: DataFrame, join: ChosenPath) -> DataFrame:
 
 def _join(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
     """For every document of `sets` that is linked to a smaller one, its component as `parent`."""
-    leaves, masses = _grow_trees(sets, join)
-    if masses:
-        leaves.append(_blocks(stack(masses), join))
-    alone = F.col("doc_id").alias("component")
-    candidates = _candidates(stack(leaves).select(*_MEMBER, alone), join)
-    if not masses:
+    leaves, masses = grow_trees(sets, join)
+    nodes = leaves if masses is None else leaves.union(blocks(masses, join))
+    candidates = _candidates(nodes.withColumn("component", F.col("doc_id")), join)
+    if masses is None:
         return connected_components(_links(candidates, texts, join))
 
-    # Both rounds of comparisons get their texts from one pass over the corpus.
-    wanted = pin(stack(rows.select("doc_id") for rows in [candidates, *masses]).distinct())
+    # Blocks and tiles get their texts from one pass over the corpus.
+    wanted = pin(candidates.select("doc_id").union(masses.select("doc_id")).distinct())
     texts = pin(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"))
     parents = connected_components(_links(candidates, texts, join))
-    tiles = _tiles(_with_components(stack(masses).select(*_MEMBER), parents), join)
-    return with_further_links(parents, _links(_candidates(tiles, join), texts, join))
-
-
-def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[list[DataFrame], list[DataFrame]]:
-    """The members of the small nodes, and those of the crowded nodes that branch no further."""
-    places = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE), F.lit(join.node_size // 2))
-    roots = F.array(*(F.xxhash64(F.lit(join.seed), F.lit(tree)) for tree in range(join.trees)))
-    members = sets.withColumn("places", places).withColumn("node", F.explode(roots))
-    leaves, masses = [], []
-    for _ in range(join.max_depth):
-        members = _branch(members, join)
-        crowded = pin(_loads(members).where(F.col("load") > join.node_size))
-        if not crowded.count():
-            return [*leaves, members], masses
-        placed = lookup(members, broadcast_if_small(crowded), "node", "left")
-        leaves.append(placed.where(F.col("load").isNull()))
-        members = pin(placed.where(F.col("load").isNotNull()))
-
-        alike = pin(_nodes_of_near_copies(members, join))
-        if alike.count():
-            alike = broadcast_if_small(alike)
-            masses.append(members.join(alike, "node", "left_semi"))
-            members = members.join(alike, "node", "left_anti")
-    return leaves, [*masses, members]
-
-
-def _loads(members: DataFrame, *within: str) -> DataFrame:
-    return members.groupBy("node", *within).agg(F.sum("places").alias("load"))
-
-
-def _nodes_of_near_copies(members: DataFrame, join: ChosenPath) -> DataFrame:
-    """The sample only chooses between two ways of going on, both of which cover every member."""
-
-    def if_alike(sample: pa.Table) -> pa.Table:
-        tokens = from_binary(sample["tokens"], np.uint16).values.reshape(len(sample), -1)
-        is_alike = minhash.mean_similarity(tokens) >= join.mass_similarity
-        return sample.select(["node"])[: int(is_alike)]
-
-    share = LIKENESS_SAMPLE * F.col("places") / F.col("load")
-    sample = members.where(uniform(join.seed, "node", "doc_id") < share).select("node", "tokens")
-    return sample.groupBy("node").applyInArrow(if_alike, "node long")
-
-
-def _branch(members: DataFrame, join: ChosenPath) -> DataFrame:
-    """Move one level down. A node selects 1 / similarity positions on average, so that a pair at
-    the bound is expected to stay together in one child."""
-    selections = F.floor(1 / join.similarity + uniform(join.seed, "node")).cast("int")
-    position = F.pmod(F.xxhash64("node", "selection"), F.lit(minhash.TOKENS)).cast("int")
-    token = F.substr("tokens", 2 * position + 1, F.lit(2))
-    return (
-        members.withColumn("selection", F.explode(F.sequence(F.lit(1), selections)))
-        .withColumn("node", F.xxhash64("node", "selection", token))
-        .select(*_MEMBER, "tokens")
-    )
-
-
-def _blocks(masses: DataFrame, join: ChosenPath) -> DataFrame:
-    """Crowded nodes cut at random into small ones. A document enters just a few of those."""
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("node"))
-    numbered = masses.select(*_MEMBER, turn.alias("turn"))
-    members = numbered.where(F.col("turn") <= BLOCKS_PER_DOCUMENT)
-    block = _block(F.ceil(F.col("load") / join.node_size), salt=0)
-    return lookup(members, _loads(members), "node").withColumn("node", F.xxhash64("node", block))
-
-
-def _tiles(masses: DataFrame, join: ChosenPath) -> DataFrame:
-    """Small nodes in which each member outside its node's main component meets every member.
-
-    Every tree finds the same mass, so the nodes of one main component are first merged.
-    """
-    main = F.max(F.struct("load", "component"))["component"].alias("main")
-    mains = _loads(masses, "component").groupBy("node").agg(main)
-    renamed = lookup(masses, mains, "node").withColumn("node", F.col("main"))
-    merged = pin(renamed.select(*_MEMBER, "component").distinct())
-
-    is_outside, side = F.col("component") != F.col("node"), join.node_size // 2
-    grids = merged.groupBy("node").agg(
-        F.ceil(F.sum(F.when(is_outside, F.col("places"))) / side).alias("rows"),
-        F.ceil(F.sum("places") / side).alias("columns"),
-    )
-    members = lookup(merged, broadcast_if_small(pin(grids.dropna())), "node")
-
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-
-    row, column = _block(F.col("rows"), salt=1), _block(F.col("columns"), salt=2)
-    sides = (
-        members.where(is_outside).withColumns({"row": row, "column": every("columns")}),
-        members.withColumns({"row": every("rows"), "column": column}),
-    )
-    tile = F.xxhash64("node", "row", "column")
-    return stack(sides).withColumn("node", tile).select(*_MEMBER, "component")
-
-
-def _block(blocks: Column, salt: int) -> Column:
-    return F.pmod(F.xxhash64("node", "doc_id", F.lit(salt)), blocks)
+    undecided = _candidates(tiles(_with_components(masses, parents), join), join)
+    return with_further_links(parents, _links(undecided, texts, join))
 
 
 def _with_components(rows: DataFrame, parents: DataFrame) -> DataFrame:
@@ -318,9 +156,3 @@ def _compare_sets(join: ChosenPath, groups: pa.RecordBatch) -> pa.RecordBatch:
             parents[start:stop] = parents[labels]
     is_linked = parents != ids
     return pa.record_batch({"doc_id": ids[is_linked], "parent": parents[is_linked]})
-
-
-def _binomial(chance: float) -> np.ndarray:
-    """The probability of each number of successes among all token positions."""
-    n = minhash.TOKENS
-    return np.array([math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n + 1)])
