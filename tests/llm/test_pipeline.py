@@ -2,6 +2,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
@@ -68,3 +69,16 @@ def test_every_job_is_a_command(spark, sample, target, capsys):
     assert all(name in build_parser(JOBS).format_help() for name in JOBS)
     main(["page_archives", sample, "--target", target, "--show", "1"], JOBS)
     assert "|response" in capsys.readouterr().out and list(Path(target).glob("*.warc.zst"))
+
+
+def test_no_job_stumbles_over_bytes_that_are_not_utf8(spark, tables):
+    folder = tables([])
+    # The corrupted text is made up for the test.
+    text = F.lit(b"caf\xe9 \xff\xfe token=abcdef0123456789 cc by nc \xf0\x9f").cast("string")
+    names = {"doc_id": F.col("id"), "page_id": F.col("id"), "source": F.lit("web")}
+    rows = spark.range(2).withColumns({**names, **dict.fromkeys(("text", "html", "url"), text)})
+    for table in ("documents", "pages"):
+        rows.write.parquet(f"{folder}/{table}.parquet", mode="append")
+    assert {name: len(job(spark, folder).collect()) for name, job in JOBS.items()} == {
+        name: 2 for name in JOBS
+    }

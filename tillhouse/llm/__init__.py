@@ -3,4 +3,6 @@
 They take DataFrames with the columns `doc_id` and `text`. A null text counts as an empty one
 everywhere. Operators that report on documents read only the columns they name, and operators that
 filter documents hand back all columns untouched, so extra columns may have any name.
+
+Wherever a text is read as words, bytes that are not UTF-8 count as the replacement character.
 """

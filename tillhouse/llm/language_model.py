@@ -23,7 +23,7 @@ from tillhouse.functions.columns import is_true
 from tillhouse.llm.arrays import GOLDEN, Ragged, from_binary, from_varints, to_varints
 from tillhouse.llm.backoff import BOUNDARY, BackoffAutomaton, NGrams
 from tillhouse.llm.counting import REQUESTS, CountExchange, counts_in
-from tillhouse.llm.documents import doc_id, whole_text
+from tillhouse.llm.documents import doc_id, valid_text
 from tillhouse.llm.tasks import Batches, map_batches, shuffle_files_removed, text_pieces
 from tillhouse.llm.words import hash_ngrams, hash_words
 from tillhouse.operators.joins import stack
@@ -64,7 +64,7 @@ def score_documents(
     if order < 1 or prior <= 0 or fan_in < 2:
         raise ValueError("the order and the prior must be positive, and the fan-in at least 2")
     is_held_out = F.lit(False) if held_out is None else is_true(held_out)
-    texts = docs.select(doc_id(), whole_text(), is_held_out.alias("held_out"))
+    texts = docs.select(doc_id(), valid_text(), is_held_out.alias("held_out"))
 
     def pack(batches: Batches) -> Batches:
         return map(_pack_block, text_pieces(batches, block_bytes))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_true
 from tillhouse.llm.arrays import GOLDEN, Ragged, scramble
-from tillhouse.llm.documents import doc_id, row_hash, uniform, whole_text
+from tillhouse.llm.documents import doc_id, row_hash, uniform, valid_text
 from tillhouse.llm.tasks import Batches, map_batches, per_text, text_pieces
 from tillhouse.llm.words import PUNCTUATION, hash_words
 from tillhouse.operators.joins import broadcast_if_small, lookup
@@ -126,7 +126,7 @@ def _fit(docs: DataFrame, targets: DataFrame, buckets: int) -> np.ndarray:
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    texts = docs.select(doc_id(), whole_text())
+    texts = docs.select(doc_id(), valid_text())
     marked = lookup(texts, broadcast_if_small(targets), "doc_id", "left")
     totals = (
         map_batches(marked, count, "bucket long, raw long, target long")

@@ -32,14 +32,17 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
-    """A column that `compute` derives from pieces of `text`, in which null has become empty."""
+    """A column that `compute` derives from pieces of `text`.
+
+    Null has become empty in them, and bytes that are not UTF-8 the replacement character.
+    """
     ship_library(SparkSession.active())
 
     def in_pieces(texts):
         texts = texts.fill_null("")
         return pa.concat_arrays([compute(texts[cut]) for cut in cuts(_sizes(texts), PIECE_BYTES)])
 
-    return F.arrow_udf(in_pieces, returns)(text.cast("string"))
+    return F.arrow_udf(in_pieces, returns)(F.make_valid_utf8(text.cast("string")))
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:

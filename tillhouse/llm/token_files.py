@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import files
 from tillhouse.llm.arrays import Ragged, offsets_of, to_binary
-from tillhouse.llm.documents import doc_id, row_hash, whole_text
+from tillhouse.llm.documents import doc_id, row_hash, valid_text, whole_text
 from tillhouse.llm.grammar import Grammar, compress
 from tillhouse.llm.tasks import (
     Batches,
@@ -85,6 +85,7 @@ def write_token_files(
         docs.select(doc_id(), row_hash(), whole_text())
         .repartitionByRange("doc_id", "row_hash")
         .sortWithinPartitions("doc_id", "row_hash")
+        .select("doc_id", valid_text())
     )
     schema = "file string, first_id long, last_id long, documents long, n_tokens long, bytes long"
     with shuffle_files_removed(spark), temporary_pins():

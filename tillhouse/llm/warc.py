@@ -90,7 +90,7 @@ def write_archives(
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     captures = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
-        F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).alias("url"),
+        F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("content"),
     )
