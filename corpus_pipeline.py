@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.llm.chosen_path import ChosenPath
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jobs import read_table, standard_mix, write_and_list_tokens
 from tillhouse.llm.mixing import apply_mix
-from tillhouse.llm.near_dedup import ChosenPath, drop_near_duplicates
+from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.quality import resample
 from tillhouse.sources.scratch import pin, temporary_pins
 
