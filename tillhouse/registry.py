@@ -39,6 +39,7 @@ JOBS: dict[str, Job] = {
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for what a job returns with its default parameters, if SQL can state that."""
-    package = job.__module__.rpartition(".")[0]
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
     file = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
