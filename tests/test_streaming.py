@@ -125,6 +125,14 @@ def test_a_table_that_its_producer_partitioned_is_followed(spark, tmp_path, new_
     assert in_order(sum(new_batches(str(tmp_path)), [])) == rows_of(orders)
 
 
+def test_orders_that_their_producer_overwrites_are_not_counted_twice(spark, tmp_path, target):
+    for count in (3, 8):
+        orders = frame(spark, ORDERS, TABLES[ORDERS][:count]).coalesce(1)
+        orders.write.parquet(f"{tmp_path}/shop_orders.parquet", mode="overwrite")
+        days = jobs.stream_daily_revenue(spark, str(tmp_path), target)
+        assert days.agg(F.sum("order_count")).first()[0] == count
+
+
 def test_revenue_follows_committed_appends_and_rewrites_of_the_orders(spark, own_shop, target):
     def totals():
         days = jobs.stream_daily_revenue(spark, own_shop, target, min_batches=1)

@@ -30,9 +30,18 @@ class Folder:
         return path.getFileSystem(self._files.getConf()).getContentSummary(path).getLength()
 
     def file_version(self, name: str) -> str | None:
-        """A text that changes when a file is overwritten; None for a folder."""
+        """A text that changes when a file is overwritten; None if `name` is no file."""
+        if not self._files.isFile(self._path(name)):
+            return None
         status = self._files.getFileStatus(self._path(name))
-        return f"{status.getLen()}@{status.getModificationTime()}" if status.isFile() else None
+        return f"{status.getLen()}@{status.getModificationTime()}"
+
+    def first_file(self, name: str) -> str | None:
+        """`name` if it is a file, else the first visible file under it; None if there is none."""
+        if self._files.isFile(self._path(name)):
+            return name
+        below = (self.first_file(f"{name}/{child}") for child in self.children(name))
+        return next(filter(None, below), None)
 
     def children(self, name: str) -> list[str]:
         """The sorted names in a subfolder, without the hidden ones that Spark skips too."""

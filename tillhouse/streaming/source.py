@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillhouse.model.table import Table
 from tillhouse.sources.database import WRITE, Database, Snapshot
+from tillhouse.sources.folder import Folder
 
 BATCH_BYTES = 1 << 30
 MIN_BATCHES = 3
@@ -55,30 +56,40 @@ def follow(
     """
     if batch_bytes < 1 or min_batches < 1:
         raise ValueError("a stream needs at least one batch, of at least one byte")
-    versions = {path: source.folder.file_version(path) for path in source.locations(table)}
-    size = sum(map(source.folder.size, versions))
-    limit = max(min(batch_bytes, ceil(size / min_batches)), 1)
+    folder, locations = source.folder, source.locations(table)
+    limit = max(min(batch_bytes, ceil(sum(map(folder.size, locations)) / min_batches)), 1)
+    single_file = next(filter(folder.file_version, locations), None)
     pieces = replace(table, name=f"{stream}_pieces")
 
     with target.begin() as change:
         progress = change.progress(stream)
-        if "sources" not in progress or not progress["sources"].items() <= versions.items():
+        if "sources" not in progress or _was_rewritten(folder, locations, progress["sources"]):
             change.record_progress(stream, batches=0, restarts=progress.get("restarts", -1) + 1)
-            for path in filter(versions.get, versions):
-                rows = source.spark.read.schema(table.schema).parquet(path)
-                count = ceil(source.folder.size(path) / limit)
+            if single_file:
+                rows = source.spark.read.schema(table.schema).parquet(single_file)
+                count = ceil(folder.size(single_file) / limit)
                 change.replace(pieces, rows.repartitionByRange(count, table.key))
-        change.record_progress(stream, sources=versions)
+        witnesses = ((path, folder.first_file(path)) for path in locations)
+        sources = [[path, file, folder.file_version(file)] for path, file in witnesses if file]
+        change.record_progress(stream, sources=sources)
 
-    streams = [_read_writes(source, table, [path for path in versions if WRITE in path], limit)]
-    for path, version in versions.items():
-        if version:
+    streams = [_read_writes(source, table, [path for path in locations if WRITE in path], limit)]
+    for path in locations:
+        if path == single_file:
             streams.append(read_folder(source.spark, *target.locations(pieces), table, 1))
         elif WRITE not in path:
             streams.append(read_folder(source.spark, path, table, limit))
     catch_up(consumer(reduce(DataFrame.union, streams)))
 
 
+def _was_rewritten(folder: Folder, locations: list[str], sources: list[list[str]]) -> bool:
+    """Each place that was streamed is known by one of its files, which a rewrite would replace."""
+    return any(
+        path not in locations or folder.file_version(file) != version
+        for path, file, version in sources
+    )
+
+
 def _read_writes(source: Snapshot, table: Table, paths: list[str], batch_bytes: int) -> DataFrame:
     """A pattern names just the committed writes, so that unfinished ones are never read."""
     root = source.folder.uri
