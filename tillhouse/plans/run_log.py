@@ -41,24 +41,14 @@ class RunLog:
 
         Returns the new log rows. One action counts all of them, without reading any column.
         """
-        counted = []
-        for table, affected in steps.items():
-            step = F.lit(next(self._step_numbers)).alias("step_no")
-            # A row that counts for neither makes sure that an empty table is logged too.
-            parts = {True: affected, False: self._database.read(table), None: self._one_row()}
-            for is_affected, rows in parts.items():
-                kind = F.lit(is_affected).cast("boolean").alias("is_affected")
-                counted.append(rows.select(step, F.lit(table.name).alias("table_name"), kind))
-        entries = (
-            stack(counted)
-            .groupBy("step_no", "table_name")
-            .agg(
-                F.count_if("is_affected").alias("affected_rows"),
-                F.count_if(~F.col("is_affected")).alias("stored_rows"),
+        entries = stack(
+            self._database.read(table).agg(
+                F.lit(next(self._step_numbers)).alias("step_no"),
+                F.lit(table.name).alias("table_name"),
+                affected.agg(F.count("*")).scalar().alias("affected_rows"),
+                F.count("*").alias("stored_rows"),
             )
+            for table, affected in steps.items()
         )
         run = {"run_no": F.lit(self.run_no), "job": F.lit(self._job), "logged_at": time_stamp()}
-        return self._database.append(RUN_LOG, entries.withColumns(run))
-
-    def _one_row(self) -> DataFrame:
-        return self._database.spark.range(1, numPartitions=1)
+        return self._database.append(RUN_LOG, entries.withColumns(run).coalesce(1))

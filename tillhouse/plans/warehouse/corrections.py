@@ -44,13 +44,13 @@ def corrections_due(facts: DataFrame, products: DataFrame, lines: DataFrame) ->
     """
     booked = pin(
         facts.where(F.col("order_id").isNotNull())
-        .join(products.select("product_key", "product_id"), "product_key")
-        .groupBy(*ACCOUNT, "product_id")
+        .groupBy(*ACCOUNT)
         .agg(
             F.min("sale_key").alias("first_key"),
             F.coalesce(F.sum("quantity"), F.lit(0)).alias("booked_quantity"),
             or_zero(money_sum("amount")).alias("booked_amount"),
         )
+        .join(products.select("product_key", "product_id"), "product_key")
     )
     sold = lines.select(*PAIR, "quantity", line_value().alias("amount"))
     due = (
