@@ -56,7 +56,9 @@ class Ragged:
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """0 followed by the running total of `sizes`."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
@@ -72,6 +74,17 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def sorted_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`np.unique` with its inverse, in about half of the memory."""
+    order = np.argsort(values)
+    ordered = values.take(order)
+    is_new = np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    which = np.empty(len(values), np.int32)
+    which[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered.compress(is_new), which
+
+
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most `limit`. A larger item stands alone."""
     offsets, start = offsets_of(sizes), 0
@@ -115,16 +128,17 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> R
 
 def to_varints(rows: Ragged) -> pa.Array:
     """Like `to_binary` for non-negative numbers, with one byte for every seven bits in use."""
-    values = rows.values.astype(np.int64)
-    widths = np.ones(len(values), np.int64)
+    values = rows.values.astype(np.min_scalar_type(rows.values.max(initial=0)))
+    widths = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
         widths += values >= 1 << bits
     starts = offsets_of(widths)
     encoded, at = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(values):
         goes_on = values > 0x7F
-        encoded[at] = (values & 0x7F).astype(np.uint8) | (goes_on.view(np.uint8) << 7)
-        values, at = values[goes_on] >> 7, at[goes_on] + 1
+        encoded[at] = values.astype(np.uint8) | (goes_on.view(np.uint8) << 7)
+        longer = np.flatnonzero(goes_on)
+        values, at = values.take(longer) >> 7, at.take(longer) + 1
     return to_binary(Ragged(encoded, starts[rows.offsets]))
 
 

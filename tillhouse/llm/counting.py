@@ -22,13 +22,16 @@ from tillhouse.llm.arrays import (
     Ragged,
     from_binary,
     from_varints,
+    offsets_of,
     run_offsets,
     scramble,
+    sorted_distinct,
     to_binary,
     to_varints,
 )
 
-REQUESTS = "sender long, owner long, keys binary, counts binary"
+# Keys travel as their low halves and the steps between their high halves, which sorting keeps small.
+REQUESTS = "sender long, owner long, steps binary, lows binary, counts binary"
 # Over all answers, `distinct` adds up to the number of keys whose count is not 0.
 ANSWERS = "sender long, owner long, counts binary, distinct long"
 
@@ -71,13 +74,17 @@ class CountExchange:
     def _requests(
         self, sender: int, lot: int, keys: np.ndarray, counts: np.ndarray
     ) -> pa.RecordBatch:
-        ranges = (((keys >> 32) * np.uint64(self.ranges)) >> 32).view(np.int64)
+        highs = keys >> 32
+        ranges = ((highs * np.uint64(self.ranges)) >> 32).view(np.int64)
         offsets = run_offsets(ranges)
+        steps = highs - np.roll(highs, 1)
+        steps[offsets[:-1]] = highs[offsets[:-1]]
         return pa.record_batch(
             {
                 "sender": np.full(len(offsets) - 1, sender),
                 "owner": lot % self.cohorts * self.ranges + ranges[offsets[:-1]],
-                "keys": to_binary(Ragged(keys, offsets)),
+                "steps": to_varints(Ragged(steps, offsets)),
+                "lows": to_binary(Ragged(keys.astype(np.uint32), offsets)),
                 "counts": to_varints(Ragged(counts, offsets)),
             }
         )
@@ -88,10 +95,17 @@ def counts_in(answers: pa.Table) -> np.ndarray:
     return from_varints(answers.sort_by("owner")["counts"])
 
 
+def _keys_in(requests: pa.Table) -> Ragged:
+    lows = from_binary(requests["lows"], np.uint32)
+    sums = offsets_of(from_varints(requests["steps"]))
+    highs = sums[1:] - sums[lows.offsets[:-1]].repeat(lows.sizes)
+    return Ragged((highs.view(np.uint64) << 32) | lows.values, lows.offsets)
+
+
 def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
     """The distinct keys, their summed counts, and which of them each request holds."""
-    asked = from_binary(requests["keys"], np.uint64)
-    keys, which = np.unique(asked.values, return_inverse=True)
+    asked = _keys_in(requests)
+    keys, which = sorted_distinct(asked.values)
     counts = np.bincount(which, from_varints(requests["counts"])).astype(np.int64)
     return keys, counts, Ragged(which, asked.offsets)
 

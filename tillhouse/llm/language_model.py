@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_true
-from tillhouse.llm.arrays import GOLDEN, Ragged, from_binary, from_varints, to_varints
+from tillhouse.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    from_binary,
+    from_varints,
+    sorted_distinct,
+    to_varints,
+)
 from tillhouse.llm.backoff import BOUNDARY, BackoffAutomaton, NGrams
 from tillhouse.llm.counting import REQUESTS, CountExchange, counts_in
 from tillhouse.llm.documents import doc_id, valid_text
@@ -98,11 +105,14 @@ class _Block:
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sorted distinct n-grams, and for every occurrence where it ends and which it is."""
+        if n == 1:
+            distinct, which = sorted_distinct(self._vocabulary)
+            return distinct, np.arange(len(self.tokens)), which[self.tokens]
         hashes = hash_ngrams(self._vocabulary[self.tokens], n)
         is_within_text = np.ones(len(hashes), bool)
         for inner in range(1, n - 1):
             is_within_text &= self.tokens[inner : inner + len(hashes)] != BOUNDARY
-        distinct, which = np.unique(hashes[is_within_text], return_inverse=True)
+        distinct, which = sorted_distinct(hashes[is_within_text])
         return distinct, np.flatnonzero(is_within_text) + n - 1, which
 
     def trains(self) -> np.ndarray:
