@@ -76,6 +76,13 @@ def test_questions_and_answers_are_verified_by_word_order(spark):
     assert rows_of(found.where("NOT contaminated"), "doc_id") == [(4,), (5,)]
 
 
+def test_a_paragraph_of_a_long_item_is_a_leak(spark):
+    item = prose(1, 900)
+    docs = documents(spark, [(1, f"{prose(2, 50)} {' '.join(item.split()[700:790])} end")])
+    [(_, _, [leak])] = rows_of(find_leaks(docs, frame(spark, ITEMS, [(7, item)])))
+    assert leak["question_overlap"] == 0 and 0.15 < leak["answer_overlap"] <= 0.3
+
+
 def test_odd_rows_and_items_are_filtered_without_a_shuffle(spark):
     last_words = " ".join(LONG_TEXT.split()[-30:])
     items = [(None, last_words), (1, None), (2, ""), (3, "One"), *[(4, prose(906, 60))] * 2]

@@ -41,13 +41,15 @@ class LeakRule:
     A passage retrieves an entry if it reaches `min_score` of the entry's own BM25 score. A word of
     the item is verified if it lies in a run of `run_words` words that such a passage has too. The
     item has leaked if `min_overlap` of its question and answer together is verified, and at least
-    `min_words` words or all that it has. An item shorter than a run cannot be told from chance.
+    `min_words` words or all that it has. Of a long item, `enough_words` suffice. An item shorter
+    than a run cannot be told from chance.
     """
 
     min_score: float = 0.4
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
+    enough_words: int = 32
 
     def __post_init__(self) -> None:
         if not (0 < self.min_score < 1 and 0 < self.run_words <= ENTRY_WORDS // 2):
@@ -165,7 +167,7 @@ class _Benchmark:
             "question_overlap": _share(verified - of_answer, size - answer_size),
             "answer_overlap": _share(of_answer, answer_size),
         }
-        has_leaked = verified >= needed
+        has_leaked = verified >= np.minimum(needed, self._rule.enough_words)
         leaks = pa.StructArray.from_arrays([*fields.values()], [*fields]).filter(has_leaked)
         offsets = offsets_of(np.bincount(text[has_leaked], minlength=texts))
         return pa.ListArray.from_arrays(offsets, leaks)
