@@ -41,6 +41,7 @@ def test_the_job_finds_what_plain_expressions_find(spark, tmp_path):
     parts += ["😀", "AKIA", "0123456", "abcdef01", "9" * 15, "QRSTUVW", "x.y-z/"]
     rows = [(key, "".join(Random(key).choices(parts, k=60))) for key in range(300)]
     rows += [*ODD_ROWS, (300, f"{LONG_TEXT} secret={made_up(1, 12)}")]
+    rows += [(301, "eyJ-" * 250_000 + "0" * 16)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
 
     found = jobs.secret_spans(spark, str(tmp_path))

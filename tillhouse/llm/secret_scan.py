@@ -55,7 +55,7 @@ DETECTORS = (
     Detector("stripe", r"\b([rs]k_live_[A-Za-z0-9]{20,})"),
     Detector("google", r"\b(AIza[\w-]{35})"),
     Detector("package", r"\b((?:npm_|pypi-|hf_)[A-Za-z0-9][\w-]{29,})"),
-    Detector("jwt", r"\b(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,})"),
+    Detector("jwt", r"(?:^|[^\w-])(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,})"),
     Detector("bearer", r"\b[Bb]earer +([\w.~+/=-]{20,})"),
     Detector("url_password", r"://[^\s:/@]+:([^\s:/@]{8,})@"),
     Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})-----END"),
