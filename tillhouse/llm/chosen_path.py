@@ -104,16 +104,19 @@ def grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame
     places = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE), F.lit(join.node_size // 2))
     documents = sets.select("doc_id", places.alias("places"), "sketch", "tokens")
     leaves, masses = _grow(documents, join)
-    if masses:
-        deeper = replace(join, max_depth=DEEPER * join.max_depth, seed=join.seed + 1)
-        # From this size on, a member would be in more tiles than trees.
-        is_large = F.col("load") > join.node_size * deeper.trees
-        regrows = is_large & (F.col("likeness") < deeper.mass_similarity)
-        loose = stack(masses).where(regrows).select(*documents.columns)
-        if loose.count():
-            more_leaves, more_masses = _grow(pin(loose.distinct()), deeper)
-            leaves, masses = leaves + more_leaves, [stack(masses).where(~regrows), *more_masses]
-    return stack(leaves).select(*MEMBER), stack(masses).select(*MEMBER) if masses else None
+    if masses is None:
+        return leaves, None
+
+    deeper = replace(join, max_depth=DEEPER * join.max_depth, seed=join.seed + 1)
+    # From this size on, a member would be in more tiles than trees.
+    is_large = F.col("load") > join.node_size * deeper.trees
+    regrows = is_large & (F.col("likeness") < deeper.mass_similarity)
+    loose, masses = masses.where(regrows).select(*documents.columns), masses.where(~regrows)
+    if loose.count():
+        more_leaves, more_masses = _grow(pin(loose.distinct()), deeper)
+        leaves = leaves.union(more_leaves)
+        masses = masses if more_masses is None else stack([masses, more_masses])
+    return leaves, masses.select(*MEMBER)
 
 
 def blocks(masses: DataFrame, join: ChosenPath) -> DataFrame:
@@ -153,27 +156,30 @@ def tiles(masses: DataFrame, join: ChosenPath) -> DataFrame:
     return stack(sides).withColumn("node", tile).select(*MEMBER, "component")
 
 
-def _grow(documents: DataFrame, join: ChosenPath) -> tuple[list[DataFrame], list[DataFrame]]:
+def _grow(documents: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame | None]:
     """One set of trees, level by level. Members of masses have their `load` and `likeness`."""
     trees = F.explode(F.sequence(F.lit(1), F.lit(join.trees)))
     root = F.xxhash64(F.lit(join.seed), "tree")
     members = documents.withColumn("tree", trees).withColumn("node", root)
-    is_mass, leaves, masses = F.col("likeness") >= join.mass_similarity, [], []
+    leaves, masses = [], []
     for _ in range(join.max_depth):
         members = _branch(members, join)
         crowded = pin(_loads(members).where(F.col("load") > join.node_size))
         if not crowded.count():
-            return [*leaves, members], masses
+            leaves.append(members)
+            break
         placed = lookup(members, broadcast_if_small(crowded), "node", "left")
         leaves.append(placed.where(F.col("load").isNull()))
         members = pin(placed.where(F.col("load").isNotNull()))
 
-        likeness = pin(_likeness(members, join))
-        members = lookup(members, broadcast_if_small(likeness), "node")
-        if likeness.where(is_mass).count():
-            masses.append(members.where(is_mass))
-        members = members.where(~is_mass)
-    return leaves, [*masses, members]
+        alike = pin(_likeness(members, join).where(F.col("likeness") >= join.mass_similarity))
+        if alike.count():
+            alike = broadcast_if_small(alike)
+            masses.append(members.join(alike, "node"))
+            members = members.join(alike, "node", "left_anti")
+    else:
+        masses.append(members.withColumn("likeness", F.lit(0.0)))
+    return stack(leaves).select(*MEMBER), pin(stack(masses)) if masses else None
 
 
 def _branch(members: DataFrame, join: ChosenPath) -> DataFrame:
@@ -193,15 +199,12 @@ def _likeness(members: DataFrame, join: ChosenPath) -> DataFrame:
     """Each node's estimated mean similarity. It only chooses between ways that miss no member."""
 
     def estimate(sample: pa.Table) -> pa.Table:
-        tokens = from_binary(sample["tokens"].drop_null(), np.uint16).values
-        likeness = minhash.mean_similarity(tokens.reshape(-1, minhash.TOKENS))
-        return pa.table({"node": sample["node"][:1], "likeness": [likeness]})
+        tokens = from_binary(sample["tokens"], np.uint16).values.reshape(-1, minhash.TOKENS)
+        return pa.table({"node": sample["node"][:1], "likeness": [minhash.mean_similarity(tokens)]})
 
     ship_library(members.sparkSession)
     share = LIKENESS_SAMPLE * F.col("places") / F.col("load")
-    # Members outside the sample leave one row of null, so that no node goes without an estimate.
-    sampled = F.when(uniform(join.seed, "node", "doc_id") < share, F.col("tokens")).alias("tokens")
-    sample = members.select("node", sampled).distinct()
+    sample = members.where(uniform(join.seed, "node", "doc_id") < share).select("node", "tokens")
     return sample.groupBy("node").applyInArrow(estimate, "node long, likeness double")
 
 

@@ -30,7 +30,7 @@ from tillhouse.llm.arrays import (
     to_varints,
 )
 
-# Keys travel as their low halves and the steps between their high halves, which sorting keeps small.
+# Sorted keys travel as their low halves and the small steps between their high halves.
 REQUESTS = "sender long, owner long, steps binary, lows binary, counts binary"
 # Over all answers, `distinct` adds up to the number of keys whose count is not 0.
 ANSWERS = "sender long, owner long, counts binary, distinct long"
