@@ -16,13 +16,15 @@ WITH staged AS (
     WHERE product_id NOT IN (SELECT product_id FROM dim_product WHERE is_active)
 ), added AS (
     SELECT 'customer' AS dimension, customer_id AS source_id,
-           (SELECT coalesce(max(customer_key), 0) FROM dim_customer)
+           greatest((SELECT coalesce(max(customer_key), 0) FROM dim_customer),
+                    (SELECT max(customer_key) FROM fact_sales))
            + row_number() OVER (ORDER BY customer_id) AS surrogate_key,
            customer_name AS member_name, city, state_code, NULL AS category_name, NULL AS price
     FROM customers
     UNION ALL
     SELECT 'product', product_id,
-           (SELECT coalesce(max(product_key), 0) FROM dim_product)
+           greatest((SELECT coalesce(max(product_key), 0) FROM dim_product),
+                    (SELECT max(product_key) FROM fact_sales))
            + row_number() OVER (ORDER BY product_id),
            product_name, NULL, NULL, category_name, list_price
     FROM products

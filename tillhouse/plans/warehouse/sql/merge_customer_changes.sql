@@ -14,7 +14,8 @@ SELECT customer_key, customer_id, customer_name, if(moved, new_city, city) AS ci
        if(moved, 'updated', 'unchanged') AS action
 FROM compared
 UNION ALL
-SELECT (SELECT coalesce(max(customer_key), 0) FROM dim_customer)
+SELECT greatest((SELECT coalesce(max(customer_key), 0) FROM dim_customer),
+                (SELECT max(customer_key) FROM fact_sales))
            + row_number() OVER (ORDER BY customer_id),
        customer_id, customer_name, city, state_code, DATE '2025-01-15', NULL, true, 'inserted'
 FROM batch

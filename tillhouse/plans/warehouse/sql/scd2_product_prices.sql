@@ -10,7 +10,8 @@ WITH batch AS (
            is_active AND NOT closes AS is_active
     FROM compared
     UNION ALL
-    SELECT (SELECT coalesce(max(product_key), 0) FROM dim_product)
+    SELECT greatest((SELECT coalesce(max(product_key), 0) FROM dim_product),
+                    (SELECT max(product_key) FROM fact_sales))
            + row_number() OVER (ORDER BY product_id),
            product_id, product_name, category_name, price, DATE '2025-01-15', NULL, true
     FROM batch

@@ -16,7 +16,8 @@ SELECT customer_key, customer_id, if(action = 'updated', new_name, customer_name
        is_active AND action <> 'closed' AS is_active, action
 FROM compared
 UNION ALL
-SELECT (SELECT coalesce(max(customer_key), 0) FROM dim_customer)
+SELECT greatest((SELECT coalesce(max(customer_key), 0) FROM dim_customer),
+                (SELECT max(customer_key) FROM fact_sales))
            + row_number() OVER (ORDER BY customer_id),
        customer_id, customer_name, city, state_code, DATE '2025-01-15', NULL, true, 'opened'
 FROM batch
