@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_stamp
 from tillhouse.model.table import BIGINT, INT, TEXT, TIMESTAMP, Field, Table
-from tillhouse.operators.joins import stack
 from tillhouse.sources.database import Database
+from tillhouse.sources.threads import concurrently
 
 RUN_LOG = Table(
     "run_log",
@@ -39,16 +41,20 @@ class RunLog:
     def record(self, steps: Mapping[Table, DataFrame]) -> DataFrame:
         """Log finished steps, each given as its table and the stored rows that it affected.
 
-        Returns the new log rows. One action counts all of them, without reading any column.
+        Returns the new log rows.
         """
-        entries = stack(
-            self._database.read(table).agg(
-                F.lit(next(self._step_numbers)).alias("step_no"),
-                F.lit(table.name).alias("table_name"),
-                affected.agg(F.count("*")).scalar().alias("affected_rows"),
-                F.count("*").alias("stored_rows"),
-            )
-            for table, affected in steps.items()
+        spark = self._database.spark
+        stored, *affected = concurrently(
+            spark,
+            partial(self._database.row_counts, *steps),
+            *(rows.count for rows in steps.values()),
         )
+        entries = {
+            "step_no": [next(self._step_numbers) for _ in steps],
+            "table_name": list(stored),
+            "affected_rows": affected,
+            "stored_rows": list(stored.values()),
+        }
         run = {"run_no": F.lit(self.run_no), "job": F.lit(self._job), "logged_at": time_stamp()}
-        return self._database.append(RUN_LOG, entries.withColumns(run).coalesce(1))
+        rows = spark.createDataFrame(pa.table(entries)).withColumns(run)
+        return self._database.append(RUN_LOG, rows.coalesce(1))

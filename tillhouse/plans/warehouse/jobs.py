@@ -86,7 +86,7 @@ def warehouse_incremental_load(
 ) -> DataFrame:
     """Add the members and sales that a standing warehouse lacks, and list the new facts."""
     shop = Database(spark, source)
-    warehouse = shop.open_target(target, SHOP_TABLES, copies=STANDING_TABLES)
+    warehouse = shop.open_target(target, (*SHOP_TABLES, *STANDING_TABLES))
     result = load.load_warehouse(shop, warehouse, run_date, calendar)
     return summaries.with_versions(result.new_facts, warehouse).select(
         "sale_key",
@@ -137,7 +137,7 @@ def warehouse_refresh_after_repricing(
 ) -> DataFrame:
     """The nightly refresh: version changed prices, load new sales, and sum up each product."""
     shop = Database(spark, source)
-    warehouse = shop.open_target(target, (*SHOP_TABLES, PRODUCT_CHANGES), copies=STANDING_TABLES)
+    warehouse = shop.open_target(target, (*SHOP_TABLES, *STANDING_TABLES, PRODUCT_CHANGES))
     feed = shop.read(PRODUCT_CHANGES)
     dimensions.merge_feed(warehouse, PRODUCT_DIMENSION, feed, dimensions.VERSION_PRICES, run_date)
     result = load.load_warehouse(shop, warehouse, run_date, calendar)
@@ -155,7 +155,7 @@ def warehouse_retry_unloaded(
     """After a load, extend the calendar and retry the lines set aside. That reads no shop table."""
     shop = Database(spark, source)
     if load_first:
-        warehouse = shop.open_target(target, SHOP_TABLES, copies=STANDING_TABLES)
+        warehouse = shop.open_target(target, (*SHOP_TABLES, *STANDING_TABLES))
         load.load_warehouse(shop, warehouse, run_date, calendar)
     else:
         changed = (DIM_DATE, FACT_SALES, facts.UNLOADED_LINES)

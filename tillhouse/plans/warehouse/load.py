@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tillhouse.plans.warehouse.facts import UNLOADED_LINES, load_lines, retry_li
 from tillhouse.plans.warehouse.staging import stage_orders, stage_sales
 from tillhouse.sources.database import Database, Snapshot
 from tillhouse.sources.scratch import temporary_pins
+from tillhouse.sources.threads import concurrently
 
 LOADED_TABLES = (DIM_DATE, STG_SALES, *STANDING_TABLES, UNLOADED_LINES)
 # The names under which runs are logged.
@@ -48,12 +50,19 @@ class LoadResult:
 def load_warehouse(
     shop: Snapshot, warehouse: Database, run_date: date, calendar: Period
 ) -> LoadResult:
-    """Bring a warehouse, empty or standing, up to date with the shop's delivered sales."""
-    written = {
-        DIM_DATE: prepare_warehouse(warehouse, calendar),
-        STG_SALES: stage_sales(shop, warehouse),
-        **load_staged(warehouse, run_date),
-    }
+    """Bring a warehouse, empty or standing, up to date with the shop's delivered sales.
+
+    Standing tables that it still reads from its source are stored in it, beside the staging.
+    """
+    with warehouse.begin() as change:
+        change.create(*LOADED_TABLES)
+        days, staged, *_ = concurrently(
+            change.spark,
+            partial(extend_calendar, change, calendar),
+            partial(stage_sales, shop, change),
+            *(partial(change.adopt, table) for table in STANDING_TABLES),
+        )
+    written = {DIM_DATE: days, STG_SALES: staged, **load_staged(warehouse, run_date)}
     return LoadResult(written[FACT_SALES], RunLog(warehouse, LOAD).record(written))
 
 

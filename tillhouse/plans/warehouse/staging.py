@@ -11,7 +11,7 @@ from tillhouse.functions.money import line_value
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.model.warehouse import STG_ORDERS, STG_SALES
 from tillhouse.plans.views import Catalogue, customer_orders
-from tillhouse.sources.database import Database, Snapshot
+from tillhouse.sources.database import Database, Snapshot, Transaction
 
 
 def delivered_lines(shop: Snapshot) -> DataFrame:
@@ -29,7 +29,7 @@ def delivered_lines(shop: Snapshot) -> DataFrame:
     )
 
 
-def stage_sales(shop: Snapshot, warehouse: Database) -> DataFrame:
+def stage_sales(shop: Snapshot, warehouse: Database | Transaction) -> DataFrame:
     """Replace the staged sales with all delivered lines, and return them as stored."""
     return warehouse.replace(STG_SALES, delivered_lines(shop).withColumn("loaded_at", time_stamp()))
 

@@ -33,7 +33,8 @@ from tillhouse.sources.threads import concurrently
 
 COMMITS = "_commits"
 # Naming a write like a partition lets one scan cover the partitions of many writes.
-WRITE = "/write="
+WRITE_COLUMN = "write"
+WRITE = f"/{WRITE_COLUMN}="
 BROADCAST_BYTES = 4 << 20
 SMALL_WRITE_BYTES = 128 << 20
 
@@ -104,9 +105,9 @@ class Snapshot:
             raise SchemaMismatch(f"{table.name} declares {declared} but holds {found}")
 
     def row_counts(self, *tables: Table) -> dict[str, int]:
-        """The size of each table, from one action that reads only Parquet footers."""
-        counts = (self.read(table).agg(F.lit(table.name), F.count("*")) for table in tables)
-        return dict(reduce(DataFrame.union, counts).collect())
+        """The size of each table, from its Parquet footers."""
+        counts = concurrently(self.spark, *(self.read(table).count for table in tables))
+        return {table.name: count for table, count in zip(tables, counts, strict=True)}
 
     def locations(self, table: Table) -> list[str]:
         """The files or folders that hold the table's rows."""
@@ -206,27 +207,21 @@ class Database(Snapshot):
         """Open the database under `root` for a job whose source is this one.
 
         First the columns of all named tables are verified, so that a job fails before it writes.
-        Those of `copies` that the target lacks are then written there in their declared
-        arrangement; a job names the tables that it appends to. Those of `reads` that it lacks are
-        read from here until the job replaces them. Without a `root` the target is scratch space.
+        Those that the target lacks are read from here until the job replaces or adopts them. Those
+        of `copies`, to which the job will append, are adopted at once. Without a `root` the target
+        is scratch space.
         """
         target = Database(self.spark, root or scratch_path(self.spark, "database"))
-        sides = {side.folder.uri: side for side in (self, target)}.values()
-        checks = [
-            partial(side.verify, table)
-            for table in (*reads, *copies)
-            for side in [side for side in sides if side.holds(table)] or [self]
-        ]
-        concurrently(self.spark, *checks)
-
-        def copy(table: Table, change: Transaction) -> None:
-            rows = self.read(table)
-            change.replace(table, table.clustered(rows) if table.partitioning else rows)
 
+        def verify(table: Table) -> None:
+            holders = [database for database in (self, target) if database.holds(table)]
+            for database in holders or [self]:
+                database.verify(table)
+
+        concurrently(self.spark, *(partial(verify, table) for table in (*reads, *copies)))
+        target._lenders.update({table.name: self for table in (*reads, *copies)})
         with target.begin() as change:
-            lacking = (self._as_stored(table) for table in copies if not target.holds(table))
-            concurrently(self.spark, *(partial(copy, table, change) for table in lacking))
-        target._lenders.update({table.name: self for table in reads})
+            concurrently(self.spark, *(partial(change.adopt, table) for table in copies))
         return target
 
     def _publish(self, state: dict) -> None:
@@ -261,6 +256,13 @@ class Transaction(Snapshot):
             if not self.exists(table):
                 self.truncate(table)
 
+    def adopt(self, table: Table) -> None:
+        """Store a table that is still read from the source here, in its declared arrangement."""
+        if not self.holds(table):
+            table = self._lenders[table.name]._as_stored(table)
+            rows = self.read(table)
+            self.replace(table, table.clustered(rows) if table.partitioning else rows)
+
     def truncate(self, table: Table) -> None:
         self._set_folders(table, [])
 
@@ -277,8 +279,8 @@ class Transaction(Snapshot):
         """Replace two tables in one pass over `rows`. `refused` has all columns of `accepted`."""
         base = f"{accepted.name}/split-{uuid4()}"
         sides = F.when(is_refused, refused.name).otherwise(accepted.name)
-        marked = refused.conform(rows).withColumn(WRITE.strip("/="), sides)
-        marked.write.parquet(self.folder.resolve(base), partitionBy=WRITE.strip("/="))
+        marked = refused.conform(rows).withColumn(WRITE_COLUMN, sides)
+        marked.write.parquet(self.folder.resolve(base), partitionBy=WRITE_COLUMN)
         for table in (accepted, refused):
             name = f"{base}{WRITE}{table.name}"
             self._set_folders(table, [name] if self.folder.exists(name) else [])
