@@ -10,17 +10,22 @@ from tillhouse.functions.columns import differs
 from tillhouse.operators.joins import broadcast_if_small, lookup, stack
 from tillhouse.sources.scratch import pin
 
+LINKS_PER_FILE = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Reduce links from `doc_id` to a smaller `parent` until each leads to its component's minimum.
+    """Reduce stored links from `doc_id` to a smaller `parent` to ones to each component's minimum.
 
     The result has one row for every linked document but those minima. In each step a document
     hooks on to its smallest parent and jumps to that one's parent, and its other links are handed
     up (Liu and Tarjan, 2019). So a chain takes logarithmically many steps, the links never grow in
     number, and no task gathers a document's neighbours.
     """
+    # Links are few compared with the texts that the number of shuffle partitions is chosen for.
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    files = max(cores, links.count() // LINKS_PER_FILE)
     while True:
-        hooks = pin(links.groupBy("doc_id").agg(F.min("parent").alias("parent")))
+        hooks = pin(links.groupBy("doc_id").agg(F.min("parent").alias("parent")).coalesce(files))
         pointers = broadcast_if_small(hooks)
         handed_up = _moved_up(links, "doc_id", pointers).where(F.col("doc_id") != F.col("parent"))
         before = stack([hooks.withColumn("old_parent", F.col("parent")), handed_up])
