@@ -7,7 +7,7 @@ import io
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -27,6 +27,7 @@ PIECE_BYTES = 1 << 20
 # What a row costs besides its text, so that a piece of empty texts is bounded too.
 ROW_BYTES = 64
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -95,15 +96,14 @@ def release_memory() -> None:
         trim(0)
 
 
-@contextmanager
-def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+def shuffle_files_removed(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it has ended."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return _setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark hand rows to Python a piece at a time. It holds several copies of each batch."""
+    return _setting(spark, BATCH_BYTES_SETTING, str(PIECE_BYTES))
 
 
 @cache
@@ -121,6 +121,16 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(folder.resolve(name))
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy() + ROW_BYTES
 

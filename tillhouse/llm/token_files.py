@@ -28,6 +28,7 @@ from tillhouse.llm.tasks import (
     map_batches,
     release_memory,
     shuffle_files_removed,
+    small_batches,
     text_pieces,
 )
 from tillhouse.llm.tokenizer import Encoder
@@ -88,7 +89,7 @@ def write_token_files(
         .select("doc_id", valid_text())
     )
     schema = "file string, first_id long, last_id long, documents long, n_tokens long, bytes long"
-    with shuffle_files_removed(spark), temporary_pins():
+    with shuffle_files_removed(spark), small_batches(spark), temporary_pins():
         # File names begin with the partition and the shard's number in it, so they sort in order.
         shards = pin(map_batches(ordered, write, schema))
         summed = with_running_values(shards, ["file"], sums={"start": F.col("n_tokens")})
@@ -178,6 +179,8 @@ def _write_shard(folder: str, number: int, doc_ids: pa.Array, ids: Ragged) -> pa
 
 
 def _read_shards(folder: str, batches: Batches) -> Batches:
+    # A worker that reads shards has finished writing them, and needs its remembered words no more.
+    _encoder.cache_clear()
     for listed in (row for batch in batches for row in batch.to_pylist()):
         with files.open_file(folder, listed["file"]) as file:
             shard = Shard(file)
