@@ -1,3 +1,4 @@
+import json
 import os
 import zlib
 from pathlib import Path
@@ -15,7 +16,7 @@ from tests.support.tables import in_order, rows_of
 from tillhouse.llm import jobs
 from tillhouse.llm.grammar import compress
 from tillhouse.llm.token_files import Shard, read_token_files, write_token_files
-from tillhouse.llm.tokenizer import Encoder
+from tillhouse.llm.tokenizer import LETTERS, MARKS, Encoder
 
 examples = settings(deadline=None, database=None)
 FRAGMENTS = ["a", "It", "'s", "ΑΣ", "e", "́", "12", "^", "!", "<|endoftext|>", "😀", "\x00"]
@@ -49,6 +50,43 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, encode, texts):
     assert [ids[row].tolist() for row in range(len(texts))] == [*map(encode, texts)]
 
 
+def added_token(content):
+    flags = dict.fromkeys(["single_word", "lstrip", "rstrip", "special"], False)
+    return {"id": 49408, "content": content, "normalized": True, **flags}
+
+
+def byte_level_after(split, prefix):
+    flags = {"add_prefix_space": prefix, "trim_offsets": True, "use_regex": True}
+    return {"type": "Sequence", "pretokenizers": [{"type": split}, {"type": "ByteLevel", **flags}]}
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {},
+        {"normalizer": None},
+        {"normalizer": {"type": "NFKD"}},
+        {"normalizer": {"type": "NFKD"}, "pre_tokenizer": {"type": "WhitespaceSplit"}},
+        {"pre_tokenizer": byte_level_after("Whitespace", prefix=False)},
+        {"pre_tokenizer": byte_level_after("WhitespaceSplit", prefix=True)},
+        {"added_tokens": [added_token("E.")]},
+    ],
+)
+def test_plain_words_get_the_ids_that_the_whole_tokenizer_gives_them(vocabulary, change):
+    definition = json.dumps(json.loads(Path(vocabulary).read_text("utf-8")) | change)
+    random = Random(3)
+    words = [
+        shape.format(letter, random.choice(LETTERS), random.choice(MARKS))
+        for letter in LETTERS
+        for shape in ("{0}", "{0}{1}", "The{0}{2}", "{1}{0}re.")
+    ]
+    expected = Tokenizer.from_str(definition).encode_batch(words, add_special_tokens=False)
+    encoder = Encoder(definition)
+    ids = encoder.encode(pa.array(words))
+    assert encoder.by_word
+    assert [ids[row].tolist() for row in range(len(words))] == [word.ids for word in expected]
+
+
 def test_forgetting_words_changes_no_id(encoder, encode, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.tokenizer.MAX_REMEMBERED_BYTES", 100)
     for text in (prose(seed, 900) for seed in range(4)):

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tillhouse.llm.arrays import Ragged
 
@@ -26,10 +28,15 @@ WORD_SPLITS = (
         "invert": True,
     },
 )
+# The Latin, Greek and Cyrillic letters, and the marks that often follow a word.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+MARKS = ".,;:!?"
 MAX_REMEMBERED_BYTES = 64 << 20
 _SEPARATOR = "^"
 _WORDS_PER_CALL = 256
 
+Encode = Callable[[str], list[int]]
+
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode` without added special tokens, and never truncates.
@@ -45,8 +52,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = _is_wordwise(json.loads(definition))
+        self._plain = _PlainWords(self._tokenizer) if self.by_word else None
         self._separator = self._encode_each([_SEPARATOR]).values
-        self._remembered = self._encode_new(pa.array([], pa.string()))
+        self._remembered = self._encode_new(pa.array([], pa.string()), self._encode)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self.by_word:
@@ -65,20 +73,22 @@ class Encoder:
         asked_at = pc.index_in(self._remembered["word"], words)
         known, known_at = self._remembered["ids"].filter(asked_at.is_valid()), asked_at.drop_null()
         new_at = np.delete(np.arange(len(words)), known_at.to_numpy())
-        new = self._encode_new(words.take(new_at))
-        self._remembered = pa.concat_tables([self._remembered, new])
-        ids = pa.concat_arrays([*known.chunks, *new["ids"].chunks])
-        return ids.take(np.argsort(np.concatenate([known_at.to_numpy(), new_at])))
-
-    def _encode_new(self, words: pa.Array) -> pa.Table:
-        calls = range(0, len(words) + 1, _WORDS_PER_CALL)
-        parts = [self._encode_words(words[at:][:_WORDS_PER_CALL].to_pylist()) for at in calls]
-        ids = Ragged.concatenate(parts)
+        is_plain = self._plain.among(words.take(new_at))
+        plain_at, other_at = new_at[is_plain], new_at[~is_plain]
+        plain = self._encode_new(words.take(plain_at), self._plain.encode)
+        other = self._encode_new(words.take(other_at), self._encode)
+        self._remembered = pa.concat_tables([self._remembered, plain, other])
+        ids = pa.concat_arrays([*known.chunks, *plain["ids"].chunks, *other["ids"].chunks])
+        return ids.take(np.argsort(np.concatenate([known_at.to_numpy(), plain_at, other_at])))
+
+    def _encode_new(self, words: pa.Array, encode: Encode) -> pa.Table:
+        calls = (words[at:][:_WORDS_PER_CALL] for at in range(0, len(words) + 1, _WORDS_PER_CALL))
+        ids = Ragged.concatenate([self._encode_words(some.to_pylist(), encode) for some in calls])
         return pa.table({"word": words, "ids": pa.ListArray.from_arrays(ids.offsets, ids.values)})
 
-    def _encode_words(self, words: list[str]) -> Ragged:
+    def _encode_words(self, words: list[str], encode: Encode) -> Ragged:
         """Like `_encode_each` in one call, in which a separator's id shows where each word ends."""
-        joined = np.array(self._encode(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
+        joined = np.array(encode(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
         ends = np.flatnonzero(joined == self._separator) if len(self._separator) == 1 else []
         if len(ends) != len(words):
             return self._encode_each(words)
@@ -89,7 +99,43 @@ class Encoder:
         return Ragged.of(np.fromiter(chain.from_iterable(encoded), np.uint32), [*map(len, encoded)])
 
     def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return _ids(self._tokenizer, text)
+
+
+class _PlainWords:
+    """A shortcut for words of letters alone, perhaps followed by one mark.
+
+    Normalising and splitting a word costs more than the model that then encodes it. Both treat such
+    a word character by character, so they are asked once how they spell each character. A letter
+    whose spelling depends on its neighbours is left out. No word is plain if such a word could hold
+    one of the tokenizer's added tokens.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def prepared(text: str) -> str:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return " ".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+        spelled = {char: prepared(f"a{char}")[1:] for char in LETTERS + MARKS}
+        letters = [char for char in LETTERS if prepared(f"{char * 2}a") == f"{spelled[char] * 2}a"]
+        alphabet = set("".join(spelled.values()))
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(set(prepared(token.content)) <= alphabet for token in added):
+            letters = []
+        self._pattern = f"^[{''.join(letters)}]+[{MARKS}]?$" if letters else "^$"
+        self._spelling = str.maketrans(spelled)
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+
+    def among(self, words: pa.Array) -> np.ndarray:
+        return np.asarray(pc.match_substring_regex(words, self._pattern))
+
+    def encode(self, text: str) -> list[int]:
+        return _ids(self._model, text.translate(self._spelling))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _is_wordwise(definition: dict) -> bool:
