@@ -3,6 +3,7 @@ import os
 import zlib
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.tables import in_order, rows_of
-from tillhouse.llm import jobs
+from tillhouse.llm import files, jobs
 from tillhouse.llm.grammar import compress
 from tillhouse.llm.token_files import Shard, read_token_files, write_token_files
 from tillhouse.llm.tokenizer import LETTERS, MARKS, Encoder
@@ -121,9 +122,20 @@ def test_odd_rows_return_in_order_from_many_shards(spark, target, vocabulary, en
     rows = [*ODD_ROWS, *((key, prose(key, 150)) for key in Random(1).sample(range(200), 200))]
     manifest = write_token_files(documents(spark, rows), target, vocabulary, 2, shard_bytes=9_000)
     assert manifest.count() > 16
+    sizes = {file.name: file.stat().st_size for file in Path(target).glob("*.repair")}
+    assert dict(rows_of(manifest.groupBy("file").sum("bytes").toDF("file", "bytes"))) == sizes
+    assert 1 < len(sizes) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows_of(read_token_files(spark, target)) == list(listing(rows, encode))
 
 
+def test_file_names_sort_by_partition_however_many_there_are(tmp_path):
+    partitions = [9, 10, 999_999, 1_000_000, 2**31 - 1]
+    with patch.object(files, "TaskContext") as context:
+        context.get().partitionId.side_effect = partitions
+        names = [files.create_file(str(tmp_path), 0, ".repair")[0] for _ in partitions]
+    assert names == sorted(names)
+
+
 def test_any_range_of_a_shard_can_be_decoded_alone(spark, tmp_path, vocabulary, encode):
     texts, folder = [prose(key, 900) for key in range(30)], tmp_path / "with space"
     write_token_files(documents(spark, enumerate(texts)), str(folder), vocabulary, 2)

@@ -29,8 +29,8 @@ def new_folder(spark: SparkSession, path: str) -> str:
 
 
 def create_file(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFile]:
-    """In a task: the name of a new file, and a stream that writes it."""
-    name = f"{TaskContext.get().partitionId():06d}-{number:05d}-{uuid4().hex[:16]}{suffix}"
+    """In a task: the name of a new file, and a stream that writes it. Names sort by partition."""
+    name = f"{TaskContext.get().partitionId():010d}-{number:05d}-{uuid4().hex[:16]}{suffix}"
     files, path = _resolve(folder)
     files.create_dir(path)
     return name, files.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)

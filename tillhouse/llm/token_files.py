@@ -3,12 +3,16 @@
 A shard starts with `MAGIC`, then the bytes per symbol and the number of items in each of
 `SECTIONS` as 64-bit integers, then those sections. Everything is little-endian. The expansion
 lengths, with the position of every `MARK_EVERY`-th symbol, let a reader decode any range of ids
-without reading the rest of the sequence. The folder's manifest gives each shard's `start` among
-all ids and its range of `doc_id`.
+without reading the rest of the sequence.
+
+Shards are small enough to be compressed in memory, so each task puts all of its own in one file,
+back to back. The folder's manifest gives each shard's `file` and `offset`, its `start` among all
+ids and its range of `doc_id`.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import lru_cache, partial
 from pathlib import Path
 from uuid import uuid4
@@ -18,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm import files
 from tillhouse.llm.arrays import Ragged, offsets_of, to_binary
@@ -48,10 +53,8 @@ SECTIONS = {
     "sequence": None,
 }
 MARK_EVERY = 1024
-_LISTING = pa.schema(
-    [("file", pa.string())]
-    + [(name, pa.int64()) for name in ("first_id", "last_id", "documents", "n_tokens", "bytes")]
-)
+_LISTED_NUMBERS = ("offset", "bytes", "first_id", "last_id", "documents", "n_tokens")
+_LISTING = pa.schema({"file": pa.string(), **dict.fromkeys(_LISTED_NUMBERS, pa.int64())})
 
 
 def write_token_files(
@@ -60,8 +63,8 @@ def write_token_files(
     """Encode `docs` in ascending `doc_id` order into shards under `path`. Returns the manifest.
 
     Each text is encoded without added special tokens and followed by `end_id`. A shard holds about
-    `shard_bytes` of text. The texts are shuffled once, into ranges of `doc_id`. `tokenizer_file` is
-    read on this machine and sent along with the tasks.
+    `shard_bytes` of text. The texts are shuffled once, into ranges of `doc_id`, and each range
+    becomes one file. `tokenizer_file` is read on this machine and sent along with the tasks.
 
     An empty text is its end id alone, and a text longer than a shard gets one to itself. Rows with
     a null `doc_id` come first. Every row of a repeated `doc_id` is written, in an order that only
@@ -76,11 +79,15 @@ def write_token_files(
         return Ragged.of(np.insert(ids.values, ids.offsets[1:], end_id), ids.sizes + 1)
 
     def write(batches: Batches) -> Batches:
-        for number, rows in enumerate(text_pieces(batches, shard_bytes)):
-            ids = encode(rows["text"])
-            release_memory()
-            yield _write_shard(folder, number, rows["doc_id"], ids)
-            release_memory()
+        with ExitStack() as opened:
+            for number, rows in enumerate(text_pieces(batches, shard_bytes)):
+                if number == 0:
+                    name, file = files.create_file(folder, number, ".repair")
+                    opened.enter_context(file)
+                ids = encode(rows["text"])
+                release_memory()
+                yield _append_shard(name, file, rows["doc_id"], ids)
+                release_memory()
 
     ordered = (
         docs.select(doc_id(), row_hash(), whole_text())
@@ -88,11 +95,9 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "row_hash")
         .select("doc_id", valid_text())
     )
-    schema = "file string, first_id long, last_id long, documents long, n_tokens long, bytes long"
     with shuffle_files_removed(spark), small_batches(spark), temporary_pins():
-        # File names begin with the partition and the shard's number in it, so they sort in order.
-        shards = pin(map_batches(ordered, write, schema))
-        summed = with_running_values(shards, ["file"], sums={"start": F.col("n_tokens")})
+        shards = pin(map_batches(ordered, write, from_arrow_schema(_LISTING).simpleString()))
+        summed = with_running_values(shards, ["file", "offset"], sums={"start": F.col("n_tokens")})
         listing = summed.withColumn("start", F.col("start") - F.col("n_tokens"))
         return files.commit_manifest(listing, folder)
 
@@ -108,21 +113,21 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Shard:
-    """Random access to the ids of an open shard file."""
+    """Random access to the ids of the shard that starts at `offset` of an open file."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: pa.NativeFile, offset: int = 0):
         header_bytes = len(MAGIC) + 8 * (1 + len(SECTIONS))
-        header = file.read_at(header_bytes, 0)
+        header = file.read_at(header_bytes, offset)
         if len(header) < header_bytes or not header.startswith(MAGIC):
             raise ValueError("not a token shard")
         width, *counts = np.frombuffer(header[len(MAGIC) :], "<i8").tolist()
-        self._file, self._sections, at = file, {}, header_bytes
+        self._file, self._sections, at = file, {}, offset + header_bytes
         for (name, kind), items in zip(SECTIONS.items(), counts, strict=True):
             kind = np.dtype(kind or f"<u{width}")
             self._sections[name] = (at, items, kind)
             at += items * kind.itemsize
-        if at != file.size():
-            raise ValueError(f"a token shard of {at} bytes has {file.size()}")
+        if at > file.size():
+            raise ValueError(f"a token shard lacks its last {at - file.size()} bytes")
 
         self.doc_ids = pa.array(self._read("doc_ids"), mask=self._read("doc_id_is_null"))
         self.doc_offsets = self._read("doc_offsets")
@@ -155,7 +160,7 @@ def _encoder(job: object, definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _write_shard(folder: str, number: int, doc_ids: pa.Array, ids: Ragged) -> pa.RecordBatch:
+def _append_shard(name: str, file: pa.NativeFile, doc_ids: pa.Array, ids: Ragged) -> pa.RecordBatch:
     grammar, sequence = compress(ids.values)
     marked = np.arange(0, len(sequence), MARK_EVERY)
     sections = {
@@ -170,11 +175,10 @@ def _write_shard(folder: str, number: int, doc_ids: pa.Array, ids: Ragged) -> pa
     }
     contents = [np.asarray(sections[key], kind or sequence.dtype) for key, kind in SECTIONS.items()]
     header = np.array([sequence.itemsize, *map(len, contents)], "<i8")
-    name, file = files.create_file(folder, number, ".repair")
-    with file:
-        size = sum(map(file.write, [MAGIC, *(part.tobytes() for part in [header, *contents])]))
+    offset = file.tell()
+    size = sum(map(file.write, [MAGIC, *(part.tobytes() for part in [header, *contents])]))
     span = pc.min_max(doc_ids).as_py()
-    listed = [name, span["min"], span["max"], len(ids), len(ids.values), size]
+    listed = [name, offset, size, span["min"], span["max"], len(ids), len(ids.values)]
     return pa.record_batch([[value] for value in listed], _LISTING)
 
 
@@ -183,7 +187,7 @@ def _read_shards(folder: str, batches: Batches) -> Batches:
     _encoder.cache_clear()
     for listed in (row for batch in batches for row in batch.to_pylist()):
         with files.open_file(folder, listed["file"]) as file:
-            shard = Shard(file)
+            shard = Shard(file, listed["offset"])
             ids = Ragged(shard.ids().astype("<u4", copy=False), shard.doc_offsets)
         yield pa.record_batch(
             {
