@@ -7,6 +7,9 @@ empty texts and repeated rows is stated with each stage; no documents give no ro
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.chosen_path import ChosenPath
@@ -15,7 +18,9 @@ from tillhouse.llm.jobs import read_table, standard_mix, write_and_list_tokens
 from tillhouse.llm.mixing import apply_mix
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.quality import resample
-from tillhouse.sources.scratch import pin, temporary_pins
+from tillhouse.sources.scratch import temporary_pins
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +67,16 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply all stages to `documents`. The token files go to `target`, or else to scratch space.
 
     Each result is written as Parquet to the shared folder and read again by the next stage, so a
-    lost executor costs only the tasks of the stage that is running.
+    lost executor costs only the tasks of the stage that is running. It is removed once the next
+    result is written, so that folder never holds more than two versions of the corpus.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *selecting, (_, write) = STAGES
+    *selecting, write = (stage for _, stage in STAGES)
+    return _stored_result(spark, [*selecting, partial(write, target=target)], sf_dir)
+
+
+def _stored_result(spark: SparkSession, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, last = stages
     with temporary_pins() as keep:
-        for _, stage in selecting:
-            docs = pin(stage(spark, docs, sf_dir))
-        return keep(write(spark, docs, sf_dir, target))
+        return keep(last(spark, _stored_result(spark, earlier, sf_dir), sf_dir))

@@ -1,5 +1,6 @@
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,20 @@ def test_odd_rows_reach_the_token_files(spark, tables, target):
     assert copies == {None: 2, 903: 2, 904: 2, 905: 1, 906: 2, 2**63 - 1: 2}
 
 
+def test_a_result_is_removed_once_the_next_is_written(spark, tables, monkeypatch):
+    inputs, stored = [], []
+
+    def stage(spark, docs, sf_dir, target=None):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        stored.append([number for number, file in enumerate(inputs) if file.exists()])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    assert corpus_pipeline.run(spark, tables([(1, "one", "web")])).count() == 1
+    assert stored == [[0], [0, 1], [0, 2], [0, 3]]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
 def test_no_documents_give_no_rows(spark, tables):
     assert rows_of(corpus_pipeline.run(spark, tables([]))) == []
 
