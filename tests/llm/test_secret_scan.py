@@ -26,7 +26,7 @@ def made_up(seed, length, alphabet=string.ascii_letters + string.digits):
 
 def base_columns(key, text):
     spans = sorted(
-        (match.start(group), number, match.end(group))
+        (match.start(), number, match.end())
         for number, (_, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -50,6 +50,20 @@ def test_the_job_finds_what_plain_expressions_find(spark, tmp_path):
     assert all(any(row[kind] for row in expected) for kind in (1, 2, 3))
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    value, long_value = made_up(1, 16, "0123456789abcdef"), made_up(2, 40)
+    rows = [(1, f"😀 Token = '{value}'", "a"), (2, f"passwd:{value}", "b")]
+    rows += [(3, "password = short", "c"), (4, f"secret='{long_value}'", "c")]
+    listed = scan_secrets(documents(spark, rows)).selectExpr("doc_id", "inline(findings)")
+    assert rows_of(listed, "doc_id", "kind", "start", "end", "owners") == [
+        (1, "assign", 2, 27, 2),
+        (1, "hex", 11, 27, 2),
+        (2, "assign", 0, 23, 2),
+        (2, "hex", 7, 23, 2),
+        (4, "assign", 0, 48, 1),
+    ]
+
+
 def test_ownership_tells_examples_from_credentials(spark, without_broadcasts):
     tutorial, forked, leaked = (f"token = {made_up(seed, 24)}" for seed in range(3))
     rows = [
