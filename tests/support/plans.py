@@ -35,6 +35,15 @@ def shuffles_of(rows: DataFrame, table_name: str) -> list[int]:
     ]
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle of a plan, the names of the columns that it carries."""
+    return [
+        set(node.schema().fieldNames())
+        for node, _ in _nodes(rows._jdf.queryExecution().executedPlan())
+        if node.nodeName() == "Exchange"
+    ]
+
+
 def bytes_per_task(rows: DataFrame) -> list[list[int]]:
     """Run an adaptive plan, and return for each of its shuffles what every task read of it."""
     rows.toArrow()

@@ -39,6 +39,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits else stored
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark rows that grow with the data for a sort-merge join, so that one plan serves all sizes.
+
+    Spark would judge them by their compressed files, which say little about a broadcast's memory.
+    """
+    return rows.hint("merge")
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Keys, how: str = "inner", nulls_match: bool = True
 ) -> DataFrame:

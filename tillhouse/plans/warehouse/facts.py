@@ -24,7 +24,7 @@ from tillhouse.model.warehouse import (
     PRODUCT_DIMENSION,
     TRACED_FACTS,
 )
-from tillhouse.operators.joins import flag_matches, lookup, narrowed_to, stack
+from tillhouse.operators.joins import flag_matches, lookup, narrowed_to, shuffled, stack
 from tillhouse.operators.ordering import with_surrogate_keys
 from tillhouse.operators.versions import active_keys
 from tillhouse.sources.database import Transaction
@@ -135,11 +135,13 @@ def set_aside(change: Transaction, judged: DataFrame) -> DataFrame:
     """Bring `unloaded_lines` in line with pinned, judged lines. Returns the rows added to it.
 
     Lines that fail as they did before stay where they are. The table is rewritten only when one of
-    them has been loaded or has changed.
+    them has been loaded or has changed. Whole lines are compared only if both sides share an id.
     """
     change.create(UNLOADED_LINES)
     stored = change.read(UNLOADED_LINES).alias("old")
     retried = judged.where(F.col("outcome") != ALREADY_LOADED).alias("new")
+    if stored.join(shuffled(retried), "item_id", "left_semi").isEmpty():
+        return change.append(UNLOADED_LINES, unloadable(judged))
     is_outdated = (F.col("old.item_id") == F.col("new.item_id")) & any_of(
         differs(f"old.{name}", f"new.{name}") for name in UNLOADED_LINES.columns
     )

@@ -10,6 +10,7 @@ from tillhouse.functions.measures import is_delivered
 from tillhouse.functions.money import line_value
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.model.warehouse import STG_ORDERS, STG_SALES
+from tillhouse.operators.joins import shuffled
 from tillhouse.plans.views import Catalogue, customer_orders
 from tillhouse.sources.database import Database, Snapshot, Transaction
 
@@ -20,10 +21,12 @@ def delivered_lines(shop: Snapshot) -> DataFrame:
     `list_price` is today's price of the product, while `amount` uses the price it was sold at.
     """
     items, orders, customers = shop.read_each(ORDER_ITEMS, ORDERS, CUSTOMERS)
+    catalogue = Catalogue.read(shop)
+    delivered = customer_orders(orders.where(is_delivered()), shuffled(customers))
     return (
-        Catalogue.read(shop)
+        Catalogue(shuffled(catalogue.products), catalogue.categories)
         .describe(items)
-        .join(customer_orders(orders.where(is_delivered()), customers), "order_id")
+        .join(shuffled(delivered), "order_id")
         .withColumnRenamed("price", "list_price")
         .withColumn("amount", line_value())
     )
@@ -45,8 +48,8 @@ def stage_orders(
     with warehouse.begin() as change:
         change.create(STG_ORDERS)
         dated = orders.where(period.contains("order_date")) if period else orders
-        new = dated.join(change.read(STG_ORDERS), "order_id", "left_anti")
-        stamped = customer_orders(new, customers).withColumns(
+        new = dated.join(shuffled(change.read(STG_ORDERS)), "order_id", "left_anti")
+        stamped = customer_orders(new, shuffled(customers)).withColumns(
             {"backfilled": F.lit(backfill), "loaded_at": time_stamp()}
         )
         return change.append(STG_ORDERS, stamped)

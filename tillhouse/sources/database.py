@@ -28,7 +28,7 @@ from pyspark.sql.types import DataType, StructType
 from tillhouse.model.table import Field, SchemaMismatch, Table
 from tillhouse.session import warn_if_blind_to_hot_keys
 from tillhouse.sources.folder import Folder
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import DENSE_CODEC, scratch_path
 from tillhouse.sources.threads import concurrently
 
 COMMITS = "_commits"
@@ -321,7 +321,7 @@ class Transaction(Snapshot):
             folders = [table.partitioning.name]
         if table.sort_by:
             rows = rows.sortWithinPartitions(*folders, *table.sort_by)
-        rows.write.parquet(path, partitionBy=folders or None)
+        rows.write.parquet(path, partitionBy=folders or None, compression=DENSE_CODEC)
         self._set_folders(self._as_stored(table) if kept else table, [*kept, name])
         return self._scan(table, [path])
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Takes a little more CPU than Spark's default codec, for much smaller files.
+DENSE_CODEC = "zstd"
 
 
 class _Scratch(Folder):
