@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import CALENDAR, FIRST_QUARTER, REPORTING_YEAR, RUN_DATE, SECOND_QUARTER
@@ -29,6 +29,7 @@ from tillhouse.plans import views
 from tillhouse.plans.reports import customers, dashboard, orders, products, sales, star, trends
 from tillhouse.plans.warehouse.calendar import calendar_days
 from tillhouse.sources.database import Database, no_rows, read_tables
+from tillhouse.sources.sizing import in_small_tasks
 
 JANUARY = Period.month(REPORTING_YEAR, 1)
 APRIL_TO_SEPTEMBER = Period(date(REPORTING_YEAR, 4, 1), date(REPORTING_YEAR, 9, 30))
@@ -231,8 +232,7 @@ def category_sales_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def category_demand_summary(spark: SparkSession, source: str) -> DataFrame:
     """Demand per category: like the sales summary, but counting orders still under way too."""
-    items, placed, catalogue = _with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
-    return sales.category_summary(items, placed.where(~is_cancelled()), catalogue)
+    return _category_summary(spark, source, ~is_cancelled())
 
 
 def top_products_by_units(spark: SparkSession, source: str, places: int = 3) -> DataFrame:
@@ -460,3 +460,11 @@ def _with_catalogue(spark: SparkSession, source: str, *tables: Table) -> tuple:
     """The rows of `tables`, followed by the catalogue."""
     shop = Database(spark, source)
     return *shop.read_each(*tables), views.Catalogue.read(shop)
+
+
+def _category_summary(spark: SparkSession, source: str, is_counted: Column) -> DataFrame:
+    def summary(session: SparkSession) -> DataFrame:
+        items, placed, catalogue = _with_catalogue(session, source, ORDER_ITEMS, ORDERS)
+        return sales.category_summary(items, placed.where(is_counted), catalogue)
+
+    return in_small_tasks(spark, Database(spark, source).read(ORDER_ITEMS).count(), summary)
