@@ -16,6 +16,7 @@ from tillhouse.sources import sizing
     "name, tables",
     [
         ("category_demand_summary", [ORDER_ITEMS]),
+        ("category_sales_summary", [ORDER_ITEMS]),
     ],
 )
 def test_partitions_follow_the_number_of_rows(spark, awkward, written, monkeypatch, name, tables):

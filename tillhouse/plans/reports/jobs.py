@@ -226,8 +226,7 @@ def categories_above_revenue(
 
 def category_sales_summary(spark: SparkSession, source: str) -> DataFrame:
     """Delivered sales per category: orders, units, revenue and the mean price sold at."""
-    items, placed, catalogue = _with_catalogue(spark, source, ORDER_ITEMS, ORDERS)
-    return sales.category_summary(items, placed.where(is_delivered()), catalogue)
+    return _category_summary(spark, source, is_delivered())
 
 
 def category_demand_summary(spark: SparkSession, source: str) -> DataFrame:
