@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.plans import shuffled_columns
 from tests.support.tables import frame, stored
-from tillhouse.model.warehouse import STG_SALES
+from tillhouse.model.warehouse import FACT_SALES, STG_SALES
 from tillhouse.plans.warehouse import jobs
 from tillhouse.plans.warehouse.facts import UNLOADED_LINES
 from tillhouse.sources.database import Database
@@ -34,3 +34,11 @@ def test_a_night_stores_dense_files_and_sets_new_lines_aside_without_shuffling_t
     first, *others = stored(spark, target, UNLOADED_LINES, "item_id")
     assert first == (-1,) and others
     assert codecs(Path(target, STG_SALES.name).rglob("*.parquet")) == {"ZSTD"}
+
+
+def test_the_standing_fact_is_copied_into_months_without_a_shuffle(spark, awkward, target, written):
+    Database(spark, awkward).open_target(target, copies=[FACT_SALES])
+    assert list(map(shuffled_columns, written)) == [[]]
+    assert stored(spark, target, FACT_SALES) == stored(spark, awkward, FACT_SALES)
+    months = {f"month_key={day // 100}" for (day,) in stored(spark, target, FACT_SALES, "date_key")}
+    assert {file.parent.name for file in Path(target).rglob("*.parquet")} == months

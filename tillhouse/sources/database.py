@@ -257,11 +257,13 @@ class Transaction(Snapshot):
                 self.truncate(table)
 
     def adopt(self, table: Table) -> None:
-        """Store a table that is still read from the source here, in its declared arrangement."""
+        """Store a table that is still read from the source here, in its declared arrangement.
+
+        Each task sorts and writes what it reads, without a shuffle. `compact` evens out the files.
+        """
         if not self.holds(table):
             table = self._lenders[table.name]._as_stored(table)
-            rows = self.read(table)
-            self.replace(table, table.clustered(rows) if table.partitioning else rows)
+            self.replace(table, self.read(table))
 
     def truncate(self, table: Table) -> None:
         self._set_folders(table, [])
