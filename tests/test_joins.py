@@ -5,7 +5,14 @@ from tests.support.plans import bytes_per_task, plan_of
 from tests.support.tables import frame, rows_of
 from tillhouse.model.warehouse import CUSTOMER_DIMENSION
 from tillhouse.operators.history import mend_history, with_version_on
-from tillhouse.operators.joins import broadcast_if_small, expand, flag_matches, lookup, repeat_rows
+from tillhouse.operators.joins import (
+    broadcast_if_small,
+    expand,
+    flag_matches,
+    flag_possible_matches,
+    lookup,
+    repeat_rows,
+)
 from tillhouse.operators.ordering import with_group_position, with_ranks
 from tillhouse.operators.outliers import flag_outliers
 from tillhouse.operators.picking import CHUNK_BITS, first_per_key, join_texts, latest_per_key
@@ -97,6 +104,17 @@ def test_null_is_a_key_unless_that_is_turned_off(spark):
     assert rows_of(lookup(rows, known, "key", nulls_match=False)) == [(1,)]
 
 
+@pytest.mark.parametrize("words, most_flagged", [(1, 2_000), (1_000, 250)])
+def test_a_bitmap_of_any_size_misses_no_wanted_key(spark, monkeypatch, words, most_flagged):
+    monkeypatch.setattr("tillhouse.operators.joins.BITMAP_WORDS", words)
+    rows = spark.range(-1_000, 1_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = rows.where("key IS NULL OR key % 10 = 0")
+    marked = flag_possible_matches(rows, wanted.union(wanted), "key", "maybe")
+    flagged = set(rows_of(marked.where("maybe"), "key"))
+    assert rows_of(marked, "key") == rows_of(rows)
+    assert flagged >= set(rows_of(wanted)) and len(flagged) <= most_flagged
+
+
 def test_expanding_equals_a_left_join(spark):
     parents = frame(spark, "key int, name string", [(1, "a"), (2, "b")])
     children = frame(spark, "key int, child int", [(1, 7), (1, 7), (3, 8), (None, 9)])

@@ -5,11 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.plans import shuffled_columns
-from tests.support.tables import frame, stored
-from tillhouse.model.warehouse import FACT_SALES, STG_SALES
+from tests.support.plans import shuffled_columns, shuffles_of
+from tests.support.tables import frame, rows_of, stored
+from tillhouse.model.warehouse import DIM_PRODUCT, FACT_SALES, STG_SALES
 from tillhouse.plans.warehouse import jobs
-from tillhouse.plans.warehouse.facts import UNLOADED_LINES
+from tillhouse.plans.warehouse.facts import UNLOADED_LINES, flag_loaded
 from tillhouse.sources.database import Database
 
 
@@ -42,3 +42,20 @@ def test_the_standing_fact_is_copied_into_months_without_a_shuffle(spark, awkwar
     assert stored(spark, target, FACT_SALES) == stored(spark, awkward, FACT_SALES)
     months = {f"month_key={day // 100}" for (day,) in stored(spark, target, FACT_SALES, "date_key")}
     assert {file.parent.name for file in Path(target).rglob("*.parquet")} == months
+
+
+def test_lines_beyond_the_orders_of_the_fact_are_new_without_a_shuffle(spark, target, as_if_large):
+    pairs = [(None, 1), (1, 1), (2, 1), (2, 2), (3, 1), (4, 1), (5, 1)]
+    staged = [{"order_id": order, "product_id": product} for order, product in pairs]
+    lines = Database(spark, target).replace(STG_SALES, frame(spark, STG_SALES, staged))
+    products = frame(spark, DIM_PRODUCT, [(7, 1)])
+
+    def flagged(*orders):
+        sold = [{"order_id": order, "product_key": 7} for order in orders]
+        return flag_loaded(lines, frame(spark, FACT_SALES, sold), products)
+
+    assert shuffled_columns(flagged()) == []
+    assert rows_of(flagged(None), "is_loaded") == [(False,)] * len(pairs)
+    assert 0 in shuffles_of(flagged(2, 4), STG_SALES.name)
+    expected = [(*pair, pair in [(2, 1), (4, 1)]) for pair in pairs]
+    assert rows_of(flagged(2, 4, None), "order_id", "product_id", "is_loaded") == expected

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 BROADCAST_MEMORY_BYTES = 32 << 20
+BITMAP_WORDS = 1 << 20
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -72,6 +73,21 @@ def flag_matches(rows: DataFrame, per_key: DataFrame, keys: Keys, flag: str) ->
     return lookup(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_possible_matches(rows: DataFrame, wanted: DataFrame, keys: Keys, flag: str) -> DataFrame:
+    """Add a boolean column that is false only if `wanted` lacks the row's key. `rows` stay put.
+
+    The wanted keys are hashed into a bitmap of bounded size, which is broadcast. The fuller it is,
+    the more other rows are flagged too, so an exact join of the flagged ones has to follow.
+    """
+    slot = F.pmod(F.xxhash64(*key_list(keys)), F.lit(BITMAP_WORDS * 64))
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return marked.select(*rows.columns, is_set.alias(flag))
+
+
 def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a large `table` that `rows` refer to.
 

@@ -24,7 +24,14 @@ from tillhouse.model.warehouse import (
     PRODUCT_DIMENSION,
     TRACED_FACTS,
 )
-from tillhouse.operators.joins import flag_matches, lookup, narrowed_to, shuffled, stack
+from tillhouse.operators.joins import (
+    flag_matches,
+    flag_possible_matches,
+    lookup,
+    narrowed_to,
+    shuffled,
+    stack,
+)
 from tillhouse.operators.ordering import with_surrogate_keys
 from tillhouse.operators.versions import active_keys
 from tillhouse.sources.database import Transaction
@@ -90,9 +97,21 @@ def new_pairs(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFr
 
 
 def flag_loaded(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Add `is_loaded`, which is false for the lines of `new_pairs`."""
-    flagged = flag_matches(lines, new_pairs(lines, facts, products), PAIR, "is_new")
-    return flagged.select(*lines.columns, (~F.col("is_new")).alias("is_loaded"))
+    """Add `is_loaded`, which is false for the lines of `new_pairs`.
+
+    A line whose order lies outside the range of those in `facts` is new. Within it most lines are
+    old, and only those that may belong to a new pair are shuffled to find out.
+    """
+    first, last = facts.agg(F.min("order_id"), F.max("order_id")).first()
+    if first is None:
+        return lines.withColumn("is_loaded", F.lit(False))
+    in_range = F.col("order_id").isNotNull() & F.col("order_id").between(first, last)
+    new = pin(new_pairs(lines.where(in_range), facts, products))
+    marked = flag_possible_matches(lines, new, PAIR, "may_be_new")
+    is_doubtful = in_range & F.col("may_be_new")
+    flagged = flag_matches(marked.where(is_doubtful), shuffled(new), PAIR, "is_new")
+    compared = flagged.select(*lines.columns, (~F.col("is_new")).alias("is_loaded"))
+    return compared.union(marked.where(~is_doubtful).select(*lines.columns, in_range))
 
 
 def judge_lines(

@@ -6,21 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, or_zero
-from tillhouse.model.warehouse import DIM_PRODUCT, DIMENSIONS, FACT_SALES, Dimension
-from tillhouse.operators.joins import stack
+from tillhouse.model.warehouse import (
+    CUSTOMER_DIMENSION,
+    DIM_PRODUCT,
+    FACT_SALES,
+    PRODUCT_DIMENSION,
+    Dimension,
+)
+from tillhouse.operators.joins import shuffled, stack
 from tillhouse.sources.database import Snapshot
 
 
 def with_versions(facts: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """Facts with the member id, the attributes and the start date of both their versions."""
-    for dimension in DIMENSIONS:
+    """Facts with the member id, the attributes and the start date of both their versions.
+
+    The first dimension's texts pass through the second shuffle. Products go first, because theirs
+    repeat more often and so compress better.
+    """
+    for dimension in (PRODUCT_DIMENSION, CUSTOMER_DIMENSION):
         versions = warehouse.read(dimension.table).select(
             dimension.key,
             dimension.member_id,
             *dimension.attributes,
             F.col("valid_from").alias(f"{dimension.name}_valid_from"),
         )
-        facts = facts.join(versions, dimension.key)
+        facts = facts.join(shuffled(versions), dimension.key)
     return facts
 
 
