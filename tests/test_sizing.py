@@ -8,6 +8,7 @@ import pytest
 from tests.support.plans import plan_of
 from tests.support.tables import records, rows_of
 from tillhouse.model.shop import ORDER_ITEMS
+from tillhouse.model.warehouse import FACT_SALES
 from tillhouse.registry import JOBS
 from tillhouse.sources import sizing
 
@@ -17,6 +18,7 @@ from tillhouse.sources import sizing
     [
         ("category_demand_summary", [ORDER_ITEMS]),
         ("category_sales_summary", [ORDER_ITEMS]),
+        ("check_fact_sales", [ORDER_ITEMS, FACT_SALES]),
     ],
 )
 def test_partitions_follow_the_number_of_rows(spark, awkward, written, monkeypatch, name, tables):

@@ -10,7 +10,7 @@ from tillhouse.model.feeds import CUSTOMER_CHANGES, INSERT_REQUESTS, PRODUCT_CHA
 from tillhouse.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES
 from tillhouse.model.table import Table
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIMENSIONS
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import shuffled, stack
 from tillhouse.operators.rules import RuleSet
 from tillhouse.plans.constraints import (
     DECLARED_RULES,
@@ -26,6 +26,7 @@ from tillhouse.plans.shop.requests import TARGETS
 from tillhouse.plans.warehouse.calendar import calendar_days
 from tillhouse.plans.warehouse.staging import delivered_lines
 from tillhouse.sources.database import Database, read_tables
+from tillhouse.sources.sizing import in_small_tasks
 
 
 def audit_constraints(
@@ -106,12 +107,18 @@ def check_fact_sales(
     spark: SparkSession, source: str, warehouse: str | None = None, period: Period | None = None
 ) -> DataFrame:
     """Sales that are missing, withdrawn, doubled or edited in the fact, ever or in one period."""
-    shop, star = Database(spark, source), Database(spark, warehouse or source)
-    lines = delivered_lines(shop)
-    if period:
-        lines = lines.where(period.contains("order_date"))
-    versions = star.read_each(DIM_CUSTOMER, DIM_PRODUCT)
-    return checks.facts_against_lines(lines, facts_in(star, period), *versions)
+
+    def compare(session: SparkSession) -> DataFrame:
+        shop, star = Database(session, source), Database(session, warehouse or source)
+        lines = delivered_lines(shop)
+        if period:
+            lines = lines.where(period.contains("order_date"))
+        versions = map(shuffled, star.read_each(DIM_CUSTOMER, DIM_PRODUCT))
+        return checks.facts_against_lines(lines, facts_in(star, period), *versions)
+
+    items = Database(spark, source).read(ORDER_ITEMS)
+    facts = facts_in(Database(spark, warehouse or source), period)
+    return in_small_tasks(spark, items.count() + facts.count(), compare)
 
 
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:
