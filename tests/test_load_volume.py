@@ -8,9 +8,11 @@ import pytest
 from tests.support.plans import shuffled_columns, shuffles_of
 from tests.support.tables import frame, rows_of, stored
 from tillhouse.model.warehouse import DIM_PRODUCT, FACT_SALES, STG_SALES
+from tillhouse.operators import joins
 from tillhouse.plans.warehouse import jobs
 from tillhouse.plans.warehouse.facts import UNLOADED_LINES, flag_loaded
 from tillhouse.sources.database import Database
+from tillhouse.streaming.jobs import stream_fact_load
 
 
 @pytest.fixture
@@ -59,3 +61,19 @@ def test_lines_beyond_the_orders_of_the_fact_are_new_without_a_shuffle(spark, ta
     assert 0 in shuffles_of(flagged(2, 4), STG_SALES.name)
     expected = [(*pair, pair in [(2, 1), (4, 1)]) for pair in pairs]
     assert rows_of(flagged(2, 4, None), "order_id", "product_id", "is_loaded") == expected
+
+
+def test_streamed_lines_without_repeats_reach_their_orders_in_one_shuffle(
+    spark, small_shop, target, written, as_if_large
+):
+    stream_fact_load(spark, small_shop, target, min_batches=1)
+    lines = next(rows for rows in written if {"item_id", "order_date"} <= set(rows.columns))
+    assert sum("item_id" in columns for columns in shuffled_columns(lines)) == 1
+    assert not {"status", "total", "unit_price"} & set(lines.columns)
+
+
+def test_a_table_is_narrowed_only_to_keys_that_fit_a_broadcast(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(joins, "BROADCAST_MEMORY_BYTES", 3 * joins.BROADCAST_KEY_BYTES)
+    for keys, kept in ((3, 3), (4, 9)):
+        narrowed = joins.narrowed_if_few(spark.range(9), spark.range(keys), "id")
+        assert shuffled_columns(narrowed) == [] and narrowed.count() == kept

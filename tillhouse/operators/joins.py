@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 BROADCAST_MEMORY_BYTES = 32 << 20
+BROADCAST_KEY_BYTES = 24
 BITMAP_WORDS = 1 << 20
 
 
@@ -97,6 +98,16 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return lookup(table, rows.select(key).distinct(), key, "left_semi", nulls_match=False)
 
 
+def narrowed_if_few(table: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The part of `table` that `stored` rows refer to, if their numeric keys fit a broadcast.
+
+    Otherwise it is the whole table, since narrowing it would take the shuffle that is to be saved.
+    """
+    if stored.count() * BROADCAST_KEY_BYTES > BROADCAST_MEMORY_BYTES:
+        return table
+    return table.join(F.broadcast(stored.select(key)), key, "left_semi").select(*table.columns)
+
+
 def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """The parents, unique on `key`, that no child refers to."""
     referred = children.select(key).distinct()

@@ -40,6 +40,8 @@ from tillhouse.sources.threads import concurrently
 
 LOADED = "loaded"
 ALREADY_LOADED = "already_loaded"
+# The columns that an order's lines share stand together, which makes their shuffles compress well.
+LINE = ("order_id", "customer_id", "order_date", "item_id", "product_id", "quantity", "amount")
 # What tells whether the fact holds a sale.
 PAIR = ("order_id", "product_id")
 # Keys in this order leave each task with few months to write, and the files clustered by date.

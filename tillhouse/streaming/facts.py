@@ -10,7 +10,7 @@ from tillhouse.functions.measures import is_delivered
 from tillhouse.functions.money import line_value
 from tillhouse.model.shop import ORDERS
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, TRACED_FACTS
-from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.joins import narrowed_if_few, shuffled
 from tillhouse.operators.ordering import with_position
 from tillhouse.plans.warehouse import facts
 from tillhouse.sources.database import Database, Transaction
@@ -36,17 +36,16 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
         first, last = batch.agg(F.min("order_id"), F.max("order_id")).first()
         nearby = F.col("order_id").between(first, last)
         orders = Database(change.spark, shop_root).read(ORDERS).where(nearby & is_delivered())
-        delivered = orders.join(batch.dropDuplicates(["item_id"]), "order_id")
-        lines = pin(delivered.withColumn("amount", line_value()))
+        held, is_traced = change.read(TRACED_FACTS).where(nearby), F.col("item_id").isNotNull()
+        delivered = _unseen(batch, held.where(is_traced)).join(shuffled(orders), "order_id")
+        lines = pin(delivered.withColumn("amount", line_value()).select(*facts.LINE))
 
-        # Narrowed to the batch, the standing tables are scanned but not shuffled.
-        held = narrowed_to(change.read(TRACED_FACTS).where(nearby), lines, "order_id")
-        customers = narrowed_to(change.read(DIM_CUSTOMER), lines, "customer_id")
-        products = narrowed_to(change.read(DIM_PRODUCT), lines, "product_id")
+        # Narrowed to a small batch, the standing tables are scanned but not shuffled.
+        blocking = narrowed_if_few(held.where(~is_traced), lines, "order_id")
+        customers = narrowed_if_few(change.read(DIM_CUSTOMER), lines, "customer_id")
+        products = narrowed_if_few(change.read(DIM_PRODUCT), lines, "product_id")
 
-        is_traced = F.col("item_id").isNotNull()
-        flagged = facts.flag_loaded(lines, held.where(~is_traced), products)
-        new = flagged.where(~F.col("is_loaded")).join(held.where(is_traced), "item_id", "left_anti")
+        new = facts.flag_loaded(lines, blocking, products).where(~F.col("is_loaded"))
         judged = pin(facts.judge_lines(new, customers, products, change.read(DIM_DATE)))
         concurrently(
             change.spark,
@@ -59,6 +58,18 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
     return exactly_once(items, warehouse, STREAM, load, (TRACED_FACTS, facts.UNLOADED_LINES))
 
 
+def _unseen(batch: DataFrame, traced: DataFrame) -> DataFrame:
+    """One line per `item_id` that `traced` lacks. Unless an id repeats, only ids are shuffled."""
+    known = traced.select("item_id")
+    arrivals = batch.select("item_id").union(known).groupBy("item_id").count()
+    if arrivals.where(F.col("count") > 1).isEmpty():
+        return batch
+    # Spark would move an anti join ahead of the step that reduces the copies of a line.
+    marks = shuffled(known.withColumn("_known", F.lit(True)))
+    marked = batch.dropDuplicates(["item_id"]).join(marks, "item_id", "left")
+    return marked.where(F.col("_known").isNull()).drop("_known")
+
+
 def _append(change: Transaction, lines: DataFrame) -> None:
     highest = change.highest_key(TRACED_FACTS)
     numbered = with_position(lines, facts.KEY_ORDER, "sale_key")
