@@ -7,10 +7,12 @@ import pytest
 
 from tests.support.plans import shuffled_columns, shuffles_of
 from tests.support.tables import frame, rows_of, stored
+from tillhouse.functions.dates import Period
 from tillhouse.model.warehouse import DIM_PRODUCT, FACT_SALES, STG_SALES
 from tillhouse.operators import joins
 from tillhouse.plans.warehouse import jobs
-from tillhouse.plans.warehouse.facts import UNLOADED_LINES, flag_loaded
+from tillhouse.plans.warehouse.calendar import extend_calendar
+from tillhouse.plans.warehouse.facts import UNLOADED_LINES, flag_loaded, retry_lines
 from tillhouse.sources.database import Database
 from tillhouse.streaming.jobs import stream_fact_load
 
@@ -77,3 +79,12 @@ def test_a_table_is_narrowed_only_to_keys_that_fit_a_broadcast(spark, monkeypatc
     for keys, kept in ((3, 3), (4, 9)):
         narrowed = joins.narrowed_if_few(spark.range(9), spark.range(keys), "id")
         assert shuffled_columns(narrowed) == [] and narrowed.count() == kept
+
+
+def test_retried_lines_are_numbered_in_dense_files(spark, awkward, target):
+    jobs.load_fact(spark, awkward, target)
+    change = Database(spark, target).begin()
+    extend_calendar(change, Period.year(2023), Period.year(2025))
+    retried = retry_lines(change)
+    assert ("loaded",) in rows_of(retried, "outcome")
+    assert codecs(retried.inputFiles()) == {"ZSTD"}

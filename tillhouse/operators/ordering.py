@@ -27,16 +27,20 @@ ROWS_PER_FURTHER_SLICE = 20_000
 SAMPLE_PER_SLICE = 100
 
 
-def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, dense: bool = False
+) -> DataFrame:
     """Number all rows from 1 without gaps.
 
     The sorted rows are pinned, so `rows` may be costly and the result may be read many times.
+    `dense` is passed on to `pin`.
     """
     row_no = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) + 1
     sliced = pin(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": row_no})
+        .withColumns({"_slice": F.spark_partition_id(), "_row": row_no}),
+        dense,
     )
     sizes = _with_sums_before(sliced.groupBy("_slice").agg(F.count("*").alias("_rows")), ["_rows"])
     position = F.coalesce("_before_rows", F.lit(0)) + F.col("_row")
@@ -149,14 +153,18 @@ def tile(position: Column, size: Column, tiles: int) -> Column:
 
 
 def with_surrogate_keys(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], key: str, standing: DataFrame
+    rows: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    key: str,
+    standing: DataFrame,
+    dense: bool = False,
 ) -> DataFrame:
     """Give `rows` consecutive keys after the highest `key` in `standing`.
 
     The keys depend only on `order_by`, not on how the rows are partitioned.
     """
     highest = standing.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    return with_position(rows, order_by, key).withColumn(key, F.col(key) + highest)
+    return with_position(rows, order_by, key, dense).withColumn(key, F.col(key) + highest)
 
 
 def _with_slice(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -140,7 +140,7 @@ def judge_lines(
 
 def with_sale_keys(judged: DataFrame, facts: DataFrame) -> DataFrame:
     """The loadable ones of judged lines, with the next sale keys."""
-    return with_surrogate_keys(loadable(judged), KEY_ORDER, FACT_SALES.key, facts)
+    return with_surrogate_keys(loadable(judged), KEY_ORDER, FACT_SALES.key, facts, dense=True)
 
 
 def loadable(judged: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def load_lines(change: Transaction, lines: DataFrame, report_loaded: bool = Fals
     flagged = flag_loaded(lines, facts, products)
     if not report_loaded:
         flagged = flagged.where(~F.col("is_loaded"))
-    judged = pin(judge_lines(flagged, customers, products, change.read(DIM_DATE)))
+    judged = pin(judge_lines(flagged, customers, products, change.read(DIM_DATE)), dense=True)
     written = concurrently(
         change.spark,
         lambda: change.append(FACT_SALES, with_sale_keys(judged, facts)),
@@ -197,7 +197,7 @@ def retry_lines(change: Transaction) -> DataFrame:
     """
     lines = change.read(UNLOADED_LINES).drop("customer_key", "product_key", "date_key")
     dimensions = change.read_each(DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
-    judged = pin(judge_lines(lines.withColumn("is_loaded", F.lit(False)), *dimensions))
+    judged = pin(judge_lines(lines.withColumn("is_loaded", F.lit(False)), *dimensions), dense=True)
     keyed = with_sale_keys(judged, change.read(FACT_SALES))
     change.append(TRACED_FACTS, keyed)
     return stack([keyed, change.replace(UNLOADED_LINES, unloadable(judged))])

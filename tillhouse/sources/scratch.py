@@ -45,13 +45,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return folder.uri
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Compute `rows` once, into shared scratch space, and read them back.
 
     The result has no lineage, outlives any executor and has a measured size, which Spark checks
-    before it broadcasts.
+    before it broadcasts. `dense` trades some CPU for smaller files.
     """
-    return _pin_within(_scope.get(_until_exit), rows)
+    return _pin_within(_scope.get(_until_exit), rows, dense)
 
 
 @contextmanager
@@ -81,9 +81,9 @@ def _remove(folders: list[_Scratch]) -> None:
         folders.pop().remove()
 
 
-def _pin_within(scope: list[_Scratch], rows: DataFrame) -> DataFrame:
+def _pin_within(scope: list[_Scratch], rows: DataFrame, dense: bool = False) -> DataFrame:
     scope.append(folder := _Scratch(rows.sparkSession, "pinned"))
-    rows.write.parquet(folder.uri)
+    rows.write.parquet(folder.uri, compression=DENSE_CODEC if dense else None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 

@@ -38,7 +38,7 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
         orders = Database(change.spark, shop_root).read(ORDERS).where(nearby & is_delivered())
         held, is_traced = change.read(TRACED_FACTS).where(nearby), F.col("item_id").isNotNull()
         delivered = _unseen(batch, held.where(is_traced)).join(shuffled(orders), "order_id")
-        lines = pin(delivered.withColumn("amount", line_value()).select(*facts.LINE))
+        lines = pin(delivered.withColumn("amount", line_value()).select(*facts.LINE), dense=True)
 
         # Narrowed to a small batch, the standing tables are scanned but not shuffled.
         blocking = narrowed_if_few(held.where(~is_traced), lines, "order_id")
@@ -46,7 +46,7 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
         products = narrowed_if_few(change.read(DIM_PRODUCT), lines, "product_id")
 
         new = facts.flag_loaded(lines, blocking, products).where(~F.col("is_loaded"))
-        judged = pin(facts.judge_lines(new, customers, products, change.read(DIM_DATE)))
+        judged = pin(facts.judge_lines(new, customers, products, change.read(DIM_DATE)), dense=True)
         concurrently(
             change.spark,
             lambda: _append(change, facts.loadable(judged)),
@@ -72,7 +72,7 @@ def _unseen(batch: DataFrame, traced: DataFrame) -> DataFrame:
 
 def _append(change: Transaction, lines: DataFrame) -> None:
     highest = change.highest_key(TRACED_FACTS)
-    numbered = with_position(lines, facts.KEY_ORDER, "sale_key")
+    numbered = with_position(lines, facts.KEY_ORDER, "sale_key", dense=True)
     keyed = numbered.withColumn("sale_key", F.col("sale_key") + highest)
     added = change.append(TRACED_FACTS, keyed)
     change.note_highest_key(TRACED_FACTS, highest + added.count())
