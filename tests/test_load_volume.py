@@ -88,3 +88,9 @@ def test_retried_lines_are_numbered_in_dense_files(spark, awkward, target):
     retried = retry_lines(change)
     assert ("loaded",) in rows_of(retried, "outcome")
     assert codecs(retried.inputFiles()) == {"ZSTD"}
+
+
+def test_only_the_columns_of_a_fact_are_sorted_for_its_key(spark, small_shop, target, written):
+    jobs.warehouse_incremental_load(spark, small_shop, target)
+    [numbered] = [rows for rows in written if {"item_id", "_slice"} <= set(rows.columns)]
+    assert shuffled_columns(numbered) == [{"item_id", *FACT_SALES.columns} - {"sale_key"}]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, differs, first_label
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.money import overflows_money
+from tillhouse.functions.money import as_money, overflows_money
 from tillhouse.model.table import BIGINT, DATE, INT, LINE_VALUE, TEXT, Field, Table
 from tillhouse.model.warehouse import (
     CUSTOMER_DIMENSION,
@@ -138,15 +138,21 @@ def judge_lines(
     return dated.withColumn("outcome", outcome).select(*UNLOADED_LINES.columns)
 
 
-def with_sale_keys(judged: DataFrame, facts: DataFrame) -> DataFrame:
-    """The loadable ones of judged lines, with the next sale keys."""
-    return with_surrogate_keys(loadable(judged), KEY_ORDER, FACT_SALES.key, facts, dense=True)
+def with_sale_keys(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Loadable lines with the next sale keys."""
+    return with_surrogate_keys(lines, KEY_ORDER, FACT_SALES.key, facts, dense=True)
 
 
 def loadable(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == LOADED)
 
 
+def as_facts(judged: DataFrame) -> DataFrame:
+    """The loadable lines, cut down to their id and what a fact keeps of them."""
+    kept = ("item_id", "order_id", "date_key", "customer_key", "product_key", "quantity")
+    return loadable(judged).select(*kept, as_money("amount").alias("amount"))
+
+
 def unloadable(judged: DataFrame) -> DataFrame:
     """The lines that are not in the fact and cannot enter it."""
     return judged.where(~F.col("outcome").isin(LOADED, ALREADY_LOADED))
@@ -184,7 +190,7 @@ def load_lines(change: Transaction, lines: DataFrame, report_loaded: bool = Fals
     judged = pin(judge_lines(flagged, customers, products, change.read(DIM_DATE)), dense=True)
     written = concurrently(
         change.spark,
-        lambda: change.append(FACT_SALES, with_sale_keys(judged, facts)),
+        lambda: change.append(FACT_SALES, with_sale_keys(as_facts(judged), facts)),
         lambda: set_aside(change, judged),
     )
     return FactLoad(judged, *written)
@@ -198,6 +204,6 @@ def retry_lines(change: Transaction) -> DataFrame:
     lines = change.read(UNLOADED_LINES).drop("customer_key", "product_key", "date_key")
     dimensions = change.read_each(DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
     judged = pin(judge_lines(lines.withColumn("is_loaded", F.lit(False)), *dimensions), dense=True)
-    keyed = with_sale_keys(judged, change.read(FACT_SALES))
+    keyed = with_sale_keys(loadable(judged), change.read(FACT_SALES))
     change.append(TRACED_FACTS, keyed)
     return stack([keyed, change.replace(UNLOADED_LINES, unloadable(judged))])

@@ -49,7 +49,7 @@ def fact_writer(items: DataFrame, shop_root: str, warehouse: Database) -> DataSt
         judged = pin(facts.judge_lines(new, customers, products, change.read(DIM_DATE)), dense=True)
         concurrently(
             change.spark,
-            lambda: _append(change, facts.loadable(judged)),
+            lambda: _append(change, facts.as_facts(judged)),
             lambda: facts.set_aside(change, judged),
         )
 
