@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.plans import shuffled_columns, shuffles_of
+from tests.support.plans import plan_of, shuffled_columns, shuffles_of
 from tests.support.tables import frame, rows_of, stored
 from tillhouse.functions.dates import Period
 from tillhouse.model.warehouse import DIM_PRODUCT, FACT_SALES, STG_SALES
@@ -94,3 +94,12 @@ def test_only_the_columns_of_a_fact_are_sorted_for_its_key(spark, small_shop, ta
     jobs.warehouse_incremental_load(spark, small_shop, target)
     [numbered] = [rows for rows in written if {"item_id", "_slice"} <= set(rows.columns)]
     assert shuffled_columns(numbered) == [{"item_id", *FACT_SALES.columns} - {"sale_key"}]
+
+
+def test_a_refresh_does_not_broadcast_versions_by_the_size_of_their_files(
+    spark, small_shop, target, written
+):
+    summary = jobs.warehouse_refresh_after_repricing(spark, small_shop, target)
+    [pairs] = [rows for rows in written if rows.columns == ["order_id", "product_id"]]
+    for plan in map(plan_of, (pairs, summary)):
+        assert "SortMergeJoin [product_key" in plan and "BroadcastHashJoin [product_key" not in plan

@@ -87,7 +87,7 @@ def new_pairs(lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFr
     are shuffled twice: to learn their product, and into one aggregation with the lines, before
     which a hot pair on either side is already reduced.
     """
-    sold = facts.where(F.col("order_id").isNotNull()).join(products, "product_key")
+    sold = facts.where(F.col("order_id").isNotNull()).join(shuffled(products), "product_key")
     return (
         sold.select(*PAIR, F.lit(True).alias("is_sold"))
         .union(lines.select(*PAIR, F.lit(False)))

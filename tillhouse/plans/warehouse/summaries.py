@@ -74,8 +74,8 @@ def per_product(warehouse: Snapshot, new_facts: DataFrame) -> DataFrame:
     added = new_facts.groupBy("product_key").agg(F.count("*").alias("new_facts"))
     active_key = F.when(F.col("is_active"), F.col("product_key"))
     return (
-        products.join(sold, "product_key", "left")
-        .join(added, "product_key", "left")
+        products.join(shuffled(sold), "product_key", "left")
+        .join(shuffled(added), "product_key", "left")
         .groupBy("product_id")
         .agg(
             F.count("*").alias("versions"),
