@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.plans import plan_of, shuffled_columns, shuffles_of
-from tests.support.tables import frame, rows_of, stored
+from tests.support.tables import assert_same_table, frame, rows_of, run_sql, stored
 from tillhouse.functions.dates import Period
 from tillhouse.model.warehouse import DIM_PRODUCT, FACT_SALES, STG_SALES
 from tillhouse.operators import joins
 from tillhouse.plans.warehouse import jobs
 from tillhouse.plans.warehouse.calendar import extend_calendar
 from tillhouse.plans.warehouse.facts import UNLOADED_LINES, flag_loaded, retry_lines
+from tillhouse.registry import equivalent_sql
 from tillhouse.sources.database import Database
 from tillhouse.streaming.jobs import stream_fact_load
 
@@ -103,3 +104,15 @@ def test_a_refresh_does_not_broadcast_versions_by_the_size_of_their_files(
     [pairs] = [rows for rows in written if rows.columns == ["order_id", "product_id"]]
     for plan in map(plan_of, (pairs, summary)):
         assert "SortMergeJoin [product_key" in plan and "BroadcastHashJoin [product_key" not in plan
+
+
+@pytest.mark.parametrize("bitmap_words", [1, joins.BITMAP_WORDS])
+def test_staged_lines_are_reduced_to_members_before_any_shuffled_join(
+    spark, awkward, target, written, as_if_large, monkeypatch, bitmap_words
+):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", bitmap_words)
+    added = jobs.load_dimension_members(spark, awkward, target)
+    readers = [plan for plan in map(plan_of, written) if f"/{STG_SALES.name}/" in plan]
+    assert readers and not any("SortMergeJoin" in plan for plan in readers)
+    expected = run_sql(awkward, equivalent_sql(jobs.load_dimension_members))
+    assert_same_table(added.toArrow(), expected)

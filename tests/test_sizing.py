@@ -37,3 +37,9 @@ def test_the_callers_settings_apply_and_stay_as_they_are(spark, configure):
     zone = sizing.in_small_tasks(spark, 1, lambda own: own.sql("SELECT current_timezone() AS zone"))
     assert rows_of(zone) == [("Asia/Tokyo",)]
     assert zone.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_sales_are_staged_in_small_tasks(spark, small_shop, written):
+    staged = JOBS["stage_sales"](spark, small_shop)
+    assert sizing.SMALL_TASKS.items() <= written[0].sparkSession.conf.getAll.items()
+    assert staged.sparkSession is spark

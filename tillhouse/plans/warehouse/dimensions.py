@@ -16,6 +16,7 @@ from tillhouse.model.table import TEXT, Field
 from tillhouse.model.warehouse import DIMENSIONS, FACT_SALES, STG_SALES, Dimension
 from tillhouse.operators.changes import CHANGED, apply_deletions, judge_deletions
 from tillhouse.operators.history import mend_history, replay_history
+from tillhouse.operators.joins import flag_possible_matches
 from tillhouse.operators.ordering import with_surrogate_keys
 from tillhouse.operators.versions import MergePolicy, merge_versions, missing_versions
 from tillhouse.plans.run_log import RunLog
@@ -40,8 +41,8 @@ def add_staged_members(warehouse: Database, run_date: date) -> dict[Dimension, D
     staged = warehouse.read(STG_SALES).withColumnRenamed("list_price", "price")
 
     def add_to(dimension: Dimension, change: Transaction) -> DataFrame:
-        members = staged.select(dimension.member_id, *dimension.attributes).distinct()
         versions = change.read(dimension.table)
+        members = _candidates(staged, versions, dimension)
         missing = missing_versions(versions, members, dimension, run_date, _facts(change))
         return change.append(dimension.table, missing)
 
@@ -133,6 +134,25 @@ def repair_histories(warehouse: Database) -> dict[str, int]:
     return {dimension.name: counts[dimension.table.name] for dimension in DIMENSIONS}
 
 
+def _candidates(staged: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """Distinct staged members, among them all those without an active version.
+
+    Ids are compared first, so that the texts of most known members are never shuffled.
+    The pin keeps Spark from moving a later anti join down to the lines, which would send all those
+    of a best-seller to one task.
+    """
+    member = dimension.member_id
+    lacking = pin(
+        staged.select(member, F.lit(False).alias("is_active"))
+        .union(versions.select(member, "is_active").where("is_active"))
+        .groupBy(member)
+        .agg(F.max("is_active").alias("is_active"))
+        .where(~F.col("is_active"))
+    )
+    lines = flag_possible_matches(staged, lacking, member, "may_lack").where("may_lack")
+    return pin(lines.select(member, *dimension.attributes).distinct(), dense=True)
+
+
 def _facts(warehouse: Snapshot) -> DataFrame:
     """The facts whose keys a new version must stay above."""
     if warehouse.exists(FACT_SALES):

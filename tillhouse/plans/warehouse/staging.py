@@ -13,6 +13,7 @@ from tillhouse.model.warehouse import STG_ORDERS, STG_SALES
 from tillhouse.operators.joins import shuffled
 from tillhouse.plans.views import Catalogue, customer_orders
 from tillhouse.sources.database import Database, Snapshot, Transaction
+from tillhouse.sources.sizing import small_task_session
 
 
 def delivered_lines(shop: Snapshot) -> DataFrame:
@@ -34,7 +35,8 @@ def delivered_lines(shop: Snapshot) -> DataFrame:
 
 def stage_sales(shop: Snapshot, warehouse: Database | Transaction) -> DataFrame:
     """Replace the staged sales with all delivered lines, and return them as stored."""
-    return warehouse.replace(STG_SALES, delivered_lines(shop).withColumn("loaded_at", time_stamp()))
+    lines = delivered_lines(shop.in_session(small_task_session(shop.spark)))
+    return warehouse.replace(STG_SALES, lines.withColumn("loaded_at", time_stamp()))
 
 
 def stage_orders(

@@ -63,6 +63,10 @@ class Snapshot:
         self._state = state
         self._lenders = lenders
 
+    def in_session(self, spark: SparkSession) -> Snapshot:
+        """The same tables, read under the settings of another session."""
+        return Snapshot(spark, self.folder, self._state, self._lenders)
+
     def exists(self, table: Table) -> bool:
         return table.name in self._lenders or self.holds(table)
 

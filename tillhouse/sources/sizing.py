@@ -1,4 +1,4 @@
-"""Tasks of a bounded size, for aggregations that have about as many groups as rows.
+"""Tasks of a bounded size, for large joins and aggregations with about as many groups as rows.
 
 Spark sizes a task by its compressed input. A row of a few ids takes over ten times as much in a
 hash table, so tasks of the usual size need gigabytes there. Smaller ones are asked for through
@@ -23,20 +23,24 @@ SMALL_TASKS = {
 }
 
 
-def in_small_tasks(
-    spark: SparkSession, input_rows: int, query: Callable[[SparkSession], DataFrame]
-) -> DataFrame:
-    """Compute `query` into scratch space, with more tasks for more rows rather than larger ones.
-
-    It is given a session of its own. The result belongs to `spark`, whose settings do not change.
-    """
+def small_task_session(spark: SparkSession, input_rows: int = 0) -> SparkSession:
+    """A session like `spark` that splits hot keys sooner and has partitions for `input_rows`."""
     session = spark.newSession()
     inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     usual = spark.conf.get(PARTITIONS_SETTING) or spark.conf.get("spark.sql.shuffle.partitions")
     partitions = max(int(usual), ceil(input_rows / ROWS_PER_PARTITION))
     for name, value in {**inherited, **SMALL_TASKS, PARTITIONS_SETTING: partitions}.items():
         session.conf.set(name, value)
+    return session
+
 
-    rows, path = query(session), scratch_path(spark, "result")
+def in_small_tasks(
+    spark: SparkSession, input_rows: int, query: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """Compute `query` into scratch space, with more tasks for more rows rather than larger ones.
+
+    It is given a session of its own. The result belongs to `spark`, whose settings do not change.
+    """
+    rows, path = query(small_task_session(spark, input_rows)), scratch_path(spark, "result")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
