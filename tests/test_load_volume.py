@@ -116,3 +116,10 @@ def test_staged_lines_are_reduced_to_members_before_any_shuffled_join(
     assert readers and not any("SortMergeJoin" in plan for plan in readers)
     expected = run_sql(awkward, equivalent_sql(jobs.load_dimension_members))
     assert_same_table(added.toArrow(), expected)
+
+
+def test_lines_meet_products_before_customers_whatever_their_size(spark, small_shop, written):
+    jobs.load_fact(spark, small_shop)
+    judged = next(rows for rows in written if "outcome" in rows.columns)
+    of_lines = [columns for columns in shuffled_columns(judged) if "item_id" in columns]
+    assert {"product_key", "customer_key"} & set().union(*of_lines) == {"product_key"}

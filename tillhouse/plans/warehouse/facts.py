@@ -119,9 +119,14 @@ def flag_loaded(lines: DataFrame, facts: DataFrame, products: DataFrame) -> Data
 def judge_lines(
     flagged: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """Look up the dimension keys of lines from `flag_loaded`, and give each its `outcome`."""
-    keyed = lookup(flagged, active_keys(customers, CUSTOMER_DIMENSION), "customer_id", "left")
-    keyed = lookup(keyed, active_keys(products, PRODUCT_DIMENSION), "product_id", "left")
+    """Look up the dimension keys of lines from `flag_loaded`, and give each its `outcome`.
+
+    Products go first: sorted by product, the lines' keys and amounts compress in the next shuffle.
+    """
+    keyed = flagged.select(*LINE, "is_loaded")
+    for versions, dimension in ((products, PRODUCT_DIMENSION), (customers, CUSTOMER_DIMENSION)):
+        keys = shuffled(active_keys(versions, dimension))
+        keyed = lookup(keyed, keys, dimension.member_id, "left")
     # A calendar has one row per day, whatever the volume of sales.
     days = F.broadcast(calendar.select("date_key"))
     outcome = first_label(
