@@ -8,7 +8,7 @@ import pytest
 from tests.support.plans import plan_of, shuffled_columns, shuffles_of
 from tests.support.tables import assert_same_table, frame, rows_of, run_sql, stored
 from tillhouse.functions.dates import Period
-from tillhouse.model.warehouse import DIM_PRODUCT, FACT_SALES, STG_SALES
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, STG_SALES
 from tillhouse.operators import joins
 from tillhouse.plans.warehouse import jobs
 from tillhouse.plans.warehouse.calendar import extend_calendar
@@ -84,7 +84,7 @@ def test_a_table_is_narrowed_only_to_keys_that_fit_a_broadcast(spark, monkeypatc
 
 def test_retried_lines_are_numbered_in_dense_files(spark, awkward, target):
     jobs.load_fact(spark, awkward, target)
-    change = Database(spark, target).begin()
+    change = Database(spark, awkward).open_target(target, (DIM_CUSTOMER, DIM_PRODUCT)).begin()
     extend_calendar(change, Period.year(2023), Period.year(2025))
     retried = retry_lines(change)
     assert ("loaded",) in rows_of(retried, "outcome")
