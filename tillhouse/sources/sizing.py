@@ -8,8 +8,10 @@ settings, because a `repartition` would keep hot keys from being reduced early o
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.scratch import scratch_path
@@ -29,7 +31,11 @@ def small_task_session(spark: SparkSession, input_rows: int = 0) -> SparkSession
     inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     usual = spark.conf.get(PARTITIONS_SETTING) or spark.conf.get("spark.sql.shuffle.partitions")
     partitions = max(int(usual), ceil(input_rows / ROWS_PER_PARTITION))
-    for name, value in {**inherited, **SMALL_TASKS, PARTITIONS_SETTING: partitions}.items():
+    for name, value in inherited.items():
+        # Spark refuses start-up settings here. They belong to the context, which is shared.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in {**SMALL_TASKS, PARTITIONS_SETTING: partitions}.items():
         session.conf.set(name, value)
     return session
 
